@@ -1,4 +1,4 @@
-"""Strict parsing of JSON and XML text, and helpers for the nested values that result.
+"""Strict parsing of JSON and XML text.
 
 Spark's parsers stop at the end of the first value and ignore what follows, so a document with an
 error message appended would pass as sound. The functions here also check the end of the text.
@@ -6,11 +6,11 @@ error message appended would pass as sound. The functions here also check the en
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrays import let
+
 _XML_FILLER = r"\s++|(?><\?.*?\?>)|(?><!--.*?-->)"
 _XML_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?>\[.*?\]\s*+(?=>))?>"
 _XML_ATTRIBUTES = r"""(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
@@ -27,21 +27,6 @@ _XML_OPTIONS = {
 }
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
-    """Concatenate the arrays that ``expand`` gives for each item; a null array counts as empty."""
-    return or_empty(F.flatten(F.transform(items, lambda item: or_empty(expand(item)))))
-
-
-def or_empty(items: Column) -> Column:
-    """``items``, or an empty array in place of null."""
-    return F.coalesce(items, F.array())
-
-
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys in an object win; by default Spark rejects the document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

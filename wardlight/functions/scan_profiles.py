@@ -21,7 +21,7 @@ PROFILE_DESCRIPTIONS = {
 }
 
 # Seconds per host that planning assumes when nothing has been measured.
-PLANNED_SECONDS = {"port": 15, "vulnerability": 45}
+PLANNED_SECONDS = 45.0
 
 
 def profile_of(scan_type: Column) -> Column:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear on text with long runs of white space inside.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+from wardlight.functions.arrays import let
+
+# The code points with Unicode's White_Space property. Python adds four separator controls to them.
+WHITE_SPACE = "".join(
+    char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"
+)
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` would only remove plain spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    """Remove Unicode white space at both ends; ``trim`` alone would only remove plain spaces."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def fold(text: Column) -> Column:
@@ -32,9 +35,12 @@ def has_content(text: Column) -> Column:
     return text.isNotNull() & text.rlike(r"(?U)\S")
 
 
-def mentions(text: Column, phrases: Iterable[str]) -> Column:
+def mentions(text: Column, phrases: Sequence[str]) -> Column:
     """True if ``text`` contains one of the lower-case ``phrases``, in any case, even in a word."""
-    return F.lower(text).rlike("|".join(map(re.escape, phrases)))
+    if len(phrases) == 1:
+        return F.lower(text).contains(phrases[0])
+    # One substring search per phrase is several times faster than one regular expression for all.
+    return let(F.lower(text), lambda lowered: F.exists(F.lit(list(phrases)), lowered.contains))
 
 
 def subnet_of(address: Column) -> Column:

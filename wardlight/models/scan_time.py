@@ -9,14 +9,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions import scan_profiles
 from wardlight.functions.numbers import is_finite
+from wardlight.functions.scan_profiles import PLANNED_SECONDS, SCANNER_ARGS, profile_of
 from wardlight.functions.times import instant
 from wardlight.operators.timelines import as_of_join
 from wardlight.schemas import HOST
 from wardlight.session import checkpoint
 
-PLANNED_SECONDS = float(scan_profiles.PLANNED_SECONDS["vulnerability"])
 REGULARIZATION = 0.001
 
 
@@ -42,10 +41,10 @@ def predict_durations(reports: DataFrame, ports: DataFrame, start: datetime) ->
     The profile multiplies the duration and open ports lengthen it, so the model is linear in the
     logarithm of the duration. Predictions stay within the range of the training durations.
     """
-    profile = scan_profiles.profile_of(F.col("scan_type"))
+    profile = profile_of(F.col("scan_type"))
     ports_open = F.log1p(F.coalesce("open_ports", F.lit(0)))
     features = [
-        *[(profile == name).cast("double") for name in scan_profiles.SCANNER_ARGS],
+        *[(profile == name).cast("double") for name in SCANNER_ARGS],
         F.col("open_ports").isNull().cast("double"),
         ports_open,
         ports_open * ports_open,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import script_rules
-from wardlight.functions.documents import or_empty
+from wardlight.functions.arrays import or_empty
 from wardlight.functions.text import mentions
 from wardlight.operators.joins import lookup
 from wardlight.operators.nested import with_computed

@@ -28,9 +28,27 @@ class Constraints:
 
 
 def violations(rows: DataFrame, constraints: Constraints, keep: Sequence[str]) -> DataFrame:
-    """One row per broken rule, with the columns ``keep``, ``column_name`` and ``violation``."""
+    """One row per broken rule, with the columns ``keep``, ``column_name`` and ``violation``.
+
+    Rules on columns that ``rows`` does not have yet are passed over.
+    """
     broken = [
         F.when(test, F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("violation")))
         for name, kind, test in constraints.breaches()
+        if name in rows.columns
     ]
     return rows.select(*keep, F.inline(F.array_compact(F.array(*broken))))
+
+
+def violation_counts(rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """One row per rule with the number of rows that break it, from a single pass."""
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("violation"),
+            F.count("*").alias("checked_rows"),
+            F.count_if(test).alias("violating_rows"),
+        )
+        for name, kind, test in constraints.breaches()
+    ]
+    return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup
 from wardlight.session import checkpoint
 
+# A search along a long chain saves what it has reached this often, to keep its plan small.
+STEPS_PER_PLAN = 16
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after the smallest node, and that one's ``size``.
 
-    A null link joins nothing. The graph is contracted step by step: every node merges into the
-    neighbour with the lowest hash, which removes a constant share of the nodes in expectation,
-    even along a chain (Boegeholz, Brand and Todor, "In-database connected component analysis").
+    A null link joins nothing. The graph is contracted step by step, as in Boruvka's algorithm:
+    nodes merge along edges chosen by a hash, which removes a constant share of them in
+    expectation, in a star as well as along a chain. The steps are thus logarithmic in number, and
+    each works on a smaller graph than the one before.
     """
     memberships = checkpoint(memberships.select("node", "link").distinct())
     linked = memberships.where(F.col("link").isNotNull())
@@ -30,7 +34,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(checkpoint(_merge_step(edges, seed=len(merges))))
         edges = _simple_edges(_relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1]))
 
     labelled = memberships.select("node", F.col("node").alias("label")).distinct()
@@ -68,6 +72,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         state = checkpoint(lookup(waiting, found, ["node"], "left"))
         arrivals = state.select("node", "source", F.lit(hops).alias("hops")).dropna()
         reached = reached.unionByName(arrivals)
+        if hops % STEPS_PER_PLAN == 0:
+            reached = checkpoint(reached.distinct())
     return reached.distinct()
 
 
@@ -77,15 +83,21 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return checkpoint(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node with edges: the ``label`` with the lowest hash among it and its neighbours."""
-    node, other = F.col("node"), F.col("other")
-    lower = F.when(F.xxhash64(F.lit(seed), node) <= F.xxhash64(F.lit(seed), other), node)
-    offers = edges.select(
-        lower.otherwise(other).alias("label"), F.explode(F.array(node, other)).alias("end")
-    )
-    lowest = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
-    return offers.groupBy(F.col("end").alias("node")).agg(lowest.alias("label"))
+def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``label`` into which each node with edges merges.
+
+    A node picks its neighbour with the lowest hash, and follows that neighbour's own pick if it
+    is lower still. All nodes around a hub thereby agree on one label.
+    """
+
+    def priority(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
+
+    both_ways = edges.union(edges.select("other", "node"))
+    picks = both_ways.groupBy("node").agg(F.min_by("other", priority("other")).alias("pick"))
+    followed = lookup(picks, picks.toDF("pick", "next_pick"), ["pick"])
+    lower = F.when(priority("pick") <= priority("next_pick"), F.col("pick"))
+    return followed.select("node", lower.otherwise(F.col("next_pick")).alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

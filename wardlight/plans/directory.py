@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.display import display_name
-from wardlight.functions.documents import or_empty
+from wardlight.functions.arrays import or_empty
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_per_key, latest_snapshot
 from wardlight.plans.metadata import current_info

@@ -6,13 +6,12 @@ Every function takes the result of ``screen_files``. A repeated file counts once
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.display import or_unknown
-from wardlight.functions.documents import or_empty
+from wardlight.functions.arrays import or_empty
 from wardlight.functions.numbers import STAKE_TOTAL, real_number, stake_total, whole_number
 from wardlight.functions.times import utc_day
 from wardlight.operators.joins import lookup
@@ -59,9 +58,7 @@ def last_good_files(screened: DataFrame) -> DataFrame:
 
 def skipped_entries(screened: DataFrame) -> DataFrame:
     """The entries of accepted files that cannot become rows, each with its reason."""
-    readers = (feeds.gossip_entries, feeds.validator_entries, feeds.metadata_entries)
-    entries = [read(screened).select("feed", *feeds.ENTRY_ORDER, "reason") for read in readers]
-    return reduce(DataFrame.unionByName, entries).dropna(subset="reason").distinct()
+    return feeds.entry_reasons(screened).dropna(subset="reason").distinct()
 
 
 def numeric_field_audit(screened: DataFrame) -> DataFrame:
@@ -78,7 +75,6 @@ def numeric_field_audit(screened: DataFrame) -> DataFrame:
 
     entries = (
         feeds.validator_entries(screened)
-        .where(F.col("entry").isNotNull())
         .select(
             "file_id",
             "entry_no",
@@ -180,7 +176,6 @@ def duplicate_metadata_choices(screened: DataFrame) -> DataFrame:
     """Per metadata file and identity with several entries: the one that loading keeps."""
     entries = (
         feeds.metadata_entries(screened)
-        .where(F.col("reason").isNull())
         .select("file_id", "identity_pubkey", "entry_no", "completeness")
         .distinct()
     )

@@ -6,28 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import utc_day
-from wardlight.operators.constraints import Constraints, violations
+from wardlight.operators.constraints import violations
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_snapshot
 from wardlight.operators.nested import explode_numbered
+from wardlight.plans.table_rules import TABLE_RULES
 from wardlight.schemas import FINDINGS, HOST
 
-# What the findings table accepts. A score of 99.95 would round to more than its three digits.
-FINDING_CONSTRAINTS = Constraints(
-    required=("vulnerability_id", "severity", "title"),
-    max_length={
-        "ip_address": 50,
-        "identity_key": 44,
-        "vulnerability_id": 100,
-        "severity": 20,
-        "title": 500,
-        "affected_service": 100,
-        "confidence_level": 20,
-        "scan_type": 50,
-    },
-    below={"cvss_score": 99.95},
-)
-
 # What a stored finding says where its source says nothing.
 FINDING_DEFAULTS = {
     "cvss_score": None,
@@ -64,7 +49,7 @@ def listed_findings(results: DataFrame) -> DataFrame:
 def constraint_violations(results: DataFrame) -> DataFrame:
     """Every rule of the findings table that a waiting finding breaks."""
     keep = ["result_id", "finding_no", "batch_id"]
-    broken = violations(listed_findings(results), FINDING_CONSTRAINTS, keep).distinct()
+    broken = violations(listed_findings(results), TABLE_RULES[FINDINGS.name], keep).distinct()
     return broken.select("result_id", "finding_no", "column_name", "batch_id", "violation")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.documents import or_empty
+from wardlight.functions.arrays import or_empty
 from wardlight.functions.times import seconds_between, utc_day
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_per_key, latest_snapshot

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.scan_profiles import PLANNED_SECONDS
+from wardlight.functions.times import seconds_between
 from wardlight.schemas import SCAN_SESSIONS
 
 # The fields that an update may give, with their values in a new session.
@@ -45,6 +47,7 @@ def fold_events(events: DataFrame) -> DataFrame:
             "scan_type": scan_type,
             "start_time": F.col("created.event_time"),
             "total_ips": F.col("created.total_ips"),
+            "max_threads": threads,
             "scan_parameters": F.when(has_parameters, F.to_json(F.struct(scan_type, threads))),
         }
     ).drop("created")
@@ -84,7 +87,6 @@ def patch_sessions(stored: DataFrame, patches: DataFrame, fixed: tuple[str, ...]
 
 def session_progress(events: DataFrame) -> DataFrame:
     """How far each created session has come."""
-    done = F.col("completed_ips").cast("bigint") + F.col("failed_ips")
     return created_sessions(fold_events(events)).select(
         "session_id",
         "status",
@@ -92,11 +94,32 @@ def session_progress(events: DataFrame) -> DataFrame:
         "completed_ips",
         "failed_ips",
         "total_vulnerabilities",
-        F.try_divide(100.0 * done, "total_ips").alias("percent_done"),
+        F.try_divide(100.0 * _hosts_done(), "total_ips").alias("percent_done"),
         "last_event_time",
     )
 
 
+def time_estimates(events: DataFrame) -> DataFrame:
+    """Per session: the time that was planned, the time used, and the time left at its own pace.
+
+    Nothing is left of a session that has ended; that of one without a finished host is unknown.
+    """
+    elapsed = seconds_between("start_time", "last_event_time")
+    pace = F.try_divide(elapsed, _hosts_done())
+    hosts_left = F.col("total_ips") - _hosts_done()
+    is_over = F.col("status").isin(*FINAL_STATUSES) | (hosts_left <= 0)
+    return created_sessions(fold_events(events)).select(
+        "session_id",
+        "status",
+        "total_ips",
+        _hosts_done().alias("done_ips"),
+        F.try_divide(F.col("total_ips") * PLANNED_SECONDS, "max_threads").alias("planned_seconds"),
+        elapsed.alias("elapsed_seconds"),
+        pace.alias("seconds_per_ip"),
+        F.when(is_over, 0.0).otherwise(pace * hosts_left).alias("remaining_seconds"),
+    )
+
+
 def audit_findings(sessions: DataFrame, findings: DataFrame) -> DataFrame:
     """Compare the findings that each session reported with those stored under its id."""
     reported = sessions.select(
@@ -114,3 +137,7 @@ def audit_findings(sessions: DataFrame, findings: DataFrame) -> DataFrame:
     )
     both = reported.join(stored, "session_id", "full").fillna(0, "stored_findings")
     return both.withColumn("verdict", verdict)
+
+
+def _hosts_done() -> Column:
+    return F.col("completed_ips").cast("bigint") + F.col("failed_ips")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.text import is_present
 from wardlight.functions.times import MINUTE, floor_time
 from wardlight.operators.latest import best_per_key, latest_per_key
 from wardlight.schemas import GOSSIP_PEERS, VALIDATOR_INFO, VALIDATORS_STATE
@@ -27,10 +28,16 @@ ZERO_AS_NULL_COLUMNS = (
 )
 
 
+def peer_announcements(screened: DataFrame) -> DataFrame:
+    """Each node's last announced address and version; ``gossip_peers`` keeps no versions."""
+    last = latest_per_key(feeds.gossip_entries(screened), ["identity_key"], feeds.ENTRY_ORDER)
+    return last.select("identity_key", "ip_address", "version", *FILE_ORDER)
+
+
 def peer_snapshots(screened: DataFrame) -> DataFrame:
     """Rows of ``gossip_peers``. Within a minute, the last entry of the last file wins."""
     rows = latest_per_key(
-        _usable(feeds.gossip_entries(screened)), GOSSIP_PEERS.key, feeds.ENTRY_ORDER
+        _by_minute(feeds.gossip_entries(screened)), GOSSIP_PEERS.key, feeds.ENTRY_ORDER
     )
     return rows.select(*GOSSIP_PEERS.columns, *FILE_ORDER)
 
@@ -41,8 +48,9 @@ def state_snapshots(screened: DataFrame, zero_as_null: bool = False) -> DataFram
     ``zero_as_null`` serves consumers that still expect null in place of zero and false.
     """
     values = {name: feeds.state_value(F.col("entry"), name) for name in feeds.STATE_FIELDS}
-    entries = _usable(feeds.validator_entries(screened)).withColumns(values).drop("entry")
-    rows = latest_per_key(entries, VALIDATORS_STATE.key, feeds.ENTRY_ORDER)
+    entries = feeds.validator_entries(screened).where(is_present(F.col("identity_key")))
+    typed = _by_minute(entries).withColumns(values).drop("entry")
+    rows = latest_per_key(typed, VALIDATORS_STATE.key, feeds.ENTRY_ORDER)
     if zero_as_null:
         rows = rows.withColumns(
             {
@@ -56,7 +64,7 @@ def state_snapshots(screened: DataFrame, zero_as_null: bool = False) -> DataFram
 def info_snapshots(screened: DataFrame) -> DataFrame:
     """Rows of ``validator_info``. Within a minute, the last file's most complete entry wins."""
     rows = best_per_key(
-        _usable(feeds.metadata_entries(screened)),
+        _by_minute(feeds.metadata_entries(screened)),
         VALIDATOR_INFO.key,
         *map(F.desc, FILE_ORDER),
         F.desc("completeness"),
@@ -65,6 +73,5 @@ def info_snapshots(screened: DataFrame) -> DataFrame:
     return rows.select(*VALIDATOR_INFO.columns, *FILE_ORDER)
 
 
-def _usable(entries: DataFrame) -> DataFrame:
-    usable = entries.where(F.col("reason").isNull())
-    return usable.withColumn("ts", floor_time("fetched_at", MINUTE))
+def _by_minute(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("ts", floor_time("fetched_at", MINUTE))

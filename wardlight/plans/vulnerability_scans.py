@@ -82,6 +82,21 @@ def findings(scans: DataFrame) -> DataFrame:
     return rows.select(*SCRIPT_KEY, *[name for name in rows.columns if name not in SCRIPT_KEY])
 
 
+def scan_results(scans: DataFrame) -> DataFrame:
+    """One result record per scan with its findings nested, failed and clean scans included."""
+    return scans.select(
+        "report_id",
+        "session_id",
+        *HOST,
+        "scan_type",
+        scan_profiles.profile_description(F.col("scan_type")).alias("scan_description"),
+        "scan_seconds",
+        F.col("is_usable").alias("scan_success"),
+        "findings",
+        F.size("findings").alias("findings_count"),
+    )
+
+
 def finding_rows(scans: DataFrame) -> DataFrame:
     """The findings as rows of ``vulnerability_scans``, traceable to their report and script."""
     rows = scans.select("*", F.inline("findings")).withColumns(

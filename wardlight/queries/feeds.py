@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.plans import feed_quality
+from wardlight.plans import feed_quality, snapshots
 from wardlight.schemas import FEED_FILES
 from wardlight.services import feeds
 from wardlight.services.history import import_history
@@ -35,6 +35,16 @@ def metadata_ingest(
     return _ingest(METADATA, data_dir, Warehouse.open(spark, warehouse_dir), path)
 
 
+def gossip_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address and software version that each node last announced in the gossip files."""
+    return snapshots.peer_announcements(_screened(spark, data_dir))
+
+
+def validator_snapshots_zero_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state rows of the validator files in the older form, with null for zero and false."""
+    return snapshots.state_snapshots(_screened(spark, data_dir), zero_as_null=True).drop("fetched_at")
+
+
 def feed_acceptance_gate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

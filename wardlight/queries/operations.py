@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight import schemas
-from wardlight.plans import directory, scan_health, sessions
+from wardlight.plans import directory, scan_health, sessions, table_rules
 from wardlight.queries.scores import EXAMPLE_RUN_TIME
 from wardlight.queries.validators import scan_targets
 from wardlight.services import history
@@ -42,6 +42,12 @@ def history_day_layout(
     return history.describe_days(warehouse)
 
 
+def history_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each history table break each of its required fields and size limits."""
+    tables = {spec.name: read_table(spark, data_dir, spec) for spec in schemas.HISTORY_TABLES}
+    return table_rules.audit_tables(tables)
+
+
 def scan_session_state(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +57,11 @@ def scan_session_state(
     return warehouse.read(schemas.SCAN_SESSIONS)
 
 
+def session_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned, used and remaining time of each scan session."""
+    return sessions.time_estimates(read_table(spark, data_dir, schemas.SESSION_EVENTS))
+
+
 def session_findings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's reported number of findings against those stored under its id."""
     events, findings = read_tables(spark, data_dir, schemas.SESSION_EVENTS, schemas.FINDINGS)

@@ -38,10 +38,22 @@ def script_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.classified_outputs(read_documents(spark, data_dir, VULN_REPORTS))
 
 
-def vuln_findings(spark: SparkSession, data_dir: str, host_copies: bool = False) -> DataFrame:
+def vuln_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified findings of all reports, without saving them."""
     reports = read_documents(spark, data_dir, VULN_REPORTS)
-    return scans.findings(scans.vulnerability_scans(reports, host_copies))
+    return scans.findings(scans.vulnerability_scans(reports))
+
+
+def vuln_findings_with_host_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings in the older form, in which a port's finding counts again for its host."""
+    reports = read_documents(spark, data_dir, VULN_REPORTS)
+    return scans.findings(scans.vulnerability_scans(reports, host_copies=True))
+
+
+def vuln_report_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One result record per vulnerability scan with its findings nested, failed scans included."""
+    reports = read_documents(spark, data_dir, VULN_REPORTS)
+    return scans.scan_results(scans.vulnerability_scans(reports))
 
 
 def scan_profile_usage(spark: SparkSession, data_dir: str) -> DataFrame:

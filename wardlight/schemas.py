@@ -8,6 +8,10 @@ from dataclasses import dataclass, replace
 # A host is one identity at one address. Identities move between addresses and share them.
 HOST = ("ip_address", "identity_key")
 
+# The longest identity key and address that the tables hold.
+MAX_IDENTITY_LENGTH = 44
+MAX_ADDRESS_LENGTH = 50
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -15,7 +19,8 @@ class TableSpec:
 
     A history table is split by the UTC day of its ``day_of`` column. A table of current state
     has no such column and is split by a hash of its ``key``. ``folders`` names columns that
-    form further folders above that split. The first column is never null.
+    form further folders above that split. In a ``clearable`` table a partition may lose all its
+    rows; it then holds one row of nulls, which the readers skip.
     """
 
     name: str
@@ -23,6 +28,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     day_of: str | None = None
     folders: tuple[str, ...] = ()
+    clearable: bool = False
 
     @property
     def ddl(self) -> str:
@@ -206,6 +212,7 @@ OPEN_PORTS = TableSpec(
         "ts": "timestamp",
     },
     day_of="ts",
+    clearable=True,
 )
 
 FINDINGS = TableSpec(

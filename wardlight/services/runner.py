@@ -7,7 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight import schemas
+from wardlight.functions.scan_profiles import FALLBACK_PROFILE
 from wardlight.plans.targets import select_targets
 from wardlight.services.feeds import ingest_feed
 from wardlight.services.ports import ingest_port_reports
@@ -22,8 +23,8 @@ from wardlight.services.scores import score_and_save
 from wardlight.services.vulnerabilities import ingest_vulnerability_reports
 from wardlight.session import checkpoint
 from wardlight.sinks.tables import Warehouse
+from wardlight.sources import files
 from wardlight.sources.feeds import GOSSIP, METADATA, VALIDATORS
-from wardlight.sources.files import read_feed
 from wardlight.sources.tables import read_documents
 
 log = logging.getLogger(__name__)
@@ -66,32 +67,26 @@ class ServicesFailed(RuntimeError):
         super().__init__("; ".join(failed))
 
 
+@dataclass
 class Run:
     """One run of the services on the raw tables in ``data_dir``.
 
     ``limit`` restricts it to the first targets. ``keep_old`` keeps the rows that new ports and
-    scores would replace. ``feed_path`` names JSON files to read in place of ``feed_files``.
-    After the score service has run, ``scores`` holds what it stored.
+    scores would replace. For a single service, ``path`` names JSON or XML files to read in place
+    of its raw table, and ``scan_type`` says how such vulnerability reports were made. After the
+    score service has run, ``scores`` holds what it stored.
     """
 
-    def __init__(
-        self,
-        data_dir: str,
-        warehouse: Warehouse,
-        run_time: datetime,
-        limit: int | None = None,
-        keep_old: bool = False,
-        feed_path: str | None = None,
-    ):
-        self.run_id = str(uuid.uuid4())
-        self.scores: DataFrame | None = None
-        self._data_dir = data_dir
-        self._warehouse = warehouse
-        self._run_time = run_time
-        self._limit = limit
-        self._keep_old = keep_old
-        self._feed_path = feed_path
-        self._selected: DataFrame | None = None
+    data_dir: str
+    warehouse: Warehouse
+    run_time: datetime
+    limit: int | None = None
+    keep_old: bool = False
+    path: str | None = None
+    scan_type: str = FALLBACK_PROFILE
+    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    scores: DataFrame | None = field(default=None, init=False)
+    _selected: DataFrame | None = field(default=None, init=False)
 
     def execute(self, services: Sequence[str] = SERVICES) -> list[Outcome]:
         """Run ``services`` in turn and record each outcome in the table ``service_runs``.
@@ -123,35 +118,41 @@ class Run:
         seconds = time.monotonic() - clock
         outcome = Outcome(self.run_id, service, started_at, seconds, succeeded, details)
         values = [F.lit(value).alias(name) for name, value in asdict(outcome).items()]
-        self._warehouse.table(SERVICE_RUNS).append(self._warehouse.spark.range(1).select(values))
+        self.warehouse.table(SERVICE_RUNS).append(self.warehouse.spark.range(1).select(values))
         return outcome
 
     def _load_feed(self, feed: str) -> dict:
         self._selected = None
-        files = read_feed(self._warehouse.spark, self._data_dir, feed, self._feed_path)
-        return ingest_feed(feed, files, self._warehouse)
+        fetched = files.read_feed(self.warehouse.spark, self.data_dir, feed, self.path)
+        return ingest_feed(feed, fetched, self.warehouse)
 
     def _load_ports(self) -> dict:
-        reports = self._raw(schemas.PORT_REPORTS)
-        return ingest_port_reports(reports, self._targets(), self._warehouse, self._keep_old)
+        if self.path is None:
+            reports = self._raw(schemas.PORT_REPORTS)
+        else:
+            reports = files.read_port_report_files(self.path, self._targets())
+        return ingest_port_reports(reports, self._targets(), self.warehouse, self.keep_old)
 
     def _load_vulnerabilities(self) -> dict:
-        reports = self._raw(schemas.VULN_REPORTS)
-        return ingest_vulnerability_reports(reports, self._warehouse, self._targets())
+        if self.path is None:
+            reports = self._raw(schemas.VULN_REPORTS)
+        else:
+            reports = files.read_vulnerability_report_files(self.path, self._targets(), self.scan_type)
+        return ingest_vulnerability_reports(reports, self.warehouse, self._targets())
 
     def _score(self) -> dict:
-        scans = map(self._warehouse.read, (schemas.OPEN_PORTS, schemas.FINDINGS))
+        scans = map(self.warehouse.read, (schemas.OPEN_PORTS, schemas.FINDINGS))
         self.scores, figures = score_and_save(
-            self._targets(), *scans, self._warehouse, self._run_time, self._keep_old
+            self._targets(), *scans, self.warehouse, self.run_time, self.keep_old
         )
         return figures
 
     def _targets(self) -> DataFrame:
         """Selected once for the services that share them, and anew after a feed was loaded."""
         if self._selected is None:
-            histories = map(self._warehouse.read, (schemas.GOSSIP_PEERS, schemas.VALIDATORS_STATE))
-            self._selected = checkpoint(select_targets(*histories, self._limit))
+            histories = map(self.warehouse.read, (schemas.GOSSIP_PEERS, schemas.VALIDATORS_STATE))
+            self._selected = checkpoint(select_targets(*histories, self.limit))
         return self._selected
 
     def _raw(self, spec: schemas.TableSpec) -> DataFrame:
-        return read_documents(self._warehouse.spark, self._data_dir, spec)
+        return read_documents(self.warehouse.spark, self.data_dir, spec)

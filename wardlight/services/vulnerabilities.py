@@ -106,5 +106,5 @@ def save_finding_batches(results: DataFrame, warehouse: Warehouse, keep_old: boo
 
 
 def _patch_sessions(patches: DataFrame, warehouse: Warehouse, fixed: tuple[str, ...] = ()) -> int:
-    table = warehouse.table(SCAN_SESSIONS)
+    table, patches = warehouse.table(SCAN_SESSIONS), checkpoint(patches)
     return table.upsert(sessions.patch_sessions(table.read_beside(patches), patches, fixed))

@@ -9,7 +9,7 @@ reread their input. Every merge can be repeated without effect. A table has one
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Sequence, Set
 from dataclasses import dataclass
 from datetime import date
 
@@ -114,33 +114,25 @@ class Table:
         In a table split by day this replaces a key's whole day. The keys of ``also_clear`` lose
         their stored rows in the same way, whether or not new ones follow.
         """
-        rows = checkpoint(self._conformed(rows))
+        if also_clear is not None and not self.spec.clearable:
+            raise ValueError(f"The table {self.spec.name} is not declared as clearable")
+        rows = checkpoint(self._laid_out(rows))
         sizes = self.partition_sizes(rows)
-        scope = self._scope(rows, keys)
-        only_cleared: set[Partition] = set()
-        if also_clear is not None:
-            scope = scope.unionByName(self._scope(also_clear, keys))
-            only_cleared = self.partition_sizes(also_clear).keys() - sizes.keys()
-
-        stored = self._laid_out(self.read_partitions([*sizes, *only_cleared]))
-        kept = lookup(stored, scope.distinct(), scope.columns, "left_anti")
-        content = kept.unionByName(self._laid_out(rows))
-        if only_cleared:
-            # Spark leaves a partition alone if no row is written to it. One that has lost all
-            # its rows is given a blank row instead, which the readers skip.
-            emptied = only_cleared - self.partition_sizes(kept).keys()
-            content = content.unionByName(self._blank_rows(list(filter(self._folders, emptied))))
-        self._write(content, "overwrite")
+        if self.has_partitions():
+            rows = rows.unionByName(self._remaining(rows, sizes.keys(), keys, also_clear))
+        self._write(rows, "overwrite")
         return self._report(sizes)
 
     def replace_if_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> int:
         """Like ``replace``, but a key keeps its stored rows unless ``version`` has grown."""
-        rows = checkpoint(self._laid_out(rows))
-        stored = self._laid_out(self.read_beside(rows))
-        scope = [*keys, self._column]
-        held = stored.groupBy(*scope).agg(F.max(F.struct(*version)).alias("_held"))
-        is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
-        return self.replace(lookup(rows, held, scope, "left").where(is_newer), keys)
+        if self.has_partitions():
+            rows = checkpoint(self._laid_out(rows))
+            stored = self._laid_out(self.read_beside(rows))
+            scope = [*keys, self._column]
+            held = stored.groupBy(*scope).agg(F.max(F.struct(*version)).alias("_held"))
+            is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
+            rows = lookup(rows, held, scope, "left").where(is_newer)
+        return self.replace(rows, keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at what is stored; the one write that a repeat doubles."""
@@ -159,6 +151,27 @@ class Table:
         rows = checkpoint(self._conformed(rows))
         return self._append_counted(checkpoint(rows.exceptAll(self.read_beside(rows))))
 
+    def _remaining(
+        self,
+        rows: DataFrame,
+        written: Set[Partition],
+        keys: Sequence[str],
+        also_clear: DataFrame | None,
+    ) -> DataFrame:
+        """What a replacement writes back from the stored partitions that it touches."""
+        scope = self._scope(rows, keys)
+        only_cleared: set[Partition] = set()
+        if also_clear is not None:
+            scope = scope.unionByName(self._scope(also_clear, keys))
+            only_cleared = self.partition_sizes(also_clear).keys() - written
+        stored = self._laid_out(self.read_partitions(only_cleared | written))
+        kept = lookup(stored, scope.distinct(), scope.columns, "left_anti")
+        if not only_cleared:
+            return kept
+        # Spark leaves a partition as it was if no row is written to it, hence the blank rows.
+        emptied = only_cleared - self.partition_sizes(kept).keys()
+        return kept.unionByName(self._blank_rows(list(filter(self._folders, emptied))))
+
     def _append_counted(self, rows: DataFrame) -> int:
         sizes = self.partition_sizes(rows)
         if sizes or not self.has_partitions():

@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrays import or_empty
 from wardlight.functions.display import UNKNOWN
 from wardlight.functions.documents import (
     allow_repeated_json_keys,
     json_string,
-    or_empty,
     parse_json_document,
 )
 from wardlight.functions.numbers import real_number, whole_number
 from wardlight.functions.text import has_content, is_present
 from wardlight.operators.nested import explode_numbered, with_computed
-from wardlight.schemas import VALIDATORS_STATE, struct_of
+from wardlight.schemas import MAX_ADDRESS_LENGTH, MAX_IDENTITY_LENGTH, VALIDATORS_STATE, struct_of
 
 GOSSIP = "gossip"
 VALIDATORS = "validators"
@@ -34,10 +34,6 @@ ACCEPTED = "accepted"
 # A file of at most this many bytes is a stub, not a snapshot.
 STUB_BYTES = 10
 
-# The longest identity key and address that the tables hold.
-MAX_IDENTITY_LENGTH = 44
-MAX_ADDRESS_LENGTH = 50
-
 # Table columns and the feed fields that fill them.
 GOSSIP_PORT_FIELDS = {
     "gossip_port": "gossipPort",
@@ -113,40 +109,32 @@ def screen_files(files: DataFrame) -> DataFrame:
     )
 
 
-def gossip_entries(screened: DataFrame) -> DataFrame:
-    """One row per entry of the accepted gossip files; ``reason`` says why it is unusable."""
-    document = F.col("document")
-    lone_entry = document.try_cast(GOSSIP_ENTRY)
-    listed = F.coalesce(
-        document.try_cast(f"array<{GOSSIP_ENTRY}>"),
-        F.when(lone_entry.isNotNull(), F.array(lone_entry)),
+def entry_reasons(screened: DataFrame) -> DataFrame:
+    """One row per entry of every feed, with the ``reason`` why it is unusable, or null."""
+    feed = F.col("feed")
+    validators = F.col("document").try_cast(VALIDATORS_DOCUMENT)["validators"]
+    reasons = (
+        F.when(feed == GOSSIP, F.transform(_gossip_list(), _gossip_reason))
+        .when(feed == VALIDATORS, F.transform(validators, _validator_reason))
+        .when(feed == METADATA, F.transform(_metadata_list(), _metadata_reason))
     )
-    entry, identity, address = F.col("entry"), F.col("identity_key"), F.col("ip_address")
-    lacks_key = (
-        entry["ipAddress"].isNull() | entry["identityPubkey"].isNull() | entry["version"].isNull()
-    )
-    too_long = (F.length(identity) > MAX_IDENTITY_LENGTH) | (F.length(address) > MAX_ADDRESS_LENGTH)
-    entries = with_computed(
-        explode_numbered(_accepted(screened, GOSSIP), listed, "entry_no", "entry"),
-        identity_key=json_string(entry["identityPubkey"]),
-        ip_address=json_string(entry["ipAddress"]),
-    )
-    return entries.select(
-        "feed",
+    accepted = _accepted(screened, GOSSIP, VALIDATORS, METADATA)
+    return explode_numbered(accepted, reasons, "entry_no", "reason").drop("document")
+
+
+def gossip_entries(screened: DataFrame) -> DataFrame:
+    """One row per usable entry of the accepted gossip files."""
+    entry = F.col("entry")
+    entries = explode_numbered(_accepted(screened, GOSSIP), _gossip_list(), "entry_no", "entry")
+    return entries.where(_gossip_reason(entry).isNull()).select(
         *ENTRY_ORDER,
-        identity,
-        address,
+        entry["identityPubkey"].try_cast("string").alias("identity_key"),
+        entry["ipAddress"].try_cast("string").alias("ip_address"),
         entry["version"].try_cast("string").alias("version"),
         *[
             whole_number(entry[field], "int").alias(column)
             for column, field in GOSSIP_PORT_FIELDS.items()
         ],
-        F.when(entry.isNull(), "not_object")
-        .when(lacks_key, "missing_key")
-        .when(~is_present(identity), "no_identity")
-        .when(~is_present(address), "no_address")
-        .when(too_long, "too_long")
-        .alias("reason"),
     )
 
 
@@ -159,21 +147,14 @@ def validator_documents(screened: DataFrame) -> DataFrame:
 
 
 def validator_entries(screened: DataFrame) -> DataFrame:
-    """One row per entry of the accepted validator files; ``reason`` says why it is unusable.
+    """One row per object in the accepted validator files, even without an ``identity_key``.
 
     The other state columns are read from the raw ``entry`` with ``state_value``.
     """
     entry = F.col("entry")
-    stated = entry["identityPubkey"]
-    identity = F.when(stated.isNull() | F.is_variant_null(stated), entry["identity_key"])
-    entries = with_computed(
-        explode_numbered(validator_documents(screened), "root.validators", "entry_no", "entry"),
-        identity_key=json_string(identity.otherwise(stated)),
-    )
-    reason = F.when(entry.isNull(), "not_object").when(
-        ~is_present(F.col("identity_key")), "no_identity"
-    )
-    return entries.select("feed", *ENTRY_ORDER, "identity_key", entry, reason.alias("reason"))
+    listed = explode_numbered(validator_documents(screened), "root.validators", "entry_no", "entry")
+    identity = _validator_identity(entry).alias("identity_key")
+    return listed.where(entry.isNotNull()).select(*ENTRY_ORDER, identity, entry)
 
 
 def state_text(entry: Column, column: str) -> Column:
@@ -196,35 +177,73 @@ def state_value(entry: Column, column: str) -> Column:
 
 
 def metadata_entries(screened: DataFrame) -> DataFrame:
-    """One row per entry of the accepted metadata files; ``reason`` says why it is unusable.
+    """One row per usable entry of the accepted metadata files.
 
     ``completeness`` counts the strings with content in the entry's info, under any key. A key
     that the info lacks gives an empty string, while one that it states as null stays null.
     """
-    listed = F.col("document").try_cast(f"array<{METADATA_ENTRY}>")
     entry = F.col("entry")
     info = entry["info"]
     filled = F.filter(F.map_values(info), lambda value: has_content(json_string(value)))
-    entries = with_computed(
-        explode_numbered(_accepted(screened, METADATA), listed, "entry_no", "entry"),
-        identity_pubkey=json_string(entry["identityPubkey"]),
-    )
-    return entries.select(
-        "feed",
+    entries = explode_numbered(_accepted(screened, METADATA), _metadata_list(), "entry_no", "entry")
+    return entries.where(_metadata_reason(entry).isNull()).select(
         *ENTRY_ORDER,
-        "identity_pubkey",
+        entry["identityPubkey"].try_cast("string").alias("identity_pubkey"),
         entry["infoPubkey"].alias("info_pubkey"),
         *[
             F.when(info[key].isNull(), "").otherwise(info[key].try_cast("string")).alias(column)
             for column, key in INFO_FIELDS.items()
         ],
         F.size(or_empty(filled)).alias("completeness"),
-        F.when(entry.isNull(), "not_object")
-        .when(~is_present(F.col("identity_pubkey")), "no_identity")
-        .alias("reason"),
     )
 
 
-def _accepted(screened: DataFrame, feed: str) -> DataFrame:
-    chosen = screened.where((F.col("feed") == feed) & (F.col("verdict") == ACCEPTED))
+def _accepted(screened: DataFrame, *feeds: str) -> DataFrame:
+    chosen = screened.where(F.col("feed").isin(*feeds) & (F.col("verdict") == ACCEPTED))
     return chosen.select("feed", "fetched_at", "file_id", "document")
+
+
+def _gossip_list() -> Column:
+    """The entries of a gossip document, which may also be one entry on its own."""
+    lone_entry = F.col("document").try_cast(GOSSIP_ENTRY)
+    return F.coalesce(
+        F.col("document").try_cast(f"array<{GOSSIP_ENTRY}>"),
+        F.when(lone_entry.isNotNull(), F.array(lone_entry)),
+    )
+
+
+def _metadata_list() -> Column:
+    return F.col("document").try_cast(f"array<{METADATA_ENTRY}>")
+
+
+def _validator_identity(entry: Column) -> Column:
+    stated = entry["identityPubkey"]
+    is_absent = stated.isNull() | F.is_variant_null(stated)
+    return json_string(F.when(is_absent, entry["identity_key"]).otherwise(stated))
+
+
+def _gossip_reason(entry: Column) -> Column:
+    identity, address = json_string(entry["identityPubkey"]), json_string(entry["ipAddress"])
+    lacks_key = (
+        entry["ipAddress"].isNull() | entry["identityPubkey"].isNull() | entry["version"].isNull()
+    )
+    too_long = (F.length(identity) > MAX_IDENTITY_LENGTH) | (F.length(address) > MAX_ADDRESS_LENGTH)
+    return (
+        F.when(entry.isNull(), "not_object")
+        .when(lacks_key, "missing_key")
+        .when(~is_present(identity), "no_identity")
+        .when(~is_present(address), "no_address")
+        .when(too_long, "too_long")
+    )
+
+
+def _validator_reason(entry: Column) -> Column:
+    return _identity_reason(entry, _validator_identity(entry))
+
+
+def _metadata_reason(entry: Column) -> Column:
+    return _identity_reason(entry, json_string(entry["identityPubkey"]))
+
+
+def _identity_reason(entry: Column, identity: Column) -> Column:
+    return F.when(entry.isNull(), "not_object").when(~is_present(identity), "no_identity")

@@ -1,17 +1,19 @@
-"""Feed documents as collectors leave them on disk, one JSON document per file."""
+"""Documents as collectors and scanners leave them on disk, one per file.
 
-from __future__ import annotations
+``path`` is a file, a folder or a glob. A document counts as made when its file was last modified.
+Its id is derived from the file's path and that time, so reading it again yields the same row.
+"""
 
-from datetime import datetime
+from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.times import instant
-from wardlight.schemas import FEED_FILES
+from wardlight.functions.scan_profiles import FALLBACK_PROFILE
+from wardlight.schemas import FEED_FILES, PORT_REPORTS, VULN_REPORTS
 from wardlight.sources.feeds import METADATA
-from wardlight.sources.tables import read_documents
+from wardlight.sources.tables import STRICT_READ, read_documents
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str, path: str | None = None) -> DataFrame:
@@ -21,34 +23,66 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str, path: str | None =
     """
     if path is None:
         return read_documents(spark, data_dir, FEED_FILES)
-    return read_feed_files(spark, path, feed, missing_ok=feed == METADATA)
-
-
-def read_feed_files(
-    spark: SparkSession,
-    path: str,
-    feed: str,
-    fetched_at: datetime | None = None,
-    collector_id: int = 0,
-    missing_ok: bool = False,
-) -> DataFrame:
-    """A file, folder or glob of documents of one feed, as rows of ``feed_files``.
-
-    A file counts as fetched when it was last modified, unless ``fetched_at`` says otherwise. Its
-    id is derived from its path and that time, so reading it again yields the same row. A path
-    that does not exist raises, or with ``missing_ok`` gives no rows.
-    """
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return read_feed_files(spark, path, feed)
     except AnalysisException as error:
-        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+        if feed == METADATA and error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], FEED_FILES.ddl)
         raise
-    fetched = instant(fetched_at) if fetched_at else F.col("modificationTime")
-    return files.select(
-        F.xxhash64("path", fetched).alias("file_id"),
+
+
+def read_feed_files(spark: SparkSession, path: str, feed: str, collector_id: int = 0) -> DataFrame:
+    """JSON documents of one feed, as rows of ``feed_files``."""
+    return _whole_files(spark, path).select(
+        F.xxhash64("path", "modified_at").alias("file_id"),
         F.lit(collector_id).cast("bigint").alias("collector_id"),
         F.lit(feed).alias("feed"),
-        fetched.alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("text").alias("body"),
+    )
+
+
+def read_port_report_files(path: str, targets: DataFrame) -> DataFrame:
+    """XML reports named ``<address>.xml``, one folder per run, as rows of ``port_reports``."""
+    nothing = F.lit(None).cast("string")
+    columns = {
+        "run_id": F.xxhash64("folder"),
+        "success": F.lit(True),
+        "json_data": nothing,
+        "error_text": nothing,
+    }
+    return _report_files(path, targets).withColumns(columns).select(*PORT_REPORTS.columns)
+
+
+def read_vulnerability_report_files(
+    path: str, targets: DataFrame, scan_type: str = FALLBACK_PROFILE
+) -> DataFrame:
+    """XML reports named ``<address>.xml``, one folder per session, as rows of ``vuln_reports``."""
+    as_uuid = F.regexp_replace(F.md5("folder"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    columns = {"session_id": as_uuid, "scan_type": F.lit(scan_type)}
+    return _report_files(path, targets).withColumns(columns).select(*VULN_REPORTS.columns)
+
+
+def _report_files(path: str, targets: DataFrame) -> DataFrame:
+    """A scanner sees addresses, not identities, so a file speaks for every target on its address."""
+    layout = r"^(.*)/([^/]+)\.xml$"
+    files = _whole_files(targets.sparkSession, path).select(
+        F.regexp_extract("path", layout, 1).alias("folder"),
+        # Hadoop paths cannot hold colons, so IPv6 addresses are written with hyphens.
+        F.translate(F.regexp_extract("path", layout, 2), "-", ":").alias("ip_address"),
+        F.col("modified_at").alias("scanned_at"),
+        F.lit(None).cast("double").alias("scan_seconds"),
+        F.col("text").alias("xml_data"),
+    )
+    reports = files.where(F.col("ip_address") != "").join(targets, "ip_address")
+    report_id = F.xxhash64("folder", "ip_address", "identity_key", "scanned_at")
+    return reports.withColumn("report_id", report_id)
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(**STRICT_READ, recursiveFileLookup="true")
+    return reader.load(path).select(
+        "path",
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("text"),
     )

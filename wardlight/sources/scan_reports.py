@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrays import flat_map, or_empty
 from wardlight.functions.display import or_unknown
 from wardlight.functions.documents import (
     allow_repeated_json_keys,
-    flat_map,
-    or_empty,
     parse_json_document,
     parse_xml_document,
 )

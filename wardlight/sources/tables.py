@@ -60,4 +60,5 @@ def stream_documents(
 
 def _declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
     first, *others = spec.columns
-    return rows.where(F.col(first).isNotNull()).select(first, *others)
+    declared = rows.select(first, *others)
+    return declared.where(F.col(first).isNotNull()) if spec.clearable else declared

@@ -79,10 +79,10 @@ def start_finding_alerts(
         .agg(earliest.alias("earliest"))
         .select(*key, "earliest.*")
     )
+    known_keys = checkpoint(known.select(*key).distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(batch).join(known.select(*key).distinct(), key, "left_anti")
-        warehouse.table(FINDING_ALERTS).upsert(new)
+        warehouse.table(FINDING_ALERTS).upsert(batch.join(known_keys, key, "left_anti"))
 
     return start_merging("finding_alerts", sightings, merge, warehouse, every)
 

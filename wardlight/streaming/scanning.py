@@ -26,6 +26,7 @@ LIVE_TARGETS = TableSpec(
         "state_ts": "timestamp",
     },
     key=("identity_key",),
+    clearable=True,
 )
 SESSION_PROGRESS = TableSpec(
     "session_progress",
@@ -115,11 +116,15 @@ def start_live_scores(
     )
     evidence = warehouse.table(SCORE_EVIDENCE)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return checkpoint(latest_snapshot(rows, [*HOST, "is_finding"]).distinct())
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("is_finding", F.col("id").isNotNull())
-        stored = lookup(evidence.read_beside(new), new.select(*HOST).distinct(), HOST, "left_semi")
-        newest = latest_snapshot(new.unionByName(stored), [*HOST, "is_finding"])
-        current = checkpoint(newest.distinct())
+        current = newest(batch.withColumn("is_finding", F.col("id").isNotNull()))
+        if evidence.has_partitions():
+            hosts = current.select(*HOST).distinct()
+            stored = lookup(evidence.read_beside(current), hosts, HOST, "left_semi")
+            current = newest(current.unionByName(stored))
         counts = current.groupBy(*HOST).agg(
             F.count("port").alias("open_ports_count"),
             F.count("id").alias("vulnerabilities_count"),
