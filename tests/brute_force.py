@@ -85,7 +85,8 @@ def listed_scripts(root: ElementTree.Element, address: str) -> Iterator[tuple]:
             place = ("host", None, None, "host")
             if parent.tag == "port":
                 service = child_attribute(parent, "service", "name", "unknown")
-                place = ("port", attempt(int, parent.get("portid")), parent.get("protocol"), service)
+                number = attempt(int, parent.get("portid"))
+                place = ("port", number, parent.get("protocol"), service)
             for script in parent.iterfind("script"):
                 yield (*place, script.get("id", ""), script.get("output", ""))
 
@@ -156,7 +157,8 @@ class BruteForce:
                 for row in scripts
                 if row["is_candidate"] and row["is_valid"] and not row["is_error"]
             ]
-            scans.append(report | {"usable": root is not None, "scripts": scripts, "found": findings})
+            parsed = {"usable": root is not None, "scripts": scripts, "found": findings}
+            scans.append(report | parsed)
         return scans
 
     def _all(self, field: str) -> list[dict]:
@@ -274,8 +276,8 @@ class BruteForce:
         return [pick(row, *SCRIPT, *HOST, *RATING, *context) for row in self._all("found")]
 
     def vuln_report_ingest(self):
-        fixed = {"cvss_score": None, "solution": "", "confidence_level": "medium", "verified": False}
-        copied = {"description": "script_output", "scan_session_id": "session_id", "ts": "scanned_at"}
+        fixed = dict(cvss_score=None, solution="", confidence_level="medium", verified=False)
+        copied = dict(description="script_output", scan_session_id="session_id", ts="scanned_at")
         new = [
             row | fixed | {column: row[source] for column, source in copied.items()}
             for row in self._all("found")

@@ -35,7 +35,7 @@ OUTPUTS = [
     "CVE-2098-1 and CVE-2098-1 again, cve-2097-2, CVE-97-3: range attack",
     "Request timeout while checking for injection",
     "No route to host during the attack probe",
-    "High risk: <disclosure> of \"files\" & more",
+    'High risk: <disclosure> of "files" & more',
     "deprecated protocol with weakness in handshake",
     "deprecated suite open to attack",
     "é" * 50,
@@ -109,7 +109,9 @@ class Maker(random.Random):
                 epochCredits=[0, MISSING],
             )
 
-        totals = self.fields(currentValidators=[1, "2", MISSING], currentActiveStake=[5, 2**64, "-"])
+        totals = self.fields(
+            currentValidators=[1, "2", MISSING], currentActiveStake=[5, 2**64, "-"]
+        )
         return self.fields(
             validators=[*[self.with_strays(self.some(entry, 6))] * 6, [], None, {}, MISSING],
             totalActiveStake=[0, 0, "5", 2**64, "n/a", MISSING],
@@ -300,7 +302,9 @@ def odd_tables(seed: int = 0) -> list[tuple[schemas.TableSpec, list[dict]]]:
 
     def stored_finding() -> dict:
         return make.finding() | make.fields(
-            cvss_score=[None, Decimal("9.8")], scan_session_id=["s1", "s2", "x"], scan_type=["quick"]
+            cvss_score=[None, Decimal("9.8")],
+            scan_session_id=["s1", "s2", "x"],
+            scan_type=["quick"],
         )
 
     findings = make.with_repeats(make.scans(70, stored_finding))

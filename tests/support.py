@@ -24,6 +24,9 @@ ALL_TABLES = (
     *schemas.HISTORY_TABLES,
 )
 
+# A made-up script result that rates as a high-severity finding.
+FLAW = '<script id="x-vuln" output="critical exploit found"/>'
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -44,6 +47,14 @@ def at(day: int, hours: float = 0, **more: float) -> datetime:
     return datetime(2025, 3, day, tzinfo=timezone.utc) + timedelta(hours=hours, **more)
 
 
+def scan_xml(*open_ports: int, scripts: str = "") -> str:
+    """A made-up scanner report on 10.0.0.1, with ``scripts`` on each of the open ports."""
+    inside = f'<state state="open"/>{scripts}'
+    listed = "".join(f'<port portid="{port}">{inside}</port>' for port in open_ports)
+    address = '<address addr="10.0.0.1" addrtype="ipv4"/>'
+    return f"<nmaprun><host>{address}<ports>{listed}</ports></host></nmaprun>"
+
+
 def arrow_table(spec: schemas.TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     """The rows in the table's schema; columns that a row leaves out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()})
@@ -59,10 +70,12 @@ def write_table(folder: Path | str, spec: schemas.TableSpec, rows: Iterable[Mapp
 
 
 def land_file(folder: Path | str, spec: schemas.TableSpec, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder; it is hidden until it is complete."""
     table = Path(spec.path(folder))
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    name = f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(spec, rows), table / f".{name}")
+    (table / f".{name}").rename(table / name)
 
 
 def stored_rows(folder: Path | str, spec: schemas.TableSpec) -> list[dict]:

@@ -7,8 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import values_of
-from tests.test_services import FLAW, scan_xml
+from tests.support import FLAW, scan_xml, values_of
 from wardlight import cli, schemas, session
 from wardlight.catalog import all_queries
 
@@ -26,10 +25,12 @@ def test_from_files_on_disk_to_scores(spark, warehouse, tmp_path, capsys):
     assert run("gossip", "peers.json", json.dumps(peers)) == 0
     assert run("validators", "state.json", json.dumps({"validators": stakes})) == 0
     assert run("ports", "10.0.0.1.xml", scan_xml(22, 80)) == 0
-    assert run("vulnerabilities", "10.0.0.1.xml", scan_xml(22, scripts=FLAW), "--scan-type", "quick") == 0
+    flawed = scan_xml(22, scripts=FLAW)
+    assert run("vulnerabilities", "10.0.0.1.xml", flawed, "--scan-type", "quick") == 0
     assert cli.main(["run", "scores", str(tmp_path), warehouse.root], spark) == 0
     assert "scores: ok" in capsys.readouterr().out
-    assert values_of(warehouse.read(schemas.SCAN_SESSIONS), "scan_type", "total_ips") == [("quick", 2)]
+    sessions = warehouse.read(schemas.SCAN_SESSIONS)
+    assert values_of(sessions, "scan_type", "total_ips") == [("quick", 2)]
 
     output = str(tmp_path / "scores")
     assert cli.main(["latest_security_scores", warehouse.root, "--output", output], spark) == 0

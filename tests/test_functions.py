@@ -49,7 +49,8 @@ def test_whole_numbers_keep_every_digit_or_become_null(apply):
 
 
 def test_whole_numbers_fit_their_type(apply):
-    assert apply(lambda value: numbers.whole_number(value, "int"), [str(2**31)]) == {str(2**31): None}
+    cases = {str(2**31 - 1): 2**31 - 1, str(2**31): None}
+    assert apply(lambda value: numbers.whole_number(value, "int"), cases) == cases
     total = apply(lambda value: numbers.whole_number(value, numbers.STAKE_TOTAL), [str(2**70 + 1)])
     assert list(total.values()) == [Decimal(2**70 + 1)]
 
@@ -74,7 +75,11 @@ def test_subnets(apply):
 
 def test_days_and_hours_are_those_of_utc(apply):
     last_instant, before_epoch = at(22, microseconds=-1), at(1, 23.5).replace(year=1969)
-    days = {last_instant: date(2025, 3, 21), at(22): date(2025, 3, 22), before_epoch: date(1969, 3, 1)}
+    days = {
+        last_instant: date(2025, 3, 21),
+        at(22): date(2025, 3, 22),
+        before_epoch: date(1969, 3, 1),
+    }
     assert apply(times.utc_day, days) == days
     hours = {last_instant: at(21, 23), before_epoch: before_epoch.replace(minute=0)}
     assert apply(lambda time: times.floor_time(time, times.HOUR), hours) == hours
@@ -171,7 +176,9 @@ def test_classification(apply):
     } == cases
     first = next(iter(rated.values()))
     assert first["title"] == "Vulnerability detected by http-vuln-a"
-    assert first["reference_urls"] == ["https://cve.mitre.org/cgi-bin/cvename.cgi?name=CVE-2099-3566"]
+    assert first["reference_urls"] == [
+        "https://cve.mitre.org/cgi-bin/cvename.cgi?name=CVE-2099-3566"
+    ]
     assert {row["title"] for row in rated.values() if row["title"].startswith("SSL")} == {
         "SSL/TLS issue detected: ssl-check",
         "SSL/TLS issue detected: TLS-check",

@@ -91,7 +91,7 @@ def test_delinquency_without_any_outage_to_learn_from(spark, tmp_path):
 def test_scan_times_beat_the_planning_figure(spark, data_dir):
     reports = {row["report_id"]: row for row in stored_rows(data_dir, schemas.VULN_REPORTS)}
     usable = [row for row in reports.values() if 0 < (row["scan_seconds"] or 0) < math.inf]
-    later = [(row["report_id"], row["scan_seconds"]) for row in usable if row["scanned_at"] >= at(22)]
+    later = [(r["report_id"], r["scan_seconds"]) for r in usable if r["scanned_at"] >= at(22)]
     result = values_of(models.scan_time_model(spark, data_dir))
 
     assert [row[:2] for row in result] == sorted(later)
@@ -103,8 +103,9 @@ def test_scan_times_beat_the_planning_figure(spark, data_dir):
 
 def squared_distances(vectors: dict[tuple, set]) -> dict[tuple, float]:
     counts = Counter(entry for vector in vectors.values() for entry in vector)
+    means = {entry: count / len(vectors) for entry, count in counts.items()}
     return {
-        host: sum(((entry in vector) - count / len(vectors)) ** 2 for entry, count in counts.items())
+        host: sum(((entry in vector) - mean) ** 2 for entry, mean in means.items())
         for host, vector in vectors.items()
     }
 
@@ -129,15 +130,18 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
 
 
 def test_every_target_is_ranked_once(spark, data_dir):
-    ranking = sorted(rows_of(models.unusual_host_ranking(spark, data_dir)), key=itemgetter("oddity_rank"))
+    ranking = rows_of(models.unusual_host_ranking(spark, data_dir).orderBy("oddity_rank"))
     targets = run_sql("scan_targets", data_dir).to_pylist()
     assert sorted(map(host_of, ranking)) == sorted(map(host_of, targets))
     assert [row["oddity_rank"] for row in ranking] == list(range(1, len(targets) + 1))
-    assert [row["oddity"] for row in ranking] == sorted((r["oddity"] for r in ranking), reverse=True)
+    oddities = [row["oddity"] for row in ranking]
+    assert oddities == sorted(oddities, reverse=True)
 
 
 def test_planted_oddities_rank_first_with_their_cause(spark):
-    hosts = [{"ip_address": f"10.0.0.{n}", "identity_key": f"node{n}", "ts": at(9)} for n in range(8)]
+    hosts = [
+        {"ip_address": f"10.0.0.{n}", "identity_key": f"node{n}", "ts": at(9)} for n in range(8)
+    ]
     ports = [host | {"port": 22, "protocol": "tcp"} for host in hosts * 2]
     ports += [hosts[3] | {"port": 23, "protocol": "tcp"}, ports[0] | {"port": 21, "ts": at(1)}]
     findings = [host | {"vulnerability_id": "made-up-flaw"} for host in hosts[3:5]]
@@ -161,7 +165,8 @@ def test_templates_find_parameters_and_messages_that_no_phrase_covers(spark):
     outputs = [
         "Alpha daemon gave up after 3 tries on 10.0.0.1",
         "\n  Beta daemon gave up after 12.5 tries\ton 10.0.0.2\n",
-        "Gamma daemon gave up after 1 tries on 10.0.0.3\nAlpha daemon gave up after 2 tries on 1.1.1.1",
+        "Gamma daemon gave up after 1 tries on 10.0.0.3\n"
+        "Alpha daemon gave up after 2 tries on 1.1.1.1",
         "IDs: CVE-2099-1 CVE-2099-22, CVE-2099-333",
         "IDs: CVE-2098-7\nCannot rate it",
         "",

@@ -27,7 +27,7 @@ def table(spark):
 
 
 def skewed(spark, rows: int):
-    """A third of the rows have the key 0 and a sixth a null key; values have long null stretches."""
+    """A third of the rows have key 0 and a sixth a null key; values have long null stretches."""
     return spark.range(rows, numPartitions=8).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 97 END AS key",
         "id * id AS time",
@@ -101,7 +101,9 @@ def test_latest_row_and_latest_snapshot(table):
 
 def test_as_of_join_takes_the_newest_row_at_or_before_even_if_null(table, tiny_slices):
     make = random.Random(1)
-    history = {(make.choice("aab"), make.randint(5, 90)): make.choice([None, 1, 2]) for _ in range(70)}
+    history = {
+        (make.choice("aab"), make.randint(5, 90)): make.choice([None, 1, 2]) for _ in range(70)
+    }
     rows = [(make.choice("aabc"), make.randint(0, 99), make.randint(0, 3)) for _ in range(300)]
 
     def state_at(key, ts):

@@ -6,11 +6,22 @@ All documents in this file are made up, including the deliberately damaged ones.
 from __future__ import annotations
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, data_files, frame, rows_of, stored_rows, values_of, write_table
+from tests.support import (
+    FLAW,
+    at,
+    data_files,
+    frame,
+    rows_of,
+    scan_xml,
+    stored_rows,
+    values_of,
+    write_table,
+)
 from wardlight import schemas
 from wardlight.queries import operations, scores, validators
 from wardlight.queries import vulnerabilities as vulnerability_queries
@@ -19,13 +30,6 @@ from wardlight.services.history import import_history
 from wardlight.sinks.tables import Table
 
 HOST = {"ip_address": "10.0.0.1", "identity_key": "a"}
-FLAW = '<script id="x-vuln" output="critical exploit found"/>'
-
-
-def scan_xml(*open_ports: int, scripts: str = "") -> str:
-    listed = "".join(f'<port portid="{p}"><state state="open"/>{scripts}</port>' for p in open_ports)
-    address = '<address addr="10.0.0.1" addrtype="ipv4"/>'
-    return f"<nmaprun><host>{address}<ports>{listed}</ports></host></nmaprun>"
 
 
 def report(report_id: int, scanned_at, xml: str | None, **more) -> dict:
@@ -50,7 +54,8 @@ def test_feed_files_are_archived_unchanged_or_recorded_as_rejected(spark, wareho
     stored = warehouse.read(schemas.VALIDATOR_INFO)
     assert values_of(stored, "name", "details", "website", "ts") == [("Nœud", "", None, at(1))]
 
-    assert feeds.gate_files(files, warehouse) == {"files_newly_accepted": 1, "files_newly_rejected": 0}
+    figures = feeds.gate_files(files, warehouse)
+    assert figures == {"files_newly_accepted": 1, "files_newly_rejected": 0}
     archived = spark.read.parquet(f"{feeds.ACCEPTED_FILES.path(warehouse.root)}/feed=metadata")
     assert values_of(archived, "body") == [(bodies[0],)]
     rejected = values_of(warehouse.read(feeds.REJECTED_FILES), "file_id", "verdict")
@@ -99,9 +104,9 @@ def test_a_load_stopped_between_its_writes_stores_each_finding_once(spark, wareh
         vulnerabilities.load_findings(reports.where("report_id <= 2"), warehouse)
 
     figures = vulnerabilities.ingest_vulnerability_reports(reports, warehouse)
-    assert figures == {"findings_saved": 2, "reports_loaded": 3, "reports_failed": 1, "sessions_closed": 1}
+    assert figures == dict(findings_saved=2, reports_loaded=3, reports_failed=1, sessions_closed=1)
     stored = warehouse.read(schemas.TRACED_FINDINGS)
-    assert values_of(stored, "report_id", "script_no") == [(r, s) for r in (1, 2, 3) for s in (1, 2)]
+    assert values_of(stored, "report_id", "script_no") == list(product([1, 2, 3], [1, 2]))
     assert len(set(values_of(stored, "id"))) == 6
     counters = ("total_ips", "failed_ips", "total_vulnerabilities", "status")
     assert values_of(warehouse.read(schemas.SCAN_SESSIONS), *counters) == [(4, 1, 6, "completed")]
@@ -117,7 +122,7 @@ def test_session_updates_change_only_the_fields_that_they_give(spark, warehouse)
         vulnerabilities.apply_session_events(frame(spark, schemas.SESSION_EVENTS, rows), warehouse)
         return values_of(warehouse.read(schemas.SCAN_SESSIONS).drop("session_id", "scan_type"))
 
-    create = {"event_id": 1, "kind": "create", "scan_type": "quick", "total_ips": 9, "max_threads": 2}
+    create = dict(event_id=1, kind="create", scan_type="quick", total_ips=9, max_threads=2)
     parameters = '{"scan_type":"quick","max_threads":2}'
     assert apply(create, {"event_id": 2, "kind": "update", "completed_ips": 4}) == [
         (at(1), None, 9, 4, 0, 0, parameters, "running")
@@ -134,7 +139,8 @@ def test_a_flawed_batch_is_rejected_whole(spark, warehouse, keep_old, titles):
     def result(result_id: int, batch_id: int, title: str | None) -> dict:
         finding = {"vulnerability_id": "v", "severity": "low", "title": title}
         numbers = {"result_id": result_id, "batch_id": batch_id, "saved_at": at(1, batch_id)}
-        return HOST | numbers | {"scan_session_id": "s", "scan_type": "", "vulnerabilities": [finding]}
+        scan = {"scan_session_id": "s", "scan_type": "quick", "vulnerabilities": [finding]}
+        return HOST | numbers | scan
 
     rows = [result(1, 1, "1"), result(2, 2, "2"), result(3, 3, "3"), result(4, 3, None)]
     for _ in range(2):
@@ -172,7 +178,8 @@ def test_a_failed_service_is_recorded_and_the_later_ones_still_run(odd_dir, ware
         run.execute(["ports", "scores"])
     assert not run.scores.isEmpty()
     recorded = rows_of(warehouse.read(runner.SERVICE_RUNS).orderBy("started_at"))
-    assert [(row["service"], row["succeeded"]) for row in recorded] == [("ports", False), ("scores", True)]
+    outcomes = [(row["service"], row["succeeded"]) for row in recorded]
+    assert outcomes == [("ports", False), ("scores", True)]
     assert all(row["seconds"] > 0 and row["run_id"] == run.run_id for row in recorded)
     assert json.loads(recorded[1]["details"])["total_processed"] == run.scores.count()
 
@@ -181,13 +188,12 @@ def test_host_copies_and_result_records(spark, tmp_path):
     scans = [report(1, at(1), scan_xml(22, scripts=FLAW)), report(2, at(1), "", scan_type="full")]
     write_table(tmp_path, schemas.VULN_REPORTS, scans * 2)
     copied = vulnerability_queries.vuln_findings_with_host_copies(spark, str(tmp_path))
-    assert values_of(copied, "affected_port", "affected_service") == [(None, "host"), (22, "unknown")]
+    places = values_of(copied, "affected_port", "affected_service")
+    assert places == [(None, "host"), (22, "unknown")]
 
     results = vulnerability_queries.vuln_report_results(spark, str(tmp_path))
-    assert values_of(results, "report_id", "scan_success", "findings.severity", "findings_count") == [
-        (1, True, ["high"], 1),
-        (2, False, [], 0),
-    ]
+    columns = ("report_id", "scan_success", "findings.severity", "findings_count")
+    assert values_of(results, *columns) == [(1, True, ["high"], 1), (2, False, [], 0)]
 
 
 def test_the_constraint_audit_counts_each_broken_rule(spark, tmp_path):

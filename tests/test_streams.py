@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import random
-import time
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.brute_force import BruteForce
@@ -96,8 +96,8 @@ def test_a_target_leaves_the_list_and_a_late_row_does_not_bring_it_back(spark, w
 
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     def land(event_id: int, kind: str, **fields) -> None:
-        event = {"event_id": event_id, "session_id": "s", "event_time": at(1, event_id), "kind": kind}
-        land_file(tmp_path, schemas.SESSION_EVENTS, [event | fields])
+        event = {"event_id": event_id, "session_id": "s", "event_time": at(1, event_id)}
+        land_file(tmp_path, schemas.SESSION_EVENTS, [event | {"kind": kind} | fields])
 
     land(2, "update", completed_ips=1)
     events = stream_table(spark, str(tmp_path), schemas.SESSION_EVENTS)
@@ -106,10 +106,16 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
         stream.processAllAvailable()
         assert values_of(warehouse.read(SESSION_PROGRESS)) == []
         land(1, "create", total_ips=4)
-        deadline = time.monotonic() + 60
-        while stream.lastProgress.batchId < 1 and time.monotonic() < deadline:
-            stream.processAllAvailable()
+        # The first wait may end with a listing that had begun before the file landed.
+        stream.processAllAvailable()
         stream.processAllAvailable()
         assert values_of(warehouse.read(SESSION_PROGRESS), "percent_done") == [(25.0,)]
     finally:
         stream.stop()
+
+
+def test_a_missing_input_fails_but_one_without_files_gives_an_empty_table(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        streams.stream_peer_presence(spark, str(tmp_path))
+    Path(schemas.GOSSIP_PEERS.path(tmp_path)).mkdir()
+    assert values_of(streams.stream_peer_presence(spark, str(tmp_path))) == []

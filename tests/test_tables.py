@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import at, data_files, frame, values_of
+from wardlight.functions.times import utc_day
 from wardlight.schemas import TableSpec
 from wardlight.sinks.tables import Table
 
@@ -135,3 +136,16 @@ def test_the_initial_load_spares_a_table_that_jobs_have_written(warehouse, rows)
     table.upsert(rows(("z", at(1), 0)))
     table.load_once(rows(*STORED))
     assert values_of(table.read()) == [("z", at(1), 0)]
+
+
+def test_a_partition_lost_while_being_published_is_restored(table, warehouse, rows):
+    changes = [("a", at(1), 8), ("b", at(2), 9)]
+    # What a kill leaves after the first day's old folder was taken away and before the new came.
+    staged = rows(changes[0], *STORED[1:3], changes[1]).withColumn("snapshot_date", utc_day("ts"))
+    staged.write.partitionBy("snapshot_date").parquet(f"{table.path}/.spark-staging-1")
+    Path(table.path, "snapshot_date=2025-03-01").rename(Path(warehouse.root, "taken away"))
+
+    reopened = warehouse.table(BY_DAY)
+    assert values_of(reopened.read()) == [changes[0], *STORED[1:]]
+    reopened.upsert(rows(*changes))
+    assert values_of(warehouse.table(BY_DAY).read()) == [changes[0], *STORED[1:3], changes[1]]

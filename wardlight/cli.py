@@ -102,7 +102,8 @@ def _run_services(spark: SparkSession, args: argparse.Namespace) -> int:
         outcomes = failure.outcomes
     for outcome in outcomes:
         status, stream = ("ok", sys.stdout) if outcome.succeeded else ("FAILED", sys.stderr)
-        print(f"{outcome.service}: {status} in {outcome.seconds:.1f} s", outcome.details, file=stream)
+        headline = f"{outcome.service}: {status} in {outcome.seconds:.1f} s"
+        print(headline, outcome.details, file=stream)
     return 0 if all(outcome.succeeded for outcome in outcomes) else 1
 
 

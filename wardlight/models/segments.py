@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_snapshot
 from wardlight.schemas import HOST
-from wardlight.session import checkpoint
+from wardlight.session import cached, checkpoint, side_by_side
 
 SEGMENTS = 8
 MAX_ITERATIONS = 10
 
+# K-means ends in a local optimum, so it starts several times and the tightest result is kept.
+STARTS = 4
+
 # The centres are placed in the space of this many of the commonest ports. Rarer ports hardly move
 # a centre, and the distances that are reported count every port.
 CENTRE_DIMENSIONS = 4096
@@ -59,5 +64,11 @@ def _assign(hosts: DataFrame, segments: int, seed: int) -> DataFrame:
     vectors = CountVectorizerModel.from_vocabulary(
         [row.endpoint for row in commonest], inputCol="endpoints", outputCol="features"
     ).transform(hosts)
-    clustering = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment")
-    return clustering.fit(vectors).transform(vectors).drop("features")
+    starts = [
+        KMeans(k=segments, seed=seed * STARTS + start, maxIter=MAX_ITERATIONS)
+        for start in range(STARTS)
+    ]
+    with cached(vectors.select("features")) as training:
+        models = side_by_side(hosts.sparkSession, [partial(one.fit, training) for one in starts])
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.setPredictionCol("segment").transform(vectors).drop("features")

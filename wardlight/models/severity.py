@@ -66,5 +66,6 @@ def evaluate(predictions: DataFrame, examples: DataFrame) -> dict:
 
 def _with_terms(findings: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("script_output"), F.lit(r"\p{L}+"), 0)
-    paired = NGram(inputCol="words", outputCol="pairs").transform(findings.withColumn("words", words))
+    worded = findings.withColumn("words", words)
+    paired = NGram(inputCol="words", outputCol="pairs").transform(worded)
     return paired.withColumn("terms", F.sort_array(F.array_union("words", "pairs")))

@@ -51,13 +51,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that a source reaches, with the least ``hops`` and the smallest such ``source``.
+    """Each ``node`` that a source reaches, with the least ``hops`` and the least such ``source``.
 
     This is a breadth-first search from all sources at once. A membership leaves the search as soon
     as its node is reached, so each step works on less than the one before.
     """
     start = checkpoint(sources.select("node", F.col("node").alias("source")).distinct())
-    state = checkpoint(lookup(memberships.select("node", "link").distinct(), start, ["node"], "left"))
+    memberships = memberships.select("node", "link").distinct()
+    state = checkpoint(lookup(memberships, start, ["node"], "left"))
     reached = start.withColumn("hops", F.lit(0))
 
     for hops in count(1):

@@ -70,7 +70,7 @@ def page_of(
 def validator_details(
     peers: DataFrame, state: DataFrame, info: DataFrame, ports: DataFrame, findings: DataFrame
 ) -> DataFrame:
-    """Every validator's current state, address and metadata, and what is exposed at that address."""
+    """Every validator's current state, address and metadata, and what that address exposes."""
     current = (
         latest_per_key(state, ["identity_key"])
         .fillna({"is_delinquent": False})

@@ -29,9 +29,8 @@ def surplus_findings(findings: DataFrame) -> DataFrame:
     port, service = F.col("affected_port"), F.col("affected_service")
     # Inside a struct, two nulls are equal.
     what = F.struct(*HOST, "ts", "vulnerability_id", F.sha2("script_output", 256).alias("output"))
-    rows = checkpoint(
-        findings.select("id", what.alias("what"), F.struct(port, service).alias("place"), port, service)
-    )
+    place = F.struct(port, service).alias("place")
+    rows = checkpoint(findings.select("id", what.alias("what"), place, port, service))
     first_alike = rows.groupBy("what", "place").agg(F.min("id").alias("first_id"))
     on_a_port = rows.where(port.isNotNull()).groupBy("what").agg(F.min("id").alias("port_id"))
     compared = lookup(lookup(rows, first_alike, ["what", "place"]), on_a_port, ["what"], "left")

@@ -16,20 +16,19 @@ from wardlight.session import checkpoint
 SCORE_VALUES = tuple(name for name in SECURITY_SCORES.columns if name not in (*HOST, "ts"))
 
 
-def port_counts(ports: DataFrame, keys: tuple[str, ...] = HOST) -> DataFrame:
+def port_counts(ports: DataFrame) -> DataFrame:
     """Per host: ``ports_ts`` of its newest port scan and the distinct (port, protocol) in it."""
-    newest = latest_snapshot(ports.select(*keys, "ts", "port", "protocol"), keys).distinct()
-    return newest.groupBy(*keys).agg(
+    newest = latest_snapshot(ports.select(*HOST, "ts", "port", "protocol"), HOST).distinct()
+    return newest.groupBy(*HOST).agg(
         F.max("ts").alias("ports_ts"), F.count("*").cast("int").alias("open_ports_count")
     )
 
 
-def finding_counts(findings: DataFrame, keys: tuple[str, ...] = HOST) -> DataFrame:
-    """Per host: ``vulnerabilities_ts`` of its newest scan and the findings in it, repeats too."""
-    scans = findings.groupBy(*keys, "ts").count()
-    return scans.groupBy(*keys).agg(
-        F.max("ts").alias("vulnerabilities_ts"),
-        F.max_by("count", "ts").cast("int").alias("vulnerabilities_count"),
+def finding_counts(findings: DataFrame) -> DataFrame:
+    """Per host: the number of findings in its newest scan, equal ones each counted."""
+    scans = findings.groupBy(*HOST, "ts").count()
+    return scans.groupBy(*HOST).agg(
+        F.max_by("count", "ts").cast("int").alias("vulnerabilities_count")
     )
 
 
@@ -102,17 +101,24 @@ def daily_score_history(ports: DataFrame, findings: DataFrame) -> DataFrame:
 
     The window that carries a scan forward sees one row per day, however many rows a host has.
     """
-    host_day = (*HOST, "day")
-    days = port_counts(ports.withColumn("day", utc_day("ts")), host_day).join(
-        finding_counts(findings.withColumn("day", utc_day("ts")), host_day), list(host_day), "full"
+    port_scans = ports.groupBy(*HOST, F.col("ts").alias("ports_ts")).agg(
+        F.count_distinct("port", "protocol").cast("int").alias("open_ports_count")
     )
+    finding_scans = findings.groupBy(*HOST, F.col("ts").alias("vulnerabilities_ts")).agg(
+        F.count("*").cast("int").alias("vulnerabilities_count")
+    )
+    newest = {
+        "ports_ts": F.max("ports_ts"),
+        "vulnerabilities_ts": F.max("vulnerabilities_ts"),
+        "open_ports_count": F.max_by("open_ports_count", "ports_ts"),
+        "vulnerabilities_count": F.max_by("vulnerabilities_count", "vulnerabilities_ts"),
+    }
     so_far = Window.partitionBy(*HOST).orderBy("day")
-    carried = ("ports_ts", "vulnerabilities_ts", "open_ports_count", "vulnerabilities_count")
     return (
-        days.select(
-            *host_day,
-            *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in carried],
-        )
+        port_scans.unionByName(finding_scans, allowMissingColumns=True)
+        .groupBy(*HOST, utc_day(F.coalesce("ports_ts", "vulnerabilities_ts")).alias("day"))
+        .agg(*[value.alias(name) for name, value in newest.items()])
+        .withColumns({name: value.over(so_far) for name, value in newest.items()})
         .fillna(0, ["open_ports_count", "vulnerabilities_count"])
         .select("*", score_of_counts())
     )

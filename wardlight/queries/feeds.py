@@ -42,7 +42,8 @@ def gossip_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validator_snapshots_zero_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state rows of the validator files in the older form, with null for zero and false."""
-    return snapshots.state_snapshots(_screened(spark, data_dir), zero_as_null=True).drop("fetched_at")
+    rows = snapshots.state_snapshots(_screened(spark, data_dir), zero_as_null=True)
+    return rows.drop("fetched_at")
 
 
 def feed_acceptance_gate(

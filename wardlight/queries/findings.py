@@ -31,7 +31,7 @@ def vuln_batch_replace_day(
 
 
 def finding_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the waiting findings as JSON to a new folder, and return them read back and labelled."""
+    """Export the waiting findings as JSON to a new folder, read them back and label each."""
     folder = folder or new_work_folder(spark, "export")
     results = read_table(spark, data_dir, SCAN_RESULTS).dropDuplicates(["result_id"])
     exports.write_finding_records(finding_batches.listed_findings(results), folder)

@@ -4,7 +4,9 @@ WITH targets AS $scan_targets, exposed AS (
     FROM targets JOIN $latest_open_ports USING (ip_address, identity_key)
 ), usual AS (
     SELECT port, protocol, first(service ORDER BY n DESC, service) AS usual_service
-    FROM (SELECT port, protocol, service, count(DISTINCT identity_key) AS n FROM exposed GROUP BY ALL)
+    FROM (
+        SELECT port, protocol, service, count(DISTINCT identity_key) AS n FROM exposed GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT port, protocol, count(DISTINCT identity_key) AS validators,

@@ -8,5 +8,6 @@ SELECT session_id, status, total_vulnerabilities AS reported_findings,
         ELSE 'more_stored'
     END AS verdict
 FROM $scan_session_state
-FULL JOIN (SELECT scan_session_id AS session_id, count(*) AS n FROM vulnerability_scans GROUP BY ALL)
-    USING (session_id)
+FULL JOIN (
+    SELECT scan_session_id AS session_id, count(*) AS n FROM vulnerability_scans GROUP BY ALL
+) USING (session_id)

@@ -33,7 +33,7 @@ def import_history(
 
 
 def copy_by_day(data_dir: str, warehouse: Warehouse) -> None:
-    """Write the history tables of ``data_dir``, row for row, over the same days of the warehouse."""
+    """Write the history tables of ``data_dir`` unchanged over the same days of the warehouse."""
 
     def copy(spec: TableSpec) -> None:
         warehouse.table(spec).overwrite_partitions(read_table(warehouse.spark, data_dir, spec))

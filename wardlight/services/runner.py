@@ -127,18 +127,20 @@ class Run:
         return ingest_feed(feed, fetched, self.warehouse)
 
     def _load_ports(self) -> dict:
+        targets = self._targets()
         if self.path is None:
             reports = self._raw(schemas.PORT_REPORTS)
         else:
-            reports = files.read_port_report_files(self.path, self._targets())
-        return ingest_port_reports(reports, self._targets(), self.warehouse, self.keep_old)
+            reports = files.read_port_report_files(self.path, targets)
+        return ingest_port_reports(reports, targets, self.warehouse, self.keep_old)
 
     def _load_vulnerabilities(self) -> dict:
+        targets = self._targets()
         if self.path is None:
             reports = self._raw(schemas.VULN_REPORTS)
         else:
-            reports = files.read_vulnerability_report_files(self.path, self._targets(), self.scan_type)
-        return ingest_vulnerability_reports(reports, self.warehouse, self._targets())
+            reports = files.read_vulnerability_report_files(self.path, targets, self.scan_type)
+        return ingest_vulnerability_reports(reports, self.warehouse, targets)
 
     def _score(self) -> dict:
         scans = map(self.warehouse.read, (schemas.OPEN_PORTS, schemas.FINDINGS))

@@ -9,11 +9,10 @@ reread their input. Every merge can be repeated without effect. A table has one
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence, Set
+from collections.abc import Callable, Collection, Sequence, Set
 from dataclasses import dataclass
 from datetime import date
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +63,13 @@ class Table:
         self.spec = spec
         self.path = spec.path(warehouse.root)
         self._column = DAY_COLUMN if spec.day_of else BUCKET_COLUMN
+        self._root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        self._finish_interrupted_swap()
+
+    def create_if_absent(self) -> None:
+        """Make the table readable, as empty, before its first rows arrive."""
+        self._files.mkdirs(self._root)
 
     def has_partitions(self) -> bool:
         """Whether any write has put rows into the table."""
@@ -78,7 +84,8 @@ class Table:
         folders = self._folders("{" + ",".join(map(str, partitions)) + "}") if partitions else []
         if not folders:
             return self._blank_rows([]).drop(self._column)
-        return read_paths(self.spark, self.spec, folders, basePath=self.path)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return read_paths(self.spark, self.spec, paths, basePath=self.path)
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall into each day or bucket."""
@@ -94,8 +101,8 @@ class Table:
 
     def load_once(self, rows: DataFrame) -> None:
         """Give a new table its initial content. A load that was cut short is done again."""
-        started, finished = self._hadoop_path("_LOAD_STARTED"), self._hadoop_path("_LOAD_FINISHED")
-        files = self._file_system()
+        files = self._files
+        started, finished = map(self._root.suffix, ("/_LOAD_STARTED", "/_LOAD_FINISHED"))
         if files.exists(finished) or (self.has_partitions() and not files.exists(started)):
             return
         files.createNewFile(started)
@@ -116,12 +123,13 @@ class Table:
         """
         if also_clear is not None and not self.spec.clearable:
             raise ValueError(f"The table {self.spec.name} is not declared as clearable")
+        if not self.has_partitions():
+            return self._create(rows)
         rows = checkpoint(self._laid_out(rows))
         sizes = self.partition_sizes(rows)
-        if self.has_partitions():
-            rows = rows.unionByName(self._remaining(rows, sizes.keys(), keys, also_clear))
-        self._write(rows, "overwrite")
-        return self._report(sizes)
+        remaining = self._remaining(rows, sizes.keys(), keys, also_clear)
+        self._write(rows.unionByName(remaining), "overwrite")
+        return self._report(sum(sizes.values()))
 
     def replace_if_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> int:
         """Like ``replace``, but a key keeps its stored rows unless ``version`` has grown."""
@@ -140,16 +148,17 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> int:
         """Append the rows whose key is not stored yet; no stored file is rewritten."""
-        rows = checkpoint(self._conformed(rows))
-        if self.has_partitions():
-            stored_keys = self.read_beside(rows).select(*self.spec.key).dropna()
-            rows = checkpoint(rows.join(stored_keys, list(self.spec.key), "left_anti"))
-        return self._append_counted(rows)
+        key = list(self.spec.key)
+        return self._append_rest(rows, lambda new, stored: new.join(stored, key, "left_anti"))
 
     def append_keeping_old(self, rows: DataFrame) -> int:
         """Append rows that have no key, repeats included, less the copies already stored."""
-        rows = checkpoint(self._conformed(rows))
-        return self._append_counted(checkpoint(rows.exceptAll(self.read_beside(rows))))
+        return self._append_rest(rows, lambda new, stored: new.exceptAll(stored))
+
+    def _create(self, rows: DataFrame) -> int:
+        """With nothing stored there is nothing to merge, and the rows go straight to the files."""
+        self.overwrite_partitions(rows)
+        return self._report(self.read().count())
 
     def _remaining(
         self,
@@ -172,11 +181,16 @@ class Table:
         emptied = only_cleared - self.partition_sizes(kept).keys()
         return kept.unionByName(self._blank_rows(list(filter(self._folders, emptied))))
 
-    def _append_counted(self, rows: DataFrame) -> int:
-        sizes = self.partition_sizes(rows)
-        if sizes or not self.has_partitions():
-            self.append(rows)
-        return self._report(sizes)
+    def _append_rest(
+        self, rows: DataFrame, without_stored: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> int:
+        if not self.has_partitions():
+            return self._create(rows)
+        rows = checkpoint(self._conformed(rows))
+        rest = checkpoint(without_stored(rows, self.read_beside(rows)))
+        if added := rest.count():
+            self.append(rest)
+        return self._report(added)
 
     def _write(self, content: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -184,9 +198,8 @@ class Table:
         writer = content.hint("rebalance", *folders).write.partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
 
-    def _report(self, sizes: dict[Partition, int]) -> int:
-        written = sum(sizes.values())
-        log.info("%s: wrote %d rows to %d partitions", self.spec.name, written, len(sizes))
+    def _report(self, written: int) -> int:
+        log.info("%s: wrote %d rows", self.spec.name, written)
         return written
 
     def _partition(self) -> Column:
@@ -212,14 +225,24 @@ class Table:
         seed = self.spark.range(1).where(F.lit(bool(partitions)))
         return seed.select(F.explode(names).alias(self._column)).selectExpr(*nulls, self._column)
 
-    def _folders(self, pattern: Partition | str) -> list[str]:
-        """The existing partition folders whose value matches the glob ``pattern``."""
+    def _folders(self, pattern: Partition | str, parent: str = "") -> list[str]:
+        """The partition folders whose value matches the glob ``pattern``, relative to the table."""
         levels = [f"{name}=*" for name in self.spec.folders] + [f"{self._column}={pattern}"]
-        matches = self._file_system().globStatus(self._hadoop_path(*levels))
-        return [match.getPath().toString() for match in matches or []]
+        matches = self._files.globStatus(self._root.suffix("/".join([parent, *levels]))) or []
+        return ["/".join(str(match.getPath()).split("/")[-len(levels) :]) for match in matches]
 
-    def _hadoop_path(self, *parts: str) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *parts]))
+    def _finish_interrupted_swap(self) -> None:
+        """Put back partitions that are missing because a write was killed while being published.
 
-    def _file_system(self) -> JavaObject:
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        Spark publishes a partition by deleting the old folder and renaming the staged one. With
+        the gap filled, every partition is wholly old or wholly new, and a rerun does the rest.
+        """
+        complete = self._files.globStatus(self._root.suffix("/.spark-staging-*/_SUCCESS")) or []
+        for marker in sorted(complete, key=lambda status: -status.getModificationTime()):
+            staging = "/" + marker.getPath().getParent().getName()
+            for folder in self._folders("*", staging):
+                place = self._root.suffix(f"/{folder}")
+                if not self._files.exists(place):
+                    log.warning("%s: restoring %s from %s", self.spec.name, folder, staging)
+                    self._files.mkdirs(place.getParent())
+                    self._files.rename(self._root.suffix(f"{staging}/{folder}"), place)

@@ -64,7 +64,7 @@ def read_vulnerability_report_files(
 
 
 def _report_files(path: str, targets: DataFrame) -> DataFrame:
-    """A scanner sees addresses, not identities, so a file speaks for every target on its address."""
+    """A scanner knows no identities, so a file speaks for every target on its address."""
     layout = r"^(.*)/([^/]+)\.xml$"
     files = _whole_files(targets.sparkSession, path).select(
         F.regexp_extract("path", layout, 1).alias("folder"),

@@ -41,7 +41,8 @@ def read_documents(spark: SparkSession, folder: str, spec: TableSpec) -> DataFra
 def stream_table(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table as a stream, which picks up each file once as it lands."""
+    """The table as a stream that picks up each file once as it lands. A missing table raises."""
+    read_table(spark, folder, spec)
     reader = spark.readStream.schema(spec.ddl).options(**STRICT_READ, recursiveFileLookup="true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

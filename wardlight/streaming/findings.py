@@ -84,7 +84,7 @@ def start_finding_alerts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         warehouse.table(FINDING_ALERTS).upsert(batch.join(known_keys, key, "left_anti"))
 
-    return start_merging("finding_alerts", sightings, merge, warehouse, every)
+    return start_merging("finding_alerts", sightings, merge, warehouse, [FINDING_ALERTS], every)
 
 
 def start_confirmation(
@@ -120,7 +120,7 @@ def start_confirmation(
         )
         warehouse.table(CONFIRMED_FINDINGS).append_missing(matches.distinct())
 
-    return start_merging("confirmation", arriving, merge, warehouse, every)
+    return start_merging("confirmation", arriving, merge, warehouse, [CONFIRMED_FINDINGS], every)
 
 
 def _with_neighbours(days: Iterable[date], step: timedelta) -> set[date]:

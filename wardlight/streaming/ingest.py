@@ -33,7 +33,8 @@ def start_feed_ingest(
             upserts = [partial(upsert, feed, screened) for feed in FEEDS.values()]
             side_by_side(warehouse.spark, [*upserts, partial(record_rejected, screened, warehouse)])
 
-    return start_merging("feed_ingest", files, merge, warehouse, every)
+    histories = [feed.history for feed in FEEDS.values()]
+    return start_merging("feed_ingest", files, merge, warehouse, histories, every)
 
 
 def start_port_ingest(
@@ -46,4 +47,4 @@ def start_port_ingest(
         rows = port_scans.port_rows(last)
         warehouse.table(TRACED_PORTS).replace_if_newer(rows, HOST, ["ts", "report_id"])
 
-    return start_merging("port_ingest", reports, merge, warehouse, every)
+    return start_merging("port_ingest", reports, merge, warehouse, [TRACED_PORTS], every)

@@ -76,15 +76,14 @@ def start_hourly_versions(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(
-            batch.groupBy(*key, "identity_key").agg(
-                F.lit(batch_id).alias("batch_id"),
-                F.count("*").alias("samples"),
-                F.count_if("is_delinquent").alias("delinquent_samples"),
-            )
+        seen = batch.groupBy(*key, "identity_key").agg(
+            F.lit(batch_id).alias("batch_id"),
+            F.count("*").alias("samples"),
+            F.count_if("is_delinquent").alias("delinquent_samples"),
         )
-        members.append_missing(new)
-        touched = lookup(members.read_beside(new), new.select(*key).distinct(), key, "left_semi")
+        members.append_missing(seen)
+        changed = checkpoint(batch.select(*key).distinct())
+        touched = lookup(members.read_beside(changed), changed, key, "left_semi")
         hours = touched.groupBy(*key).agg(
             F.sum("samples").alias("samples"),
             F.sum("delinquent_samples").alias("delinquent_samples"),
@@ -92,7 +91,7 @@ def start_hourly_versions(
         )
         warehouse.table(HOURLY_VERSIONS).upsert(hours)
 
-    return start_merging("hourly_versions", samples, merge, warehouse, every)
+    return start_merging("hourly_versions", samples, merge, warehouse, [HOURLY_VERSIONS], every)
 
 
 def start_peer_presence(
@@ -109,12 +108,15 @@ def start_peer_presence(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(merge_periods(batch, key, PRESENCE_GAP))
-        stored = table.read_beside(new)
-        # On a replay, the nodes that already carry this batch's id must not count it again.
-        new = new.join(stored.where(F.col("batch_id") == batch_id), key, "left_anti")
-        known = stored.drop("batch_id").join(new, key, "left_semi")
-        periods = merge_periods(new.unionByName(known), key, PRESENCE_GAP)
+        periods = merge_periods(batch, key, PRESENCE_GAP)
+        if table.has_partitions():
+            new = checkpoint(periods)
+            stored = table.read_beside(new)
+            # On a replay, the nodes that already carry this batch's id must not count it again.
+            counted = stored.where(F.col("batch_id") == batch_id).select(key).distinct()
+            new = new.join(counted, key, "left_anti")
+            known = stored.drop("batch_id").join(new.select(key).distinct(), key, "left_semi")
+            periods = merge_periods(new.unionByName(known), key, PRESENCE_GAP)
         table.replace(periods.withColumn("batch_id", F.lit(batch_id)), key)
 
-    return start_merging("peer_presence", sightings, merge, warehouse, every)
+    return start_merging("peer_presence", sightings, merge, warehouse, [PEER_PRESENCE], every)

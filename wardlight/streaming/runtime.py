@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlight.schemas import TableSpec
 from wardlight.sinks.tables import Warehouse
 
 
@@ -15,13 +16,17 @@ def start_merging(
     stream: DataFrame,
     merge: Callable[[DataFrame, int], object],
     warehouse: Warehouse,
+    keeps: Iterable[TableSpec],
     every: str | None,
 ) -> StreamingQuery:
     """Call ``merge`` with the new or changed rows of each micro-batch and the batch's id.
 
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped; without, it ends
     once it has caught up. Its progress is kept beside the tables, so the next start resumes.
+    The tables that it ``keeps`` can be read from the start.
     """
+    for spec in keeps:
+        warehouse.table(spec).create_if_absent()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

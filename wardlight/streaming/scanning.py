@@ -93,7 +93,7 @@ def start_target_list(
         targets = changed.where(F.col("activated_stake") >= MIN_STAKE).dropna(subset="ip_address")
         warehouse.table(LIVE_TARGETS).replace(targets, LIVE_TARGETS.key, also_clear=changed)
 
-    return start_merging("target_list", newest, merge, warehouse, every)
+    return start_merging("target_list", newest, merge, warehouse, [LIVE_TARGETS], every)
 
 
 def start_session_progress(
@@ -104,7 +104,8 @@ def start_session_progress(
     def merge(batch: DataFrame, batch_id: int) -> None:
         warehouse.table(SESSION_PROGRESS).upsert(batch)
 
-    return start_merging("session_progress", session_progress(events), merge, warehouse, every)
+    progress = session_progress(events)
+    return start_merging("session_progress", progress, merge, warehouse, [SESSION_PROGRESS], every)
 
 
 def start_live_scores(
@@ -133,4 +134,4 @@ def start_live_scores(
         evidence.replace(current, HOST)
         warehouse.table(LIVE_SCORES).upsert(counts.select("*", score_of_counts()))
 
-    return start_merging("live_scores", arriving, merge, warehouse, every)
+    return start_merging("live_scores", arriving, merge, warehouse, [LIVE_SCORES], every)
