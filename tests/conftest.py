@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import ALL_TABLES, write_table
+from tests.support import ALL_TABLES, DATA_KINDS, write_table
+from wardlight.catalog import all_queries
+from wardlight.operators.ordered import MIN_SLICE_ROWS_SETTING
 from wardlight.session import build_session
 from wardlight.sinks.tables import Warehouse
 
@@ -23,6 +26,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -76,10 +82,10 @@ def settings(spark):
 @pytest.fixture
 def tiny_slices(settings):
     """Treat every group of more than a few rows as hot."""
-    settings({"spark.wardlight.minSliceRows": "2"})
+    settings({MIN_SLICE_ROWS_SETTING: "2"})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=DATA_KINDS)
 def data_dir(request) -> str:
     """Each kind of data folder in turn; the odd one also runs the code for hot keys."""
     if request.param == "odd":
@@ -90,3 +96,31 @@ def data_dir(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Futures of the Arrow results for the ``name`` and ``kind`` of a module's selected tests.
+
+    Queries on small tables mostly wait for planning, so several run at a time, each in a session
+    of its own. On the odd tables they also run the code for hot keys.
+    """
+    queries = all_queries()
+
+    def run(name: str, kind: str, folder: str):
+        session = spark.newSession()
+        if kind == "odd":
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+        return queries[name](session, folder).toArrow()
+
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["kind"])
+        for test in request.session.items
+        if test.module is request.module and "results" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, kind): pool.submit(run, name, kind, request.getfixturevalue(f"{kind}_dir"))
+        for name, kind in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight import schemas
 from wardlight.queries.sql import load_sql
 
+DATA_KINDS = ("sample", "odd", "empty")
+
 ALL_TABLES = (
     schemas.FEED_FILES,
     schemas.PORT_REPORTS,

@@ -7,18 +7,17 @@ import shutil
 import pytest
 
 from tests.brute_force import BruteForce
-from tests.support import assert_same_rows, rows_of, run_sql, write_table
+from tests.support import DATA_KINDS, assert_same_rows, rows_of, run_sql, write_table
 from wardlight import schemas
 from wardlight.catalog import all_queries
 from wardlight.queries.operations import run_all_services
 
-QUERIES = all_queries()
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(BruteForce, name)])
-def test_query_equals_brute_force(spark, name, data_dir):
-    expected = getattr(BruteForce(data_dir), name)()
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+@pytest.mark.parametrize("kind", DATA_KINDS)
+@pytest.mark.parametrize("name", [name for name in all_queries() if hasattr(BruteForce, name)])
+def test_query_equals_brute_force(request, results, name, kind):
+    expected = getattr(BruteForce(request.getfixturevalue(f"{kind}_dir")), name)()
+    assert_same_rows(results[name, kind].result().to_pylist(), expected)
 
 
 def test_each_service_works_on_what_the_earlier_ones_left(spark, data_dir, warehouse, tmp_path):

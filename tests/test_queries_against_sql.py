@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import DATA_KINDS, assert_same_rows, run_sql
 from wardlight.catalog import all_queries
 from wardlight.queries.sql import has_sql
 
-QUERIES = all_queries()
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, name, data_dir):
-    expected = run_sql(name, data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(result), expected.to_pylist())
+@pytest.mark.parametrize("kind", DATA_KINDS)
+@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+def test_query_equals_its_sql(request, results, name, kind):
+    expected = run_sql(name, request.getfixturevalue(f"{kind}_dir"))
+    result = results[name, kind].result()
+    types = [from_arrow_schema(table.schema).simpleString() for table in (result, expected)]
+    assert types[0] == types[1]
+    assert_same_rows(result.to_pylist(), expected.to_pylist())

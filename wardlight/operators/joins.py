@@ -17,7 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     of the keys as well gives the join a partitioning of its own, and lets it sort numbers
     instead of long strings. Spark still broadcasts ``table`` when it measures small enough.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+    own_types, other_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(own_types[key] != other_types[key] for key in keys):
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
     route = F.xxhash64(*keys)
     joined = rows.withColumn("_route", route).join(
