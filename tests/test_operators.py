@@ -38,10 +38,11 @@ def skewed(spark, rows: int):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, tiny_slices, keys):
     rows, value = skewed(spark, 3000), F.col("value")
-    groups = ordered.OrderedGroups(rows, keys, ["time"])
-    assert groups.is_sliced
-    sliced = groups.annotate(
+    assert ordered.OrderedGroups(rows, keys, ["time"]).is_sliced
+    sliced = ordered.annotate(
         rows,
+        keys,
+        ["time"],
         before=ordered.previous(value),
         after=ordered.following(value),
         known=ordered.last_known(value),

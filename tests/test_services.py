@@ -62,6 +62,16 @@ def test_feed_files_are_archived_unchanged_or_recorded_as_rejected(spark, wareho
     assert rejected == [(1, "too_small"), (2, "invalid_json"), (3, "missing")]
 
 
+def test_a_peer_listing_prefers_headings_even_where_they_are_null(spark, warehouse):
+    listing = spark.createDataFrame(
+        [("a", "x", "10.0.0.1", None, 7), (None, "b", "10.0.0.2", "8", 7), ("c", "c", "", "8", 7)],
+        "Identity string, identity_key string, ip_address string, `TPU Port` string, tpu_port int",
+    )
+    assert feeds.save_peer_listing(listing, at(1, seconds=30), warehouse) == 1
+    stored = values_of(warehouse.read(schemas.GOSSIP_PEERS))
+    assert stored == [("a", "10.0.0.1", None, None, None, at(1))]
+
+
 @pytest.mark.parametrize(
     ("options", "expected", "saved"),
     [

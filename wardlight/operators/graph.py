@@ -53,12 +53,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with the least ``hops`` and the least such ``source``.
 
-    This is a breadth-first search from all sources at once. A membership leaves the search as soon
-    as its node is reached, so each step works on less than the one before.
+    This is a breadth-first search from all sources at once. Links with a single node stay out, and
+    a membership leaves as soon as its node is reached, so each step has less to work on.
     """
     start = checkpoint(sources.select("node", F.col("node").alias("source")).distinct())
-    memberships = memberships.select("node", "link").distinct()
-    state = checkpoint(lookup(memberships, start, ["node"], "left"))
+    memberships = checkpoint(memberships.select("node", "link").distinct())
+    shared = memberships.groupBy("link").count().where(F.col("count") > 1)
+    leading_on = lookup(memberships, shared, ["link"], "left_semi")
+    state = checkpoint(lookup(leading_on, start, ["node"], "left"))
     reached = start.withColumn("hops", F.lit(0))
 
     for hops in count(1):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows`` with a ``table`` that has one row per key, in a way Spark can unskew.
+    """Equi-join ``rows`` with a ``table`` that has few rows per key, so Spark can unskew it.
 
     Adaptive execution only splits a hot partition if both inputs come straight from a shuffle
     and no later step relies on the join's partitioning. A table that was just aggregated by

@@ -8,13 +8,15 @@ plain window, wherever the cuts fall.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardlight.session import shuffle_width
+
 # Groups of up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.wardlight.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -84,48 +86,38 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._group = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(self._group.alias("_group"), *order)
-        self._slice = self._plan_slices(rows)
+        self._cuts = _plan_cuts(rows, F.xxhash64(F.lit(0), *keys), order)
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group was large enough to be cut."""
-        return self._slice is not None
+        return self._cuts is not None
 
-    def annotate(self, rows: DataFrame, **columns: Running) -> DataFrame:
-        """``rows`` with one more column for each window function."""
-        if self._slice is None:
+    def annotate(self, rows: DataFrame, *steps: Mapping[str, Running]) -> DataFrame:
+        """``rows`` with a column for each window function; a step may use those of earlier ones."""
+        if self._cuts is None:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return self._evaluate(rows, window, columns, lambda name: F.lit(None))
+            for columns in steps:
+                rows = _evaluate(rows, window, columns, lambda name: F.lit(None))
+            return rows
 
-        sliced = rows.withColumn("_slice", self._slice)
+        rows = self._cuts.with_slice_numbers(rows)
         slice_key = F.struct(*self._keys, "_slice")
-        inherited = F.broadcast(self._inherited(sliced, slice_key, columns))
-        joined = sliced.join(inherited, slice_key == F.col("_slice_key"), "left")
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        result = self._evaluate(joined, window, columns, lambda name: F.col("_inherited")[name])
-        return result.drop("_slice", "_slice_key", "_inherited")
-
-    @staticmethod
-    def _evaluate(
-        rows: DataFrame,
-        window: WindowSpec,
-        columns: dict[str, Running],
-        inherited: Callable[[str], Column],
-    ) -> DataFrame:
-        inside = rows.withColumns({name: part.inside(window) for name, part in columns.items()})
-        return inside.withColumns(
-            {name: part.combine(F.col(name), inherited(name)) for name, part in columns.items()}
-        )
+        for columns in steps:
+            inherited = F.broadcast(self._inherited(rows, slice_key, columns))
+            joined = rows.join(inherited, slice_key == F.col("_slice_key"), "left")
+            rows = _evaluate(joined, window, columns, F.col("_inherited").getField)
+            rows = rows.drop("_slice_key", "_inherited")
+        return rows.drop("_slice")
 
     def _inherited(
-        self, sliced: DataFrame, slice_key: Column, columns: dict[str, Running]
+        self, sliced: DataFrame, slice_key: Column, columns: Mapping[str, Running]
     ) -> DataFrame:
         """One row per slice of a cut group, so at most two for each cut."""
         position = F.struct(*self._order)
         summaries = (
-            sliced.where(F.col("_slice") >= 0)
+            sliced.where(self._cuts.applies)
             .groupBy(*self._keys, "_slice")
             .agg(*[part.summary(position).alias(name) for name, part in columns.items()])
         )
@@ -135,54 +127,74 @@ class OrderedGroups:
             slice_key.alias("_slice_key"), F.struct(*values).alias("_inherited")
         )
 
-    def _plan_slices(self, rows: DataFrame) -> Column | None:
-        """The slice number of a row, -1 in groups that stay whole; None if all of them do.
-
-        As in a range partitioner, a fixed number of randomly probed rows decides where to cut.
-        The probes only affect the balance of the work, never the result.
-        """
-        total = rows.count()
-        slice_rows = _slice_rows(rows.sparkSession, total)
-        if total <= slice_rows:
-            return None
-        stride = min(PROBES_PER_SLICE, slice_rows)
-        probes = rows.select(self._position.alias("cut")).sample(stride / slice_rows, seed=0)
-        place = F.row_number().over(Window.partitionBy("cut._group").orderBy("cut"))
-        chosen = probes.withColumn("place", place).where(F.col("place") % stride == 0)
-        count, groups, encoded = chosen.agg(
-            F.count("*"),
-            F.collect_set("cut._group"),
-            F.to_json(F.sort_array(F.collect_list("cut"))),
-        ).first()
-        if not count:
-            return None
-        cuts = F.from_json(F.lit(encoded), ArrayType(probes.schema["cut"].dataType))
-        number = _cuts_before(self._position, cuts, count)
-        return F.when(self._group.isin(groups), number).otherwise(-1)
-
 
 def annotate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add window functions to ``rows``, with cuts planned from the same rows."""
-    return OrderedGroups(rows, keys, order).annotate(rows, **columns)
+    return OrderedGroups(rows, keys, order).annotate(rows, columns)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """``count`` sorted ``points`` on the scale of ``position``, and the rows that they apply to."""
+
+    points: Column
+    count: int
+    position: Column
+    applies: Column
+
+    def with_slice_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts before each row, found by binary search."""
+        passed = F.col("_slice")
+        rows = rows.withColumns({"_at": F.when(self.applies, self.position), "_slice": F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = passed + (1 << bit)
+            is_beyond = F.col("_at") > F.try_element_at(self.points, further)
+            rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(passed))
+        return rows.drop("_at")
+
+
+def _plan_cuts(rows: DataFrame, group: Column, order: Sequence[str]) -> _Cuts | None:
+    """Where to cut the large groups, or None if there are none.
+
+    As in a range partitioner, a fixed number of randomly probed rows decides. The probes only
+    affect the balance of the work, never the result.
+    """
+    total = rows.count()
+    slice_rows = _slice_rows(rows.sparkSession, total)
+    if total <= slice_rows:
+        return None
+    position = F.struct(group.alias("_group"), *order)
+    stride = min(PROBES_PER_SLICE, slice_rows)
+    probes = rows.sample(stride / slice_rows, seed=0).select(position.alias("cut"))
+    place = F.row_number().over(Window.partitionBy("cut._group").orderBy("cut"))
+    chosen = probes.withColumn("place", place).where(F.col("place") % stride == 0)
+    count, groups, encoded = chosen.agg(
+        F.count("*"), F.collect_set("cut._group"), F.to_json(F.sort_array(F.collect_list("cut")))
+    ).first()
+    if not count:
+        return None
+    points = F.from_json(F.lit(encoded), ArrayType(probes.schema["cut"].dataType))
+    return _Cuts(points, count, position, applies=group.isin(groups))
 
 
 def _slice_rows(spark: SparkSession, total: int) -> int:
     """A slice is about a quarter of an average shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(4 * max(partitions, spark.sparkContext.defaultParallelism), MAX_SLICES)
+    slices = min(4 * shuffle_width(spark), MAX_SLICES)
     return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total // slices)
 
 
-def _cuts_before(position: Column, cuts: Column, count: int) -> Column:
-    """Binary search: how many of the ``count`` sorted ``cuts`` lie before ``position``."""
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _evaluate(
+    rows: DataFrame,
+    window: WindowSpec,
+    columns: Mapping[str, Running],
+    inherited: Callable[[str], Column],
+) -> DataFrame:
+    inside = rows.withColumns({name: part.inside(window) for name, part in columns.items()})
+    return inside.withColumns(
+        {name: part.combine(F.col(name), inherited(name)) for name, part in columns.items()}
+    )
 
 
 def _neighbour(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup
-from wardlight.session import checkpoint
+from wardlight.session import checkpoint, shuffle_width
 
 # A task matches at most about this many rows of a signature against as many others.
 BLOCK_ROWS = 1000
@@ -25,60 +25,61 @@ def pairs_within_one_edit(
     belong in the result are ever brought together.
     """
     rows = checkpoint(rows)
+    gap = F.col("_signature.gap")
     texts = rows.groupBy(text).agg(F.count("*").alias("_copies"))
-    signatures = checkpoint(
-        texts.withColumn("_signature", F.explode(_signatures(F.col(text), F.col("_copies"))))
-    )
+    signatures = texts.withColumn("_signature", F.explode(_signatures(F.col(text))))
+    # Copies of one text share all their signatures, and need to meet at just one: the last.
+    has_copies = F.bool_or((F.col("_copies") > 1) & (gap > F.length(text)))
     shared = (
         signatures.groupBy("_signature")
-        .agg(F.count("*").alias("_texts"), F.sum("_copies").alias("_rows"))
-        .where((F.col("_texts") > 1) | _is_whole_text(F.col("_signature")))
+        .agg(((F.count("*") > 1) | has_copies).alias("_is_shared"), F.sum("_copies").alias("_rows"))
+        .where("_is_shared")
         .select("_signature", F.ceil(F.col("_rows") / block_rows).cast("int").alias("_blocks"))
     )
     matched = lookup(signatures.drop("_copies"), shared, ["_signature"])
     pairs = _match_in_blocks(checkpoint(lookup(rows, matched, [text])), key)
 
-    first, second = F.col(f"{text}_a"), F.col(f"{text}_b")
+    # Different texts may share several signatures too, and count where they first differ.
+    first, second, one = F.col(f"{text}_a"), F.col(f"{text}_b"), F.lit(1)
+    differ_at_gap = first.substr(gap, one) != second.substr(gap, one)
+    counts_here = F.when(first == second, gap > F.length(first)).otherwise(differ_at_gap)
+    # The distance is -1 beyond one edit, which only a collision of hashes can bring about.
+    distance = F.when(first == second, 0).otherwise(F.levenshtein(first, second, 1))
     described = [f"{name}_{side}" for side in "ab" for name in rows.columns]
-    return (
-        pairs.where((first == second) == _is_whole_text(F.col("_signature")))
-        .select(*described, F.levenshtein(first, second, 1).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-
+    return pairs.where(counts_here & (distance >= 0)).select(*described, distance.alias("distance"))
 
-def _signatures(text: Column, copies: Column) -> Column:
-    """Odd hashes of the text around each open position, and an even one if it has copies."""
 
-    def around(kept: Column, skipped: int) -> Column:
-        head, tail = F.left(text, kept), F.substr(text, kept + skipped + 1)
-        return F.xxhash64(kept, head, tail).bitwiseOR(1)
+def _signatures(text: Column) -> Column:
+    """Each open position, counted from 1, with a hash of the text before and after it."""
 
-    places = F.sequence(F.lit(0), F.length(text))
-    replaced = F.transform(places, lambda kept: around(kept, 1))
-    inserted = F.transform(places, lambda kept: around(kept, 0))
-    whole = F.array_repeat(F.xxhash64(text).bitwiseAND(-2), (copies > 1).cast("int"))
-    return F.concat(F.array_union(replaced, inserted), whole)
+    def around(gap: Column, covered: int) -> Column:
+        rest = F.xxhash64(F.left(text, gap - 1), F.substr(text, gap + covered))
+        return F.struct(rest.alias("rest"), gap.alias("gap"))
 
-
-def _is_whole_text(signature: Column) -> Column:
-    return signature.bitwiseAND(1) == 0
+    gaps = F.sequence(F.lit(1), F.length(text) + 1)
+    replaced = F.transform(gaps, lambda gap: around(gap, 1))
+    inserted = F.transform(gaps, lambda gap: around(gap, 0))
+    return F.array_union(replaced, inserted)
 
 
 def _match_in_blocks(members: DataFrame, key: str) -> DataFrame:
-    """Join rows of equal signature; a crowded one becomes a grid of blocks, one join key each."""
+    """Join rows of equal signature; a crowded one becomes a grid of blocks, one join key each.
+
+    The number of tasks is fixed, because Spark would size them by the input, which is far
+    smaller than the output.
+    """
+    cell = ["_signature", "_block_a", "_block_b"]
     own_block = F.pmod(F.hash(key), F.col("_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     columns = [name for name in members.columns if name not in ("_signature", "_blocks")]
 
     def side(own: str, other: str) -> DataFrame:
-        return members.select(
+        placed = members.select(
             "_signature",
             own_block.alias(f"_block_{own}"),
             every_block.alias(f"_block_{other}"),
             *[F.col(name).alias(f"{name}_{own}") for name in columns],
         )
+        return placed.repartition(shuffle_width(members.sparkSession), *cell)
 
-    pairs = side("a", "b").join(side("b", "a"), ["_signature", "_block_a", "_block_b"])
-    return pairs.where(F.col(f"{key}_a") < F.col(f"{key}_b"))
+    return side("a", "b").join(side("b", "a"), cell).where(F.col(f"{key}_a") < F.col(f"{key}_b"))

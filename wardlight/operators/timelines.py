@@ -19,10 +19,12 @@ def with_runs(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``rows`` has one row per key and ``ts``. Added are ``run_start``, the first ``ts`` of the row's
     run, ``previous_value`` from the preceding row and ``next_ts`` from the next.
     """
-    groups = OrderedGroups(rows, keys, ["ts"])
-    paired = groups.annotate(rows, previous_value=previous(value), next_ts=following("ts"))
     starts_run = ~F.col(value).eqNullSafe(F.col("previous_value"))
-    return groups.annotate(paired, run_start=last_known(F.when(starts_run, F.col("ts"))))
+    return OrderedGroups(rows, keys, ["ts"]).annotate(
+        rows,
+        {"previous_value": previous(value), "next_ts": following("ts")},
+        {"run_start": last_known(F.when(starts_run, F.col("ts")))},
+    )
 
 
 def compare_snapshots(rows: DataFrame, keys: Sequence[str], item: Sequence[str]) -> DataFrame:
@@ -33,7 +35,8 @@ def compare_snapshots(rows: DataFrame, keys: Sequence[str], item: Sequence[str])
     into the next, so no snapshot is ever gathered into a list.
     """
     snapshots = OrderedGroups(rows, keys, ["ts"]).annotate(
-        rows.select(*keys, "ts").distinct(), previous_ts=previous("ts"), next_ts=following("ts")
+        rows.select(*keys, "ts").distinct(),
+        {"previous_ts": previous("ts"), "next_ts": following("ts")},
     )
     sightings = lookup(rows.select(*keys, "ts", *item), snapshots, [*keys, "ts"])
     own = F.struct("ts", "previous_ts", F.lit(True).alias("own"))

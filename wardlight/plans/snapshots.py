@@ -6,17 +6,29 @@ tell whether a stored row is older.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import whole_number
 from wardlight.functions.text import is_present
-from wardlight.functions.times import MINUTE, floor_time
+from wardlight.functions.times import MINUTE, floor_time, instant
 from wardlight.operators.latest import best_per_key, latest_per_key
-from wardlight.schemas import GOSSIP_PEERS, VALIDATOR_INFO, VALIDATORS_STATE
+from wardlight.schemas import GOSSIP_PEERS, HOST, VALIDATOR_INFO, VALIDATORS_STATE
 from wardlight.sources import feeds
 
 FILE_ORDER = ("fetched_at", "file_id")
 
+# The headings that a printed peer listing has for the columns of ``gossip_peers``.
+LISTING_HEADINGS = {
+    "identity_key": "Identity",
+    "ip_address": "IP Address",
+    "gossip_port": "Gossip Port",
+    "tpu_port": "TPU Port",
+    "tpu_quic_port": "TPU QUIC Port",
+}
+
 # State columns in which older stored rows have null for zero and for false.
 ZERO_AS_NULL_COLUMNS = (
     "is_delinquent",
@@ -42,6 +54,27 @@ def peer_snapshots(screened: DataFrame) -> DataFrame:
     return rows.select(*GOSSIP_PEERS.columns, *FILE_ORDER)
 
 
+def listed_peers(listing: DataFrame, seen_at: datetime) -> DataFrame:
+    """Rows of ``gossip_peers`` from a tabular listing, such as a CSV file, of one moment.
+
+    Each column is taken from under its heading if the listing has that, nulls included, and else
+    from under its own name. An identity that is listed twice keeps its greatest values.
+    """
+
+    def text_of(column: str) -> Column:
+        names = [name for name in (LISTING_HEADINGS[column], column) if name in listing.columns]
+        return (listing[names[0]] if names else F.lit(None)).cast("string")
+
+    rows = listing.select(
+        *[text_of(name).alias(name) for name in HOST],
+        *[whole_number(text_of(name), "int").alias(name) for name in feeds.GOSSIP_PORT_FIELDS],
+        instant(seen_at).alias("fetched_at"),
+        F.lit(None).cast("bigint").alias("file_id"),
+    )
+    keyed = rows.where(is_present(F.col("identity_key")) & is_present(F.col("ip_address")))
+    return latest_per_key(_by_minute(keyed), GOSSIP_PEERS.key, list(LISTING_HEADINGS))
+
+
 def state_snapshots(screened: DataFrame, zero_as_null: bool = False) -> DataFrame:
     """Rows of ``validators_state``. Within a minute, the last entry of the last file wins.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def ingest_feed(name: str, files: DataFrame, warehouse: Warehouse, **options: bo
     return figures
 
 
+def save_peer_listing(listing: DataFrame, seen_at: datetime, warehouse: Warehouse) -> int:
+    """Upsert a tabular listing of peers as one snapshot; returns the number of rows written."""
+    table = warehouse.table(FEEDS[GOSSIP].traced_history)
+    return table.upsert(snapshots.listed_peers(listing, seen_at))
+
+
 def record_rejected(screened: DataFrame, warehouse: Warehouse) -> int:
     """Note each rejected file with its verdict; returns how many were not known yet."""
     rejected = feed_quality.file_verdicts(screened.where(F.col("verdict") != ACCEPTED))

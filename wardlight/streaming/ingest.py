@@ -34,7 +34,8 @@ def start_feed_ingest(
             side_by_side(warehouse.spark, [*upserts, partial(record_rejected, screened, warehouse)])
 
     histories = [feed.history for feed in FEEDS.values()]
-    return start_merging("feed_ingest", files, merge, warehouse, histories, every)
+    known = files.where(files.feed.isin(*FEEDS))
+    return start_merging("feed_ingest", known, merge, warehouse, histories, every)
 
 
 def start_port_ingest(
