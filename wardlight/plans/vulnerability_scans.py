@@ -160,6 +160,7 @@ def profile_usage(reports: DataFrame) -> DataFrame:
 
 
 def _scripts(reports: DataFrame) -> DataFrame:
+    """One row per script, still with the copies from repeated reports."""
     parsed = with_computed(parse_vulnerability_reports(reports), listed=F.col("scripts"))
     return explode_numbered(parsed, "listed", "script_no", "script").select(*SCRIPT_KEY, "script.*")
 

@@ -26,8 +26,12 @@ DEFAULT_PROTOCOL = "tcp"
 # The service name of a script that concerns the whole host and not one of its ports.
 HOST_SERVICE = "host"
 
+# Spark's XML parser rejects a document with an attribute of 2**19 characters or more.
+# A code point can take two of them.
+LONG_ATTRIBUTE = 2**18
+
 # XML attributes carry a leading underscore. Every element is a list, as any of them may repeat.
-_SCRIPTS = "script: array<struct<_id: string, _output: string>>"
+_SCRIPTS = "script: array<struct<_id: string, _output: string, long_output: string>>"
 _PORT = "_portid: string, _protocol: string, service: array<struct<_name: string>>"
 PORT_SCAN_XML = f"""
     host array<struct<
@@ -59,7 +63,7 @@ def parse_port_reports(reports: DataFrame) -> DataFrame:
     )
     parsed = with_computed(
         chosen,
-        xml=F.when(source == "xml", parse_xml_document(F.col("xml_data"), PORT_SCAN_XML)),
+        xml=F.when(source == "xml", _parse_xml(PORT_SCAN_XML)),
         json=F.when(source == "json", parse_json_document(F.col("json_data"))),
     )
     listed = F.concat(
@@ -79,9 +83,7 @@ def parse_vulnerability_reports(reports: DataFrame, host_copies: bool = False) -
     then on the host itself. With ``host_copies`` every port script is listed again at host level,
     which is how older stored findings were made and lets scores be compared with theirs.
     """
-    parsed = with_computed(
-        reports, xml=parse_xml_document(F.col("xml_data"), VULNERABILITY_SCAN_XML)
-    )
+    parsed = with_computed(reports, xml=_parse_xml(VULNERABILITY_SCAN_XML))
     scanned = F.filter("xml.host", lambda host: _first_ipv4(host) == F.col("ip_address"))
     return parsed.withColumns(
         {
@@ -91,6 +93,20 @@ def parse_vulnerability_reports(reports: DataFrame, host_copies: bool = False) -
     ).drop("xml_data", "xml")
 
 
+def _parse_xml(schema: str) -> Column:
+    """The parsed ``xml_data``, with very long outputs moved from their attribute into an element.
+
+    Otherwise a host could hide all its findings behind one oversized banner.
+    """
+    text = F.col("xml_data")
+    script = rf'(<script\b[^<>]*?)\soutput="([^"<]{{{LONG_ATTRIBUTE},}}+)"([^<>]*?)'
+    lifted = "$1$3><long_output>$2</long_output>"
+    closed = F.regexp_replace(text, script + "/>", lifted + "</script>")
+    rewritten = F.regexp_replace(closed, script + ">", lifted)
+    is_short = F.octet_length(text) < LONG_ATTRIBUTE
+    return parse_xml_document(F.when(is_short, text).otherwise(rewritten), schema)
+
+
 def _ports_of_host(host: Column) -> Column:
     return flat_map(host["ports"], lambda ports: ports["port"])
 
@@ -153,6 +169,6 @@ def _scripts(parent: Column, level: str, port: Column, protocol: Column, service
             protocol.alias("protocol"),
             service.alias("service"),
             F.coalesce(script["_id"], F.lit("")).alias("script_id"),
-            F.coalesce(script["_output"], F.lit("")).alias("script_output"),
+            F.coalesce(script["_output"], script["long_output"], F.lit("")).alias("script_output"),
         ),
     )
