@@ -169,6 +169,7 @@ def test_templates_find_parameters_and_messages_that_no_phrase_covers(spark):
         "Alpha daemon gave up after 2 tries on 1.1.1.1",
         "IDs: CVE-2099-1 CVE-2099-22, CVE-2099-333",
         "IDs: CVE-2098-7\nCannot rate it",
+        "Build 1\nProbe 2\nready 3",
         "",
     ]
     scripts = spark.createDataFrame(
@@ -178,8 +179,11 @@ def test_templates_find_parameters_and_messages_that_no_phrase_covers(spark):
     found = templates.output_templates(scripts)
     assert values_of(found, "template", "outputs", "errors", "findings", "unlisted") == [
         ("<*> daemon gave up after <n> tries on <ip>", 3, 0, 1, 3),
+        ("Build <n>", 1, 0, 0, 1),
         ("Cannot rate it", 1, 1, 0, 0),
         ("IDs: <cve>", 2, 1, 1, 0),
+        ("Probe <n>", 1, 0, 0, 1),
+        ("ready <n>", 1, 0, 0, 1),
     ]
 
 

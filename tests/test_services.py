@@ -9,6 +9,7 @@ import json
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -126,6 +127,18 @@ def test_a_load_stopped_between_its_writes_stores_each_finding_once(spark, wareh
     assert data_files(warehouse.root) == before
 
 
+def test_a_warehouse_can_be_sorted_in_place_without_losing_a_value(spark, odd_dir, warehouse):
+    import_history(odd_dir, warehouse)
+    vulnerability_queries.vuln_report_ingest(spark, odd_dir, warehouse.root)
+    before = values_of(warehouse.read(schemas.TRACED_FINDINGS))
+    operations.history_day_layout(spark, warehouse.root, warehouse.root, sort=True)
+
+    assert values_of(warehouse.read(schemas.TRACED_FINDINGS)) == before
+    for file in data_files(schemas.FINDINGS.path(warehouse.root)):
+        identities = pq.ParquetFile(file).read(["identity_key"])[0].to_pylist()
+        assert identities == sorted(identities)
+
+
 def test_session_updates_change_only_the_fields_that_they_give(spark, warehouse):
     def apply(*events: dict) -> list[tuple]:
         rows = [{"session_id": "s", "event_time": at(e["event_id"])} | e for e in events]

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.catalog import all_queries
-from wardlight.functions.scan_profiles import FALLBACK_PROFILE, SCANNER_ARGS
+from wardlight.functions.scan_profiles import FALLBACK_PROFILE, PROFILES
 from wardlight.services.history import import_history
 from wardlight.services.runner import SERVICES, Run, ServicesFailed
 from wardlight.session import build_session
@@ -56,7 +56,7 @@ def _add_run_command(command: argparse.ArgumentParser) -> None:
     command.add_argument("--path", help="JSON or XML files to load in place of the input table")
     command.add_argument(
         "--scan-type",
-        choices=list(SCANNER_ARGS),
+        choices=list(PROFILES),
         default=FALLBACK_PROFILE,
         help="profile of the vulnerability reports at --path",
     )

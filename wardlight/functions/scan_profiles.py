@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scanner arguments of each profile.
-SCANNER_ARGS = {
-    "quick": "-Pn -F --script=vuln",
-    "default": "-Pn --script=vuln",
-    "comprehensive": "-Pn -p- --script=vuln,safe,external",
-}
-FALLBACK_PROFILE = "default"
 
-# What each profile covers, for display.
-PROFILE_DESCRIPTIONS = {
-    "quick": "Vulnerability scripts on the 100 most common ports",
-    "default": "Vulnerability scripts on the scanner's standard ports",
-    "comprehensive": "Vulnerability, safe and external scripts on every port",
+class Profile(NamedTuple):
+    """How the scanner is called, and what that covers."""
+
+    scanner_args: str
+    description: str
+
+
+# The scan profiles by name.
+PROFILES = {
+    "quick": Profile(
+        "-Pn -F --script=vuln",
+        "Fast scan of top 100 ports with vulnerability scripts",
+    ),
+    "default": Profile(
+        "-Pn --script=vuln",
+        "Standard scan with vulnerability scripts",
+    ),
+    "comprehensive": Profile(
+        "-Pn -p- --script=vuln,safe,external",
+        "Full port scan with comprehensive vulnerability scripts",
+    ),
 }
+FALLBACK_PROFILE = "default"
 
 # Seconds per host that planning assumes when nothing has been measured.
 PLANNED_SECONDS = 45.0
@@ -26,19 +38,13 @@ PLANNED_SECONDS = 45.0
 
 def profile_of(scan_type: Column) -> Column:
     """The profile that a requested scan type runs with; unknown requests get the default."""
-    return F.when(scan_type.isin(*SCANNER_ARGS), scan_type).otherwise(FALLBACK_PROFILE)
-
-
-def scanner_args(scan_type: Column) -> Column:
-    """The scanner arguments that a requested scan type runs with."""
-    return _by_profile(SCANNER_ARGS, scan_type)
-
-
-def profile_description(scan_type: Column) -> Column:
-    """What a requested scan type covers."""
-    return _by_profile(PROFILE_DESCRIPTIONS, scan_type)
+    return F.when(scan_type.isin(*PROFILES), scan_type).otherwise(FALLBACK_PROFILE)
 
 
-def _by_profile(values: dict[str, str], scan_type: Column) -> Column:
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return table[profile_of(scan_type)]
+def profile_details(scan_type: Column) -> Column:
+    """The fields of the ``Profile`` that a requested scan type runs with, as a struct."""
+    details = [
+        F.struct(*[F.lit(value).alias(field) for field, value in profile._asdict().items()])
+        for profile in PROFILES.values()
+    ]
+    return F.map_from_arrays(F.lit(list(PROFILES)), F.array(*details))[profile_of(scan_type)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import is_finite
-from wardlight.functions.scan_profiles import PLANNED_SECONDS, SCANNER_ARGS, profile_of
+from wardlight.functions.scan_profiles import PLANNED_SECONDS, PROFILES, profile_of
 from wardlight.functions.times import instant
 from wardlight.operators.timelines import as_of_join
 from wardlight.schemas import HOST
@@ -44,7 +44,7 @@ def predict_durations(reports: DataFrame, ports: DataFrame, start: datetime) ->
     profile = profile_of(F.col("scan_type"))
     ports_open = F.log1p(F.coalesce("open_ports", F.lit(0)))
     features = [
-        *[(profile == name).cast("double") for name in SCANNER_ARGS],
+        *[(profile == name).cast("double") for name in PROFILES],
         F.col("open_ports").isNull().cast("double"),
         ports_open,
         ports_open * ports_open,

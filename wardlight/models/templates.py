@@ -80,9 +80,10 @@ def line_templates(lines: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFr
     whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one))
     hashed = checkpoint(hashed.withColumn("line_hash", whole))
 
-    # A single word has no context, and would only give the template that matches everything.
+    # A line keeps its only plain word, as masks alone are too little context to tell shapes apart.
+    plain_words = F.array_except(words, F.lit([stand_in for _, stand_in in MASKS]))
     slots = (
-        hashed.where(F.size("hashes") > 1)
+        hashed.where(F.size(plain_words) > 1)
         .select("line_hash", F.posexplode("hashes").alias("at", "hash"))
         .select("line_hash", "at", F.col("line_hash").bitwiseXOR(F.col("hash")).alias("context"))
     )

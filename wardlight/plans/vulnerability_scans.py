@@ -89,7 +89,7 @@ def scan_results(scans: DataFrame) -> DataFrame:
         "session_id",
         *HOST,
         "scan_type",
-        scan_profiles.profile_description(F.col("scan_type")).alias("scan_description"),
+        scan_profiles.profile_details(F.col("scan_type"))["description"].alias("scan_description"),
         "scan_seconds",
         F.col("is_usable").alias("scan_success"),
         "findings",
@@ -151,7 +151,7 @@ def profile_usage(reports: DataFrame) -> DataFrame:
         .groupBy(scan_type)
         .agg(
             scan_profiles.profile_of(scan_type).alias("profile"),
-            scan_profiles.scanner_args(scan_type).alias("scanner_args"),
+            scan_profiles.profile_details(scan_type)["scanner_args"].alias("scanner_args"),
             F.count("*").alias("reports"),
             F.count_distinct("session_id").alias("sessions"),
             F.avg(nan_to_null("scan_seconds")).alias("average_seconds"),

@@ -99,7 +99,7 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(name: str, data_dir: str, warehouse: Warehouse, path: str | None) -> DataFrame:
-    history = feeds.FEEDS[name].history
-    import_history(data_dir, warehouse, [history])
+    table = feeds.FEEDS[name].table
+    import_history(data_dir, warehouse, [table])
     feeds.ingest_feed(name, read_feed(warehouse.spark, data_dir, name, path), warehouse)
-    return warehouse.read(history)
+    return warehouse.read(table).drop(*snapshots.FILE_ORDER)

@@ -34,11 +34,11 @@ def run_all_services(
 
 
 def history_day_layout(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, sort: bool = False
 ) -> DataFrame:
     """Lay the six history tables out by day, and return what each day's folder holds."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    history.copy_by_day(data_dir, warehouse)
+    history.copy_by_day(data_dir, warehouse, sort)
     return history.describe_days(warehouse)
 
 

@@ -36,7 +36,7 @@ def stream_feed_ingest(
     ingest.start_feed_ingest(files, warehouse, every).awaitTermination()
 
     def in_brief(name: str) -> DataFrame:
-        table = FEEDS[name].traced_history
+        table = FEEDS[name].table
         return warehouse.read(table).select(
             F.lit(name).alias("feed"),
             F.col(table.key[0]).alias("identity_key"),

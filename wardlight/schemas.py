@@ -265,10 +265,24 @@ HISTORY_TABLES = (
     SECURITY_SCORES,
 )
 
-# The findings table as its writers see it: a finding read from a report remembers its script.
+# The history tables as their writers see them: a loaded row remembers its file or report, so that
+# a rerun or a late arrival can be recognised. Imported rows have null there.
+_FROM_FILE = {"fetched_at": "timestamp", "file_id": "bigint"}
+TRACED_PEERS = GOSSIP_PEERS.with_columns(**_FROM_FILE)
+TRACED_STATE = VALIDATORS_STATE.with_columns(**_FROM_FILE)
+TRACED_INFO = VALIDATOR_INFO.with_columns(**_FROM_FILE)
+TRACED_PORTS = OPEN_PORTS.with_columns(report_id="bigint")
 TRACED_FINDINGS = replace(
     FINDINGS.with_columns(report_id="bigint", script_no="int"), key=("report_id", "script_no")
 )
+TRACED_HISTORY = (
+    TRACED_PEERS,
+    TRACED_STATE,
+    TRACED_INFO,
+    TRACED_PORTS,
+    TRACED_FINDINGS,
+    SECURITY_SCORES,
+)
 
 SCAN_SESSIONS = TableSpec(
     "vulnerability_scan_sessions",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.plans import feed_quality, metadata, snapshots
-from wardlight.schemas import FEED_FILES, GOSSIP_PEERS, VALIDATOR_INFO, VALIDATORS_STATE, TableSpec
+from wardlight.schemas import FEED_FILES, TRACED_INFO, TRACED_PEERS, TRACED_STATE, TableSpec
 from wardlight.session import cached, side_by_side
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import ACCEPTED, GOSSIP, METADATA, VALIDATORS, screen_files
@@ -47,22 +47,16 @@ QUARANTINED_ENTRIES = TableSpec(
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed, the history table that it fills, and how screened files become rows of that."""
+    """The table that a feed fills, and the plan that turns its screened files into rows."""
 
-    name: str
-    history: TableSpec
+    table: TableSpec
     snapshots: Callable[..., DataFrame]
 
-    @property
-    def traced_history(self) -> TableSpec:
-        """The history table with the columns that say which file a row came from."""
-        return self.history.with_columns(fetched_at="timestamp", file_id="bigint")
-
 
 FEEDS = {
-    GOSSIP: Feed(GOSSIP, GOSSIP_PEERS, snapshots.peer_snapshots),
-    VALIDATORS: Feed(VALIDATORS, VALIDATORS_STATE, snapshots.state_snapshots),
-    METADATA: Feed(METADATA, VALIDATOR_INFO, snapshots.info_snapshots),
+    GOSSIP: Feed(TRACED_PEERS, snapshots.peer_snapshots),
+    VALIDATORS: Feed(TRACED_STATE, snapshots.state_snapshots),
+    METADATA: Feed(TRACED_INFO, snapshots.info_snapshots),
 }
 
 
@@ -73,7 +67,7 @@ def ingest_feed(name: str, files: DataFrame, warehouse: Warehouse, **options: bo
     metadata feed include the coverage of the whole table.
     """
     feed = FEEDS[name]
-    table = warehouse.table(feed.traced_history)
+    table = warehouse.table(feed.table)
     with cached(screen_files(files.where(F.col("feed") == name)).drop("body")) as screened:
         written, rejected = side_by_side(
             warehouse.spark,
@@ -91,8 +85,7 @@ def ingest_feed(name: str, files: DataFrame, warehouse: Warehouse, **options: bo
 
 def save_peer_listing(listing: DataFrame, seen_at: datetime, warehouse: Warehouse) -> int:
     """Upsert a tabular listing of peers as one snapshot; returns the number of rows written."""
-    table = warehouse.table(FEEDS[GOSSIP].traced_history)
-    return table.upsert(snapshots.listed_peers(listing, seen_at))
+    return warehouse.table(TRACED_PEERS).upsert(snapshots.listed_peers(listing, seen_at))
 
 
 def record_rejected(screened: DataFrame, warehouse: Warehouse) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import nan_to_null
-from wardlight.schemas import HISTORY_TABLES, TableSpec
+from wardlight.schemas import HISTORY_TABLES, TRACED_HISTORY, TableSpec
 from wardlight.session import side_by_side
 from wardlight.sinks.tables import DAY_COLUMN, Warehouse
 from wardlight.sources.tables import read_table
@@ -32,23 +32,27 @@ def import_history(
     side_by_side(warehouse.spark, [partial(load, spec) for spec in tables])
 
 
-def copy_by_day(data_dir: str, warehouse: Warehouse) -> None:
-    """Write the history tables of ``data_dir`` unchanged over the same days of the warehouse."""
+def copy_by_day(data_dir: str, warehouse: Warehouse, sort: bool = False) -> None:
+    """Write the history tables of ``data_dir`` unchanged over the same days of the warehouse.
+
+    ``sort`` orders each day by identity, so that looking one up skips most of the day. With the
+    warehouse as its own ``data_dir``, this also merges the small files that appends have left.
+    """
 
     def copy(spec: TableSpec) -> None:
-        warehouse.table(spec).overwrite_partitions(read_table(warehouse.spark, data_dir, spec))
+        rows = read_table(warehouse.spark, data_dir, spec)
+        warehouse.table(spec).overwrite_partitions(rows, [_identity(spec), "ts"] if sort else [])
 
-    side_by_side(warehouse.spark, [partial(copy, spec) for spec in HISTORY_TABLES])
+    side_by_side(warehouse.spark, [partial(copy, spec) for spec in TRACED_HISTORY])
 
 
 def describe_days(warehouse: Warehouse) -> DataFrame:
     """Rows, identities and time span of every day folder of the history tables."""
 
     def keyed_rows(spec: TableSpec) -> DataFrame:
-        identity = "identity_key" if "identity_key" in spec.columns else "identity_pubkey"
-        return warehouse.read(spec.with_columns(**{DAY_COLUMN: "date"})).select(
-            F.lit(spec.name).alias("table_name"), DAY_COLUMN, F.col(identity).alias("who"), "ts"
-        )
+        rows = warehouse.read(spec.with_columns(**{DAY_COLUMN: "date"}))
+        who = F.col(_identity(spec)).alias("who")
+        return rows.select(F.lit(spec.name).alias("table_name"), DAY_COLUMN, who, "ts")
 
     rows = reduce(DataFrame.unionByName, map(keyed_rows, HISTORY_TABLES))
     return rows.groupBy("table_name", DAY_COLUMN).agg(
@@ -57,3 +61,7 @@ def describe_days(warehouse: Warehouse) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def _identity(spec: TableSpec) -> str:
+    return "identity_key" if "identity_key" in spec.columns else "identity_pubkey"

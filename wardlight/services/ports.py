@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup
 from wardlight.plans import port_scans
-from wardlight.schemas import HOST, OPEN_PORTS
+from wardlight.schemas import HOST, TRACED_PORTS
 from wardlight.session import checkpoint
 from wardlight.sinks.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The open ports table as its writers see it: a loaded row remembers its report.
-TRACED_PORTS = OPEN_PORTS.with_columns(report_id="bigint")
-
 
 def ingest_port_reports(
     reports: DataFrame,

@@ -20,6 +20,7 @@ from wardlight.functions.times import utc_day
 from wardlight.operators.joins import lookup
 from wardlight.schemas import TableSpec
 from wardlight.session import checkpoint, new_work_folder
+from wardlight.sinks.folders import TableFolder
 from wardlight.sources.tables import read_paths, read_table
 
 log = logging.getLogger(__name__)
@@ -63,17 +64,17 @@ class Table:
         self.spec = spec
         self.path = spec.path(warehouse.root)
         self._column = DAY_COLUMN if spec.day_of else BUCKET_COLUMN
-        self._root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        self._finish_interrupted_swap()
+        self._levels = [*spec.folders, self._column]
+        self._folder = TableFolder(self.spark, self.path, self._levels)
+        self._folder.finish_interrupted_swap()
 
     def create_if_absent(self) -> None:
         """Make the table readable, as empty, before its first rows arrive."""
-        self._files.mkdirs(self._root)
+        self._folder.create()
 
     def has_partitions(self) -> bool:
         """Whether any write has put rows into the table."""
-        return bool(self._folders("*"))
+        return bool(self._folder.partitions())
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written raises."""
@@ -81,9 +82,10 @@ class Table:
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given days or buckets; no other file is listed or opened."""
-        folders = self._folders("{" + ",".join(map(str, partitions)) + "}") if partitions else []
+        names = ",".join(map(str, partitions))
+        folders = self._folder.partitions("{" + names + "}") if partitions else []
         if not folders:
-            return self._blank_rows([]).drop(self._column)
+            return self._blank_row().where(F.lit(False))
         paths = [f"{self.path}/{folder}" for folder in folders]
         return read_paths(self.spark, self.spec, paths, basePath=self.path)
 
@@ -95,19 +97,21 @@ class Table:
         """The stored rows of the partitions that ``rows`` fall into."""
         return self.read_partitions(self.partition_sizes(rows) if self.has_partitions() else [])
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions; the other partitions stay."""
-        self._write(self._laid_out(rows), "overwrite")
+    def overwrite_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of their partitions; the other partitions stay.
+
+        With ``sort_by``, each file holds one sorted range of these columns. That takes longer to
+        write, and then lets Parquet's statistics serve lookups in place of an index.
+        """
+        self._write(self._laid_out(rows), "overwrite", sort_by)
 
     def load_once(self, rows: DataFrame) -> None:
         """Give a new table its initial content. A load that was cut short is done again."""
-        files = self._files
-        started, finished = map(self._root.suffix, ("/_LOAD_STARTED", "/_LOAD_FINISHED"))
-        if files.exists(finished) or (self.has_partitions() and not files.exists(started)):
-            return
-        files.createNewFile(started)
-        self.overwrite_partitions(rows)
-        files.createNewFile(finished)
+        is_cut_short = self._folder.is_marked("LOADING") and not self._folder.is_marked("LOADED")
+        if is_cut_short or not self.has_partitions():
+            self._folder.mark("LOADING")
+            self.overwrite_partitions(rows)
+            self._folder.mark("LOADED")
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace the stored row of each key, nulls included, or add it. Keys must not repeat."""
@@ -127,8 +131,9 @@ class Table:
             return self._create(rows)
         rows = checkpoint(self._laid_out(rows))
         sizes = self.partition_sizes(rows)
-        remaining = self._remaining(rows, sizes.keys(), keys, also_clear)
-        self._write(rows.unionByName(remaining), "overwrite")
+        if sizes or also_clear is not None:
+            remaining = self._remaining(rows, sizes.keys(), keys, also_clear)
+            self._write(rows.unionByName(remaining), "overwrite")
         return self._report(sum(sizes.values()))
 
     def replace_if_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> int:
@@ -175,11 +180,12 @@ class Table:
             only_cleared = self.partition_sizes(also_clear).keys() - written
         stored = self._laid_out(self.read_partitions(only_cleared | written))
         kept = lookup(stored, scope.distinct(), scope.columns, "left_anti")
-        if not only_cleared:
-            return kept
-        # Spark leaves a partition as it was if no row is written to it, hence the blank rows.
-        emptied = only_cleared - self.partition_sizes(kept).keys()
-        return kept.unionByName(self._blank_rows(list(filter(self._folders, emptied))))
+        survivors = self.partition_sizes(kept).keys() if only_cleared else set()
+        if emptied := list(filter(self._folder.partitions, only_cleared - survivors)):
+            # Spark would leave a partition as it was if no row at all were written to it.
+            blanks = self._blank_row().withColumn(self._column, F.explode(F.lit(emptied)))
+            return kept.unionByName(blanks)
+        return kept
 
     def _append_rest(
         self, rows: DataFrame, without_stored: Callable[[DataFrame, DataFrame], DataFrame]
@@ -192,11 +198,15 @@ class Table:
             self.append(rest)
         return self._report(added)
 
-    def _write(self, content: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        folders = [*self.spec.folders, self._column]
-        writer = content.hint("rebalance", *folders).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+    def _write(self, content: DataFrame, mode: str, sort_by: Sequence[str] = ()) -> None:
+        # Either way a small partition gets few files, and a large one is written by many tasks.
+        if sort_by:
+            order = [*self._levels, *sort_by]
+            content = content.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            content = content.hint("rebalance", *self._levels)
+        writer = content.write.partitionBy(*self._levels).mode(mode)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _report(self, written: int) -> int:
         log.info("%s: wrote %d rows", self.spec.name, written)
@@ -218,31 +228,6 @@ class Table:
     def _scope(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.select(*keys, self._partition().alias(self._column))
 
-    def _blank_rows(self, partitions: list[Partition]) -> DataFrame:
-        """One row of nulls for each of the partitions."""
-        names = F.lit(partitions).cast("array<date>" if self.spec.day_of else "array<int>")
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        seed = self.spark.range(1).where(F.lit(bool(partitions)))
-        return seed.select(F.explode(names).alias(self._column)).selectExpr(*nulls, self._column)
-
-    def _folders(self, pattern: Partition | str, parent: str = "") -> list[str]:
-        """The partition folders whose value matches the glob ``pattern``, relative to the table."""
-        levels = [f"{name}=*" for name in self.spec.folders] + [f"{self._column}={pattern}"]
-        matches = self._files.globStatus(self._root.suffix("/".join([parent, *levels]))) or []
-        return ["/".join(str(match.getPath()).split("/")[-len(levels) :]) for match in matches]
-
-    def _finish_interrupted_swap(self) -> None:
-        """Put back partitions that are missing because a write was killed while being published.
-
-        Spark publishes a partition by deleting the old folder and renaming the staged one. With
-        the gap filled, every partition is wholly old or wholly new, and a rerun does the rest.
-        """
-        complete = self._files.globStatus(self._root.suffix("/.spark-staging-*/_SUCCESS")) or []
-        for marker in sorted(complete, key=lambda status: -status.getModificationTime()):
-            staging = "/" + marker.getPath().getParent().getName()
-            for folder in self._folders("*", staging):
-                place = self._root.suffix(f"/{folder}")
-                if not self._files.exists(place):
-                    log.warning("%s: restoring %s from %s", self.spec.name, folder, staging)
-                    self._files.mkdirs(place.getParent())
-                    self._files.rename(self._root.suffix(f"{staging}/{folder}"), place)
+    def _blank_row(self) -> DataFrame:
+        nulls = dict.fromkeys(self.spec.columns, F.lit(None))
+        return self._conformed(self.spark.range(1).withColumns(nulls))

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.plans import port_scans
 from wardlight.plans.snapshots import FILE_ORDER
-from wardlight.schemas import HOST
+from wardlight.schemas import HOST, TRACED_PORTS
 from wardlight.services.feeds import FEEDS, Feed, record_rejected
-from wardlight.services.ports import TRACED_PORTS
 from wardlight.session import cached, side_by_side
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import screen_files
@@ -25,15 +24,15 @@ def start_feed_ingest(
     """Upsert each feed into its table. A late file never overwrites one fetched after it."""
 
     def upsert(feed: Feed, screened: DataFrame) -> int:
-        table = warehouse.table(feed.traced_history)
-        return table.replace_if_newer(feed.snapshots(screened), feed.history.key, FILE_ORDER)
+        table = warehouse.table(feed.table)
+        return table.replace_if_newer(feed.snapshots(screened), feed.table.key, FILE_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(screen_files(batch).drop("body")) as screened:
             upserts = [partial(upsert, feed, screened) for feed in FEEDS.values()]
             side_by_side(warehouse.spark, [*upserts, partial(record_rejected, screened, warehouse)])
 
-    histories = [feed.history for feed in FEEDS.values()]
+    histories = [feed.table for feed in FEEDS.values()]
     known = files.where(files.feed.isin(*FEEDS))
     return start_merging("feed_ingest", known, merge, warehouse, histories, every)
 
