@@ -101,6 +101,28 @@ def test_scan_times_beat_the_planning_figure(spark, data_dir):
         assert error <= 0.8 * fmean(abs(actual - 45) for _, actual in later)
 
 
+@pytest.mark.parametrize(
+    ("training", "expected"),
+    [
+        ([], 45),
+        ([("quick", 9.0)], 9),
+        ([("quick", 4.0), ("quick", 16.0)], 8),
+        ([("quick", 10.0), ("default", 20.0)], 70),
+    ],
+)
+def test_scan_time_of_a_profile_that_training_lacks(spark, tmp_path, training, expected):
+    scans = [(at(21), *scan) for scan in training] + [(at(22), "comprehensive", 1.0)]
+    host = {"ip_address": "10.0.0.1", "identity_key": "a"}
+    reports = [
+        host | {"report_id": number, "scanned_at": time, "scan_type": kind, "scan_seconds": seconds}
+        for number, (time, kind, seconds) in enumerate(scans)
+    ]
+    write_table(tmp_path, schemas.VULN_REPORTS, reports)
+    write_table(tmp_path, schemas.OPEN_PORTS, [])
+    (row,) = rows_of(models.scan_time_model(spark, str(tmp_path)))
+    assert row["predicted_seconds"] == pytest.approx(expected, rel=0.02)
+
+
 def squared_distances(vectors: dict[tuple, set]) -> dict[tuple, float]:
     counts = Counter(entry for vector in vectors.values() for entry in vector)
     means = {entry: count / len(vectors) for entry, count in counts.items()}

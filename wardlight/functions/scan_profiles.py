@@ -13,6 +13,7 @@ class Profile(NamedTuple):
 
     scanner_args: str
     description: str
+    ports_probed: int
 
 
 # The scan profiles by name.
@@ -20,14 +21,17 @@ PROFILES = {
     "quick": Profile(
         "-Pn -F --script=vuln",
         "Fast scan of top 100 ports with vulnerability scripts",
+        ports_probed=100,
     ),
     "default": Profile(
         "-Pn --script=vuln",
         "Standard scan with vulnerability scripts",
+        ports_probed=1000,
     ),
     "comprehensive": Profile(
         "-Pn -p- --script=vuln,safe,external",
         "Full port scan with comprehensive vulnerability scripts",
+        ports_probed=65535,
     ),
 }
 FALLBACK_PROFILE = "default"

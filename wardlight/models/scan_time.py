@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import is_finite
-from wardlight.functions.scan_profiles import PLANNED_SECONDS, PROFILES, profile_of
+from wardlight.functions.scan_profiles import PLANNED_SECONDS, profile_details
 from wardlight.functions.times import instant
 from wardlight.operators.timelines import as_of_join
 from wardlight.schemas import HOST
@@ -18,6 +18,9 @@ from wardlight.session import checkpoint
 
 REGULARIZATION = 0.001
 
+# Within this bound a logarithm stands for a finite, positive double.
+MAX_LOG = 700.0
+
 
 def timed_scans(reports: DataFrame, ports: DataFrame) -> DataFrame:
     """The reports with a real duration, each with the ``open_ports`` last stored before it."""
@@ -38,16 +41,13 @@ def timed_scans(reports: DataFrame, ports: DataFrame) -> DataFrame:
 def predict_durations(reports: DataFrame, ports: DataFrame, start: datetime) -> DataFrame:
     """``predicted_seconds`` for the reports from ``start`` on, by a model of the earlier ones.
 
-    The profile multiplies the duration and open ports lengthen it, so the model is linear in the
-    logarithm of the duration. Predictions stay within the range of the training durations.
+    The duration is taken to be a power of the number of ports that the profile probes, times a
+    power of those that are open. That also carries over to a profile which training never saw.
     """
-    profile = profile_of(F.col("scan_type"))
-    ports_open = F.log1p(F.coalesce("open_ports", F.lit(0)))
     features = [
-        *[(profile == name).cast("double") for name in PROFILES],
+        F.log(profile_details(F.col("scan_type"))["ports_probed"]),
+        F.log1p(F.coalesce("open_ports", F.lit(0))),
         F.col("open_ports").isNull().cast("double"),
-        ports_open,
-        ports_open * ports_open,
     ]
     scans = checkpoint(timed_scans(reports, ports)).withColumns(
         {"features": array_to_vector(F.array(*features)), "label": F.log("scan_seconds")}
@@ -61,7 +61,7 @@ def predict_durations(reports: DataFrame, ports: DataFrame, start: datetime) ->
     else:
         model = LinearRegression(solver="normal", regParam=REGULARIZATION).fit(training)
         later = model.transform(later)
-        predicted = F.least(F.greatest(F.exp("prediction"), F.lit(shortest)), F.lit(longest))
+        predicted = F.exp(F.greatest(F.least("prediction", F.lit(MAX_LOG)), F.lit(-MAX_LOG)))
     return later.select("report_id", "scan_seconds", predicted.alias("predicted_seconds"))
 
 
