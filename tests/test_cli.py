@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import FLAW, scan_xml, values_of
+from tests.support import FLAW, at, run_sql, scan_xml, values_of
 from wardlight import cli, schemas, session
 from wardlight.catalog import all_queries
 
@@ -44,6 +44,14 @@ def test_only_the_metadata_file_may_be_missing(spark, warehouse, tmp_path, servi
     assert cli.main(arguments, spark) == status
 
 
+def test_a_run_can_skip_older_input(spark, odd_dir, warehouse):
+    assert cli.main(["run", "gossip", odd_dir, warehouse.root, "--since", "2025-03-22"], spark) == 0
+    every = [(r["identity_key"], r["ts"]) for r in run_sql("new_peer_rows", odd_dir).to_pylist()]
+    stored = values_of(warehouse.read(schemas.GOSSIP_PEERS), "identity_key", "ts")
+    assert stored == sorted(row for row in every if row[1] >= at(22))
+    assert 0 < len(stored) < len(every)
+
+
 def test_a_querys_parameters_are_its_options(spark, odd_dir, capsys):
     options = ["--sort-by", "identity_key", "--no-descending", "--page", "1", "--page-size", "1"]
     assert cli.main(["validator_list_page", odd_dir, *options], spark) == 0

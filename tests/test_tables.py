@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import at, data_files, frame, values_of
+from tests.support import at, data_files, frame, land_file, values_of
 from wardlight.functions.times import utc_day
 from wardlight.schemas import TableSpec
 from wardlight.sinks.tables import Table
@@ -138,14 +138,31 @@ def test_the_initial_load_spares_a_table_that_jobs_have_written(warehouse, rows)
     assert values_of(table.read()) == [("z", at(1), 0)]
 
 
-def test_a_partition_lost_while_being_published_is_restored(table, warehouse, rows):
-    changes = [("a", at(1), 8), ("b", at(2), 9)]
-    # What a kill leaves after the first day's old folder was taken away and before the new came.
-    staged = rows(changes[0], *STORED[1:3], changes[1]).withColumn("snapshot_date", utc_day("ts"))
+@pytest.mark.parametrize("lost", ["the folder", "only its files"])
+def test_a_write_killed_while_being_published_is_completed(table, warehouse, rows, lost):
+    written = [("a", at(1), 8), ("b", at(2), 9)]
+    # What a kill leaves when the first day's old content is gone and the new is not in place.
+    staged = rows(*written).withColumn("snapshot_date", utc_day("ts"))
     staged.write.partitionBy("snapshot_date").parquet(f"{table.path}/.spark-staging-1")
-    Path(table.path, "snapshot_date=2025-03-01").rename(Path(warehouse.root, "taken away"))
+    first_day = Path(table.path, "snapshot_date=2025-03-01")
+    first_day.rename(Path(warehouse.root, "set aside"))
+    if lost == "only its files":
+        first_day.mkdir()
 
-    reopened = warehouse.table(BY_DAY)
-    assert values_of(reopened.read()) == [changes[0], *STORED[1:]]
-    reopened.upsert(rows(*changes))
-    assert values_of(warehouse.table(BY_DAY).read()) == [changes[0], *STORED[1:3], changes[1]]
+    assert values_of(warehouse.table(BY_DAY).read()) == written
+    warehouse.table(BY_DAY).upsert(rows(("c", at(1), 0)))
+    assert values_of(warehouse.table(BY_DAY).read()) == [*written, ("c", at(1), 0)]
+
+
+def test_files_of_a_killed_append_are_not_published_by_the_next(table, rows):
+    new = ("c", at(3), 5)
+    # What a kill leaves when a task has committed and its job has not.
+    rows(new).write.parquet(f"{table.path}/_temporary/0/task_1/snapshot_date=2025-03-03")
+    table.append_missing(rows(new))
+    assert values_of(table.read()) == [*STORED, new]
+
+
+def test_an_input_table_is_not_mistaken_for_a_warehouse_table(warehouse):
+    land_file(warehouse.root, BY_DAY, [{"node": "a", "ts": at(1)}])
+    with pytest.raises(ValueError, match="not split"):
+        warehouse.table(BY_DAY)

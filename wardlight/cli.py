@@ -60,6 +60,9 @@ def _add_run_command(command: argparse.ArgumentParser) -> None:
         default=FALLBACK_PROFILE,
         help="profile of the vulnerability reports at --path",
     )
+    command.add_argument(
+        "--since", type=datetime.fromisoformat, help="skip input from before this ISO time"
+    )
     command.add_argument("--limit", type=int, help="work on the first targets only")
     command.add_argument("--keep-old", action="store_true", help="keep the day's earlier rows")
     command.add_argument(
@@ -94,7 +97,14 @@ def _run_services(spark: SparkSession, args: argparse.Namespace) -> int:
         import_history(args.data_dir, warehouse)
     run_time = args.run_time or datetime.now(timezone.utc)
     run = Run(
-        args.data_dir, warehouse, run_time, args.limit, args.keep_old, args.path, args.scan_type
+        args.data_dir,
+        warehouse,
+        run_time,
+        since=args.since,
+        limit=args.limit,
+        keep_old=args.keep_old,
+        path=args.path,
+        scan_type=args.scan_type,
     )
     try:
         outcomes = run.execute(SERVICES if args.service == "all" else [args.service])

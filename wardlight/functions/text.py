@@ -16,8 +16,8 @@ WHITE_SPACE = "".join(
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` alone would only remove plain spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space at both ends; ``trim`` would only remove plain spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def fold(text: Column) -> Column:

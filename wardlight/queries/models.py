@@ -24,7 +24,7 @@ def severity_text_model(
     spark: SparkSession, data_dir: str, start: datetime = EXAMPLE_HISTORY_SPLIT
 ) -> DataFrame:
     """The severity of findings from a start on, as learned from the outputs of earlier ones."""
-    earlier, later = severity.split_findings(read_table(spark, data_dir, FINDINGS), start)
+    earlier, later = severity.split_findings(read_documents(spark, data_dir, FINDINGS), start)
     predictions = checkpoint(severity.predict(severity.train(earlier), later))
     log.info("severity model: %s", severity.evaluate(predictions, earlier))
     return predictions

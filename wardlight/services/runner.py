@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight import schemas
 from wardlight.functions.scan_profiles import FALLBACK_PROFILE
+from wardlight.functions.times import instant
 from wardlight.plans.targets import select_targets
 from wardlight.services.feeds import ingest_feed
 from wardlight.services.ports import ingest_port_reports
@@ -71,15 +72,17 @@ class ServicesFailed(RuntimeError):
 class Run:
     """One run of the services on the raw tables in ``data_dir``.
 
-    ``limit`` restricts it to the first targets. ``keep_old`` keeps the rows that new ports and
-    scores would replace. For a single service, ``path`` names JSON or XML files to read in place
-    of its raw table, and ``scan_type`` says how such vulnerability reports were made. After the
-    score service has run, ``scores`` holds what it stored.
+    ``since`` restricts it to input fetched or scanned from then on, and ``limit`` to the first
+    targets. ``keep_old`` keeps the rows that new ports and scores would replace. For a single
+    service, ``path`` names JSON or XML files to read in place of its raw table, and ``scan_type``
+    says how such vulnerability reports were made. After the score service has run, ``scores``
+    holds what it stored.
     """
 
     data_dir: str
     warehouse: Warehouse
     run_time: datetime
+    since: datetime | None = None
     limit: int | None = None
     keep_old: bool = False
     path: str | None = None
@@ -117,14 +120,18 @@ class Run:
             succeeded, details = False, f"{type(error).__name__}: {error}"
         seconds = time.monotonic() - clock
         outcome = Outcome(self.run_id, service, started_at, seconds, succeeded, details)
-        values = [F.lit(value).alias(name) for name, value in asdict(outcome).items()]
-        self.warehouse.table(SERVICE_RUNS).append(self.warehouse.spark.range(1).select(values))
+        self._record(outcome)
         return outcome
 
+    def _record(self, outcome: Outcome) -> None:
+        values = [F.lit(value).alias(name) for name, value in asdict(outcome).items()]
+        row = self.warehouse.spark.range(1, numPartitions=1).select(values)
+        self.warehouse.table(SERVICE_RUNS).append(row)
+
     def _load_feed(self, feed: str) -> dict:
         self._selected = None
         fetched = files.read_feed(self.warehouse.spark, self.data_dir, feed, self.path)
-        return ingest_feed(feed, fetched, self.warehouse)
+        return ingest_feed(feed, self._recent(fetched, "fetched_at"), self.warehouse)
 
     def _load_ports(self) -> dict:
         targets = self._targets()
@@ -132,6 +139,7 @@ class Run:
             reports = self._raw(schemas.PORT_REPORTS)
         else:
             reports = files.read_port_report_files(self.path, targets)
+        reports = self._recent(reports, "scanned_at")
         return ingest_port_reports(reports, targets, self.warehouse, self.keep_old)
 
     def _load_vulnerabilities(self) -> dict:
@@ -140,6 +148,7 @@ class Run:
             reports = self._raw(schemas.VULN_REPORTS)
         else:
             reports = files.read_vulnerability_report_files(self.path, targets, self.scan_type)
+        reports = self._recent(reports, "scanned_at")
         return ingest_vulnerability_reports(reports, self.warehouse, targets)
 
     def _score(self) -> dict:
@@ -158,3 +167,6 @@ class Run:
 
     def _raw(self, spec: schemas.TableSpec) -> DataFrame:
         return read_documents(self.warehouse.spark, self.data_dir, spec)
+
+    def _recent(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows if self.since is None else rows.where(F.col(column) >= instant(self.since))

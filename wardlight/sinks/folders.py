@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 
 class TableFolder:
     """The folder ``path``, whose subfolders are named after the columns ``levels``."""
 
     def __init__(self, spark: SparkSession, path: str, levels: Sequence[str]):
+        self.path = path
+        self._spark = spark
         self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._levels = levels
@@ -30,30 +29,23 @@ class TableFolder:
         """Whether ``mark`` has been called with this name."""
         return self._files.exists(self._root.suffix(f"/_{name}"))
 
-    def partitions(self, pattern: object = "*", below: str = "") -> list[str]:
-        """The relative paths of the partitions whose innermost value matches a glob pattern."""
+    def has_loose_files(self) -> bool:
+        """Whether data lies directly in the folder, outside any partition."""
+        return bool(self._matches("/*.parquet"))
+
+    def partitions(self, pattern: object = "*") -> list[str]:
+        """The paths of the partitions whose innermost value matches a glob pattern."""
         *outer, inner = self._levels
-        glob = "/".join([below, *[f"{level}=*" for level in outer], f"{inner}={pattern}"])
-        paths = [str(match.getPath()) for match in self._matches(glob)]
-        return ["/".join(path.split("/")[-len(self._levels) :]) for path in paths]
-
-    def finish_interrupted_swap(self) -> None:
-        """Put back partitions that are missing because a write was killed while being published.
-
-        Spark publishes a partition by deleting the old folder and renaming the staged one. With
-        the gap filled, every partition is wholly old or wholly new, and a rerun does the rest.
-        """
-        complete = self._matches("/.spark-staging-*/_SUCCESS")
-        for marker in sorted(complete, key=lambda status: -status.getModificationTime()):
-            staging = "/" + marker.getPath().getParent().getName()
-            for partition in self.partitions(below=staging):
-                place = self._root.suffix(f"/{partition}")
-                if self._files.exists(place):
-                    continue
-                log.warning("Restoring %s from %s", place, staging)
-                self._files.mkdirs(place.getParent())
-                if not self._files.rename(self._root.suffix(f"{staging}/{partition}"), place):
-                    raise OSError(f"Could not restore {place} from {staging}")
+        glob = "".join(f"/{level}=*" for level in outer) + f"/{inner}={pattern}"
+        return [match.getPath().toString() for match in self._matches(glob)]
+
+    def staged_writes(self) -> list[TableFolder]:
+        """The complete outputs that Spark staged here and was killed while publishing, in order."""
+        markers = self._matches("/.spark-staging-*/_SUCCESS")
+        return [
+            TableFolder(self._spark, marker.getPath().getParent().toString(), self._levels)
+            for marker in sorted(markers, key=lambda status: status.getModificationTime())
+        ]
 
     def _matches(self, glob: str) -> list:
         return list(self._files.globStatus(self._root.suffix(glob)) or [])

@@ -9,6 +9,7 @@ reread their input. Every merge can be repeated without effect. A table has one
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Callable, Collection, Sequence, Set
 from dataclasses import dataclass
 from datetime import date
@@ -66,7 +67,9 @@ class Table:
         self._column = DAY_COLUMN if spec.day_of else BUCKET_COLUMN
         self._levels = [*spec.folders, self._column]
         self._folder = TableFolder(self.spark, self.path, self._levels)
-        self._folder.finish_interrupted_swap()
+        if self._folder.has_loose_files():
+            raise ValueError(f"{self.path} is not split by {self._column} and cannot be written")
+        self._finish_interrupted_writes()
 
     def create_if_absent(self) -> None:
         """Make the table readable, as empty, before its first rows arrive."""
@@ -86,8 +89,7 @@ class Table:
         folders = self._folder.partitions("{" + names + "}") if partitions else []
         if not folders:
             return self._blank_row().where(F.lit(False))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return read_paths(self.spark, self.spec, paths, basePath=self.path)
+        return read_paths(self.spark, self.spec, folders, basePath=self.path)
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall into each day or bucket."""
@@ -160,6 +162,20 @@ class Table:
         """Append rows that have no key, repeats included, less the copies already stored."""
         return self._append_rest(rows, lambda new, stored: new.exceptAll(stored))
 
+    def _finish_interrupted_writes(self) -> None:
+        """Publish again what a killed application had staged in full but not yet put in place.
+
+        Spark swaps partitions one by one, so the old content of one of them may already be gone.
+        """
+        for staged in self._folder.staged_writes():
+            if staged.is_marked("PUBLISHED"):
+                continue
+            if paths := staged.partitions():
+                reader = self.spark.read.schema(self.spec.ddl).option("basePath", staged.path)
+                self._write(reader.parquet(*paths), "overwrite")
+                log.warning("%s: completed the interrupted write %s", self.spec.name, staged.path)
+            staged.mark("PUBLISHED")
+
     def _create(self, rows: DataFrame) -> int:
         """With nothing stored there is nothing to merge, and the rows go straight to the files."""
         self.overwrite_partitions(rows)
@@ -205,8 +221,13 @@ class Table:
             content = content.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             content = content.hint("rebalance", *self._levels)
-        writer = content.write.partitionBy(*self._levels).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # With an attempt id of its own, a write cannot publish the task files of a killed one.
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        }
+        content.write.partitionBy(*self._levels).options(**options).mode(mode).parquet(self.path)
 
     def _report(self, written: int) -> int:
         log.info("%s: wrote %d rows", self.spec.name, written)

@@ -28,7 +28,7 @@ def read_paths(spark: SparkSession, spec: TableSpec, paths: list[str], **options
 
 
 def read_documents(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Like ``read_table``, for tables whose JSON or XML text is about to be parsed.
+    """Like ``read_table``, for tables whose text is about to be parsed.
 
     Such text compresses so well that a few files can hold minutes of parsing. An input with
     fewer splits than cores is therefore spread out; a larger one is parsed where it is read.
