@@ -27,7 +27,9 @@ def pairs_within_one_edit(
     rows = checkpoint(rows)
     gap = F.col("_signature.gap")
     texts = rows.groupBy(text).agg(F.count("*").alias("_copies"))
-    signatures = texts.withColumn("_signature", F.explode(_signatures(F.col(text))))
+    signatures = texts.repartition(shuffle_width(rows.sparkSession)).withColumn(
+        "_signature", F.explode(_signatures(F.col(text)))
+    )
     # Copies of one text share all their signatures, and need to meet at just one: the last.
     has_copies = F.bool_or((F.col("_copies") > 1) & (gap > F.length(text)))
     shared = (
@@ -57,9 +59,9 @@ def _signatures(text: Column) -> Column:
         return F.struct(rest.alias("rest"), gap.alias("gap"))
 
     gaps = F.sequence(F.lit(1), F.length(text) + 1)
-    replaced = F.transform(gaps, lambda gap: around(gap, 1))
+    replaced = F.transform(F.slice(gaps, 1, F.length(text)), lambda gap: around(gap, 1))
     inserted = F.transform(gaps, lambda gap: around(gap, 0))
-    return F.array_union(replaced, inserted)
+    return F.concat(replaced, inserted)
 
 
 def _match_in_blocks(members: DataFrame, key: str) -> DataFrame:
