@@ -1,4 +1,4 @@
-"""Joins whose large side may have hot keys."""
+"""Joins whose large side may have hot keys, or is too large to shuffle without need."""
 
 from __future__ import annotations
 
@@ -6,6 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
+
+BROADCAST_BYTES_SETTING = "spark.wardlight.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# What a row and each of its fields take in a hash table, apart from values of varying length.
+ROW_BYTES, FIELD_BYTES = 32, 16
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it measures under the limit; beyond it, joins shuffle.
+
+    Adaptive execution only turns to a broadcast once the other side is being shuffled, which is
+    too late if that side is a corpus. Measuring runs ``table``, so it should be a stored one.
+    """
+    row_bytes = F.lit(ROW_BYTES + FIELD_BYTES * len(table.columns)).cast("long")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            is_plain = isinstance(field.dataType, (StringType, BinaryType))
+            value = table[field.name] if is_plain else F.to_json(F.struct(table[field.name]))
+            row_bytes += F.coalesce(F.octet_length(value), F.lit(0))
+    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return F.broadcast(table) if measured <= int(limit) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

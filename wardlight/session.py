@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.storage import Location
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(
     app_name: str = "wardlight",
@@ -66,6 +75,42 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/wardlight/{label}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new folder inside the shared folder, which is removed when the application ends."""
+    folder = Location(spark, new_work_folder(spark, label))
+    folder.create_until_exit()
+    return folder
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
+
+    Like a checkpoint, the table survives the loss of executors. It is also compressed, lets later
+    steps skip columns, and tells the optimizer its size. It lasts as long as the application.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_folder(spark, label).child("rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that is no folder came as an archive, which the executors have got as well.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        shipped = new_scratch_folder(spark, "code").child(f"{package.name}-{uuid.uuid4().hex}.zip")
+        shipped.write_bytes(content.getvalue())
+        context.addPyFile(shipped.path)
+        _shipped_to.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder; the result survives the loss of executors."""
     shared_folder(rows.sparkSession)

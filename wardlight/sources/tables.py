@@ -28,13 +28,17 @@ def read_paths(spark: SparkSession, spec: TableSpec, paths: list[str], **options
 
 
 def read_documents(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Like ``read_table``, for tables whose text is about to be parsed.
+    """Like ``read_table``, for tables whose text is about to be parsed."""
+    return over_all_cores(read_table(spark, folder, spec))
 
-    Such text compresses so well that a few files can hold minutes of parsing. An input with
-    fewer splits than cores is therefore spread out; a larger one is parsed where it is read.
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Freshly read texts in at least one partition per core.
+
+    Text compresses so well that a few files can hold minutes of parsing. An input with fewer
+    splits than cores is therefore spread out; a larger one is parsed where it is read.
     """
-    rows = read_table(spark, folder, spec)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
