@@ -12,17 +12,19 @@ from tests.odd_tables import odd_tables
 from tests.support import ALL_TABLES, DATA_KINDS, write_table
 from wardlight.catalog import all_queries
 from wardlight.operators.ordered import MIN_SLICE_ROWS_SETTING
-from wardlight.session import build_session
+from wardlight.session import SHARED_FOLDER_SETTING, build_session
 from wardlight.sinks.tables import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, which shows that no result depends on the session's time zone."""
     session = build_session(
         "wardlight-tests",
         master="local[*]",
         settings={
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +39,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

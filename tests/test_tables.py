@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import at, data_files, frame, land_file, values_of
-from wardlight.functions.times import utc_day
+from wardlight.functions.times import TimeRange
 from wardlight.schemas import TableSpec
+from wardlight.sinks import tables
 from wardlight.sinks.tables import Table
+from wardlight.sources.tables import read_table, stream_table
+from wardlight.storage import Location
 
 BY_DAY = TableSpec(
     "readings",
     {"node": "string", "ts": "timestamp", "value": "int"},
     key=("node", "ts"),
     day_of="ts",
-    clearable=True,
 )
 BY_KEY = replace(BY_DAY, key=("node",), day_of=None)
 STORED = [("a", at(1), 1), ("a", at(2), 2), ("a", at(2, 23), 3), ("b", at(2), 4)]
@@ -45,11 +49,20 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(table, rows):
         assert values_of(table.read()) == STORED[:3] + changes
 
 
-def test_a_change_rewrites_only_its_own_days(table, rows):
-    first_day = f"{table.path}/snapshot_date=2025-03-01"
-    before = data_files(first_day)
+def test_a_change_rewrites_only_its_own_days(table, warehouse, rows):
+    before = set(table.read().inputFiles())
     table.upsert(rows(("b", at(2), 9)))
-    assert data_files(first_day) == before != set()
+    staying = before & set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in staying} == {"snapshot_date=2025-03-01"}
+    (superseded,) = warehouse.unused_folders()
+    assert superseded.endswith("/snapshot_date=2025-03-02")
+
+
+def test_a_time_range_reads_only_its_days(table, warehouse):
+    (first_day,) = table.read_partitions([date(2025, 3, 1)]).inputFiles()
+    Path(first_day.removeprefix("file://")).write_text("Deliberately damaged for this test.")
+    evening = read_table(table.spark, warehouse.root, BY_DAY, TimeRange(at(2, 1), at(3)))
+    assert values_of(evening) == [STORED[2]]
 
 
 def test_reading_a_day_opens_only_its_files(table):
@@ -67,13 +80,15 @@ def test_replace_takes_a_keys_whole_day_and_keeps_repeats(table, rows):
 def test_clearing_can_empty_a_day_and_the_day_can_fill_again(table, rows):
     table.replace(rows(), ["node"], also_clear=rows(("a", at(1, 5)), ("b", at(2)), ("b", at(8))))
     assert values_of(table.read()) == STORED[1:3]
+    assert table.spark.read.parquet(*table.read().inputFiles()).count() == 2
     table.upsert(rows(STORED[0]))
-    assert table.spark.read.parquet(table.path).count() == 3
+    assert values_of(table.read()) == STORED[:3]
 
 
-def test_only_clearable_tables_can_be_cleared(warehouse, rows):
-    with pytest.raises(ValueError):
-        warehouse.table(replace(BY_DAY, clearable=False)).replace(rows(), ["node"], rows())
+def test_rows_with_nulls_are_stored_and_read_like_any_others(table, rows):
+    odd = [(None, None, None), (None, at(1), 5)]
+    assert [table.append_keeping_old(rows(*odd)) for _ in range(2)] == [2, 0]
+    assert values_of(table.read()) == odd + STORED
 
 
 def test_an_older_version_never_replaces_a_newer_one(table, rows):
@@ -125,7 +140,8 @@ def test_the_initial_load_happens_once_unless_it_was_cut_short(warehouse, rows):
     table = warehouse.table(BY_DAY)
     with pytest.raises(Exception, match="link lost"):
         table.load_once(rows(*STORED).where(F.raise_error("link lost").isNull()))
-    table.overwrite_partitions(rows(STORED[0]))
+    with pytest.raises(AnalysisException):
+        warehouse.read(BY_DAY)
     table.load_once(rows(*STORED))
     table.load_once(rows(("z", at(1), 0)))
     assert values_of(table.read()) == STORED
@@ -138,31 +154,97 @@ def test_the_initial_load_spares_a_table_that_jobs_have_written(warehouse, rows)
     assert values_of(table.read()) == [("z", at(1), 0)]
 
 
-@pytest.mark.parametrize("lost", ["the folder", "only its files"])
-def test_a_write_killed_while_being_published_is_completed(table, warehouse, rows, lost):
-    written = [("a", at(1), 8), ("b", at(2), 9)]
-    # What a kill leaves when the first day's old content is gone and the new is not in place.
-    staged = rows(*written).withColumn("snapshot_date", utc_day("ts"))
-    staged.write.partitionBy("snapshot_date").parquet(f"{table.path}/.spark-staging-1")
-    first_day = Path(table.path, "snapshot_date=2025-03-01")
-    first_day.rename(Path(warehouse.root, "set aside"))
-    if lost == "only its files":
-        first_day.mkdir()
+@pytest.mark.parametrize("in_layers", [False, True])
+@pytest.mark.parametrize(
+    ("owner", "step", "is_published"),
+    [
+        (DataFrameWriter, "parquet", False),
+        (Location, "write_bytes", False),
+        (Location, "rename_to", True),
+    ],
+)
+def test_a_stop_after_any_step_leaves_the_old_table_or_the_new(
+    table, warehouse, rows, in_layers, owner, step, is_published
+):
+    writer = replace(warehouse, in_layers=in_layers).table(BY_DAY)
+    changes = [("a", at(1), 8), ("a", at(2), 9)]
+    carry_out = getattr(owner, step)
+
+    def carry_out_then_stop(*args):
+        carry_out(*args)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(owner, step, carry_out_then_stop)
+        writer.replace(rows(*changes), ["node"])
+    changed = [*changes, STORED[3]]
+    assert values_of(warehouse.read(BY_DAY)) == (changed if is_published else STORED)
+    writer.replace(rows(*changes), ["node"])
+    assert values_of(warehouse.read(BY_DAY)) == changed
+
 
-    assert values_of(warehouse.table(BY_DAY).read()) == written
-    warehouse.table(BY_DAY).upsert(rows(("c", at(1), 0)))
-    assert values_of(warehouse.table(BY_DAY).read()) == [*written, ("c", at(1), 0)]
+def test_a_reader_keeps_the_state_that_it_opened(table, rows):
+    opened = table.read()
+    table.replace(rows(("a", at(1), 8), ("a", at(2), 9)), ["node"])
+    assert values_of(opened) == STORED
 
 
-def test_files_of_a_killed_append_are_not_published_by_the_next(table, rows):
-    new = ("c", at(3), 5)
-    # What a kill leaves when a task has committed and its job has not.
-    rows(new).write.parquet(f"{table.path}/_temporary/0/task_1/snapshot_date=2025-03-03")
-    table.append_missing(rows(new))
-    assert values_of(table.read()) == [*STORED, new]
+def test_of_two_writers_at_once_the_later_one_fails(table, warehouse, rows, monkeypatch):
+    count = table.partition_sizes
+
+    def count_while_another_writes(changes):
+        warehouse.table(BY_DAY).upsert(rows(("c", at(2), 5)))
+        return count(changes)
+
+    monkeypatch.setattr(table, "partition_sizes", count_while_another_writes)
+    with pytest.raises(FileExistsError):
+        table.upsert(rows(("d", at(2), 6)))
+    assert values_of(table.read()) == [*STORED, ("c", at(2), 5)]
+
+
+@pytest.mark.parametrize("spec", [BY_KEY, BY_DAY])
+def test_a_small_change_in_layers_writes_only_its_own_rows(spark, warehouse, spec):
+    def readings(count: int, value: int):
+        columns = {"node": F.col("id").cast("string"), "ts": F.lit(at(1)), "value": F.lit(value)}
+        return spark.range(count).withColumns(columns)
+
+    table = warehouse.layered().table(spec)
+    table.upsert(readings(200_000, 0))
+    before = data_files(table.path)
+    table.upsert(readings(100, 1))
+
+    assert warehouse.unused_folders() == []
+    added = [str(file) for file in data_files(table.path) - before]
+    assert spark.read.parquet(*added).count() == 2 * 100
+    assert values_of(table.read().groupBy("value").count()) == [(0, 199_900), (1, 100)]
+
+
+def test_layers_are_merged_without_changing_the_rows(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_MERGED_WRITES", 2)
+    table, chance = warehouse.layered().table(BY_DAY), random.Random(5)
+    expected = {(f"n{i}", at(1), i) for i in range(600)}
+    table.load_once(rows(*expected))
+    for step in range(9):
+        changed, cleared = [(f"n{i}", at(1), -step) for i in chance.sample(range(6), 2)]
+        if step % 3 == 2:
+            changed = cleared = (f"new{step}", at(1), step)
+            table.append_missing(rows(changed))
+        else:
+            table.replace(rows(changed), ["node"], also_clear=rows(cleared))
+        expected = {row for row in expected if row[0] not in (changed[0], cleared[0])} | {changed}
+        assert values_of(table.read()) == sorted(expected)
+    assert len(table.read().inputFiles()) <= 7
+
+    warehouse.table(BY_DAY).upsert(rows(changed))
+    assert values_of(table.read()) == sorted(expected) and len(table.read().inputFiles()) == 1
 
 
 def test_an_input_table_is_not_mistaken_for_a_warehouse_table(warehouse):
     land_file(warehouse.root, BY_DAY, [{"node": "a", "ts": at(1)}])
-    with pytest.raises(ValueError, match="not split"):
+    with pytest.raises(ValueError, match="no warehouse table"):
         warehouse.table(BY_DAY)
+
+
+def test_a_warehouse_table_is_not_mistaken_for_landing_files(table, warehouse):
+    with pytest.raises(ValueError, match="warehouse table"):
+        stream_table(table.spark, warehouse.root, BY_DAY)

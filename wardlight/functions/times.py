@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -41,3 +43,45 @@ def utc_day(time: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+
+
+@dataclass(frozen=True)
+class TimeRange:
+    """The time from ``since`` up to but excluding ``until``. Either end may be open."""
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def holds(self, time: str) -> Column:
+        """Whether the column ``time`` lies in the range."""
+        return self._spans(F.col(time), lambda moment: moment)
+
+    def touches_day(self, day: str) -> Column:
+        """Whether any part of the UTC day in the column ``day`` lies in the range."""
+        return self._spans(F.col(day), utc_day)
+
+    def overlaps(self, start: str, end: str) -> Column:
+        """Whether the range shares time with a period, whose ``end`` is null while it lasts."""
+        shared_start = F.greatest(start, instant(self.since)) if self.since else F.col(start)
+        shared_end = F.least(end, instant(self.until)) if self.until else F.col(end)
+        return shared_end.isNull() | (shared_start < shared_end)
+
+    def rounded_up(self, step: timedelta) -> TimeRange:
+        """The whole UTC hours, or other steps, that begin in the range."""
+
+        def ceiling(moment: datetime | None) -> datetime | None:
+            epoch = datetime(1970, 1, 1, tzinfo=moment and moment.tzinfo and timezone.utc)
+            return moment and moment + (epoch - moment) % step
+
+        return TimeRange(ceiling(self.since), ceiling(self.until))
+
+    def _spans(self, value: Column, scale: Callable[[Column], Column]) -> Column:
+        inside = F.lit(True)
+        if self.since:
+            inside &= value >= scale(instant(self.since))
+        if self.until:
+            inside &= value <= scale(instant(self.until - timedelta.resolution))
+        return inside
+
+
+ALL_TIME = TimeRange()

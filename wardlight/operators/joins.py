@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType
+from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
 BROADCAST_BYTES_SETTING = "spark.wardlight.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -15,21 +15,38 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_BYTES, FIELD_BYTES = 32, 16
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if it measures under the limit; beyond it, joins shuffle.
-
-    Adaptive execution only turns to a broadcast once the other side is being shuffled, which is
-    too late if that side is a corpus. Measuring runs ``table``, so it should be a stored one.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` measures under the limit. That runs it, so it should be a stored one."""
     row_bytes = F.lit(ROW_BYTES + FIELD_BYTES * len(table.columns)).cast("long")
     for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
+        if not isinstance(field.dataType, (NumericType, TimestampType)):
             is_plain = isinstance(field.dataType, (StringType, BinaryType))
             value = table[field.name] if is_plain else F.to_json(F.struct(table[field.name]))
             row_bytes += F.coalesce(F.octet_length(value), F.lit(0))
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(table) if measured <= int(limit) else table
+    return measured <= int(limit)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it fits; beyond the limit, joins with it shuffle.
+
+    Adaptive execution only turns to a broadcast once the other side is being shuffled, which is
+    too late if that side holds whole documents.
+    """
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without those whose ``keys`` are not in ``wanted``, if that takes no shuffle.
+
+    If the keys are too many to broadcast, all rows stay. This only saves work for a later exact
+    join, such as one that follows once documents have been parsed into narrow rows.
+    """
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(rows.columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from wardlight import schemas
 from wardlight.services.feeds import FEEDS
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import GOSSIP, METADATA, VALIDATORS
-from wardlight.sources.tables import read_table, stream_documents, stream_table
+from wardlight.sources.tables import read_table, stream_table
 from wardlight.streaming import findings, ingest, network, scanning
 
 # The column that best tells what a snapshot row of each feed says.
@@ -32,7 +32,7 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Upsert feed files as they land, and return each stored row in brief with its file."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    files = stream_documents(spark, data_dir, schemas.FEED_FILES, files_per_batch)
+    files = stream_table(spark, data_dir, schemas.FEED_FILES, files_per_batch)
     ingest.start_feed_ingest(files, warehouse, every).awaitTermination()
 
     def in_brief(name: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_port_ingest(
 ) -> DataFrame:
     """Keep each host's daily open ports up to date as port reports arrive."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    reports = stream_documents(spark, data_dir, schemas.PORT_REPORTS, files_per_batch)
+    reports = stream_table(spark, data_dir, schemas.PORT_REPORTS, files_per_batch)
     ingest.start_port_ingest(reports, warehouse, every).awaitTermination()
     return warehouse.read(schemas.OPEN_PORTS)
 
@@ -71,7 +71,7 @@ def stream_new_finding_alerts(
 ) -> DataFrame:
     """Raise one alert for each high-severity vulnerability that is new on a host."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    reports = stream_documents(spark, data_dir, schemas.VULN_REPORTS, files_per_batch)
+    reports = stream_table(spark, data_dir, schemas.VULN_REPORTS, files_per_batch)
     known = read_table(spark, data_dir, schemas.FINDINGS)
     findings.start_finding_alerts(reports, known, warehouse, every).awaitTermination()
     return warehouse.read(findings.FINDING_ALERTS)

@@ -12,6 +12,10 @@ HOST = ("ip_address", "identity_key")
 MAX_IDENTITY_LENGTH = 44
 MAX_ADDRESS_LENGTH = 50
 
+DAY_COLUMN = "snapshot_date"
+BUCKET_COLUMN = "key_bucket"
+PARTITION_TYPES = {DAY_COLUMN: "date", BUCKET_COLUMN: "int"}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -19,8 +23,7 @@ class TableSpec:
 
     A history table is split by the UTC day of its ``day_of`` column. A table of current state
     has no such column and is split by a hash of its ``key``. ``folders`` names columns that
-    form further folders above that split. In a ``clearable`` table a partition may lose all its
-    rows; it then holds one row of nulls, which the readers skip.
+    form further folders above that split.
     """
 
     name: str
@@ -28,13 +31,17 @@ class TableSpec:
     key: tuple[str, ...] = ()
     day_of: str | None = None
     folders: tuple[str, ...] = ()
-    clearable: bool = False
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def partition_column(self) -> str:
+        """The derived column by which a warehouse splits the table."""
+        return DAY_COLUMN if self.day_of else BUCKET_COLUMN
+
     def path(self, folder: str) -> str:
         """Where the table lies in ``folder``, as a single Parquet file or a folder of them."""
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
@@ -212,7 +219,6 @@ OPEN_PORTS = TableSpec(
         "ts": "timestamp",
     },
     day_of="ts",
-    clearable=True,
 )
 
 FINDINGS = TableSpec(

@@ -1,37 +1,59 @@
-"""Taking over history that was stored elsewhere, and describing how it lies on disk."""
+"""Taking over history that was stored elsewhere, thinning it, and describing its days."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date, datetime, time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import nan_to_null
-from wardlight.schemas import HISTORY_TABLES, TRACED_HISTORY, TableSpec
-from wardlight.session import side_by_side
-from wardlight.sinks.tables import DAY_COLUMN, Warehouse
+from wardlight.functions.times import TimeRange, utc_day
+from wardlight.operators.joins import lookup
+from wardlight.plans.targets import select_targets
+from wardlight.schemas import (
+    DAY_COLUMN,
+    GOSSIP_PEERS,
+    HISTORY_TABLES,
+    HOST,
+    TRACED_HISTORY,
+    VALIDATORS_STATE,
+    TableSpec,
+)
+from wardlight.session import checkpoint, side_by_side
+from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_table
 
 
 def import_history(
-    data_dir: str, warehouse: Warehouse, tables: Sequence[TableSpec] = HISTORY_TABLES
+    data_dir: str,
+    warehouse: Warehouse,
+    tables: Sequence[TableSpec] = HISTORY_TABLES,
+    clean: bool = True,
 ) -> None:
     """Start the warehouse's tables from those in ``data_dir``; tables that it has are left alone.
 
-    Older state rows have NaN for a missing skip rate. It becomes null, as in newly loaded rows.
+    Older state rows have NaN for a missing skip rate. ``clean`` makes it null, as in new rows.
     """
 
     def load(spec: TableSpec) -> None:
         rows = read_table(warehouse.spark, data_dir, spec)
-        if "skip_rate" in spec.columns:
+        if clean and "skip_rate" in spec.columns:
             rows = rows.withColumn("skip_rate", nan_to_null("skip_rate"))
         warehouse.table(spec).load_once(rows)
 
     side_by_side(warehouse.spark, [partial(load, spec) for spec in tables])
 
 
+def current_targets(data_dir: str, warehouse: Warehouse, limit: int | None = None) -> DataFrame:
+    """The targets by the warehouse's peer and state tables, or by those of ``data_dir``."""
+    peers, state = (warehouse.read_or(data_dir, spec) for spec in (GOSSIP_PEERS, VALIDATORS_STATE))
+    return select_targets(peers, state, limit)
+
+
 def copy_by_day(data_dir: str, warehouse: Warehouse, sort: bool = False) -> None:
     """Write the history tables of ``data_dir`` unchanged over the same days of the warehouse.
 
@@ -46,22 +68,78 @@ def copy_by_day(data_dir: str, warehouse: Warehouse, sort: bool = False) -> None
     side_by_side(warehouse.spark, [partial(copy, spec) for spec in TRACED_HISTORY])
 
 
-def describe_days(warehouse: Warehouse) -> DataFrame:
-    """Rows, identities and time span of every day folder of the history tables."""
+def thin_old_days(warehouse: Warehouse, cutoff: date) -> None:
+    """Keep only each subject's closing snapshot of the days before ``cutoff``; archive the rest.
+
+    A subject is an identity in the snapshot tables and a host in the others. Only days that lose
+    rows are rewritten. The archive is written first and skips rows that it holds already, so a run
+    that stops in between loses nothing, and its restart doubles nothing.
+    """
+    old_days = TimeRange(until=datetime.combine(cutoff, time.min))
+
+    def thin(spec: TableSpec) -> None:
+        old = read_table(warehouse.spark, warehouse.root, spec, old_days)
+        day_keys = {"_subject": F.struct(*_subject(spec)), "_day": utc_day("ts")}
+        days = old.withColumns(day_keys).groupBy(*day_keys)
+        spans = days.agg(F.min("ts").alias("_opening"), F.max("ts").alias("_closing"))
+        crowded = checkpoint(spans.where(F.col("_opening") < F.col("_closing")))
+
+        table = warehouse.table(spec)
+        affected = table.read_beside(crowded.withColumnRenamed("_closing", "ts"))
+        rows = lookup(affected.withColumns(day_keys), crowded, list(day_keys), "left")
+        is_surplus = F.coalesce(F.col("ts") < F.col("_closing"), F.lit(False))
+        warehouse.table(archive_of(spec)).append_keeping_old(rows.where(is_surplus))
+        table.overwrite_partitions(rows.where(~is_surplus))
+
+    side_by_side(warehouse.spark, [partial(thin, spec) for spec in TRACED_HISTORY])
+
+
+def archive_of(spec: TableSpec) -> TableSpec:
+    """The table of the rows that thinning has taken out of a history table."""
+    return replace(spec, name=f"{spec.name}_archive")
 
-    def keyed_rows(spec: TableSpec) -> DataFrame:
-        rows = warehouse.read(spec.with_columns(**{DAY_COLUMN: "date"}))
-        who = F.col(_identity(spec)).alias("who")
-        return rows.select(F.lit(spec.name).alias("table_name"), DAY_COLUMN, who, "ts")
 
-    rows = reduce(DataFrame.unionByName, map(keyed_rows, HISTORY_TABLES))
-    return rows.groupBy("table_name", DAY_COLUMN).agg(
+def describe_days(warehouse: Warehouse) -> DataFrame:
+    """Rows, identities and time span of every day of the history tables."""
+    tables = {spec.name: (warehouse.read(spec), [_identity(spec)]) for spec in HISTORY_TABLES}
+    return _by_day(tables).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("who").alias("identities"),
+        F.count_distinct(F.col("who")[0]).alias("identities"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
 
 
+def describe_retention(warehouse: Warehouse) -> DataFrame:
+    """What every day of the history tables has kept, and what it has given to the archive."""
+
+    def both(spec: TableSpec) -> DataFrame:
+        kept, archived = warehouse.read(spec), warehouse.read(archive_of(spec))
+        return kept.withColumn("kept", F.lit(True)).union(archived.withColumn("kept", F.lit(False)))
+
+    is_kept = F.col("kept")
+    days = _by_day({spec.name: (both(spec), _subject(spec)) for spec in HISTORY_TABLES}, "kept")
+    return days.agg(
+        F.count_if(is_kept).alias("kept_rows"),
+        F.count_if(~is_kept).alias("archived_rows"),
+        F.count_distinct(F.when(is_kept, F.col("who"))).alias("subjects"),
+        F.min(F.when(is_kept, F.col("ts"))).alias("first_kept_ts"),
+        F.max(F.when(~is_kept, F.col("ts"))).alias("last_archived_ts"),
+    )
+
+
+def _by_day(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], *more: str) -> GroupedData:
+    """The rows of several tables by table and day, with their key columns in the list ``who``."""
+    parts = [
+        rows.select(F.lit(name).alias("table_name"), F.array(*keys).alias("who"), "ts", *more)
+        for name, (rows, keys) in tables.items()
+    ]
+    return reduce(DataFrame.union, parts).groupBy("table_name", utc_day("ts").alias(DAY_COLUMN))
+
+
 def _identity(spec: TableSpec) -> str:
     return "identity_key" if "identity_key" in spec.columns else "identity_pubkey"
+
+
+def _subject(spec: TableSpec) -> Sequence[str]:
+    return [_identity(spec)] if "ts" in spec.key else HOST

@@ -1,53 +1,63 @@
 """Upserts, day replacement and exactly-once appends on partitioned Parquet tables.
 
-A change reads only the partitions that its rows fall into, merges them with a join, and writes
-them back with Spark's dynamic partition overwrite. Spark stages that output and publishes it only
-after every task has succeeded, so a failed job leaves the table as it was and lost tasks can
-reread their input. Every merge can be repeated without effect. A table has one writer at a time.
+A change is written to new folders and then published by one new version of the table's pointer, so
+it applies wholly or not at all, and lost tasks can reread their input. Every merge can be repeated
+without effect. A table has one writer at a time; a second one fails and changes nothing.
+
+A batch job merges its rows with the days that they fall into, which keeps reads plain scans. A
+stream, and any change of a table split by key, instead adds a layer with only its own rows and
+keys. Layers are merged once the newer ones outweigh an older one, so a row is rewritten a
+logarithmic number of times, and a partition has logarithmically many layers.
 """
 
 from __future__ import annotations
 
 import logging
-import secrets
-from collections.abc import Callable, Collection, Sequence, Set
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import utc_day
-from wardlight.operators.joins import lookup
+from wardlight.operators.joins import lookup, narrowed
 from wardlight.schemas import TableSpec
-from wardlight.session import checkpoint, new_work_folder
-from wardlight.sinks.folders import TableFolder
-from wardlight.sources.tables import read_paths, read_table
+from wardlight.session import checkpoint, new_work_folder, side_by_side
+from wardlight.sources.tables import read_removals, read_table, read_version
+from wardlight.storage import Location
+from wardlight.versions import REMOVALS, ROWS, WRITE_COLUMN, Layer, Version, VersionLog
 
 log = logging.getLogger(__name__)
 
-DAY_COLUMN = "snapshot_date"
-BUCKET_COLUMN = "key_bucket"
-
-# Buckets limit how much a small change rewrites. They do not limit parallelism, because a large
-# bucket is written by many tasks and as many files.
+# Buckets let a small change read less. They do not limit parallelism, because a large bucket is
+# written by many tasks and as many files.
 KEY_BUCKETS = 16
+# Layers are not merged before so many writes can be merged at once.
+MIN_MERGED_WRITES = 4
 
-Partition = date | int
+Partition = date | int | None
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables. It has the layout of a data folder, so every report can read it."""
+    """A folder of tables, which every report can read like a data folder."""
 
     spark: SparkSession
     root: str
+    in_layers: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in the cluster's shared folder."""
         return cls(spark, str(root) if root else new_work_folder(spark, "warehouse"))
 
+    def layered(self) -> Warehouse:
+        """The same warehouse for frequent small changes, which then rewrite no whole days."""
+        return replace(self, in_layers=True)
+
     def table(self, spec: TableSpec) -> Table:
         """The writable table ``spec``; its first write creates it."""
         return Table(self, spec)
@@ -56,6 +66,17 @@ class Warehouse:
         """All rows of a table, which must exist."""
         return read_table(self.spark, self.root, spec)
 
+    def read_or(self, data_dir: str, spec: TableSpec) -> DataFrame:
+        """The warehouse's own table if it has one, and otherwise that of ``data_dir``."""
+        is_own = VersionLog(self.spark, spec.path(self.root)).current().number > 0
+        return read_table(self.spark, self.root if is_own else data_dir, spec)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded, failed and running writes. The library never removes them."""
+        root = Location(self.spark, self.root)
+        tables = [VersionLog(self.spark, root.child(name).path) for name in root.find("*.parquet")]
+        return [folder for table in tables for folder in table.unused_folders()]
+
 
 class Table:
     """One table of a warehouse. Methods that merge rows return how many they wrote."""
@@ -64,32 +85,30 @@ class Table:
         self.spark = warehouse.spark
         self.spec = spec
         self.path = spec.path(warehouse.root)
-        self._column = DAY_COLUMN if spec.day_of else BUCKET_COLUMN
+        self._root = warehouse.root
+        self._in_layers = warehouse.in_layers or not spec.day_of
+        self._column = spec.partition_column
         self._levels = [*spec.folders, self._column]
-        self._folder = TableFolder(self.spark, self.path, self._levels)
-        if self._folder.has_loose_files():
-            raise ValueError(f"{self.path} is not split by {self._column} and cannot be written")
-        self._finish_interrupted_writes()
+        self._log = VersionLog(self.spark, self.path)
+        if self._log.folder.is_file() or self._log.folder.find("[^_.]*"):
+            raise ValueError(f"{self.path} is no warehouse table; import it into a new warehouse")
 
     def create_if_absent(self) -> None:
         """Make the table readable, as empty, before its first rows arrive."""
-        self._folder.create()
+        if not self._log.current().number:
+            self._log.commit(Version(1))
 
     def has_partitions(self) -> bool:
-        """Whether any write has put rows into the table."""
-        return bool(self._folder.partitions())
+        """Whether the table has any files."""
+        return bool(self._log.current().layers)
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written raises."""
-        return read_paths(self.spark, self.spec, [self.path])
+        return read_table(self.spark, self._root, self.spec)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given days or buckets; no other file is listed or opened."""
-        names = ",".join(map(str, partitions))
-        folders = self._folder.partitions("{" + names + "}") if partitions else []
-        if not folders:
-            return self._blank_row().where(F.lit(False))
-        return read_paths(self.spark, self.spec, folders, basePath=self.path)
+        return self._read(self._log.current().within(partitions)).select(*self.spec.columns)
 
     def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
         """How many of ``rows`` fall into each day or bucket."""
@@ -99,21 +118,27 @@ class Table:
         """The stored rows of the partitions that ``rows`` fall into."""
         return self.read_partitions(self.partition_sizes(rows) if self.has_partitions() else [])
 
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Of the rows beside ``rows``, those with the same ``keys``; few keys cost no shuffle."""
+        wanted = rows.select(*keys).distinct()
+        return lookup(narrowed(self.read_beside(rows), wanted, keys), wanted, keys, "left_semi")
+
     def overwrite_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions; the other partitions stay.
 
         With ``sort_by``, each file holds one sorted range of these columns. That takes longer to
         write, and then lets Parquet's statistics serve lookups in place of an index.
         """
-        self._write(self._laid_out(rows), "overwrite", sort_by)
+        base, rows, order = self._log.current(), self._laid_out(rows), [*self._levels, *sort_by]
+        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        added = self._write(base, {ROWS: ranged if sort_by else self._gathered(rows)})
+        written = {layer.partition for layer in added}
+        self._commit(base, added, [layer for layer in base.layers if layer.partition in written])
 
     def load_once(self, rows: DataFrame) -> None:
-        """Give a new table its initial content. A load that was cut short is done again."""
-        is_cut_short = self._folder.is_marked("LOADING") and not self._folder.is_marked("LOADED")
-        if is_cut_short or not self.has_partitions():
-            self._folder.mark("LOADING")
+        """Give a table its initial content, unless a write of it has been completed."""
+        if not self._log.current().number:
             self.overwrite_partitions(rows)
-            self._folder.mark("LOADED")
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace the stored row of each key, nulls included, or add it. Keys must not repeat."""
@@ -127,107 +152,130 @@ class Table:
         In a table split by day this replaces a key's whole day. The keys of ``also_clear`` lose
         their stored rows in the same way, whether or not new ones follow.
         """
-        if also_clear is not None and not self.spec.clearable:
-            raise ValueError(f"The table {self.spec.name} is not declared as clearable")
-        if not self.has_partitions():
-            return self._create(rows)
-        rows = checkpoint(self._laid_out(rows))
-        sizes = self.partition_sizes(rows)
-        if sizes or also_clear is not None:
-            remaining = self._remaining(rows, sizes.keys(), keys, also_clear)
-            self._write(rows.unionByName(remaining), "overwrite")
-        return self._report(sum(sizes.values()))
+        base = self._log.current()
+        if not base.layers:
+            return self._fill(base, rows)
+        return self._merge(base, checkpoint(self._laid_out(rows)), keys, also_clear)
 
     def replace_if_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> int:
-        """Like ``replace``, but a key keeps its stored rows unless ``version`` has grown."""
-        if self.has_partitions():
-            rows = checkpoint(self._laid_out(rows))
-            stored = self._laid_out(self.read_beside(rows))
-            scope = [*keys, self._column]
-            held = stored.groupBy(*scope).agg(F.max(F.struct(*version)).alias("_held"))
-            is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
-            rows = lookup(rows, held, scope, "left").where(is_newer)
-        return self.replace(rows, keys)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` without looking at what is stored; the one write that a repeat doubles."""
-        self._write(self._laid_out(rows), "append")
+        """Like ``replace``, but a key keeps its stored rows unless ``version`` has grown.
+
+        Stored rows whose first ``version`` column is null are older than any others.
+        """
+        base = self._log.current()
+        if not base.layers:
+            return self._fill(base, rows)
+        rows = checkpoint(self._laid_out(rows))
+        stored = self._near(base, rows, keys).dropna(subset=version[0])
+        scope = [*keys, self._column]
+        held = stored.groupBy(*scope).agg(F.max(F.struct(*version)).alias("_held"))
+        is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
+        newer = lookup(rows, held, scope, "left").where(is_newer).drop("_held")
+        return self._merge(base, checkpoint(newer), keys)
+
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add ``rows`` without looking at what is stored; the one write that a repeat doubles.
+
+        Without ``gather`` they are not shuffled, and each task writes a file to each partition.
+        """
+        base, rows = self._log.current(), self._laid_out(rows)
+        self._commit(base, self._write(base, {ROWS: self._gathered(rows) if gather else rows}))
 
     def append_missing(self, rows: DataFrame) -> int:
-        """Append the rows whose key is not stored yet; no stored file is rewritten."""
+        """Append the rows whose key is not stored yet."""
         key = list(self.spec.key)
-        return self._append_rest(rows, lambda new, stored: new.join(stored, key, "left_anti"))
+        return self._append_rest(rows, key, lambda new, stored: new.join(stored, key, "left_anti"))
 
     def append_keeping_old(self, rows: DataFrame) -> int:
         """Append rows that have no key, repeats included, less the copies already stored."""
-        return self._append_rest(rows, lambda new, stored: new.exceptAll(stored))
+        return self._append_rest(rows, [], lambda new, stored: new.exceptAll(stored))
 
-    def _finish_interrupted_writes(self) -> None:
-        """Publish again what a killed application had staged in full but not yet put in place.
+    def _append_rest(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        without_stored: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> int:
+        base = self._log.current()
+        if not base.layers:
+            return self._fill(base, rows)
+        rows = checkpoint(self._laid_out(rows))
+        rest = without_stored(rows, self._near(base, rows, keys).select(rows.columns))
+        return self._merge(base, checkpoint(rest))
 
-        Spark swaps partitions one by one, so the old content of one of them may already be gone.
-        """
-        for staged in self._folder.staged_writes():
-            if staged.is_marked("PUBLISHED"):
-                continue
-            if paths := staged.partitions():
-                reader = self.spark.read.schema(self.spec.ddl).option("basePath", staged.path)
-                self._write(reader.parquet(*paths), "overwrite")
-                log.warning("%s: completed the interrupted write %s", self.spec.name, staged.path)
-            staged.mark("PUBLISHED")
-
-    def _create(self, rows: DataFrame) -> int:
+    def _fill(self, base: Version, rows: DataFrame) -> int:
         """With nothing stored there is nothing to merge, and the rows go straight to the files."""
-        self.overwrite_partitions(rows)
+        self._commit(base, self._write(base, {ROWS: self._gathered(self._laid_out(rows))}))
         return self._report(self.read().count())
 
-    def _remaining(
+    def _merge(
         self,
+        base: Version,
         rows: DataFrame,
-        written: Set[Partition],
-        keys: Sequence[str],
-        also_clear: DataFrame | None,
-    ) -> DataFrame:
-        """What a replacement writes back from the stored partitions that it touches."""
-        scope = self._scope(rows, keys)
-        only_cleared: set[Partition] = set()
+        keys: Sequence[str] = (),
+        also_clear: DataFrame | None = None,
+    ) -> int:
+        """Write ``rows`` together with the layers that they absorb, less the replaced ``keys``."""
+        sizes = self.partition_sizes(rows)
+        touched, scope = set(sizes), self._scope(rows, keys)
         if also_clear is not None:
+            touched |= self.partition_sizes(also_clear).keys()
             scope = scope.unionByName(self._scope(also_clear, keys))
-            only_cleared = self.partition_sizes(also_clear).keys() - written
-        stored = self._laid_out(self.read_partitions(only_cleared | written))
-        kept = lookup(stored, scope.distinct(), scope.columns, "left_anti")
-        survivors = self.partition_sizes(kept).keys() if only_cleared else set()
-        if emptied := list(filter(self._folder.partitions, only_cleared - survivors)):
-            # Spark would leave a partition as it was if no row at all were written to it.
-            blanks = self._blank_row().withColumn(self._column, F.explode(F.lit(emptied)))
-            return kept.unionByName(blanks)
-        return kept
+        if not touched:
+            return self._report(0)
+
+        absorbed = base.within(touched)
+        if self._in_layers and (not keys or base.removal_keys in ((), tuple(keys))):
+            base = base._replace(removal_keys=tuple(keys) or base.removal_keys)
+            absorbed = base._replace(layers=_due_for_merging(absorbed.layers))
+        elif not keys:
+            absorbed = base._replace(layers=())
+        if absorbed.layers:
+            kept = self._read(absorbed)
+            kept = lookup(kept, scope.distinct(), scope.columns, "left_anti") if keys else kept
+            rows = rows.unionByName(kept)
+        content = {ROWS: self._gathered(rows)}
+
+        # Removals matter only where older layers stay.
+        staying = base._replace(layers=tuple(set(base.layers) - set(absorbed.layers)))
+        covered = [value for value in touched if staying.within([value]).layers]
+        if covered and base.removal_keys:
+            removals = read_removals(self.spark, self._root, self.spec, absorbed).drop(WRITE_COLUMN)
+            removals = removals.unionByName(scope) if keys else removals
+            needed = removals.where(F.col(self._column).isin(covered)).distinct()
+            content[REMOVALS] = self._gathered(needed)
+        self._commit(base, self._write(base, content), absorbed.layers)
+        return self._report(sum(sizes.values()))
 
-    def _append_rest(
-        self, rows: DataFrame, without_stored: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> int:
-        if not self.has_partitions():
-            return self._create(rows)
-        rows = checkpoint(self._conformed(rows))
-        rest = checkpoint(without_stored(rows, self.read_beside(rows)))
-        if added := rest.count():
-            self.append(rest)
-        return self._report(added)
-
-    def _write(self, content: DataFrame, mode: str, sort_by: Sequence[str] = ()) -> None:
-        # Either way a small partition gets few files, and a large one is written by many tasks.
-        if sort_by:
-            order = [*self._levels, *sort_by]
-            content = content.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            content = content.hint("rebalance", *self._levels)
-        # With an attempt id of its own, a write cannot publish the task files of a killed one.
-        options = {
-            "partitionOverwriteMode": "dynamic",
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-        }
-        content.write.partitionBy(*self._levels).options(**options).mode(mode).parquet(self.path)
+    def _write(self, base: Version, content: Mapping[str, DataFrame]) -> list[Layer]:
+        """Put each kind of content into new folders, which no reader sees yet."""
+        write_id = base.new_write_id()
+
+        def write(kind: str) -> list[Layer]:
+            folder = self._log.folder.child(f"{kind}/{WRITE_COLUMN}={write_id}")
+            content[kind].write.partitionBy(*self._levels).parquet(folder.path)
+            partitions = folder.find(self._partition_pattern())
+            return [Layer(kind, write_id, name, folder.child(name).size()) for name in partitions]
+
+        written = side_by_side(self.spark, [partial(write, kind) for kind in content])
+        return [layer for layers in written for layer in layers]
+
+    def _commit(self, base: Version, added: list[Layer], replaced: Sequence[Layer] = ()) -> None:
+        if added or replaced or not base.number:
+            layers = (*sorted(set(base.layers) - set(replaced)), *added)
+            self._log.commit(Version(base.number + 1, layers, base.removal_keys))
+
+    def _read(self, version: Version) -> DataFrame:
+        return read_version(self.spark, self._root, self.spec, version)
+
+    def _near(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share a partition and the ``keys`` with one of ``rows``."""
+        stored = self._read(base.within(self.partition_sizes(rows)))
+        return narrowed(stored, rows, keys) if self._in_layers and keys else stored
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A small partition gets few files, and a large one is written by many tasks."""
+        return rows.hint("rebalance", *self._levels)
 
     def _report(self, written: int) -> int:
         log.info("%s: wrote %d rows", self.spec.name, written)
@@ -239,16 +287,28 @@ class Table:
             return F.pmod(F.xxhash64(*self.spec.key), F.lit(KEY_BUCKETS)).cast("int")
         return F.col(time) if self.spec.columns[time] == "date" else utc_day(time)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        return rows.selectExpr(*casts)
+    def _partition_pattern(self) -> str:
+        return "/".join(f"{level}=*" for level in self._levels)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(rows).withColumn(self._column, self._partition())
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+        return rows.selectExpr(*casts).withColumn(self._column, self._partition())
 
     def _scope(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.select(*keys, self._partition().alias(self._column))
 
-    def _blank_row(self) -> DataFrame:
-        nulls = dict.fromkeys(self.spec.columns, F.lit(None))
-        return self._conformed(self.spark.range(1).withColumns(nulls))
+
+def _due_for_merging(layers: Sequence[Layer]) -> tuple[Layer, ...]:
+    """In each partition: the layers from the oldest write on that all newer ones outweigh."""
+    sizes: dict[str, Counter] = defaultdict(Counter)
+    for layer in layers:
+        sizes[layer.partition][layer.write_id] += layer.size
+    oldest_due = {}
+    for partition, writes in sizes.items():
+        newer = 0
+        for count, write_id in enumerate(sorted(writes, reverse=True), 1):
+            if count >= MIN_MERGED_WRITES and writes[write_id] <= newer:
+                oldest_due[partition] = write_id
+            newer += writes[write_id]
+    due = [layer for layer in layers if layer.partition in oldest_due]
+    return tuple(layer for layer in due if layer.write_id >= oldest_due[layer.partition])

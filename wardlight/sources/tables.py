@@ -1,19 +1,43 @@
-"""Batch and stream readers for the Parquet tables of a data folder."""
+"""Batch and stream readers for the Parquet tables of a data folder or a warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.schemas import TableSpec
+from wardlight.functions.times import ALL_TIME, TimeRange
+from wardlight.operators.joins import lookup
+from wardlight.schemas import DAY_COLUMN, PARTITION_TYPES, TableSpec
+from wardlight.storage import literal
+from wardlight.versions import REMOVALS, ROWS, WRITE_COLUMN, Version, VersionLog
 
 # An unreadable file must fail the job: read as empty, it would give its hosts a perfect score.
 STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The declared columns of a table. A missing table raises; it never reads as empty."""
-    return read_paths(spark, spec, [spec.path(folder)])
+def read_table(
+    spark: SparkSession, folder: str, spec: TableSpec, period: TimeRange = ALL_TIME
+) -> DataFrame:
+    """The declared columns of a table. A missing table raises; it never reads as empty.
+
+    A warehouse table is read as last committed, whatever is written afterwards. With a ``period``,
+    only its rows are returned, and of a table split by day only its days are read.
+    """
+    log = VersionLog(spark, spec.path(folder))
+    if not log.is_begun():
+        rows = spark.read.schema(spec.ddl).options(**STRICT_READ).parquet(spec.path(folder))
+    elif (version := log.current()).number:
+        rows = read_version(spark, folder, spec, version)
+    else:
+        raise AnalysisException(f"No write of {spec.path(folder)} has been completed")
+    if period != ALL_TIME:
+        rows = rows.where(period.holds(spec.day_of))
+        if DAY_COLUMN in rows.columns:
+            rows = rows.where(period.touches_day(DAY_COLUMN))
+    return rows.select(*spec.columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
@@ -21,10 +45,21 @@ def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[Dat
     return [read_table(spark, folder, spec) for spec in specs]
 
 
-def read_paths(spark: SparkSession, spec: TableSpec, paths: list[str], **options: str) -> DataFrame:
-    """The declared columns of the given files and folders of a table, without blank rows."""
-    rows = spark.read.schema(spec.ddl).options(**STRICT_READ, **options).parquet(*paths)
-    return _declared(rows, spec)
+def read_version(spark: SparkSession, folder: str, spec: TableSpec, version: Version) -> DataFrame:
+    """The rows of a version's layers that no later one removes, with their partition column."""
+    rows = _read_layers(spark, folder, spec, version, ROWS, spec.columns)
+    if any(layer.kind == REMOVALS for layer in version.layers):
+        scope = [*version.removal_keys, spec.partition_column]
+        removals = read_removals(spark, folder, spec, version).groupBy(*scope)
+        last = removals.agg(F.max(WRITE_COLUMN).alias("_removed_by"))
+        is_current = F.coalesce(F.col(WRITE_COLUMN) >= F.col("_removed_by"), F.lit(True))
+        rows = lookup(rows, last, scope, "left").where(is_current)
+    return rows.drop(WRITE_COLUMN, "_removed_by")
+
+
+def read_removals(spark: SparkSession, folder: str, spec: TableSpec, version: Version) -> DataFrame:
+    """The keys that a version's layers remove, with their partition and write."""
+    return _read_layers(spark, folder, spec, version, REMOVALS, version.removal_keys)
 
 
 def read_documents(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -45,25 +80,32 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table as a stream that picks up each file once as it lands. A missing table raises."""
+    """A plain table as a stream that picks up each file once as it lands. A missing one raises."""
+    if VersionLog(spark, spec.path(folder)).is_begun():
+        raise ValueError(f"{spec.path(folder)} is a warehouse table, whose files get replaced")
     read_table(spark, folder, spec)
     reader = spark.readStream.schema(spec.ddl).options(**STRICT_READ, recursiveFileLookup="true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; as a pattern it may also be a single file.
     parent, _, name = spec.path(folder).rpartition("/")
-    return _declared(reader.parquet(f"{parent}/{{{name}}}"), spec)
+    return reader.parquet(f"{parent}/{{{name}}}").select(*spec.columns)
 
 
-def stream_documents(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
+def _read_layers(
+    spark: SparkSession,
+    folder: str,
+    spec: TableSpec,
+    version: Version,
+    kind: str,
+    names: Iterable[str],
 ) -> DataFrame:
-    """Like ``stream_table``, with the few files of a batch spread over all cores for parsing."""
-    rows = stream_table(spark, folder, spec, files_per_batch)
-    return rows.repartition(spark.sparkContext.defaultParallelism)
-
-
-def _declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    first, *others = spec.columns
-    declared = rows.select(first, *others)
-    return declared.where(F.col(first).isNotNull()) if spec.clearable else declared
+    columns = {name: spec.columns[name] for name in names}
+    columns[WRITE_COLUMN] = "bigint"
+    columns[spec.partition_column] = PARTITION_TYPES[spec.partition_column]
+    table = spec.path(folder)
+    paths = [literal(f"{table}/{layer.folder}") for layer in version.layers if layer.kind == kind]
+    if not paths:
+        return spark.range(0).selectExpr(*[f"CAST(NULL AS {t}) AS {n}" for n, t in columns.items()])
+    reader = spark.read.schema(", ".join(map(" ".join, columns.items())))
+    return reader.options(**STRICT_READ, basePath=f"{table}/{kind}").parquet(*paths)

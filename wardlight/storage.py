@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
-        self._target = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Location:
         """The entry ``name`` of this folder."""
-        return Location(self._spark, f"{self.path}/{name}")
+        entry = object.__new__(Location)
+        entry.path, entry._files = f"{self.path}/{name}", self._files
+        entry._target = self._target.suffix(f"/{name}")
+        return entry
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._target)
 
+    def is_file(self) -> bool:
+        """Whether there is a plain file here."""
+        return self._files.isFile(self._target)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._target).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as paths relative to this folder."""
+        matches = self._files.globStatus(self._target.suffix(f"/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def create_until_exit(self) -> None:
         """Make a new folder here, and have it removed when the application ends."""
         if self.exists():
@@ -29,6 +52,14 @@ class Location:
         self._files.mkdirs(self._target)
         self._files.deleteOnExit(self._target)
 
+    def read_bytes(self) -> bytes:
+        """The content of this file."""
+        stream = self._files.open(self._target)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._files.create(self._target, False)
@@ -36,3 +67,8 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
+
+    def rename_to(self, new: Location) -> None:
+        """Give this file a name that is not taken."""
+        if new.exists() or not self._files.rename(self._target, new._target):
+            raise FileExistsError(new.path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.functions.times import DAY, shift_time, utc_day
+from wardlight.operators.joins import narrowed
 from wardlight.plans.vulnerability_scans import with_findings
 from wardlight.schemas import HOST, TableSpec
 from wardlight.session import checkpoint, side_by_side
@@ -99,6 +100,7 @@ def start_confirmation(
     arriving = on_ports.select(*SEEN_FINDINGS.columns).unionByName(
         ports.select(*HOST, port, F.col("ts").alias("port_ts")), allowMissingColumns=True
     )
+    warehouse = warehouse.layered()
     seen_findings, seen_ports = warehouse.table(SEEN_FINDINGS), warehouse.table(SEEN_PORTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +109,7 @@ def start_confirmation(
         new_ports = new.dropna(subset="port_ts").select(*SEEN_PORTS.columns)
         port_days = _with_neighbours(seen_findings.partition_sizes(new_findings), -DAY)
         finding_days = _with_neighbours(seen_ports.partition_sizes(new_ports), DAY)
-        earlier_findings = seen_findings.read_partitions(finding_days)
+        earlier_findings = narrowed(seen_findings.read_partitions(finding_days), new_ports, HOST)
         side_by_side(
             warehouse.spark,
             [
@@ -115,7 +117,8 @@ def start_confirmation(
                 lambda: seen_ports.append_missing(new_ports),
             ],
         )
-        matches = _confirmed(new_findings, seen_ports.read_partitions(port_days)).unionByName(
+        near_ports = narrowed(seen_ports.read_partitions(port_days), new_findings, HOST)
+        matches = _confirmed(new_findings, near_ports).unionByName(
             _confirmed(earlier_findings, new_ports)
         )
         warehouse.table(CONFIRMED_FINDINGS).append_missing(matches.distinct())

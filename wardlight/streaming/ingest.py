@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.plans import port_scans
-from wardlight.plans.snapshots import FILE_ORDER
 from wardlight.schemas import HOST, TRACED_PORTS
-from wardlight.services.feeds import FEEDS, Feed, record_rejected
+from wardlight.services.feeds import FEEDS, record_rejected
 from wardlight.session import cached, side_by_side
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import screen_files
 from wardlight.sources.scan_reports import parse_port_reports
+from wardlight.sources.tables import over_all_cores
 from wardlight.streaming.runtime import start_merging
 
 
@@ -22,14 +22,11 @@ def start_feed_ingest(
     files: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each feed into its table. A late file never overwrites one fetched after it."""
-
-    def upsert(feed: Feed, screened: DataFrame) -> int:
-        table = warehouse.table(feed.table)
-        return table.replace_if_newer(feed.snapshots(screened), feed.table.key, FILE_ORDER)
+    warehouse = warehouse.layered()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(screen_files(batch).drop("body")) as screened:
-            upserts = [partial(upsert, feed, screened) for feed in FEEDS.values()]
+        with cached(screen_files(over_all_cores(batch)).drop("body")) as screened:
+            upserts = [partial(feed.upsert, screened, warehouse) for feed in FEEDS.values()]
             side_by_side(warehouse.spark, [*upserts, partial(record_rejected, screened, warehouse)])
 
     histories = [feed.table for feed in FEEDS.values()]
@@ -43,8 +40,8 @@ def start_port_ingest(
     """Keep for each host and day the ports of its last scan that found any open."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        last = port_scans.last_scan_per_day(port_scans.with_open_ports(parse_port_reports(batch)))
-        rows = port_scans.port_rows(last)
-        warehouse.table(TRACED_PORTS).replace_if_newer(rows, HOST, ["ts", "report_id"])
+        found = port_scans.with_open_ports(parse_port_reports(over_all_cores(batch)))
+        rows = port_scans.port_rows(port_scans.last_scan_per_day(found))
+        warehouse.layered().table(TRACED_PORTS).replace_if_newer(rows, HOST, ["ts", "report_id"])
 
     return start_merging("port_ingest", reports, merge, warehouse, [TRACED_PORTS], every)

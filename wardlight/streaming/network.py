@@ -66,7 +66,7 @@ def start_hourly_versions(
     state: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the samples and validators of each hour and version; late rows reopen their hour."""
-    key = HOURLY_VERSIONS.key
+    key, warehouse = HOURLY_VERSIONS.key, warehouse.layered()
     members = warehouse.table(HOURLY_MEMBERS)
     samples = state.select(
         floor_time("ts", HOUR).alias("hour_start"),
@@ -83,7 +83,7 @@ def start_hourly_versions(
         )
         members.append_missing(seen)
         changed = checkpoint(batch.select(*key).distinct())
-        touched = lookup(members.read_beside(changed), changed, key, "left_semi")
+        touched = members.read_matching(changed, key)
         hours = touched.groupBy(*key).agg(
             F.sum("samples").alias("samples"),
             F.sum("delinquent_samples").alias("delinquent_samples"),
@@ -111,12 +111,11 @@ def start_peer_presence(
         periods = merge_periods(batch, key, PRESENCE_GAP)
         if table.has_partitions():
             new = checkpoint(periods)
-            stored = table.read_beside(new)
+            known = checkpoint(table.read_matching(new, key))
             # On a replay, the nodes that already carry this batch's id must not count it again.
-            counted = stored.where(F.col("batch_id") == batch_id).select(key).distinct()
-            new = new.join(counted, key, "left_anti")
-            known = stored.drop("batch_id").join(new.select(key).distinct(), key, "left_semi")
-            periods = merge_periods(new.unionByName(known), key, PRESENCE_GAP)
+            counted = known.where(F.col("batch_id") == batch_id).select(key).distinct()
+            both = lookup(new.unionByName(known.drop("batch_id")), counted, key, "left_anti")
+            periods = merge_periods(both, key, PRESENCE_GAP)
         table.replace(periods.withColumn("batch_id", F.lit(batch_id)), key)
 
     return start_merging("peer_presence", sightings, merge, warehouse, [PEER_PRESENCE], every)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,17 @@ def start_merging(
     once it has caught up. Its progress is kept beside the tables, so the next start resumes.
     The tables that it ``keeps`` can be read from the start.
     """
+    view = f"{name}_{uuid.uuid4().hex}"
+
+    def merge_in_own_session(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's session has adaptive execution off, and the merges rely on it.
+        batch.createOrReplaceGlobalTempView(view)
+        database = warehouse.spark.conf.get("spark.sql.globalTempDatabase")
+        try:
+            merge(warehouse.spark.table(f"{database}.{view}"), batch_id)
+        finally:
+            warehouse.spark.catalog.dropGlobalTempView(view)
+
     for spec in keeps:
         warehouse.table(spec).create_if_absent()
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -32,6 +44,6 @@ def start_merging(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(merge)
+        .foreachBatch(merge_in_own_session)
         .start()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_snapshot
 from wardlight.plans.scores import score_of_counts
 from wardlight.plans.sessions import session_progress
@@ -26,7 +25,6 @@ LIVE_TARGETS = TableSpec(
         "state_ts": "timestamp",
     },
     key=("identity_key",),
-    clearable=True,
 )
 SESSION_PROGRESS = TableSpec(
     "session_progress",
@@ -123,9 +121,7 @@ def start_live_scores(
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = newest(batch.withColumn("is_finding", F.col("id").isNotNull()))
         if evidence.has_partitions():
-            hosts = current.select(*HOST).distinct()
-            stored = lookup(evidence.read_beside(current), hosts, HOST, "left_semi")
-            current = newest(current.unionByName(stored))
+            current = newest(current.unionByName(evidence.read_matching(current, HOST)))
         counts = current.groupBy(*HOST).agg(
             F.count("port").alias("open_ports_count"),
             F.count("id").alias("vulnerabilities_count"),
