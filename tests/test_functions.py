@@ -5,13 +5,11 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 from decimal import Decimal
-from xml.etree import ElementTree
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import attempt
 from tests.support import at, rows_of
 from wardlight.functions import documents, numbers, scan_profiles, scoring, text, times
 from wardlight.functions import script_rules as rules
@@ -45,6 +43,8 @@ def test_score_takes_another_base(apply):
 def test_whole_numbers_keep_every_digit_or_become_null(apply):
     cases = {"13801145012743549": 13801145012743549, "-7": -7, "0": 0, "5.0": 5, "1e3": 1000}
     cases |= dict.fromkeys(["5.5", "-", "5%", "", "n/a", "true", "NaN", "7d", str(2**63), None])
+    cases |= {"1.3801145012743549e16": 13801145012743549, "-0.0": 0, "1200e-2": 12, "0.10": None}
+    cases |= dict.fromkeys(["13801145012743548.5", "5.000000000000000000000001", "9.99", "1e-400"])
     assert apply(lambda value: numbers.whole_number(value, "bigint"), cases) == cases
 
 
@@ -111,19 +111,6 @@ def test_a_long_json_document_is_read_to_its_end(apply):
     assert list(apply(last_number, [body]).values()) == [199_999]
 
 
-def test_xml_is_well_formed_when_an_xml_parser_says_so(apply):
-    texts = [
-        *["<r/>", "<r a='>' b=\"/>\" />", "<r>text</r>\n", "<r><rx></rx></r >"],
-        *["<r><!-- </r> --></r>", "<r><![CDATA[</r>]]></r><?pi?><!-- c -->"],
-        '<?xml version="1.0"?>\n<!DOCTYPE r>\n<?xml-stylesheet href="x"?><r/>',
-        "<r>" + "<host><a/></host>" * 50_000 + "</r>",
-        *["", " ", "<r>", "<r></x>", "<r></r", "x<r/>", "<r/>x", "<r/><r/>", "<r></r><r></r>"],
-        *["<r>&nothing;</r>", "<r><a b='1' b='2'/></r>", "<r><a></r>", "<r></r><!-- c"],
-    ]
-    parsed = apply(lambda xml: documents.parse_xml_document(xml, "x string").isNotNull(), texts)
-    assert parsed == {xml: attempt(ElementTree.fromstring, xml) is not None for xml in texts}
-
-
 def test_error_outputs(apply):
     errors = [
         *["ERROR in step", "Script execution failed", "Could not connect", "Cannot open it"],

@@ -2,14 +2,30 @@
 
 Spark's parsers stop at the end of the first value and ignore what follows, so a document with an
 error message appended would pass as sound. The functions here also check the end of the text.
+
+The parsers also refuse sound documents that exceed their limits, with which a host could hide all
+its findings behind one oversized banner. Only the refused texts take a second route, through Arrow
+batches to Python, which tells them from malformed ones and reads them whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable, Mapping
+from functools import cache, partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from wardlight.functions import large_json, large_xml
 from wardlight.functions.arrays import let
+from wardlight.schemas import struct_of
+from wardlight.session import ship_package
+
+# Spark reads such a number as a double, which loses the last digits of a large stake.
+_NUMBER_WITH_EXPONENT = r"\d[eE][+-]?\d++\s*+[,}\]]"
 
 _XML_FILLER = r"\s++|(?><\?.*?\?>)|(?><!--.*?-->)"
 _XML_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?>\[.*?\]\s*+(?=>))?>"
@@ -26,6 +42,36 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+_data_type = cache(DataType.fromDDL)
+
+
+class JsonDocuments:
+    """A ``column`` of parsed JSON documents, which can be read in several named ``shapes``.
+
+    A shape is an SQL type whose leaves are strings and variants.
+    """
+
+    def __init__(self, column: str, shapes: Mapping[str, str]):
+        self._column = column
+        self._shapes = shapes
+
+    def parse(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add the column. It is null unless ``text`` is exactly one JSON value, of any size."""
+        allow_repeated_json_keys(rows.sparkSession)
+        shapes = _data_type(struct_of(self._shapes))
+        first = F.when(~text.rlike(_NUMBER_WITH_EXPONENT), parse_json_document(text))
+        second = partial(large_json.outlines, shapes=shapes)
+        both = _by_two_routes(rows, text, first, second, large_json.outline_type(shapes))
+        is_valid = F.col("_first").isNotNull() | F.col("_second").isNotNull()
+        document = F.when(is_valid, F.struct("_first", "_second"))
+        return both.withColumn(self._column, document).drop("_first", "_second")
+
+    def read(self, shape: str) -> Column:
+        """The document in a shape. A part of another kind is null, without spoiling the rest."""
+        sql_type = self._shapes[shape]
+        second = large_json.typed_sql(f"{self._column}._second.{shape}", _data_type(sql_type))
+        return F.coalesce(F.col(self._column)["_first"].try_cast(sql_type), F.expr(second))
+
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys in an object win; by default Spark rejects the document."""
@@ -33,7 +79,7 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
 
 
 def parse_json_document(text: Column) -> Column:
-    """``text`` as a variant, or null unless the whole text is exactly one JSON value.
+    """``text`` as a variant; null unless it is exactly one JSON value within Spark's limits.
 
     The text is parsed as the first element of an array whose second element is the text's own
     hash. That hash is only found in second place if the text held one complete value.
@@ -54,8 +100,38 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def parse_xml_document(text: Column, schema: str) -> Column:
-    """The children of the root element as a struct, or null unless ``text`` is well-formed."""
-    parsed = F.from_xml(text, f"{schema}, malformed_text string", _XML_OPTIONS)
+def with_xml_document(rows: DataFrame, column: str, text: Column, schema: str) -> DataFrame:
+    """Add the children of the root element as a struct, or null unless ``text`` is well-formed.
+
+    In ``schema``, every element is an array of structs and every attribute a string.
+    """
+    schema = f"{schema}, malformed_text string"
+    parsed = F.from_xml(text, schema, _XML_OPTIONS)
     sound = let(parsed, lambda root: F.when(root["malformed_text"].isNull(), root))
-    return F.when(text.rlike(_ONE_ROOT_ELEMENT), sound)
+    first = F.when(text.rlike(_ONE_ROOT_ELEMENT), sound)
+    second = partial(large_xml.read_elements, schema=_data_type(schema))
+    both = _by_two_routes(rows, text, first, second, _data_type(schema))
+    return both.withColumn(column, F.coalesce("_first", "_second")).drop("_first", "_second")
+
+
+def _by_two_routes(
+    rows: DataFrame,
+    text: Column,
+    first: Column,
+    second: Callable[[str], object],
+    second_type: DataType,
+) -> DataFrame:
+    """Add ``_first``, and where that is null, ``_second`` from a Python function of the text."""
+    arrow_type = to_arrow_type(second_type)
+
+    @F.arrow_udf(second_type)
+    def read_refused(texts: pa.Array) -> pa.Array:
+        return pa.array([second(text) if text else None for text in texts.to_pylist()], arrow_type)
+
+    def with_refused(parsed: Column) -> Column:
+        refused = F.when(parsed.isNull(), F.make_valid_utf8(text))
+        return F.struct(parsed.alias("_first"), refused.alias("_refused"))
+
+    ship_package(rows.sparkSession)
+    tried = rows.select("*", F.inline(F.transform(F.array(first), with_refused)))
+    return tried.withColumn("_second", read_refused("_refused")).drop("_refused")

@@ -14,7 +14,8 @@ _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\s*+\z"
 def whole_number(text: Column, sql_type: str) -> Column:
     """``text`` as an integer of ``sql_type`` with every digit kept; ``5.0`` fits, ``5.5`` not."""
     rounded = text.try_cast(STAKE_TOTAL)
-    other_notation = F.when(text.rlike(_NUMBER) & (text.try_cast("double") % 1 == 0), rounded)
+    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
+    other_notation = F.when(text.rlike(_NUMBER) & is_whole, rounded)
     return F.coalesce(text.try_cast("bigint").try_cast(sql_type), other_notation.try_cast(sql_type))
 
 
@@ -42,3 +43,8 @@ def stake_total(stake: Column) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0. Decimal division would drop digits."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def _significant_digits(number: Column) -> Column:
+    """From the first to the last digit of the mantissa that is not 0; rounding changes these."""
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arrays import or_empty
 from wardlight.functions.display import UNKNOWN
-from wardlight.functions.documents import (
-    allow_repeated_json_keys,
-    json_string,
-    parse_json_document,
-)
+from wardlight.functions.documents import JsonDocuments, json_string
 from wardlight.functions.numbers import real_number, whole_number
 from wardlight.functions.text import has_content, is_present
 from wardlight.operators.nested import explode_numbered, with_computed
@@ -60,6 +56,15 @@ INFO_FIELDS = {
     "keybase_username": "keybaseUsername",
 }
 
+# The display names that a peer listing has for the columns of ``gossip_peers``.
+LISTING_HEADINGS = {
+    "identity_key": "Identity",
+    "ip_address": "IP Address",
+    "gossip_port": "Gossip Port",
+    "tpu_port": "TPU Port",
+    "tpu_quic_port": "TPU QUIC Port",
+}
+
 # Numbers are declared as text, because feeds also write them as strings and as placeholders.
 GOSSIP_ENTRY = struct_of(
     dict.fromkeys(["identityPubkey", "ipAddress", "version"], "variant")
@@ -89,6 +94,18 @@ VALIDATORS_DOCUMENT = struct_of(
 METADATA_ENTRY = struct_of(
     {"identityPubkey": "variant", "infoPubkey": "string", "info": "map<string, variant>"}
 )
+_FEED = JsonDocuments(
+    "document",
+    {
+        GOSSIP: f"array<{GOSSIP_ENTRY}>",
+        "lone_peer": GOSSIP_ENTRY,
+        VALIDATORS: VALIDATORS_DOCUMENT,
+        METADATA: f"array<{METADATA_ENTRY}>",
+    },
+)
+_LISTING = JsonDocuments(
+    "document", {"records": "array<map<string, variant>>", "lone_record": "map<string, variant>"}
+)
 
 # Where an entry came from; among entries of one key, the greatest of these is the last word.
 ENTRY_ORDER = ("fetched_at", "file_id", "entry_no")
@@ -96,7 +113,6 @@ ENTRY_ORDER = ("fetched_at", "file_id", "entry_no")
 
 def screen_files(files: DataFrame) -> DataFrame:
     """Add to each feed file its parsed ``document``, its ``size_bytes`` and a ``verdict``."""
-    allow_repeated_json_keys(files.sparkSession)
     body = F.col("body")
     verdict = (
         F.when(body.isNull(), "missing")
@@ -104,7 +120,7 @@ def screen_files(files: DataFrame) -> DataFrame:
         .when(F.octet_length(body) <= STUB_BYTES, "too_small")
         .otherwise(ACCEPTED)
     )
-    return with_computed(files, document=parse_json_document(body)).withColumns(
+    return _FEED.parse(files, body).withColumns(
         {"size_bytes": F.octet_length(body).cast("bigint"), "verdict": verdict}
     )
 
@@ -112,7 +128,7 @@ def screen_files(files: DataFrame) -> DataFrame:
 def entry_reasons(screened: DataFrame) -> DataFrame:
     """One row per entry of every feed, with the ``reason`` why it is unusable, or null."""
     feed = F.col("feed")
-    validators = F.col("document").try_cast(VALIDATORS_DOCUMENT)["validators"]
+    validators = _FEED.read(VALIDATORS)["validators"]
     reasons = (
         F.when(feed == GOSSIP, F.transform(_gossip_list(), _gossip_reason))
         .when(feed == VALIDATORS, F.transform(validators, _validator_reason))
@@ -138,11 +154,17 @@ def gossip_entries(screened: DataFrame) -> DataFrame:
     )
 
 
+def listing_records(files: DataFrame) -> DataFrame:
+    """One row per object of JSON listings, which come like feed files, with its fields in a map."""
+    parsed = _LISTING.parse(files, F.col("body"))
+    records = _list_or_lone(_LISTING.read("records"), _LISTING.read("lone_record"))
+    numbered = explode_numbered(parsed, records, "entry_no", "record")
+    return numbered.select(*ENTRY_ORDER, "record").where(F.col("record").isNotNull())
+
+
 def validator_documents(screened: DataFrame) -> DataFrame:
     """The accepted validator files that hold a list of validators, with their typed ``root``."""
-    typed = with_computed(
-        _accepted(screened, VALIDATORS), root=F.col("document").try_cast(VALIDATORS_DOCUMENT)
-    )
+    typed = with_computed(_accepted(screened, VALIDATORS), root=_FEED.read(VALIDATORS))
     return typed.where(F.col("root.validators").isNotNull()).drop("document")
 
 
@@ -204,16 +226,16 @@ def _accepted(screened: DataFrame, *feeds: str) -> DataFrame:
 
 
 def _gossip_list() -> Column:
-    """The entries of a gossip document, which may also be one entry on its own."""
-    lone_entry = F.col("document").try_cast(GOSSIP_ENTRY)
-    return F.coalesce(
-        F.col("document").try_cast(f"array<{GOSSIP_ENTRY}>"),
-        F.when(lone_entry.isNotNull(), F.array(lone_entry)),
-    )
+    return _list_or_lone(_FEED.read(GOSSIP), _FEED.read("lone_peer"))
 
 
 def _metadata_list() -> Column:
-    return F.col("document").try_cast(f"array<{METADATA_ENTRY}>")
+    return _FEED.read(METADATA)
+
+
+def _list_or_lone(entries: Column, lone_entry: Column) -> Column:
+    """The entries of a document that may also be one entry on its own."""
+    return F.coalesce(entries, F.array_compact(F.array(lone_entry)))
 
 
 def _validator_identity(entry: Column) -> Column:

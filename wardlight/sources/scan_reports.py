@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arrays import flat_map, or_empty
 from wardlight.functions.display import or_unknown
-from wardlight.functions.documents import (
-    allow_repeated_json_keys,
-    parse_json_document,
-    parse_xml_document,
-)
+from wardlight.functions.documents import JsonDocuments, with_xml_document
 from wardlight.functions.text import is_present
 from wardlight.operators.nested import with_computed
 
@@ -26,12 +22,8 @@ DEFAULT_PROTOCOL = "tcp"
 # The service name of a script that concerns the whole host and not one of its ports.
 HOST_SERVICE = "host"
 
-# Spark's XML parser rejects a document with an attribute of 2**19 characters or more.
-# A code point can take two of them.
-LONG_ATTRIBUTE = 2**18
-
 # XML attributes carry a leading underscore. Every element is a list, as any of them may repeat.
-_SCRIPTS = "script: array<struct<_id: string, _output: string, long_output: string>>"
+_SCRIPTS = "script: array<struct<_id: string, _output: string>>"
 _PORT = "_portid: string, _protocol: string, service: array<struct<_name: string>>"
 PORT_SCAN_XML = f"""
     host array<struct<
@@ -47,6 +39,7 @@ PORT_SCAN_JSON = """
     map<string, struct<ports: array<struct<
         portid: variant, protocol: string, state: string, service: struct<name: string>
     >>>>"""
+_JSON_REPORT = JsonDocuments("json", {"by_address": PORT_SCAN_JSON})
 
 
 def parse_port_reports(reports: DataFrame) -> DataFrame:
@@ -55,20 +48,15 @@ def parse_port_reports(reports: DataFrame) -> DataFrame:
     A successful scan is read from its XML or, if it has none, from its JSON. It is usable if
     that text is well-formed. ``open_ports`` is in document order and empty for unusable reports.
     """
-    allow_repeated_json_keys(reports.sparkSession)
     success, source = F.col("success"), F.col("source")
     chosen = reports.withColumn(
         "source",
         F.when(success & is_present(F.col("xml_data")), "xml").when(success, "json"),
     )
-    parsed = with_computed(
-        chosen,
-        xml=F.when(source == "xml", _parse_xml(PORT_SCAN_XML)),
-        json=F.when(source == "json", parse_json_document(F.col("json_data"))),
-    )
-    listed = F.concat(
-        _open_xml_ports(F.col("xml")), _open_json_ports(F.col("json"), F.col("ip_address"))
-    )
+    text = {kind: F.when(source == kind, F.col(f"{kind}_data")) for kind in ("xml", "json")}
+    parsed = with_xml_document(chosen, "xml", text["xml"], PORT_SCAN_XML)
+    parsed = _JSON_REPORT.parse(parsed, text["json"])
+    listed = F.concat(_open_xml_ports(F.col("xml")), _open_json_ports(F.col("ip_address")))
     return with_computed(
         parsed,
         is_usable=F.col("xml").isNotNull() | F.col("json").isNotNull(),
@@ -83,7 +71,7 @@ def parse_vulnerability_reports(reports: DataFrame, host_copies: bool = False) -
     then on the host itself. With ``host_copies`` every port script is listed again at host level,
     which is how older stored findings were made and lets scores be compared with theirs.
     """
-    parsed = with_computed(reports, xml=_parse_xml(VULNERABILITY_SCAN_XML))
+    parsed = with_xml_document(reports, "xml", F.col("xml_data"), VULNERABILITY_SCAN_XML)
     scanned = F.filter("xml.host", lambda host: _first_ipv4(host) == F.col("ip_address"))
     return parsed.withColumns(
         {
@@ -93,20 +81,6 @@ def parse_vulnerability_reports(reports: DataFrame, host_copies: bool = False) -
     ).drop("xml_data", "xml")
 
 
-def _parse_xml(schema: str) -> Column:
-    """The parsed ``xml_data``, with very long outputs moved from their attribute into an element.
-
-    Otherwise a host could hide all its findings behind one oversized banner.
-    """
-    text = F.col("xml_data")
-    script = rf'(<script\b[^<>]*?)\soutput="([^"<]{{{LONG_ATTRIBUTE},}}+)"([^<>]*?)'
-    lifted = "$1$3><long_output>$2</long_output>"
-    closed = F.regexp_replace(text, script + "/>", lifted + "</script>")
-    rewritten = F.regexp_replace(closed, script + ">", lifted)
-    is_short = F.octet_length(text) < LONG_ATTRIBUTE
-    return parse_xml_document(F.when(is_short, text).otherwise(rewritten), schema)
-
-
 def _ports_of_host(host: Column) -> Column:
     return flat_map(host["ports"], lambda ports: ports["port"])
 
@@ -131,12 +105,12 @@ def _open_xml_ports(report: Column) -> Column:
     )
 
 
-def _open_json_ports(report: Column, address: Column) -> Column:
+def _open_json_ports(address: Column) -> Column:
     def typed(port: Column) -> Column:
         number = F.when(port["portid"].isNull(), "0").otherwise(port["portid"].try_cast("string"))
         return _open_port(number, port["protocol"], or_unknown(port["service"]["name"]))
 
-    ports = or_empty(report.try_cast(PORT_SCAN_JSON)[address]["ports"])
+    ports = or_empty(_JSON_REPORT.read("by_address")[address]["ports"])
     return F.transform(F.filter(ports, lambda port: port["state"] == OPEN), typed)
 
 
@@ -169,6 +143,6 @@ def _scripts(parent: Column, level: str, port: Column, protocol: Column, service
             protocol.alias("protocol"),
             service.alias("service"),
             F.coalesce(script["_id"], F.lit("")).alias("script_id"),
-            F.coalesce(script["_output"], script["long_output"], F.lit("")).alias("script_output"),
+            F.coalesce(script["_output"], F.lit("")).alias("script_output"),
         ),
     )
