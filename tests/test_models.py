@@ -23,7 +23,7 @@ from tests.support import (
 )
 from wardlight import schemas
 from wardlight.functions.times import DAY
-from wardlight.models import oddity, templates
+from wardlight.models import delinquency, oddity, scan_time, segments, severity, templates
 from wardlight.queries import models
 
 
@@ -151,6 +151,41 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir):
         assert sum(row["distance"] for row in result) <= 0.65 * undivided
 
 
+def segments_of(spark, open_ports: list[set[int]]) -> list[dict]:
+    scans = spark.createDataFrame([(str(n), sorted(ports)) for n, ports in enumerate(open_ports)])
+    columns = "_1 AS identity_key", "'10.0.0.1' AS ip_address", "'tcp' AS protocol", "now() AS ts"
+    return rows_of(segments.exposure_segments(scans.selectExpr(*columns, "explode(_2) AS port")))
+
+
+def test_rare_ports_shape_the_segments_beside_thousands_of_common_ones(spark):
+    def own_ports(host: int) -> range:
+        return range(5000 + host % 4 * 50, 5050 + host % 4 * 50)
+
+    vectors = [{*range(1, 4097), *own_ports(host)} - {host} for host in range(120)]
+    undivided = sum(squared_distances(dict(enumerate(vectors))).values())
+    assert sum(row["distance"] for row in segments_of(spark, vectors)) <= 0.1 * undivided
+
+
+def test_fewer_distinct_hosts_than_segments(spark):
+    found = segments_of(spark, [set(range(1, last + 1)) for last in (200, 200, 201)])
+    assert [row["distance"] for row in found] == [0, 0, 0]
+
+
+def test_the_figures_that_the_models_report(spark):
+    pairs = [("high", "high"), ("low", "low"), ("info", "low"), ("high", "high")]
+    rated = spark.createDataFrame(pairs, ["severity", "predicted_severity"])
+    earlier = spark.createDataFrame([("low",), ("low",), ("high",)], ["severity"])
+    assert severity.evaluate(rated, earlier) == {"accuracy": 0.75, "baseline_accuracy": 0.25}
+
+    seconds = [(40.0, 42.0), (60.0, 56.0)]
+    timed = spark.createDataFrame(seconds, ["scan_seconds", "predicted_seconds"])
+    assert scan_time.evaluate(timed) == {"model_error": 3, "planning_error": 10}
+
+    risks = [(True, 0.9), (False, 0.6), (True, 0.4), (False, 0.1)]
+    forecasts = spark.createDataFrame(risks, ["became_delinquent", "risk"])
+    assert delinquency.area_under_curve(forecasts) == pytest.approx(0.75)
+
+
 def test_every_target_is_ranked_once(spark, data_dir):
     ranking = rows_of(models.unusual_host_ranking(spark, data_dir).orderBy("oddity_rank"))
     targets = run_sql("scan_targets", data_dir).to_pylist()

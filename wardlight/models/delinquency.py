@@ -28,6 +28,8 @@ def examples(state: DataFrame) -> DataFrame:
     advanced validator of the same instant, how far its root trails its vote, its skip rate, and
     the skip rate and delinquency of the snapshot before.
     """
+    measures = "is_delinquent", "skip_rate", "last_vote", "root_slot"
+    state = state.select("identity_key", "ts", *measures)
     rows = state.fillna({"is_delinquent": False}).withColumn("age", -F.unix_micros("ts"))
     # Newest first, so the preceding row is the later one.
     timeline = annotate(

@@ -67,7 +67,8 @@ def _traits(rows: DataFrame, kind: str, value: Column) -> DataFrame:
 
 def _move_traits(targets: DataFrame, peers: DataFrame) -> DataFrame:
     """The traits "at least 1, 2, 4, ... moves", of which a host's highest is its rarest."""
-    paired = annotate(peers, ["identity_key"], ["ts"], old_address=previous("ip_address"))
+    sightings = peers.select("identity_key", "ts", "ip_address")
+    paired = annotate(sightings, ["identity_key"], ["ts"], old_address=previous("ip_address"))
     has_moved = F.col("ip_address") != F.col("old_address")
     moves = paired.where(has_moved).groupBy("identity_key").count()
     doublings = F.sequence(F.lit(0), F.length(F.bin("count")) - 1)

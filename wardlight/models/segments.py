@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import latest_snapshot
+from wardlight.operators.numbering import with_row_number
 from wardlight.schemas import HOST
 from wardlight.session import cached, checkpoint, side_by_side
 
@@ -20,21 +21,18 @@ MAX_ITERATIONS = 10
 # K-means ends in a local optimum, so it starts several times and the tightest result is kept.
 STARTS = 4
 
-# The centres are placed in the space of this many of the commonest ports. Rarer ports hardly move
-# a centre, and the distances that are reported count every port.
-CENTRE_DIMENSIONS = 4096
-
 
 def exposure_segments(ports: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Each host's k-means ``segment`` and its squared ``distance`` from that segment's mean.
 
     A host is the 0/1 vector of the (port, protocol) pairs of its newest scan.
     """
-    endpoint = F.concat_ws("/", "port", "protocol")
-    hosts = checkpoint(
-        latest_snapshot(ports, HOST).groupBy(*HOST).agg(F.collect_set(endpoint).alias("endpoints"))
-    )
-    assigned = checkpoint(_assign(hosts, segments, seed))
+    name = F.concat_ws("/", "port", "protocol").alias("name")
+    open_now = checkpoint(latest_snapshot(ports, HOST).select(*HOST, name))
+    positions = with_row_number(open_now.select("name").distinct(), ["name"], "endpoint")
+    by_host = lookup(open_now, positions, ["name"]).groupBy(*HOST)
+    hosts = by_host.agg(F.sort_array(F.collect_set("endpoint")).alias("endpoints"))
+    assigned = checkpoint(_assign(hosts, positions.count(), segments, seed))
     entries = assigned.select(*HOST, "segment", F.explode("endpoints").alias("endpoint"))
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("hosts"))
@@ -56,16 +54,15 @@ def exposure_segments(ports: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     )
 
 
-def _assign(hosts: DataFrame, segments: int, seed: int) -> DataFrame:
-    frequencies = hosts.select(F.explode("endpoints").alias("endpoint")).groupBy("endpoint").count()
-    commonest = frequencies.orderBy(F.desc("count"), "endpoint").take(CENTRE_DIMENSIONS)
-    if not commonest:
+def _assign(hosts: DataFrame, dimensions: int, segments: int, seed: int) -> DataFrame:
+    if not dimensions:
         return hosts.withColumn("segment", F.lit(0))
-    vectors = CountVectorizerModel.from_vocabulary(
-        [row.endpoint for row in commonest], inputCol="endpoints", outputCol="features"
-    ).transform(hosts)
+    # Spark has no built-in function that makes a sparse vector of given positions.
+    sparse = F.udf(lambda ones: SparseVector(dimensions, ones, [1.0] * len(ones)), VectorUDT())
+    vectors = checkpoint(hosts.withColumn("features", sparse("endpoints")))
+    # The block solver fails where there are fewer distinct vectors than segments.
     starts = [
-        KMeans(k=segments, seed=seed * STARTS + start, maxIter=MAX_ITERATIONS)
+        KMeans(k=segments, seed=seed * STARTS + start, maxIter=MAX_ITERATIONS, solver="row")
         for start in range(STARTS)
     ]
     with cached(vectors.select("features")) as training:
