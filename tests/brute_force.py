@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import product
 from operator import itemgetter
 from xml.etree import ElementTree
 
@@ -286,6 +287,23 @@ class BruteForce:
         _, *columns = schemas.FINDINGS.columns
         return [pick(row, *columns) for row in self._table(schemas.FINDINGS) + new]
 
+    def vuln_session_lifecycle(self):
+        by_session = grouped(self._vuln_scans, itemgetter("session_id"))
+        reach = {"started": at(1, -9999), "interrupted": at(22, 5), "resumed": at(31, 9999)}
+        for whole, (phase, stop) in product(self.vuln_session_summary(), reach.items()):
+            done = [scan for scan in by_session[whole["session_id"]] if scan["scanned_at"] < stop]
+            found = sum(len(scan["found"]) for scan in done)
+            row = pick(whole, "session_id") | {"phase": phase} | whole
+            if len(done) < whole["total_ips"]:
+                unfinished = ("running", None) if phase == "started" else ("failed", at(24))
+                row["status"], row["end_time"] = unfinished
+            yield row | {
+                "completed_ips": sum(scan["usable"] for scan in done),
+                "failed_ips": sum(not scan["usable"] for scan in done),
+                "total_vulnerabilities": found,
+                "stored_findings": found,
+            }
+
     def vuln_session_summary(self):
         for session_id, scans in grouped(self._vuln_scans, itemgetter("session_id")).items():
             usable = [scan["usable"] for scan in scans]

@@ -100,12 +100,16 @@ def data_files(folder: Path | str) -> set[Path]:
 
 def run_sql(name: str, folder: Path | str) -> pa.Table:
     """The result of a query's SQL statement on the tables of a folder."""
+    return run_statement(load_sql(name), folder)
+
+
+def run_statement(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for spec in ALL_TABLES:
             if Path(spec.path(folder)).is_file():
                 connection.execute(f"CREATE VIEW {spec.name} AS FROM '{spec.path(folder)}'")
-        return pa.table(connection.sql(load_sql(name)))
+        return pa.table(connection.sql(statement))
 
 
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:

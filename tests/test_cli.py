@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import FLAW, at, run_sql, scan_xml, values_of
+from tests.support import FLAW, at, frame, run_sql, scan_xml, values_of
 from wardlight import cli, schemas, session
 from wardlight.catalog import all_queries
 
@@ -38,6 +38,34 @@ def test_from_files_on_disk_to_scores(spark, warehouse, tmp_path, capsys):
     assert stored == [("a", 75), ("b", 75)]
 
 
+def test_a_listing_and_a_folder_of_mixed_reports_are_loaded(spark, warehouse, tmp_path, capsys):
+    listing = [
+        {"Identity": "a", "IP Address": "2001:db8::1", "ip_address": "10.9.9.9"},
+        {"identity_key": "b", "IP Address": "10.0.0.2", "TPU Port": None, "tpu_port": 7},
+        {"Identity": "c", "IP Address": None, "ip_address": "10.0.0.3"},
+    ]
+    (tmp_path / "peers.json").write_text(json.dumps(listing))
+    assert cli.main(["import-peers", str(tmp_path / "peers.json"), warehouse.root], spark) == 0
+    assert capsys.readouterr().out == "rows written: 2\n"
+    staked = [{"identity_key": key, "activated_stake": 10**13, "ts": at(1)} for key in "abc"]
+    warehouse.table(schemas.VALIDATORS_STATE).upsert(frame(spark, schemas.VALIDATORS_STATE, staked))
+
+    def fallback(address: str) -> str:
+        return json.dumps({address: {"ports": [{"portid": "80", "state": "open"}]}})
+
+    files = {"2001-db8--1.json": fallback("2001:db8::1"), "10.0.0.2.json": fallback("10.0.0.2")}
+    files |= {"10.0.0.2.xml": "<nmaprun>", "10.0.0.3.xml": scan_xml(22), "notes": "Run by hand."}
+    (tmp_path / "run").mkdir()
+    for name, text in files.items():
+        (tmp_path / "run" / name).write_text(text)
+    command = ["load-port-folder", str(tmp_path / "run"), warehouse.root]
+    assert cli.main([*command, "--run-time", "2025-03-24"], spark) == 0
+    outcomes = json.loads(capsys.readouterr().out)["files"]
+    assert outcomes == dict(loaded=1, malformed=1, no_target=1, superseded=1, unsupported=1)
+    stored = values_of(warehouse.read(schemas.OPEN_PORTS))
+    assert stored == [("2001:db8::1", "a", "tcp", 80, "unknown", at(24))]
+
+
 @pytest.mark.parametrize(("service", "status"), [("metadata", 0), ("validators", 1)])
 def test_only_the_metadata_file_may_be_missing(spark, warehouse, tmp_path, service, status):
     arguments = ["run", service, str(tmp_path), warehouse.root, "--path", str(tmp_path / "absent")]

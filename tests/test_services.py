@@ -12,8 +12,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.brute_force import BruteForce, pick
 from tests.support import (
     FLAW,
+    assert_same_rows,
     at,
     data_files,
     frame,
@@ -25,6 +27,7 @@ from tests.support import (
 )
 from wardlight import schemas
 from wardlight.queries import operations, scores, validators
+from wardlight.queries import ports as port_queries
 from wardlight.queries import vulnerabilities as vulnerability_queries
 from wardlight.services import feeds, ports, runner, vulnerabilities
 from wardlight.services.history import import_history
@@ -57,12 +60,25 @@ def test_feed_files_are_archived_unchanged_or_recorded_as_rejected(spark, wareho
 
     figures = feeds.gate_files(files, warehouse)
     assert figures == {"files_newly_accepted": 1, "files_newly_rejected": 0}
-    archived = spark.read.parquet(f"{feeds.ACCEPTED_FILES.path(warehouse.root)}/feed=metadata")
-    assert values_of(archived, "body") == [(bodies[0],)]
+    (archived,) = warehouse.read(feeds.ACCEPTED_FILES).inputFiles()
+    assert "/feed=metadata/" in archived
+    assert values_of(spark.read.parquet(archived), "body") == [(bodies[0],)]
+    assert not any(feeds.gate_files(files, warehouse).values())
     rejected = values_of(warehouse.read(feeds.REJECTED_FILES), "file_id", "verdict")
     assert rejected == [(1, "too_small"), (2, "invalid_json"), (3, "missing")]
 
 
+@pytest.mark.parametrize("seconds", [(10, 50), (50, 10)])
+def test_the_later_fetch_of_a_minute_wins_whichever_is_loaded_last(spark, warehouse, seconds):
+    imported = frame(spark, schemas.GOSSIP_PEERS, [HOST | {"ts": at(1)}])
+    warehouse.table(schemas.GOSSIP_PEERS).load_once(imported)
+    for second in seconds:
+        body = json.dumps({"identityPubkey": "a", "ipAddress": f"10.0.0.{second}", "version": 1})
+        file = {"file_id": 1, "feed": "gossip", "fetched_at": at(1, seconds=second), "body": body}
+        feeds.ingest_feed("gossip", frame(spark, schemas.FEED_FILES, [file]), warehouse)
+    assert values_of(warehouse.read(schemas.GOSSIP_PEERS), "ip_address") == [("10.0.0.50",)]
+
+
 def test_a_peer_listing_prefers_headings_even_where_they_are_null(spark, warehouse):
     listing = spark.createDataFrame(
         [("a", "x", "10.0.0.1", None, 7), (None, "b", "10.0.0.2", "8", 7), ("c", "c", "", "8", 7)],
@@ -101,18 +117,21 @@ def test_port_ingest_options(spark, warehouse, options, expected, saved):
 def test_a_load_stopped_between_its_writes_stores_each_finding_once(spark, warehouse):
     scans = [report(day, at(day), scan_xml(22, 22, scripts=FLAW)) for day in (1, 2, 3)]
     reports = frame(spark, schemas.VULN_REPORTS, [*scans, *scans, report(4, at(3), "<nmaprun")])
-    vulnerabilities.load_findings(reports.where("report_id = 1"), warehouse)
+    vulnerabilities.ReportLoad(reports.where("report_id = 1"), warehouse).save_findings()
 
-    append = Table.append
+    append = Table.append_missing
 
     def append_findings_only(table, rows):
         if table.spec is vulnerabilities.LOADED_REPORTS:
             raise RuntimeError("power cut")
-        append(table, rows)
+        return append(table, rows)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Table, "append", append_findings_only)
-        vulnerabilities.load_findings(reports.where("report_id <= 2"), warehouse)
+        patch.setattr(Table, "append_missing", append_findings_only)
+        early = reports.where("report_id <= 2")
+        vulnerabilities.ingest_vulnerability_reports(early, warehouse, run_time=at(9))
+    failed = values_of(warehouse.read(schemas.SCAN_SESSIONS), "completed_ips", "status", "end_time")
+    assert failed == [(1, "failed", at(9))]
 
     figures = vulnerabilities.ingest_vulnerability_reports(reports, warehouse)
     assert figures == dict(findings_saved=2, reports_loaded=3, reports_failed=1, sessions_closed=1)
@@ -134,7 +153,7 @@ def test_a_warehouse_can_be_sorted_in_place_without_losing_a_value(spark, odd_di
     operations.history_day_layout(spark, warehouse.root, warehouse.root, sort=True)
 
     assert values_of(warehouse.read(schemas.TRACED_FINDINGS)) == before
-    for file in data_files(schemas.FINDINGS.path(warehouse.root)):
+    for file in warehouse.read(schemas.FINDINGS).inputFiles():
         identities = pq.ParquetFile(file).read(["identity_key"])[0].to_pylist()
         assert identities == sorted(identities)
 
@@ -157,6 +176,20 @@ def test_session_updates_change_only_the_fields_that_they_give(spark, warehouse)
     ) == [(at(1), at(3), 9, 4, 1, 0, parameters, "cancelled")]
 
 
+def test_session_events_may_be_applied_in_any_order(spark, warehouse):
+    events = [
+        {"event_id": 4, "kind": "update", "completed_ips": 9, "status": "completed"},
+        {"event_id": 2, "kind": "create", "total_ips": 99},
+        {"event_id": 3, "kind": "update", "completed_ips": 4, "failed_ips": 1, "status": "running"},
+        {"event_id": 1, "kind": "create"},
+    ]
+    for event in events:
+        row = event | {"session_id": "s", "event_time": at(event["event_id"])}
+        vulnerabilities.apply_session_events(frame(spark, schemas.SESSION_EVENTS, [row]), warehouse)
+    stored = values_of(warehouse.read(schemas.SCAN_SESSIONS))
+    assert stored == [("s", None, at(1), at(4), None, 9, 1, 0, None, "completed")]
+
+
 @pytest.mark.parametrize(("keep_old", "titles"), [(False, ["2"]), (True, ["1", "2"])])
 def test_a_flawed_batch_is_rejected_whole(spark, warehouse, keep_old, titles):
     def result(result_id: int, batch_id: int, title: str | None) -> dict:
@@ -183,6 +216,41 @@ def test_a_limit_keeps_the_first_targets_and_old_scores_can_stay(spark, odd_dir,
     assert warehouse.read(schemas.SECURITY_SCORES).count() == history + 3
 
 
+def test_limits_on_loads_and_on_the_read_out(spark, odd_dir, warehouse):
+    first = sorted(row["identity_key"] for row in validators.scan_targets(spark, odd_dir).collect())
+    first = first[:3]
+    for load, spec in [
+        (port_queries.port_report_ingest, schemas.TRACED_PORTS),
+        (vulnerability_queries.vuln_report_ingest, schemas.TRACED_FINDINGS),
+    ]:
+        load(spark, odd_dir, warehouse.root, limit=3)
+        stored = rows_of(warehouse.read(spec).drop("id", "report_id", "script_no"))
+        whole, before = getattr(BruteForce(odd_dir), load.__name__)(), stored_rows(odd_dir, spec)
+        expected = [row for row in whole if row["identity_key"] in first]
+        expected += [pick(row, *stored[0]) for row in before if row["identity_key"] not in first]
+        assert_same_rows(stored, expected)
+        assert len(before) != len(expected) != len(whole)
+    every = values_of(scores.latest_security_scores(spark, odd_dir))
+    assert values_of(scores.latest_security_scores(spark, odd_dir, limit=4)) == every[:4]
+
+
+def test_scoring_uses_the_scans_that_were_loaded_into_its_warehouse(spark, odd_dir, warehouse):
+    (target,) = rows_of(validators.scan_targets(spark, odd_dir, limit=1))
+    opened = [target | {"protocol": "tcp", "port": port, "ts": at(23)} for port in range(77)]
+    warehouse.table(schemas.OPEN_PORTS).load_once(frame(spark, schemas.OPEN_PORTS, opened))
+    new = scores.security_score_run(spark, odd_dir, warehouse.root, limit=1)
+    assert values_of(new, "open_ports_count") == [(77,)]
+
+
+def test_later_services_run_even_if_an_outcome_cannot_be_recorded(odd_dir, warehouse):
+    import_history(odd_dir, warehouse)
+    Path(runner.SERVICE_RUNS.path(warehouse.root)).write_text("This is not a table.")
+    run = runner.Run(odd_dir, warehouse, at(24), since=at(31))
+    with pytest.raises(runner.ServicesFailed, match="not recorded"):
+        run.execute(["gossip", "scores"])
+    assert not run.scores.isEmpty()
+
+
 def test_an_unreadable_scan_table_fails_the_run_whatever_the_session_ignores(
     spark, odd_dir, tmp_path, settings
 ):
@@ -221,11 +289,13 @@ def test_host_copies_and_result_records(spark, tmp_path):
 
 def test_the_constraint_audit_counts_each_broken_rule(spark, tmp_path):
     sound = HOST | {"protocol": "é" * 10, "port": 22, "ts": at(1)}
-    rows = [sound, sound | {"protocol": "é" * 11}, *[sound | {"port": None}] * 2]
+    nameless = sound | {"port": None, "ip_address": None}
+    rows = [sound, sound | {"protocol": "é" * 11}, nameless, nameless]
     for spec in schemas.HISTORY_TABLES:
         write_table(tmp_path, spec, rows if spec is schemas.OPEN_PORTS else [])
     audit = operations.history_constraint_audit(spark, str(tmp_path))
     assert values_of(audit.where("violating_rows > 0")) == [
+        ("ip_open_ports", "ip_address", "required", 4, 2),
         ("ip_open_ports", "port", "required", 4, 2),
         ("ip_open_ports", "protocol", "too_long", 4, 1),
     ]

@@ -1,22 +1,27 @@
-"""The command line: ``run`` for the services, and one subcommand for each query."""
+"""The command line: ``run`` for the services, a few commands for files, and one for each query."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.catalog import all_queries
 from wardlight.functions.scan_profiles import FALLBACK_PROFILE, PROFILES
+from wardlight.queries.validators import scan_targets
+from wardlight.services.feeds import import_peer_listing
 from wardlight.services.history import import_history
+from wardlight.services.ports import load_port_report_folder
 from wardlight.services.runner import SERVICES, Run, ServicesFailed
-from wardlight.session import build_session
+from wardlight.session import build_session, checkpoint
 from wardlight.sinks.tables import Warehouse
 
 
@@ -37,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     _add_run_command(commands.add_parser("run", help="Run all services in order, or one of them."))
+    _add_file_commands(commands.add_parser)
     for name, query in all_queries().items():
         purpose = inspect.getdoc(query)
         _add_query_command(commands.add_parser(name, help=purpose, description=purpose), query)
@@ -70,6 +76,24 @@ def _add_run_command(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_file_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    listing = add_parser("import-peers", help="Upsert JSON peer listings into a warehouse.")
+    listing.set_defaults(action=_import_peers)
+    listing.add_argument("path", help="file, folder or glob of the listings")
+
+    folder = add_parser("load-port-folder", help="Load a folder of XML and JSON port reports.")
+    folder.set_defaults(action=_load_port_folder)
+    folder.add_argument("path", help="folder of files named ADDRESS.xml or ADDRESS.json")
+    folder.add_argument(
+        "--run-time", type=datetime.fromisoformat, help="ISO time of the scans (default: by file)"
+    )
+
+    unused = add_parser("unused-folders", help="List the folders that no table needs any more.")
+    unused.set_defaults(action=_list_unused)
+    for command in listing, folder, unused:
+        command.add_argument("warehouse_dir", help="folder of the warehouse's tables")
+
+
 def _add_query_command(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     command.set_defaults(action=_run_query, query=query)
     command.add_argument("data_dir", help="folder of the input tables, or a warehouse")
@@ -77,15 +101,22 @@ def _add_query_command(command: argparse.ArgumentParser, query: Callable[..., Da
     command.add_argument("--show", type=int, default=50, help="rows to print (default: 50)")
     hints = typing.get_type_hints(query)
     for option in _options(query):
-        kind, *_ = typing.get_args(hints[option.name]) or [hints[option.name]]
+        kind, *or_none = typing.get_args(hints[option.name]) or [hints[option.name]]
         if kind is bool:
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
-            parsing = {"type": datetime.fromisoformat if kind is datetime else kind}
+            parsing = {"type": partial(_parse_option, kind, bool(or_none))}
         flag = "--" + option.name.replace("_", "-")
         command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
 
 
+def _parse_option(kind: type, is_optional: bool, text: str) -> object:
+    """The empty text switches an optional value off."""
+    if is_optional and not text:
+        return None
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+
+
 def _options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(query).parameters.values()
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]
@@ -117,6 +148,24 @@ def _run_services(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if all(outcome.succeeded for outcome in outcomes) else 1
 
 
+def _import_peers(spark: SparkSession, args: argparse.Namespace) -> int:
+    print("rows written:", import_peer_listing(args.path, Warehouse(spark, args.warehouse_dir)))
+    return 0
+
+
+def _load_port_folder(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    targets = checkpoint(scan_targets(spark, warehouse.root))
+    print(json.dumps(load_port_report_folder(args.path, targets, warehouse, args.run_time)))
+    return 0
+
+
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> int:
+    for folder in Warehouse(spark, args.warehouse_dir).unused_folders():
+        print(folder)
+    return 0
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> int:
     options = {option.name: getattr(args, option.name) for option in _options(args.query)}
     result = args.query(spark, args.data_dir, **options)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.scan_profiles import PLANNED_SECONDS
 from wardlight.functions.times import seconds_between
+from wardlight.operators.latest import best_per_key
 from wardlight.schemas import SCAN_SESSIONS
 
 # The fields that an update may give, with their values in a new session.
@@ -53,6 +56,23 @@ def fold_events(events: DataFrame) -> DataFrame:
     ).drop("created")
 
 
+def deciding_events(events: DataFrame) -> DataFrame:
+    """The at most six events of each session that its state rests on.
+
+    These are its first create, the last update that gives each field, and the last that ends it.
+    Together with any further events they lead to the same state as all events do.
+    """
+    is_update = F.col("kind") == "update"
+    roles = {name: is_update & F.col(name).isNotNull() for name in PROGRESS_DEFAULTS}
+    roles["end"] = is_update & F.col("status").isin(*FINAL_STATUSES)
+    roles["create"] = F.col("kind") == "create"
+    held = F.array_compact(F.array(*[F.when(holds, name) for name, holds in roles.items()]))
+    turn = F.struct("event_time", "event_id")
+    by_role = events.withColumn("role", F.explode(held))
+    best = best_per_key(by_role, ["session_id", "role"], F.when(is_update, turn).desc(), turn)
+    return best.drop("role").distinct()
+
+
 def created_sessions(folded: DataFrame) -> DataFrame:
     """The sessions that have been created, with defaults for what no update has given."""
     return folded.dropna(subset="start_time").fillna(PROGRESS_DEFAULTS)
@@ -63,11 +83,11 @@ def session_states(events: DataFrame) -> DataFrame:
     return created_sessions(fold_events(events)).select(*SCAN_SESSIONS.columns)
 
 
-def patch_sessions(stored: DataFrame, patches: DataFrame, fixed: tuple[str, ...] = ()) -> DataFrame:
+def patch_sessions(stored: DataFrame, patches: DataFrame, as_given: Sequence[str]) -> DataFrame:
     """The session rows that ``patches`` add or change.
 
-    A field that a patch lacks or leaves null keeps its stored value. The ``fixed`` fields of a
-    stored session never change.
+    A field that a patch lacks or leaves null keeps its stored value. Only a patch with a
+    ``start_time`` sets the fields ``as_given`` even to null.
     """
     fields = [name for name in SCAN_SESSIONS.columns if name != "session_id"]
     before = F.col("before")
@@ -75,8 +95,8 @@ def patch_sessions(stored: DataFrame, patches: DataFrame, fixed: tuple[str, ...]
     def patched(name: str) -> Column:
         if name not in patches.columns:
             return before[name]
-        if name in fixed:
-            return F.when(before.isNull(), F.col(name)).otherwise(before[name])
+        if name in as_given:
+            return F.when(F.col("start_time").isNotNull(), F.col(name)).otherwise(before[name])
         return F.coalesce(name, before[name])
 
     known = stored.select("session_id", F.struct(*fields).alias("before"))
@@ -120,14 +140,18 @@ def time_estimates(events: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_findings(sessions: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``stored_findings``, the number of ``findings`` under each session's id."""
+    by_session = findings.groupBy(F.col("scan_session_id").alias("session_id"))
+    counts = by_session.agg(F.count("*").alias("stored_findings"))
+    return sessions.join(counts, "session_id", how).fillna(0, "stored_findings")
+
+
 def audit_findings(sessions: DataFrame, findings: DataFrame) -> DataFrame:
     """Compare the findings that each session reported with those stored under its id."""
     reported = sessions.select(
         "session_id", "status", F.col("total_vulnerabilities").alias("reported_findings")
     )
-    stored = findings.groupBy(F.col("scan_session_id").alias("session_id")).agg(
-        F.count("*").alias("stored_findings")
-    )
     surplus = F.col("stored_findings") - F.col("reported_findings")
     verdict = (
         F.when(surplus.isNull(), "no_session")
@@ -135,7 +159,7 @@ def audit_findings(sessions: DataFrame, findings: DataFrame) -> DataFrame:
         .when(surplus > 0, "more_stored")
         .otherwise("match")
     )
-    both = reported.join(stored, "session_id", "full").fillna(0, "stored_findings")
+    both = with_stored_findings(reported, findings, "full")
     return both.withColumn("verdict", verdict)
 
 

@@ -11,24 +11,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.documents import json_string
 from wardlight.functions.numbers import whole_number
 from wardlight.functions.text import is_present
 from wardlight.functions.times import MINUTE, floor_time, instant
 from wardlight.operators.latest import best_per_key, latest_per_key
-from wardlight.schemas import GOSSIP_PEERS, HOST, VALIDATOR_INFO, VALIDATORS_STATE
+from wardlight.operators.nested import with_computed
+from wardlight.schemas import (
+    GOSSIP_PEERS,
+    HOST,
+    MAX_ADDRESS_LENGTH,
+    MAX_IDENTITY_LENGTH,
+    VALIDATOR_INFO,
+    VALIDATORS_STATE,
+)
 from wardlight.sources import feeds
 
 FILE_ORDER = ("fetched_at", "file_id")
 
-# The headings that a printed peer listing has for the columns of ``gossip_peers``.
-LISTING_HEADINGS = {
-    "identity_key": "Identity",
-    "ip_address": "IP Address",
-    "gossip_port": "Gossip Port",
-    "tpu_port": "TPU Port",
-    "tpu_quic_port": "TPU QUIC Port",
-}
-
 # State columns in which older stored rows have null for zero and for false.
 ZERO_AS_NULL_COLUMNS = (
     "is_delinquent",
@@ -54,25 +54,41 @@ def peer_snapshots(screened: DataFrame) -> DataFrame:
     return rows.select(*GOSSIP_PEERS.columns, *FILE_ORDER)
 
 
-def listed_peers(listing: DataFrame, seen_at: datetime) -> DataFrame:
-    """Rows of ``gossip_peers`` from a tabular listing, such as a CSV file, of one moment.
+def listed_peers(records: DataFrame) -> DataFrame:
+    """Rows of ``gossip_peers`` from listing records, each a map of variants named ``record``.
 
-    Each column is taken from under its heading if the listing has that, nulls included, and else
-    from under its own name. An identity that is listed twice keeps its greatest values.
+    A column is taken from under its display name if the record has that, even as null, and else
+    from under its own name. Records without a fitting identity and address are skipped.
     """
 
-    def text_of(column: str) -> Column:
-        names = [name for name in (LISTING_HEADINGS[column], column) if name in listing.columns]
-        return (listing[names[0]] if names else F.lit(None)).cast("string")
+    def field(column: str) -> Column:
+        return F.coalesce(F.col("record")[feeds.LISTING_HEADINGS[column]], F.col("record")[column])
+
+    ports = {name: field(name).try_cast("string") for name in feeds.GOSSIP_PORT_FIELDS}
+    rows = with_computed(
+        records,
+        **{name: json_string(field(name)) for name in HOST},
+        **{name: whole_number(text, "int") for name, text in ports.items()},
+    )
+    fitting = rows.where(F.length("identity_key").between(1, MAX_IDENTITY_LENGTH)).where(
+        F.length("ip_address").between(1, MAX_ADDRESS_LENGTH)
+    )
+    last = latest_per_key(_by_minute(fitting.drop("record")), GOSSIP_PEERS.key, feeds.ENTRY_ORDER)
+    return last.select(*GOSSIP_PEERS.columns, *FILE_ORDER)
+
 
-    rows = listing.select(
-        *[text_of(name).alias(name) for name in HOST],
-        *[whole_number(text_of(name), "int").alias(name) for name in feeds.GOSSIP_PORT_FIELDS],
+def table_as_records(listing: DataFrame, seen_at: datetime) -> DataFrame:
+    """A tabular listing of one moment, such as a CSV file, as records for ``listed_peers``.
+
+    A table has no order, so a hash of its values decides between the rows of one identity.
+    """
+    row = F.struct("*")
+    return listing.select(
         instant(seen_at).alias("fetched_at"),
         F.lit(None).cast("bigint").alias("file_id"),
+        F.xxhash64(row).alias("entry_no"),
+        F.to_variant_object(row).cast("map<string, variant>").alias("record"),
     )
-    keyed = rows.where(is_present(F.col("identity_key")) & is_present(F.col("ip_address")))
-    return latest_per_key(_by_minute(keyed), GOSSIP_PEERS.key, list(LISTING_HEADINGS))
 
 
 def state_snapshots(screened: DataFrame, zero_as_null: bool = False) -> DataFrame:

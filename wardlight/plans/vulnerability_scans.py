@@ -5,11 +5,14 @@ A repeated report counts once. Copies are removed last, when the rows are at the
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import scan_profiles, script_rules
 from wardlight.functions.numbers import nan_to_null
+from wardlight.functions.times import instant
 from wardlight.operators.nested import explode_numbered, with_computed
 from wardlight.plans.finding_batches import derived_id, with_finding_defaults
 from wardlight.schemas import HOST, TRACED_FINDINGS
@@ -17,6 +20,9 @@ from wardlight.sources.scan_reports import parse_vulnerability_reports
 
 SCRIPT_KEY = ["report_id", "script_no"]
 
+# What is known of a report before its text is read.
+REPORT_HEAD = ["report_id", "session_id", "scan_type", "scanned_at"]
+
 
 def script_outputs(reports: DataFrame) -> DataFrame:
     """One row per script that ran against the scanned host."""
@@ -112,21 +118,26 @@ def finding_rows(scans: DataFrame) -> DataFrame:
 
 def report_outcomes(scans: DataFrame) -> DataFrame:
     """What a session needs to know about each of its reports."""
-    counted = F.size("findings").alias("findings")
-    return scans.select("report_id", "session_id", "scan_type", "scanned_at", "is_usable", counted)
+    return scans.select(*REPORT_HEAD, "is_usable", F.size("findings").alias("findings"))
+
 
+def session_records(outcomes: DataFrame, failed_at: datetime | None = None) -> DataFrame:
+    """The record of each run, from its reports; one that still waits has a null ``is_usable``.
 
-def closed_sessions(outcomes: DataFrame) -> DataFrame:
-    """The record of each finished run. A malformed report is a failed host, not a failed run."""
+    A run with waiting reports is running or, given ``failed_at``, has failed then. A malformed
+    report is a failed host, not a failed run.
+    """
+    is_done = F.count("is_usable") == F.count("*")
+    status, end = ("failed", instant(failed_at)) if failed_at else ("running", F.lit(None))
     return outcomes.groupBy("session_id").agg(
         F.min_by("scan_type", "report_id").alias("scan_type"),
         F.min("scanned_at").alias("start_time"),
-        F.max("scanned_at").alias("end_time"),
+        F.when(is_done, F.max("scanned_at")).otherwise(end).alias("end_time"),
         F.count("*").cast("int").alias("total_ips"),
         F.count_if("is_usable").cast("int").alias("completed_ips"),
         F.count_if(~F.col("is_usable")).cast("int").alias("failed_ips"),
-        F.sum("findings").cast("int").alias("total_vulnerabilities"),
-        F.lit("completed").alias("status"),
+        F.coalesce(F.sum("findings"), F.lit(0)).cast("int").alias("total_vulnerabilities"),
+        F.when(is_done, "completed").otherwise(status).alias("status"),
     )
 
 

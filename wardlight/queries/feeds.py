@@ -11,7 +11,7 @@ from wardlight.services.history import import_history
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import GOSSIP, METADATA, VALIDATORS, screen_files
 from wardlight.sources.files import read_feed
-from wardlight.sources.tables import read_documents
+from wardlight.sources.tables import read_documents, read_table
 
 
 def gossip_ingest(
@@ -51,7 +51,7 @@ def feed_acceptance_gate(
 ) -> DataFrame:
     """Sort the fetched files into accepted and rejected ones, and return every verdict."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    feeds.gate_files(read_documents(spark, data_dir, FEED_FILES), warehouse)
+    feeds.gate_files(read_table(spark, data_dir, FEED_FILES), warehouse)
     accepted, rejected = (
         warehouse.read(spec).select("file_id", "feed", "size_bytes", "verdict")
         for spec in (feeds.ACCEPTED_FILES, feeds.REJECTED_FILES)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.plans import scores
 from wardlight.queries.validators import scan_targets
 from wardlight.schemas import FINDINGS, OPEN_PORTS, SECURITY_SCORES
-from wardlight.services.history import import_history
+from wardlight.services.history import current_targets, import_history
 from wardlight.services.scores import DAILY_SCORES, backfill_daily_scores, score_and_save
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_table, read_tables
@@ -28,8 +28,9 @@ def security_score_run(
     """Score every target from its latest scans, store the scores, and return the new ones."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     import_history(data_dir, warehouse, [SECURITY_SCORES])
-    targets = scan_targets(spark, data_dir, limit)
-    new_scores, _ = score_and_save(targets, *_scans(spark, data_dir), warehouse, run_time, keep_old)
+    targets = current_targets(data_dir, warehouse, limit)
+    scans = [warehouse.read_or(data_dir, spec) for spec in (OPEN_PORTS, FINDINGS)]
+    new_scores, _ = score_and_save(targets, *scans, warehouse, run_time, keep_old)
     return new_scores
 
 
@@ -61,7 +62,8 @@ def score_history_backfill(
 ) -> DataFrame:
     """Rebuild each host's daily scores from the stored scans, and return the written table."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    backfill_daily_scores(*_scans(spark, data_dir), warehouse)
+    scans = [warehouse.read_or(data_dir, spec) for spec in (OPEN_PORTS, FINDINGS)]
+    backfill_daily_scores(*scans, warehouse)
     return warehouse.read(DAILY_SCORES)
 
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlight.functions.times import instant
+from wardlight.functions.times import TimeRange
 from wardlight.plans import vulnerability_scans as scans
-from wardlight.queries.validators import scan_targets
+from wardlight.plans.sessions import with_stored_findings
+from wardlight.queries.scores import EXAMPLE_RUN_TIME
 from wardlight.schemas import FINDINGS, SCAN_SESSIONS, TRACED_FINDINGS, VULN_REPORTS
 from wardlight.services import vulnerabilities
-from wardlight.services.history import import_history
+from wardlight.services.history import current_targets, import_history
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_documents, read_table
 
 EXAMPLE_STOP = datetime(2025, 3, 22, tzinfo=timezone.utc)
+EXAMPLE_FAILURE = datetime(2025, 3, 22, 5, tzinfo=timezone.utc)
 
 
 def vuln_script_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,7 @@ def vuln_report_ingest(
     warehouse = Warehouse.open(spark, warehouse_dir)
     import_history(data_dir, warehouse, [FINDINGS])
     reports = read_documents(spark, data_dir, VULN_REPORTS)
-    targets = scan_targets(spark, data_dir, limit)
+    targets = current_targets(data_dir, warehouse, limit)
     vulnerabilities.ingest_vulnerability_reports(reports, warehouse, targets)
     return warehouse.read(FINDINGS).drop("id")
 
@@ -80,7 +84,7 @@ def vuln_session_summary(
     warehouse = Warehouse.open(spark, warehouse_dir)
     reports = read_documents(spark, data_dir, VULN_REPORTS)
     outcomes = scans.report_outcomes(scans.vulnerability_scans(reports))
-    vulnerabilities.close_sessions(outcomes, warehouse)
+    vulnerabilities.record_sessions(outcomes, warehouse)
     return warehouse.read(SCAN_SESSIONS).drop("scan_parameters")
 
 
@@ -93,6 +97,33 @@ def vuln_ingest_resume(
     """Load the reports up to a stop, resume with all, and count each report's stored findings."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     reports = read_documents(spark, data_dir, VULN_REPORTS)
-    vulnerabilities.load_findings(reports.where(reports.scanned_at < instant(stop_at)), warehouse)
+    vulnerabilities.ReportLoad(reports, warehouse).save_findings(TimeRange(until=stop_at))
     vulnerabilities.ingest_vulnerability_reports(reports, warehouse)
     return scans.findings_per_report(warehouse.read(TRACED_FINDINGS))
+
+
+def vuln_session_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stop_at: datetime = EXAMPLE_FAILURE,
+    run_time: datetime = EXAMPLE_RUN_TIME,
+) -> DataFrame:
+    """Rehearse a load that is interrupted and restarted, and show the sessions in each phase."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    warehouse.table(FINDINGS).create_if_absent()
+    reports = read_documents(spark, data_dir, VULN_REPORTS)
+
+    def as_stored_now(phase: str) -> DataFrame:
+        sessions = warehouse.read(SCAN_SESSIONS).drop("scan_parameters")
+        counted = with_stored_findings(sessions, warehouse.read(FINDINGS))
+        return counted.select("session_id", F.lit(phase).alias("phase"), *counted.columns[1:])
+
+    first_run = vulnerabilities.ReportLoad(reports, warehouse, run_time=run_time)
+    with suppress(InterruptedError), first_run:
+        started = as_stored_now("started")
+        first_run.save(TimeRange(until=stop_at))
+        raise InterruptedError(f"Stopped before the reports of {stop_at}")
+    interrupted = as_stored_now("interrupted")
+    vulnerabilities.ingest_vulnerability_reports(reports, warehouse, run_time=run_time)
+    return started.union(interrupted).union(as_stored_now("resumed"))

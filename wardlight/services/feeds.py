@@ -10,11 +10,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import narrowed
+from wardlight.operators.latest import best_per_key
 from wardlight.plans import feed_quality, metadata, snapshots
+from wardlight.plans.snapshots import FILE_ORDER
 from wardlight.schemas import FEED_FILES, TRACED_INFO, TRACED_PEERS, TRACED_STATE, TableSpec
-from wardlight.session import cached, side_by_side
+from wardlight.session import cached, checkpoint, side_by_side
 from wardlight.sinks.tables import Warehouse
-from wardlight.sources.feeds import ACCEPTED, GOSSIP, METADATA, VALIDATORS, screen_files
+from wardlight.sources.feeds import (
+    ACCEPTED,
+    GOSSIP,
+    METADATA,
+    VALIDATORS,
+    listing_records,
+    screen_files,
+)
+from wardlight.sources.files import read_feed_files
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +63,11 @@ class Feed:
     table: TableSpec
     snapshots: Callable[..., DataFrame]
 
+    def upsert(self, screened: DataFrame, warehouse: Warehouse, **options: bool) -> int:
+        """Store the files' rows, except where a file fetched later has already given one."""
+        rows = self.snapshots(screened, **options)
+        return warehouse.table(self.table).replace_if_newer(rows, self.table.key, FILE_ORDER)
+
 
 FEEDS = {
     GOSSIP: Feed(TRACED_PEERS, snapshots.peer_snapshots),
@@ -67,25 +83,37 @@ def ingest_feed(name: str, files: DataFrame, warehouse: Warehouse, **options: bo
     metadata feed include the coverage of the whole table.
     """
     feed = FEEDS[name]
-    table = warehouse.table(feed.table)
     with cached(screen_files(files.where(F.col("feed") == name)).drop("body")) as screened:
         written, rejected = side_by_side(
             warehouse.spark,
             [
-                lambda: table.upsert(feed.snapshots(screened, **options)),
+                lambda: feed.upsert(screened, warehouse, **options),
                 lambda: record_rejected(screened, warehouse),
             ],
         )
     figures = {"rows_written": written, "files_newly_rejected": rejected}
     if name == METADATA:
-        figures |= metadata.coverage(table.read()).first().asDict()
+        figures |= metadata.coverage(warehouse.read(feed.table)).first().asDict()
     log.info("%s feed: %s", name, figures)
     return figures
 
 
+def import_peer_listing(path: str, warehouse: Warehouse) -> int:
+    """Upsert the JSON listings at ``path``, each as a snapshot of when its file was modified."""
+    files = read_feed_files(warehouse.spark, path, "peer_listing")
+    record_rejected(screen_files(files), warehouse)
+    return import_peer_records(listing_records(files), warehouse)
+
+
+def import_peer_records(records: DataFrame, warehouse: Warehouse) -> int:
+    """Upsert listing records with display or column names; returns the number of rows written."""
+    rows = snapshots.listed_peers(records)
+    return warehouse.table(TRACED_PEERS).replace_if_newer(rows, TRACED_PEERS.key, FILE_ORDER)
+
+
 def save_peer_listing(listing: DataFrame, seen_at: datetime, warehouse: Warehouse) -> int:
     """Upsert a tabular listing of peers as one snapshot; returns the number of rows written."""
-    return warehouse.table(TRACED_PEERS).upsert(snapshots.listed_peers(listing, seen_at))
+    return import_peer_records(snapshots.table_as_records(listing, seen_at), warehouse)
 
 
 def record_rejected(screened: DataFrame, warehouse: Warehouse) -> int:
@@ -95,17 +123,22 @@ def record_rejected(screened: DataFrame, warehouse: Warehouse) -> int:
 
 
 def gate_files(files: DataFrame, warehouse: Warehouse) -> dict:
-    """Archive accepted files unchanged in a folder per feed, and record the others apart."""
-    with cached(screen_files(files).drop("document")) as screened:
-        sound = screened.where(F.col("verdict") == ACCEPTED).dropDuplicates(["file_id"])
-        accepted, rejected = side_by_side(
-            warehouse.spark,
-            [
-                lambda: warehouse.table(ACCEPTED_FILES).append_missing(sound),
-                lambda: record_rejected(screened, warehouse),
-            ],
-        )
-    return {"files_newly_accepted": accepted, "files_newly_rejected": rejected}
+    """Archive accepted files unchanged in a folder per feed, and record the others apart.
+
+    The verdicts are worked out first, on narrow rows. Only then are the bodies read again, and
+    shuffled once, to drop repeated files.
+    """
+    verdicts = checkpoint(feed_quality.file_verdicts(screen_files(files)))
+    archive = warehouse.table(ACCEPTED_FILES)
+    sound = verdicts.where(F.col("verdict") == ACCEPTED)
+    new = checkpoint(sound.join(archive.read_beside(sound), "file_id", "left_anti"))
+    bodies = narrowed(files.select("file_id", "body"), new, ["file_id"])
+    whole = best_per_key(bodies, ["file_id"], "file_id").join(new, "file_id")
+    _, rejected = side_by_side(
+        warehouse.spark,
+        [lambda: archive.append(whole, gather=False), lambda: record_rejected(verdicts, warehouse)],
+    )
+    return {"files_newly_accepted": new.count(), "files_newly_rejected": rejected}
 
 
 def quarantine_entries(files: DataFrame, warehouse: Warehouse) -> int:

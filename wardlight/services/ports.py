@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import lookup
-from wardlight.plans import port_scans
-from wardlight.schemas import HOST, TRACED_PORTS
+from wardlight.functions.times import ALL_TIME, TimeRange
+from wardlight.operators.joins import lookup, narrowed
+from wardlight.plans import port_scans, report_files
+from wardlight.schemas import HOST, TRACED_PORTS, TableSpec
 from wardlight.session import checkpoint
 from wardlight.sinks.tables import Warehouse
+from wardlight.sources.files import read_report_files
 
 log = logging.getLogger(__name__)
 
+PORT_FILES = TableSpec(
+    "port_report_files",
+    {
+        "report_id": "bigint",
+        "path": "string",
+        "scanned_at": "timestamp",
+        "ip_address": "string",
+        "format": "string",
+        "outcome": "string",
+        "open_ports": "array<struct<port: int, protocol: string, service: string>>",
+    },
+    key=("report_id",),
+    day_of="scanned_at",
+)
+
 
 def ingest_port_reports(
     reports: DataFrame,
@@ -28,7 +46,56 @@ def ingest_port_reports(
     A scan that finds nothing open changes nothing, unless ``clear_closed`` lets it empty its
     host's day. With ``keep_old`` nothing is removed, and the ports of every scan are added.
     """
-    scans = checkpoint(lookup(port_scans.port_scans(reports), targets, HOST, "left_semi"))
+    targets = checkpoint(targets.select(*HOST))
+    parsed = port_scans.port_scans(narrowed(reports, targets, HOST))
+    scans = checkpoint(lookup(parsed, targets, HOST, "left_semi"))
+    return _save_scans(scans, warehouse, keep_old, clear_closed)
+
+
+def load_port_report_folder(
+    path: str,
+    targets: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    keep_old: bool = False,
+    period: TimeRange = ALL_TIME,
+) -> dict:
+    """Like ``ingest_port_reports``, for a folder of ``<address>.xml`` and ``<address>.json`` files.
+
+    The scans are dated ``run_time``, or else by their files, and must lie in ``period``. The table
+    ``port_report_files`` records what became of every file.
+    """
+    files = read_report_files(warehouse.spark, path, run_time).where(period.holds("scanned_at"))
+    outcomes = checkpoint(report_files.port_file_outcomes(files, targets))
+    figures = _save_scans(report_files.port_scans_of_files(outcomes, targets), warehouse, keep_old)
+    warehouse.table(PORT_FILES).upsert(outcomes)
+    return figures | {"files": dict(sorted(outcomes.groupBy("outcome").count().collect()))}
+
+
+def describe_port_files(warehouse: Warehouse) -> DataFrame:
+    """Every recorded file with its outcome, its ports and the number of its stored rows."""
+    saved = warehouse.read(TRACED_PORTS).groupBy("report_id").agg(F.count("*").alias("rows_saved"))
+    counted = warehouse.read(PORT_FILES).join(saved, "report_id", "left")
+    return counted.drop("report_id").fillna(0, "rows_saved")
+
+
+def save_port_batches(reports: DataFrame, warehouse: Warehouse, keep_old: bool = False) -> int:
+    """Store each run as one batch with one time; returns the number of rows written.
+
+    A batch replaces the day of every host that it reached, even one with nothing open. The net
+    effect of all batches is worked out first and written in one job, so none is applied in part.
+    """
+    batched = port_scans.batched_scans(checkpoint(port_scans.port_scans(reports)))
+    table = warehouse.table(TRACED_PORTS)
+    if keep_old:
+        return table.append_keeping_old(port_scans.port_rows(batched, "ts"))
+    standing = checkpoint(port_scans.last_batch_per_day(batched))
+    return table.replace(port_scans.port_rows(standing, "ts"), HOST, also_clear=standing)
+
+
+def _save_scans(
+    scans: DataFrame, warehouse: Warehouse, keep_old: bool, clear_closed: bool = False
+) -> dict:
     found = port_scans.with_open_ports(scans)
     table = warehouse.table(TRACED_PORTS)
     if keep_old:
@@ -45,17 +112,3 @@ def ingest_port_reports(
     figures = counts.first().asDict() | {"ports_saved": saved}
     log.info("port reports: %s", figures)
     return figures
-
-
-def save_port_batches(reports: DataFrame, warehouse: Warehouse, keep_old: bool = False) -> int:
-    """Store each run as one batch with one time; returns the number of rows written.
-
-    A batch replaces the day of every host that it reached, even one with nothing open. The net
-    effect of all batches is worked out first and written in one job, so none is applied in part.
-    """
-    batched = port_scans.batched_scans(checkpoint(port_scans.port_scans(reports)))
-    table = warehouse.table(TRACED_PORTS)
-    if keep_old:
-        return table.append_keeping_old(port_scans.port_rows(batched, "ts"))
-    standing = checkpoint(port_scans.last_batch_per_day(batched))
-    return table.replace(port_scans.port_rows(standing, "ts"), HOST, also_clear=standing)

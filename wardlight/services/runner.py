@@ -7,7 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 
 from wardlight import schemas
 from wardlight.functions.scan_profiles import FALLBACK_PROFILE
-from wardlight.functions.times import instant
+from wardlight.functions.times import TimeRange
 from wardlight.plans.targets import select_targets
 from wardlight.services.feeds import ingest_feed
-from wardlight.services.ports import ingest_port_reports
+from wardlight.services.ports import ingest_port_reports, load_port_report_folder
 from wardlight.services.scores import score_and_save
-from wardlight.services.vulnerabilities import ingest_vulnerability_reports
+from wardlight.services.vulnerabilities import (
+    ingest_vulnerability_reports,
+    load_vulnerability_report_folder,
+)
 from wardlight.session import checkpoint
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources import files
 from wardlight.sources.feeds import GOSSIP, METADATA, VALIDATORS
-from wardlight.sources.tables import read_documents
+from wardlight.sources.tables import over_all_cores, read_table
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +123,11 @@ class Run:
             succeeded, details = False, f"{type(error).__name__}: {error}"
         seconds = time.monotonic() - clock
         outcome = Outcome(self.run_id, service, started_at, seconds, succeeded, details)
-        self._record(outcome)
+        try:
+            self._record(outcome)
+        except Exception as error:
+            log.exception("The outcome of the %s service was not recorded", service)
+            return replace(outcome, succeeded=False, details=f"{details}; not recorded: {error}")
         return outcome
 
     def _record(self, outcome: Outcome) -> None:
@@ -131,25 +138,22 @@ class Run:
     def _load_feed(self, feed: str) -> dict:
         self._selected = None
         fetched = files.read_feed(self.warehouse.spark, self.data_dir, feed, self.path)
-        return ingest_feed(feed, self._recent(fetched, "fetched_at"), self.warehouse)
+        return ingest_feed(feed, fetched.where(self._period.holds("fetched_at")), self.warehouse)
 
     def _load_ports(self) -> dict:
-        targets = self._targets()
-        if self.path is None:
-            reports = self._raw(schemas.PORT_REPORTS)
-        else:
-            reports = files.read_port_report_files(self.path, targets)
-        reports = self._recent(reports, "scanned_at")
-        return ingest_port_reports(reports, targets, self.warehouse, self.keep_old)
+        where = self._targets(), self.warehouse
+        if self.path:
+            return load_port_report_folder(self.path, *where, None, self.keep_old, self._period)
+        return ingest_port_reports(self._raw(schemas.PORT_REPORTS), *where, self.keep_old)
 
     def _load_vulnerabilities(self) -> dict:
         targets = self._targets()
-        if self.path is None:
-            reports = self._raw(schemas.VULN_REPORTS)
-        else:
-            reports = files.read_vulnerability_report_files(self.path, targets, self.scan_type)
-        reports = self._recent(reports, "scanned_at")
-        return ingest_vulnerability_reports(reports, self.warehouse, targets)
+        if self.path:
+            return load_vulnerability_report_folder(
+                self.path, targets, self.warehouse, self.scan_type, self._period
+            )
+        reports = self._raw(schemas.VULN_REPORTS)
+        return ingest_vulnerability_reports(reports, self.warehouse, targets, self.run_time)
 
     def _score(self) -> dict:
         scans = map(self.warehouse.read, (schemas.OPEN_PORTS, schemas.FINDINGS))
@@ -166,7 +170,8 @@ class Run:
         return self._selected
 
     def _raw(self, spec: schemas.TableSpec) -> DataFrame:
-        return read_documents(self.warehouse.spark, self.data_dir, spec)
+        return over_all_cores(read_table(self.warehouse.spark, self.data_dir, spec, self._period))
 
-    def _recent(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows if self.since is None else rows.where(F.col(column) >= instant(self.since))
+    @property
+    def _period(self) -> TimeRange:
+        return TimeRange(self.since)

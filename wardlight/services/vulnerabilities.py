@@ -1,17 +1,24 @@
-"""The vulnerability service: scan reports in, findings appended, sessions closed."""
+"""The vulnerability service: scan reports in, findings appended, sessions recorded."""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import lookup
-from wardlight.plans import finding_batches, sessions, vulnerability_scans
-from wardlight.schemas import HOST, SCAN_SESSIONS, TRACED_FINDINGS, TableSpec
+from wardlight.functions.times import ALL_TIME, TimeRange
+from wardlight.operators.joins import lookup, narrowed
+from wardlight.plans import finding_batches, report_files, sessions, vulnerability_scans
+from wardlight.plans.vulnerability_scans import REPORT_HEAD
+from wardlight.schemas import HOST, SCAN_SESSIONS, SESSION_EVENTS, TRACED_FINDINGS, TableSpec
 from wardlight.session import checkpoint
 from wardlight.sinks.tables import Warehouse
+from wardlight.sources.files import read_report_files
 
 log = logging.getLogger(__name__)
 
@@ -34,58 +41,133 @@ REJECTED_BATCHES = TableSpec(
     key=("batch_id",),
     day_of="ts",
 )
+DECIDING_EVENTS = replace(
+    SESSION_EVENTS, name="deciding_session_events", key=("session_id",), day_of=None
+)
 
-# What a session is given when it is created, and keeps.
+# What a session is given by its first create event.
 CREATION_FIELDS = ("scan_type", "start_time", "total_ips", "scan_parameters")
 
 
+class ReportLoad:
+    """A load of the reports, of ``targets`` or of all hosts, that are not loaded yet.
+
+    As a context manager it keeps the sessions true. They are ``running`` from its start, follow
+    each ``save``, and if an error ends the block, the unfinished ones have ``failed`` at
+    ``run_time``. ``parse`` turns reports into scans with ``is_usable`` and ``findings``.
+    """
+
+    def __init__(
+        self,
+        reports: DataFrame,
+        warehouse: Warehouse,
+        targets: DataFrame | None = None,
+        run_time: datetime | None = None,
+        parse: Callable[[DataFrame], DataFrame] = vulnerability_scans.vulnerability_scans,
+    ):
+        self.figures = Counter(findings_saved=0, reports_loaded=0, reports_failed=0)
+        self._reports, self._warehouse, self._parse = reports, warehouse, parse
+        self._run_time = run_time
+        self._ledger = warehouse.table(LOADED_REPORTS)
+        self._findings = warehouse.table(TRACED_FINDINGS)
+        wanted = reports if targets is None else lookup(reports, targets, HOST, "left_semi")
+        self._planned = checkpoint(wanted.select(*REPORT_HEAD).distinct())
+
+    def __enter__(self) -> ReportLoad:
+        self._record_sessions()
+        return self
+
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        if error_type:
+            failed = self._record_sessions(self._run_time or datetime.now(timezone.utc))
+            log.error("The vulnerability load stopped; %d sessions have failed", failed)
+
+    def save(self, period: TimeRange = ALL_TIME) -> None:
+        """Load the missing reports of a period, and bring their sessions up to date."""
+        self.save_findings(period)
+        self.figures.update(sessions_closed=self._record_sessions())
+
+    def save_findings(self, period: TimeRange = ALL_TIME) -> None:
+        """Append the findings of the missing reports of a period, exactly once.
+
+        A report is entered as loaded only after its findings are stored. After a stop between the
+        two writes, the findings that did arrive are recognised by their report and script number.
+        """
+        missing = self._planned.where(period.holds("scanned_at"))
+        if self._ledger.has_partitions():
+            loaded = self._ledger.read_beside(missing)
+            missing = checkpoint(missing.join(loaded, "report_id", "left_anti"))
+        parsed = self._parse(self._reports_near(missing))
+        scans = checkpoint(parsed.join(missing.select("report_id"), "report_id", "left_semi"))
+        self.figures.update(
+            findings_saved=self._findings.append_missing(vulnerability_scans.finding_rows(scans)),
+            reports_loaded=self._ledger.append_missing(vulnerability_scans.report_outcomes(scans)),
+            reports_failed=scans.where(~F.col("is_usable")).count(),
+        )
+
+    def _reports_near(self, missing: DataFrame) -> DataFrame:
+        """At least the missing reports, picked at the scan so that no text is shuffled."""
+        times = F.unix_micros("scanned_at")
+        span = missing.agg(F.min(times), F.max(times)).first()
+        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in span)
+        in_span = self._reports.where(F.col("scanned_at").between(first, last))
+        return narrowed(in_span, missing, ["report_id"])
+
+    def _record_sessions(self, failed_at: datetime | None = None) -> int:
+        """A session's reports are those planned here and those that any load has entered."""
+        loaded = self._ledger.read_partitions([])
+        if self._ledger.has_partitions():
+            own = self._planned.select("session_id").distinct()
+            loaded = lookup(self._ledger.read(), own, ["session_id"], "left_semi")
+        outcomes = self._planned.join(loaded, REPORT_HEAD, "full")
+        return record_sessions(outcomes, self._warehouse, failed_at)
+
+
 def ingest_vulnerability_reports(
-    reports: DataFrame, warehouse: Warehouse, targets: DataFrame | None = None
+    reports: DataFrame,
+    warehouse: Warehouse,
+    targets: DataFrame | None = None,
+    run_time: datetime | None = None,
 ) -> dict:
     """Load the reports that are not loaded yet and close their sessions."""
-    figures = load_findings(reports, warehouse, targets)
-    loaded = lookup(
-        warehouse.read(LOADED_REPORTS),
-        reports.select("session_id").distinct(),
-        ["session_id"],
-        "left_semi",
-    )
-    figures["sessions_closed"] = close_sessions(loaded, warehouse)
-    log.info("vulnerability reports: %s", figures)
-    return figures
+    return _complete(ReportLoad(reports, warehouse, targets, run_time))
 
 
-def load_findings(
-    reports: DataFrame, warehouse: Warehouse, targets: DataFrame | None = None
+def load_vulnerability_report_folder(
+    path: str,
+    targets: DataFrame,
+    warehouse: Warehouse,
+    scan_type: str,
+    period: TimeRange = ALL_TIME,
 ) -> dict:
-    """Append the findings of new reports, of ``targets`` or of all hosts, exactly once.
+    """Like ``ingest_vulnerability_reports``, for ``<address>.xml`` files; a folder is a session."""
+    files = read_report_files(warehouse.spark, path).where(period.holds("scanned_at"))
+    scans = checkpoint(report_files.vulnerability_scans_of_files(files, targets, scan_type))
+    figures = _complete(ReportLoad(scans, warehouse, parse=lambda parsed: parsed))
+    return figures | {"files_skipped": files.count() - scans.select("path").distinct().count()}
 
-    A report is entered as loaded only after its findings are stored, and is never parsed again.
-    After a stop between the two writes, the findings that did arrive are recognised by their
-    report and script number.
-    """
-    loaded = warehouse.table(LOADED_REPORTS)
-    if loaded.has_partitions():
-        reports = lookup(reports, loaded.read_beside(reports), ["report_id"], "left_anti")
-    scans = vulnerability_scans.vulnerability_scans(reports)
-    scans = checkpoint(scans if targets is None else lookup(scans, targets, HOST, "left_semi"))
-
-    saved = warehouse.table(TRACED_FINDINGS).append_missing(vulnerability_scans.finding_rows(scans))
-    return {
-        "findings_saved": saved,
-        "reports_loaded": loaded.append_missing(vulnerability_scans.report_outcomes(scans)),
-        "reports_failed": scans.where(~F.col("is_usable")).count(),
-    }
 
-
-def close_sessions(outcomes: DataFrame, warehouse: Warehouse) -> int:
+def record_sessions(
+    outcomes: DataFrame, warehouse: Warehouse, failed_at: datetime | None = None
+) -> int:
     """Upsert the record of each session from all its reports; returns how many changed."""
-    return _patch_sessions(vulnerability_scans.closed_sessions(outcomes), warehouse)
+    records = vulnerability_scans.session_records(outcomes, failed_at)
+    return _patch_sessions(records, warehouse, as_given=["end_time"])
 
 
 def apply_session_events(events: DataFrame, warehouse: Warehouse) -> int:
-    """Create sessions and change the fields that updates give; returns how many changed."""
-    return _patch_sessions(sessions.fold_events(events), warehouse, fixed=CREATION_FIELDS)
+    """Create sessions and change the fields that updates give; returns how many changed.
+
+    The few events that decide each session are kept, so it does not matter in which order or in
+    which portions the events are applied.
+    """
+    kept = warehouse.table(DECIDING_EVENTS)
+    deciding = checkpoint(sessions.deciding_events(events))
+    if kept.has_partitions():
+        known = kept.read_matching(deciding, DECIDING_EVENTS.key)
+        deciding = checkpoint(sessions.deciding_events(deciding.unionByName(known)))
+    kept.replace(deciding, DECIDING_EVENTS.key)
+    return _patch_sessions(sessions.fold_events(deciding), warehouse, as_given=CREATION_FIELDS)
 
 
 def save_finding_batches(results: DataFrame, warehouse: Warehouse, keep_old: bool = False) -> dict:
@@ -105,6 +187,13 @@ def save_finding_batches(results: DataFrame, warehouse: Warehouse, keep_old: boo
     return figures
 
 
-def _patch_sessions(patches: DataFrame, warehouse: Warehouse, fixed: tuple[str, ...] = ()) -> int:
+def _complete(load: ReportLoad) -> dict:
+    with load:
+        load.save()
+    log.info("vulnerability reports: %s", dict(load.figures))
+    return dict(load.figures)
+
+
+def _patch_sessions(patches: DataFrame, warehouse: Warehouse, as_given: Sequence[str]) -> int:
     table, patches = warehouse.table(SCAN_SESSIONS), checkpoint(patches)
-    return table.upsert(sessions.patch_sessions(table.read_beside(patches), patches, fixed))
+    return table.upsert(sessions.patch_sessions(table.read_beside(patches), patches, as_given))

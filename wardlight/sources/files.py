@@ -1,20 +1,26 @@
 """Documents as collectors and scanners leave them on disk, one per file.
 
 ``path`` is a file, a folder or a glob. A document counts as made when its file was last modified.
-Its id is derived from the file's path and that time, so reading it again yields the same row.
+Its id is derived from the file's path and that time, so reading it again yields the same row. Spark
+lists neither empty files nor those whose names begin with a dot or an underscore.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.scan_profiles import FALLBACK_PROFILE
-from wardlight.schemas import FEED_FILES, PORT_REPORTS, VULN_REPORTS
+from wardlight.functions.times import instant
+from wardlight.schemas import FEED_FILES
 from wardlight.sources.feeds import METADATA
 from wardlight.sources.tables import STRICT_READ, read_documents
 
+_PATH_PARTS = r"(?s)\A(.*)/([^/]*?)(?:\.([^./]*))?\z"
+_HYPHENATED_IPV6 = r"\A\p{XDigit}*+(-[\p{XDigit}.]*+){2,}\z"
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str, path: str | None = None) -> DataFrame:
     """The input of a feed service: the JSON files at ``path``, or else the ``feed_files`` table.
@@ -42,41 +48,24 @@ def read_feed_files(spark: SparkSession, path: str, feed: str, collector_id: int
     )
 
 
-def read_port_report_files(path: str, targets: DataFrame) -> DataFrame:
-    """XML reports named ``<address>.xml``, one folder per run, as rows of ``port_reports``."""
-    nothing = F.lit(None).cast("string")
-    columns = {
-        "run_id": F.xxhash64("folder"),
-        "success": F.lit(True),
-        "json_data": nothing,
-        "error_text": nothing,
-    }
-    return _report_files(path, targets).withColumns(columns).select(*PORT_REPORTS.columns)
-
-
-def read_vulnerability_report_files(
-    path: str, targets: DataFrame, scan_type: str = FALLBACK_PROFILE
+def read_report_files(
+    spark: SparkSession, path: str, scanned_at: datetime | None = None
 ) -> DataFrame:
-    """XML reports named ``<address>.xml``, one folder per session, as rows of ``vuln_reports``."""
-    as_uuid = F.regexp_replace(F.md5("folder"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
-    columns = {"session_id": as_uuid, "scan_type": F.lit(scan_type)}
-    return _report_files(path, targets).withColumns(columns).select(*VULN_REPORTS.columns)
-
-
-def _report_files(path: str, targets: DataFrame) -> DataFrame:
-    """A scanner knows no identities, so a file speaks for every target on its address."""
-    layout = r"^(.*)/([^/]+)\.xml$"
-    files = _whole_files(targets.sparkSession, path).select(
-        F.regexp_extract("path", layout, 1).alias("folder"),
-        # Hadoop paths cannot hold colons, so IPv6 addresses are written with hyphens.
-        F.translate(F.regexp_extract("path", layout, 2), "-", ":").alias("ip_address"),
-        F.col("modified_at").alias("scanned_at"),
-        F.lit(None).cast("double").alias("scan_seconds"),
-        F.col("text").alias("xml_data"),
+    """Every scanner file, named ``<address>.<format>``, with its ``text``; one folder is one run.
+
+    Hadoop paths cannot hold colons, so an IPv6 address is written with hyphens or with percent
+    escapes. ``scanned_at`` replaces the times at which the files were modified.
+    """
+    folder, name, extension = (F.regexp_extract("path", _PATH_PARTS, i) for i in (1, 2, 3))
+    address = F.when(name.rlike(_HYPHENATED_IPV6), F.translate(name, "-", ":"))
+    return _whole_files(spark, path).select(
+        "path",
+        folder.alias("folder"),
+        F.coalesce(address, F.try_url_decode(name), name).alias("ip_address"),
+        extension.alias("format"),
+        (instant(scanned_at) if scanned_at else F.col("modified_at")).alias("scanned_at"),
+        "text",
     )
-    reports = files.where(F.col("ip_address") != "").join(targets, "ip_address")
-    report_id = F.xxhash64("folder", "ip_address", "identity_key", "scanned_at")
-    return reports.withColumn("report_id", report_id)
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
