@@ -6,9 +6,15 @@ import re
 
 import pytest
 
+from tests.support import FLAW, frame, scan_xml
 from wardlight import schemas
 from wardlight.catalog import all_queries
+from wardlight.operators.joins import BROADCAST_BYTES_SETTING
 from wardlight.plans import feed_quality, port_scans, snapshots, vulnerability_scans
+from wardlight.queries.validators import scan_targets
+from wardlight.services.feeds import gate_files
+from wardlight.services.ports import load_port_report_folder
+from wardlight.services.vulnerabilities import ReportLoad, load_vulnerability_report_folder
 from wardlight.sources.feeds import screen_files
 from wardlight.sources.tables import read_table
 
@@ -45,7 +51,7 @@ def shuffled_columns(plan: str) -> set[str]:
 )
 def test_a_feed_file_is_parsed_once_and_never_shuffled(spark, sample_dir, plan_of, plan):
     text = plan_of(plan(screen_files(read_table(spark, sample_dir, schemas.FEED_FILES))))
-    assert text.count("parseJson") == 1
+    assert text.count("parseJson(concat([, body") == 1
     assert shuffled_columns(text) & {"file_id", "body", "document"} == {"file_id"}
 
 
@@ -68,6 +74,7 @@ def test_scoring_reads_only_the_columns_that_it_needs(spark, sample_dir, plan_of
     text = plan_of(all_queries()["score_run_summary"](spark, sample_dir))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", text))))
     assert read == {"ip_address", "identity_key", "ts", "activated_stake", "port", "protocol"}
+    assert text.count("ReadSchema") == 4
 
 
 def test_a_lookup_by_key_reaches_the_scan(spark, sample_dir, plan_of):
@@ -85,6 +92,64 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(spark, sample_dir, plan
 @pytest.mark.parametrize(
     "name", ["validator_details", "scan_coverage_gaps", "stake_at_risk", "findings_by_version"]
 )
-def test_joins_are_on_equal_keys_and_nothing_runs_in_python(spark, sample_dir, plan_of, name):
+def test_joins_are_on_equal_keys_and_only_refused_texts_reach_python(
+    spark, sample_dir, plan_of, name
+):
     text = plan_of(all_queries()[name](spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|Pandas", text)
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|BatchEvalPython|Pandas", text)
+    assert text.count(") ArrowEvalPython") == text.count("[read_refused(_refused#")
+
+
+@pytest.fixture
+def executed_plans(spark, plan_of, settings, monkeypatch) -> list[str]:
+    """The plans of all that gets checkpointed or written, when nothing can be broadcast."""
+    settings({BROADCAST_BYTES_SETTING: "0"})
+    plans, frames = [], type(spark.range(0))
+
+    def recorded(action):
+        def record_and_act(rows):
+            execution = rows._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return action(rows)
+
+        return record_and_act
+
+    monkeypatch.setattr(frames, "checkpoint", recorded(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    return plans
+
+
+def test_a_resumed_load_shuffles_no_report(spark, odd_dir, warehouse, executed_plans):
+    reports = read_table(spark, odd_dir, schemas.VULN_REPORTS)
+    for part in reports.where("report_id % 2 = 0"), reports:
+        ReportLoad(part, warehouse, scan_targets(spark, odd_dir)).save_findings()
+    text = "".join(executed_plans)
+    assert text.count("from_xml") == 2 and "xml_data" not in shuffled_columns(text)
+
+
+def test_the_gate_shuffles_bodies_once_and_saves_them_only_in_the_archive(
+    spark, odd_dir, warehouse, executed_plans
+):
+    gate_files(read_table(spark, odd_dir, schemas.FEED_FILES), warehouse)
+    exchanges = re.findall(r"\) Exchange\nInput .*", "".join(executed_plans))
+    assert sum("body#" in exchange for exchange in exchanges) == 1
+    assert sum("body#" in plan.rpartition("Output [")[2] for plan in executed_plans) == 1
+
+
+def test_a_file_on_a_shared_address_is_parsed_before_it_meets_its_targets(
+    spark, warehouse, tmp_path, executed_plans
+):
+    report = tmp_path / "10.0.0.1.xml"
+    report.write_text(scan_xml(22, scripts=FLAW))
+    hosts = [{"ip_address": "10.0.0.1", "identity_key": key} for key in "abc"]
+    targets = frame(spark, schemas.GOSSIP_PEERS, hosts)
+    assert load_port_report_folder(str(report), targets, warehouse)["ports_saved"] == 3
+    figures = load_vulnerability_report_folder(str(report), targets, warehouse, "quick")
+    assert figures["findings_saved"] == 3
+    assert not shuffled_columns("".join(executed_plans)) & {"content", "text", "xml_data"}
+
+
+@pytest.mark.parametrize("name", ["delinquency_episodes", "validator_version_history"])
+def test_sliced_runs_read_their_source_once(spark, odd_dir, tiny_slices, executed_plans, name):
+    all_queries()[name](spark, odd_dir).checkpoint()
+    assert len(executed_plans) > 1 and "".join(executed_plans).count("ReadSchema") == 1

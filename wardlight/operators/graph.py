@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.joins import lookup
+from wardlight.operators.joins import broadcast_if_small, lookup
 from wardlight.session import checkpoint
 
 # A search along a long chain saves what it has reached this often, to keep its plan small.
@@ -53,31 +53,32 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with the least ``hops`` and the least such ``source``.
 
-    This is a breadth-first search from all sources at once. Links with a single node stay out, and
-    a membership leaves as soon as its node is reached, so each step has less to work on.
+    This is a breadth-first search from all sources at once. The memberships are saved once, without
+    the links of a single node. A hop writes only the links and nodes that it reaches, and while
+    those are few enough to broadcast, it shuffles no membership either.
     """
-    start = checkpoint(sources.select("node", F.col("node").alias("source")).distinct())
+    frontier = checkpoint(sources.select("node", F.col("node").alias("source")).distinct())
     memberships = checkpoint(memberships.select("node", "link").distinct())
     shared = memberships.groupBy("link").count().where(F.col("count") > 1)
-    leading_on = lookup(memberships, shared, ["link"], "left_semi")
-    state = checkpoint(lookup(leading_on, start, ["node"], "left"))
-    reached = start.withColumn("hops", F.lit(0))
+    memberships = checkpoint(lookup(memberships, shared, ["link"], "left_semi"))
 
+    def beyond(current: DataFrame, behind: DataFrame) -> DataFrame:
+        """Nodes and links alternate, so what a step meets is either new or one step behind."""
+        (here, _), (there, _) = current.columns, behind.columns
+        met = lookup(memberships, broadcast_if_small(current), [here])
+        least = met.groupBy(there).agg(F.min("source").alias("source"))
+        return checkpoint(least.join(behind, there, "left_anti"))
+
+    links = memberships.join(frontier, "node").select("link", "source").limit(0)
+    reached = frontier.withColumn("hops", F.lit(0))
     for hops in count(1):
-        frontier = state.where(F.col("source").isNotNull())
+        links = beyond(frontier, links)
+        frontier = beyond(links, frontier)
         if frontier.isEmpty():
-            break
-        waiting = state.where(F.col("source").isNull()).drop("source")
-        touched = frontier.groupBy("link").agg(F.min("source").alias("source"))
-        found = (
-            lookup(waiting, touched, ["link"]).groupBy("node").agg(F.min("source").alias("source"))
-        )
-        state = checkpoint(lookup(waiting, found, ["node"], "left"))
-        arrivals = state.select("node", "source", F.lit(hops).alias("hops")).dropna()
-        reached = reached.unionByName(arrivals)
+            return reached
+        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
         if hops % STEPS_PER_PLAN == 0:
-            reached = checkpoint(reached.distinct())
-    return reached.distinct()
+            reached = checkpoint(reached)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

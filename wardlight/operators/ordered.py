@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wardlight.session import shuffle_width
+from wardlight.operators.joins import lookup
+from wardlight.session import checkpoint, shuffle_width
 
 # Groups of up to this many rows are never cut.
 MIN_SLICE_ROWS_SETTING = "spark.wardlight.minSliceRows"
@@ -94,7 +95,10 @@ class OrderedGroups:
         return self._cuts is not None
 
     def annotate(self, rows: DataFrame, *steps: Mapping[str, Running]) -> DataFrame:
-        """``rows`` with a column for each window function; a step may use those of earlier ones."""
+        """``rows`` with a column for each window function; a step may use those of earlier ones.
+
+        Sliced rows are saved between the steps, so they should hold only the columns needed.
+        """
         if self._cuts is None:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             for columns in steps:
@@ -105,6 +109,8 @@ class OrderedGroups:
         slice_key = F.struct(*self._keys, "_slice")
         window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
         for columns in steps:
+            # A step reads its input twice: for the summaries and for the window.
+            rows = checkpoint(rows)
             inherited = F.broadcast(self._inherited(rows, slice_key, columns))
             joined = rows.join(inherited, slice_key == F.col("_slice_key"), "left")
             rows = _evaluate(joined, window, columns, F.col("_inherited").getField)
@@ -135,6 +141,17 @@ def annotate(
     return OrderedGroups(rows, keys, order).annotate(rows, columns)
 
 
+def with_shared_rank(rows: DataFrame, value: str, rank: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows with a greater ``value``, null where that is null.
+
+    Only the distinct values are sorted, so any number of rows may tie.
+    """
+    tiers = rows.dropna(subset=value).groupBy(value).count().withColumn("descending", -F.col(value))
+    counted = annotate(tiers, [], ["descending"], so_far=running_sum(F.col("count")))
+    ranks = counted.select(value, (F.col("so_far") - F.col("count") + 1).alias(rank))
+    return lookup(rows, ranks, [value], "left")
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """``count`` sorted ``points`` on the scale of ``position``, and the rows that they apply to."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.display import or_unknown
 from wardlight.operators.joins import lookup
 from wardlight.operators.latest import best_per_key, latest_snapshot
-from wardlight.operators.ordered import annotate, running_sum
+from wardlight.operators.ordered import with_shared_rank
 from wardlight.operators.timelines import compare_snapshots
 from wardlight.schemas import HOST
 from wardlight.session import checkpoint
@@ -68,13 +68,13 @@ def exposure_ranking(targets: DataFrame, ports: DataFrame) -> DataFrame:
         .join(usual.drop("validators"), ENDPOINT)
     )
     share = F.col("validators") / targets.select(F.count("*")).scalar()
-    return lookup(endpoints, _ranks_of_counts(endpoints), ["validators"]).select(
+    return with_shared_rank(endpoints, "validators", "exposure_rank").select(
         *ENDPOINT,
         "validators",
         "addresses",
         share.alias("target_share"),
         "usual_service",
-        "exposure_rank",
+        F.col("exposure_rank").cast("int"),
     )
 
 
@@ -104,11 +104,3 @@ def frequent_port_sets(
         F.col("freq").alias("hosts"),
         (F.col("freq") / all_hosts).alias("support"),
     )
-
-
-def _ranks_of_counts(endpoints: DataFrame) -> DataFrame:
-    """The shared rank of each number of validators; ties are counted, not sorted."""
-    tiers = endpoints.groupBy("validators").count().withColumn("descending", -F.col("validators"))
-    ranked = annotate(tiers, [], ["descending"], so_far=running_sum(F.col("count")))
-    rank = F.col("so_far") - F.col("count") + 1
-    return ranked.select("validators", rank.cast("int").alias("exposure_rank"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import scoring
 from wardlight.functions.times import instant, utc_day
-from wardlight.operators.latest import best_per_key, first_in_order, latest_snapshot
+from wardlight.operators.latest import best_per_key, first_in_order
 from wardlight.schemas import HOST, SECURITY_SCORES
 from wardlight.session import checkpoint
 
@@ -18,9 +18,9 @@ SCORE_VALUES = tuple(name for name in SECURITY_SCORES.columns if name not in (*H
 
 def port_counts(ports: DataFrame) -> DataFrame:
     """Per host: ``ports_ts`` of its newest port scan and the distinct (port, protocol) in it."""
-    newest = latest_snapshot(ports.select(*HOST, "ts", "port", "protocol"), HOST).distinct()
-    return newest.groupBy(*HOST).agg(
-        F.max("ts").alias("ports_ts"), F.count("*").cast("int").alias("open_ports_count")
+    scans = ports.select(*HOST, "ts", "port", "protocol").distinct().groupBy(*HOST, "ts").count()
+    return scans.groupBy(*HOST).agg(
+        F.max("ts").alias("ports_ts"), F.max_by("count", "ts").cast("int").alias("open_ports_count")
     )
 
 
