@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.display import or_unknown
@@ -82,6 +82,35 @@ def lifetimes(findings: DataFrame) -> DataFrame:
     )
 
 
+def survival_curves(findings: DataFrame) -> DataFrame:
+    """Per severity and age in days: the Kaplan-Meier estimate of the share of cases still open.
+
+    A case is one vulnerability on one host, with the gravest severity that it ever had. One that
+    has not been seen fixed is censored at its age. The windows run over one row per calendar day.
+    """
+    case = [*HOST, "vulnerability_id"]
+    gravest_first = "high", "medium", "low"
+    had = [F.when(F.bool_or(F.col("severity") == level), level) for level in gravest_first]
+    severities = findings.groupBy(*case).agg(F.coalesce(*had, F.lit("info")).alias("severity"))
+    ages = (
+        lifetimes(findings)
+        .join(severities, case)
+        .groupBy("severity", F.floor("days_open").cast("int").alias("age_days"))
+        .agg(F.count("*").alias("cases"), F.count("fixed_at").alias("fixed_cases"))
+    )
+    curve = Window.partitionBy("severity")
+    at_risk = F.sum("cases").over(curve.orderBy(F.desc("age_days")))
+    still_open = 1 - F.col("fixed_cases") / F.col("at_risk")
+    return ages.withColumn("at_risk", at_risk).select(
+        "severity",
+        "age_days",
+        "at_risk",
+        "fixed_cases",
+        (F.col("cases") - F.col("fixed_cases")).alias("censored_cases"),
+        F.product(still_open).over(curve.orderBy("age_days")).alias("open_share"),
+    )
+
+
 def by_version(findings: DataFrame, state: DataFrame) -> DataFrame:
     """Findings per severity and the software version that the validator ran when scanned."""
     scans = findings.groupBy("identity_key", "ts", "severity").count()

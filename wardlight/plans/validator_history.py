@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import nan_to_null
+from wardlight.functions.numbers import STAKE_TOTAL, nan_to_null
 from wardlight.functions.text import is_present
 from wardlight.functions.times import HOUR, floor_time, seconds_between
-from wardlight.operators.ordered import annotate, following, previous, row_number
+from wardlight.operators.ordered import (
+    OrderedGroups,
+    annotate,
+    following,
+    last_known,
+    previous,
+    row_number,
+    with_shared_rank,
+)
 from wardlight.operators.timelines import with_runs
 from wardlight.session import checkpoint
 
+IDENTITY = ["identity_key"]
+
+TIMELINE_COLUMNS = (
+    *("identity_key", "kind", "ts", "valid_to", "version", "previous_version", "samples"),
+    *("activated_stake", "average_skip_rate", "was_delinquent"),
+    *("ip_address", "port", "protocol", "change"),
+)
+
 
 def hourly_points(state: DataFrame) -> DataFrame:
     """One point per validator and UTC hour in which it has a snapshot."""
@@ -26,7 +44,7 @@ def hourly_points(state: DataFrame) -> DataFrame:
 
 def version_periods(state: DataFrame) -> DataFrame:
     """The periods in which each validator ran one version; rows without a version are ignored."""
-    runs = with_runs(state.dropna(subset="version"), ["identity_key"], "version")
+    runs = with_runs(state.select("identity_key", "ts", "version").dropna(), IDENTITY, "version")
     return (
         runs.groupBy("identity_key", F.col("run_start").alias("valid_from"), "version")
         .agg(
@@ -38,9 +56,56 @@ def version_periods(state: DataFrame) -> DataFrame:
     )
 
 
+def timeline(hours: DataFrame, versions: DataFrame, port_changes: DataFrame) -> DataFrame:
+    """Hourly points, version periods and port changes in one table, told apart by ``kind``."""
+    kinds = {
+        "hour": hours.withColumnRenamed("hour_start", "ts"),
+        "version": versions.withColumnRenamed("valid_from", "ts"),
+        "port": port_changes,
+    }
+    parts = [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.select(*TIMELINE_COLUMNS)
+
+
+def performance_scorecard(state: DataFrame) -> DataFrame:
+    """Per validator: uptime, skip rate, credits earned, commission raises and change of stake.
+
+    A snapshot's state lasts until the next one, and null values are passed over.
+    """
+    measures = "is_delinquent", "skip_rate", "credits", "activated_stake", "commission"
+    rows = state.select("identity_key", "ts", *measures)
+    paired = OrderedGroups(rows, IDENTITY, ["ts"]).annotate(
+        rows,
+        {"next_ts": following("ts"), "stated_before": previous("commission")},
+        {"known_before": last_known(F.col("stated_before"))},
+    )
+
+    def last_stated(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("ts")))
+
+    def growth(name: str) -> Column:
+        first = F.min_by(name, F.when(F.col(name).isNotNull(), F.col("ts")))
+        return F.when(F.count(name) > 1, last_stated(name).cast(STAKE_TOTAL) - first)
+
+    lasts = F.unix_micros("next_ts") - F.unix_micros("ts")
+    up = F.when(F.col("is_delinquent"), 0).otherwise(lasts)
+    cards = paired.groupBy("identity_key").agg(
+        F.count("*").alias("samples"),
+        F.try_divide(F.sum(up), F.sum(lasts)).alias("uptime"),
+        F.avg(nan_to_null("skip_rate")).alias("average_skip_rate"),
+        growth("credits").alias("credits_earned"),
+        growth("activated_stake").alias("stake_change"),
+        last_stated("commission").alias("commission"),
+        F.count_if(F.col("commission") > F.col("known_before")).alias("commission_raises"),
+    )
+    return with_shared_rank(checkpoint(cards), "credits_earned", "credits_rank")
+
+
 def delinquency_episodes(state: DataFrame) -> DataFrame:
     """Each unbroken run of delinquent snapshots, with its recovery and the stake affected."""
-    runs = with_runs(state.fillna({"is_delinquent": False}), ["identity_key"], "is_delinquent")
+    rows = state.select("identity_key", "ts", "is_delinquent", "activated_stake")
+    runs = with_runs(rows.fillna({"is_delinquent": False}), IDENTITY, "is_delinquent")
     recovered_at = F.max_by("next_ts", "ts")
     return (
         runs.where("is_delinquent")

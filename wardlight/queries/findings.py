@@ -60,6 +60,11 @@ def vulnerability_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.lifetimes(read_table(spark, data_dir, FINDINGS))
 
 
+def time_to_fix_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per severity, the share of vulnerabilities that are still open after each number of days."""
+    return findings.survival_curves(read_table(spark, data_dir, FINDINGS))
+
+
 def findings_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings by the software version that each validator ran when it was scanned."""
     return findings.by_version(*read_tables(spark, data_dir, FINDINGS, VALIDATORS_STATE))

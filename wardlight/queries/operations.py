@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_documents, read_table, read_tables
 
 EXAMPLE_CUTOFF = datetime(2025, 3, 23, tzinfo=timezone.utc)
+EXAMPLE_RETENTION_CUTOFF = date(2025, 3, 15)
 
 
 def run_all_services(
@@ -36,12 +37,25 @@ def run_all_services(
 def history_day_layout(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, sort: bool = False
 ) -> DataFrame:
-    """Lay the six history tables out by day, and return what each day's folder holds."""
+    """Lay the six history tables out by day, and return what each day holds."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     history.copy_by_day(data_dir, warehouse, sort)
     return history.describe_days(warehouse)
 
 
+def history_retention(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = EXAMPLE_RETENTION_CUTOFF,
+) -> DataFrame:
+    """Thin the days before a cutoff to their closing snapshots, and count what each day keeps."""
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    history.import_history(data_dir, warehouse, clean=False)
+    history.thin_old_days(warehouse, cutoff)
+    return history.describe_retention(warehouse)
+
+
 def history_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each history table break each of its required fields and size limits."""
     tables = {spec.name: read_table(spark, data_dir, spec) for spec in schemas.HISTORY_TABLES}

@@ -43,14 +43,9 @@ def validator_details(spark: SparkSession, data_dir: str, identity: str | None =
     return details if identity is None else details.where(details.identity_key == identity)
 
 
-def validator_hourly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validator's state history reduced to one point per hour, for charts."""
-    return validator_history.hourly_points(read_table(spark, data_dir, VALIDATORS_STATE))
-
-
-def validator_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which each validator ran each software version."""
-    return validator_history.version_periods(read_table(spark, data_dir, VALIDATORS_STATE))
+def validator_performance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validators compared by uptime, skip rate, credits, commission raises and stake won."""
+    return validator_history.performance_scorecard(read_table(spark, data_dir, VALIDATORS_STATE))
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
