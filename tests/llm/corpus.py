@@ -19,7 +19,7 @@ ODD_ROWS = [
     (9003, " \n\t\r\x0b\x0c "),
     (9004, "One"),
     (9005, "two WORDS"),
-    (9006, "ÉCOLE école İ ſ K joined too 😀 a\x00b\x1fc\x7fd\x85e"),
+    (9006, "ÉCOLE école İ ſ K\u00a0joined\u2003too 😀 a\x00b\x1fc\x7fd\x85e"),
     (9007, "the same row twice over"),
     (9007, "the same row twice over"),
     (9008, "one text under an id"),

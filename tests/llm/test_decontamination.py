@@ -43,7 +43,8 @@ def test_report_equals_exhaustive_search(spark, settings, chance, slop, broadcas
     settings({BROADCAST_BYTES_SETTING: broadcast_bytes})
     passages = [prose_words(chance, count) for count in (30, 13, 20)]
     items = [(10 - i, " ".join(words)) for i, words in enumerate(passages)]
-    items += [items[0], (20, "Two, words!"), (21, "École"), (22, None), (23, "?!"), (24, "la " * 15)]
+    items += [items[0], (20, "Two, words!"), (21, "École"), (22, None), (23, "?!")]
+    items += [(24, "la " * 15)]
     items += [(None, "same row"), (25, "text"), (26, "never seen anywhere")]
 
     def planted(words: list[str], padding: int) -> str:
@@ -62,7 +63,8 @@ def test_report_equals_exhaustive_search(spark, settings, chance, slop, broadcas
         (9, planted(passages[1][::-1], 5)),
     ]
     benchmark = table(spark, items, item_id=pa.int64(), text=pa.string())
-    report = contamination_report(frame(spark, rows), benchmark, slop=slop).drop("row_key").collect()
+    report = contamination_report(frame(spark, rows), benchmark, slop=slop)
+    report = report.drop("row_key").collect()
 
     assert bag(report) == bag(expected_report(rows, items, slop))
     by_id = {row.doc_id: row for row in report}

@@ -55,14 +55,14 @@ def test_faulty_markup_is_refused(markup):
 
 
 def test_mentions_equal_plain_matching(spark):
-    texts = ["an MIT", "License; MIT-license, mit  LICENSE", "admit license", "mit license"]
+    texts = ["an MIT", "License; MIT-license, mit  LICENSE", "admit license", "mit\u00a0license"]
     texts += ["x " * 50_000 + "General\nPublic License or Apache License", "general public"]
     rows = [*ODD_ROWS, *enumerate(texts)]
 
     def expected(doc_id, text):
         words = plain_terms(text)
-        places = product(range(len(words)), NAMES.items())
-        named = [(i, label) for i, (label, n) in places if words[i : i + len(n.split())] == n.split()]
+        places = product(range(len(words)), zip(NAMES, map(str.split, NAMES.values())))
+        named = [(i, label) for i, (label, name) in places if words[i : i + len(name)] == name]
         return doc_id, len(words), named, bool(named)
 
     found = scan_licenses(frame(spark, rows).coalesce(1)).collect()

@@ -37,7 +37,7 @@ def test_cached_words_give_the_tokenizers_ids(tokenizer_dir, chance, monkeypatch
     monkeypatch.setattr(tokenization, "CACHED_WORDS", 300)
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     encoder = tokenization.WordCachingEncoder(tokenizer)
-    parts = [*"   \n\n\t\r\x0b\x1c\x85   　é😀語1.'", "the", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u00a0\u2003\u3000é😀語1.'", "the", "'ll", "<|endoftext|>"]
     for _ in range(8):
         texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(400)]
         ids, offsets = encoder.encode(Texts(pa.array(texts)))
@@ -73,7 +73,8 @@ def test_sequences_hold_each_document_whole(spark, tokenizer_dir, chance):
         return ids[piece.offset : piece.offset + piece.length].tolist()
 
     assert bag((p.doc_id, p.piece, p.start, read_back(p)) for p in pieces) == bag(expected())
-    assert sorted(sequence_fills(pieces, capacity)) == sorted(sum(s.lengths) for s in sequences.values())
+    lengths = [sum(sequence.lengths) for sequence in sequences.values()]
+    assert sorted(sequence_fills(pieces, capacity)) == sorted(lengths)
 
 
 def test_merged_residuals_come_close_to_the_lower_bound(spark, chance):

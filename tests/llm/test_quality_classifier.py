@@ -57,7 +57,8 @@ def test_gradients_equal_finite_differences(field_and_features):
         return prior - np.log(all_labellings(field, features)[1][observed])
 
     labels = all_labellings(field, features)[0][observed]
-    for values, gradient in zip(parameters, field.gradients(field.basis(features), labels, OFFSETS)):
+    gradients = field.gradients(field.basis(features), labels, OFFSETS)
+    for values, gradient in zip(parameters, gradients):
         for index in np.ndindex(values.shape):
             before = loss()
             values[index] += 1e-6
@@ -71,13 +72,15 @@ def test_line_features_do_not_depend_on_the_batch():
     assert together.features == pytest.approx(np.concatenate(alone))
     named = dict(zip(FEATURES, alone[0].T.tolist()))
     assert named["is_repeated_line"] == [0, 0, 1] and named["ends_with_stop"] == [0, 1, 0]
-    assert named["stutter_share"] == [0, 0.25, 0] and named["repeated_window_share"] == [0, 0, 1 / 3]
+    assert named["stutter_share"] == [0, 0.25, 0]
+    assert named["repeated_window_share"] == [0, 0, 1 / 3]
 
 
 def test_unseen_documents_and_their_lines_are_judged(spark, chance):
     def examples(count: int) -> list[tuple]:
         makers = [spoiled, prose, prose, prose]
-        return [(i, makers[i % 4](chance, chance.randint(20, 400)), min(i % 4, 1)) for i in range(count)]
+        texts = [makers[i % 4](chance, chance.randint(20, 400)) for i in range(count)]
+        return [(i, text, min(i % 4, 1)) for i, text in enumerate(texts)]
 
     odd = [(doc_id, text, label) for doc_id, text in ODD_ROWS for label in (1, None)]
     labelled = frame(spark, examples(200) + odd, quality=pa.int32())

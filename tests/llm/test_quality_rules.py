@@ -15,13 +15,13 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if plain_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + step for i, found in enumerate(windows) if seen[found] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_plain_counting(spark, chance):
-    texts = ["a a a", "a a a a", "a b c A b c", "x\n\n \n \nx\nx \nx\r\nx", "<😀> #*$%&|  "]
+    texts = ["a a a", "a a a a", "a b c A b c", "x\n\n \n \nx\nx \nx\r\nx", "<😀> #*$%&| \u2028"]
     texts += ["".join(chance.choices("ab \n#", k=chance.randrange(200))) for _ in range(100)]
     # So many windows that some of their 32-bit hashes collide.
     texts.append(" ".join(map(str, [*range(250_000), 7, 8, 9, 10])))

@@ -115,7 +115,8 @@ def test_digests_summarise_the_findings(outputs):
         return hashlib.sha256(text.encode()).hexdigest()
 
     spans = "assign:9:29,hex:9:29"
-    assert row(queries.benchmark_contamination, CONTAMINATED) == (100, 30, 2, sha256("10,9"), True, 0)
+    hit_twice = 100, 30, 2, sha256("10,9"), True, 0
+    assert row(queries.benchmark_contamination, CONTAMINATED) == hit_twice
     assert row(queries.benchmark_contamination, 9001) == (0, 0, 0, sha256(""), False, 0)
     assert row(queries.secret_spans, LEAKING) == (1, 0, 1, sha256(spans), spans)
     assert row(queries.secret_spans, 9001) == (0, 0, 0, sha256(""), "")
@@ -137,7 +138,8 @@ def test_models_are_right_on_held_out_samples(
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % divisor == remainder)
         assert 0 <= row.score <= 1
-    right = [row[predicted] == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    judged = [row for row in rows if row.held_out and row.doc_id in labels]
+    right = [row[predicted] == labels[row.doc_id] for row in judged]
     assert sum(right) >= 0.96 * len(right) > 0
 
 
@@ -158,7 +160,8 @@ def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, folders, od
         for doc_id in gone[name]:
             expected.remove(next(row for row in expected if row[0] == doc_id))
         if name == "secrets":
-            expected = [(i, text and text.replace(LEAK, 'token = "[REDACTED]"')) for i, text in expected]
+            masked = 'token = "[REDACTED]"'
+            expected = [(i, text and text.replace(LEAK, masked)) for i, text in expected]
         assert docs.dtypes == columns
         assert bag(docs.drop("lang").collect()) == bag((*row, *CLASHING_NAMES) for row in expected)
 

@@ -18,7 +18,7 @@ from wardlight.llm.secrets import (
     redact_secrets,
 )
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def known_spans(text: str | None) -> list[tuple]:
@@ -49,7 +49,8 @@ def test_each_test_sees_its_own_regularity():
     assert skewed.symbol_uniformity < 1e-9
     assert counting.symbol_uniformity > 0.99
     assert counting.runs < 1e-4 and counting.serial_correlation < 1e-4
-    assert run_battery([b"thequickbrownfoxjumpsoverlazydogsTHEQUICKBROWNFOX"]).class_uniformity < 0.01
+    without_digits = run_battery([b"thequickbrownfoxjumpsoverlazydogsTHEQUICKBROWNFOX"])
+    assert without_digits.class_uniformity < 0.01
 
 
 def test_short_ordinary_strings_pass_more_often():
@@ -88,7 +89,7 @@ def test_random_keys_are_found_among_many_long_names(spark, chance):
         for _ in range(500)
     ]
     rows = [(i, f"é {word} {prose(chance, 5)}") for i, word in enumerate(keys + names)]
-    found = {row.doc_id: row.spans for row in find_secrets(frame(spark, rows)).collect() if row.spans}
+    found = dict(find_secrets(frame(spark, rows)).where("size(spans) > 0").collect())
 
     true = [spans[0] for doc_id, spans in found.items() if doc_id < len(keys)]
     assert len(true) >= 90 and len(true) >= 0.9 * len(found)

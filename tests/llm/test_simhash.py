@@ -90,7 +90,8 @@ def test_shard_that_no_vantage_point_divides_is_tiled(spark):
 def test_groups_and_survivors_follow_the_definition(spark, chance):
     original = prose(chance, 3000)
     texts = [original + " end", original.upper(), original, prose(chance, 3000), "a b c d"]
-    rows = [*ODD_ROWS, *enumerate(texts, 1), (None, original), *[(100 + i, "Copy") for i in range(30)]]
+    copies = enumerate(["Copy"] * 30, 100)
+    rows = [*ODD_ROWS, *enumerate(texts, 1), (None, original), *copies]
     prints = [plain_fingerprint(text) for _, text in rows]
     chains = plain_groups(np.unique(np.array(prints, np.uint64)))
 
@@ -101,7 +102,7 @@ def test_groups_and_survivors_follow_the_definition(spark, chance):
 
     found = near_duplicate_groups(frame(spark, rows)).collect()
     assert bag((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == bag(
-        (doc_id, fingerprint, component(fingerprint)) for (doc_id, _), fingerprint in zip(rows, prints)
+        (doc_id, bits, component(bits)) for (doc_id, _), bits in zip(rows, prints)
     )
     assert {row.doc_id for row in found if row.component_id == 1} == {1, 2, 3, None}
     survivors = {row for row, fingerprint in zip(rows, prints) if row[0] == component(fingerprint)}

@@ -87,4 +87,5 @@ def test_each_passage_of_a_long_text_is_located(spark, model, chance):
 def test_one_class_gives_a_model_that_rejects_nothing(spark):
     docs = frame(spark, [(1, "snarg snarg"), (2, "snarg")])
     labels = table(spark, [(1, 1), (2, 1)], doc_id=pa.int64(), toxic=pa.int32())
-    assert [row.score for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect()] == [0, 0]
+    scored = score_toxicity(docs, fit_toxicity(docs, labels)).collect()
+    assert [row.score for row in scored] == [0, 0]

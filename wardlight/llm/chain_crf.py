@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two labels, over many chains at once.
 
-Chains lie one after the other in flat arrays; chain ``i`` is ``offsets[i]:offsets[i + 1]``. With two
-labels, a forward or backward message is one number: the log-odds of label 1 against label 0.
+Chains lie one after the other in flat arrays; chain ``i`` is ``offsets[i]:offsets[i + 1]``. With
+two labels, a forward or backward message is one number: the log-odds of label 1 against label 0.
 """
 
 from __future__ import annotations
@@ -79,8 +79,8 @@ class ChainCrf:
             pairs[label] += [share.sum() - to_one, to_one]
         return [basis.T @ errors + RIDGE * self.weights, pairs + RIDGE * self.transitions]
 
-    def _messages(self, emissions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The forward messages, which hold the own emission, and the backward ones, which do not."""
+    def _messages(self, emissions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The forward messages, which include the own emission, and the backward ones."""
         forward, backward = emissions.copy(), np.zeros_like(emissions)
         firsts, lasts = offsets[:-1], offsets[1:] - 1
         for step in range(1, np.diff(offsets).max(initial=0)):

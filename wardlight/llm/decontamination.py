@@ -169,8 +169,8 @@ def _complete(index: DataFrame, probes: DataFrame, anchors: DataFrame, slop: int
         .agg(F.sort_array(F.collect_set(F.struct("offset", "position"))).alias("places"))
     )
     starts = F.filter("places", lambda place: place["offset"] == 0)["position"]
-    walks = gathered.withColumn("start", F.explode(starts))
-    walks = with_computed(walks, end=_earliest_end(F.col("places"), F.col("start"), F.col("length")))
+    end = _earliest_end(F.col("places"), F.col("start"), F.col("length"))
+    walks = with_computed(gathered.withColumn("start", F.explode(starts)), end=end)
     return (
         walks.withColumn("gaps", F.col("end") - F.col("start") - F.col("length"))
         .where(F.col("gaps") <= slop)

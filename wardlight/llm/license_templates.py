@@ -1,4 +1,4 @@
-"""The published wording of common licences and their notices, in the markup of ``token_automata``."""
+"""The published wording of common licences and notices, in the markup of ``token_automata``."""
 
 from __future__ import annotations
 

@@ -73,7 +73,8 @@ class LicenseScanner:
         ):
             mentions, matches = [sorted(kind, key=lambda f: (f[1], f[0], f[2])) for kind in kinds]
             longest = max((fixed_words for *_, fixed_words in mentions + matches), default=0)
-            results.append((n_words, mentions, matches, 1 - 0.5 ** (longest / WORDS_TO_HALVE_DOUBT)))
+            score = 1 - 0.5 ** (longest / WORDS_TO_HALVE_DOUBT)
+            results.append((n_words, mentions, matches, score))
         return pa.array(results, RESULT_TYPE)
 
     def _mentions(self, ids: np.ndarray, offsets: np.ndarray) -> list[list[tuple]]:
@@ -95,5 +96,5 @@ class LicenseScanner:
         for (label, automaton), mandatory in zip(self._automata, self._mandatory):
             for text in np.flatnonzero(has_word[mandatory].all(axis=0)):
                 words = self._words[ids[offsets[text] : offsets[text + 1]]].tolist()
-                found[text] += [(label, m.start, m.end, m.fixed_words) for m in automaton.find(words)]
+                found[text] += [(label, *match) for match in automaton.find(words)]
         return found

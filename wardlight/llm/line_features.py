@@ -36,13 +36,9 @@ FEATURES = (
 )
 
 _NAMES = list(CHARACTER_CLASSES)
-_CLASS_OF = np.array(
-    [
-        next((n for n, members in enumerate(CHARACTER_CLASSES.values()) if chr(byte) in members), default)
-        for byte, default in enumerate([_NAMES.index("symbol")] * 128 + [_NAMES.index("lower")] * 128)
-    ],
-    np.uint8,
-)
+_LISTED = {ord(member): n for n, name in enumerate(_NAMES) for member in CHARACTER_CLASSES[name]}
+_UNLISTED = [_NAMES.index("symbol")] * 128 + [_NAMES.index("lower")] * 128
+_CLASS_OF = np.array([_LISTED.get(byte, other) for byte, other in enumerate(_UNLISTED)], np.uint8)
 _LINE_BYTES = np.arange(256) != ord("\n")
 # An odd 64-bit number that spreads the bits of what it multiplies.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)

@@ -74,7 +74,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` joined, and the ``doc_ids`` and ``lengths`` in order."""
+    """Each ``sequence_id`` with its ``ids`` joined, and its ``doc_ids`` and ``lengths`` in turn."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select(
@@ -149,6 +149,6 @@ def _pack_level(
 def _follow(placed: DataFrame, above: DataFrame) -> DataFrame:
     """Move the items of the bins that went up to where those bins ended."""
     ends = above.select("item", "bin", "offset").toDF("bin", "last_bin", "bin_offset")
-    moved = placed.where("goes_up").join(ends, "bin")
-    moved = moved.withColumns({"bin": F.col("last_bin"), "offset": F.col("bin_offset") + F.col("offset")})
+    new_place = {"bin": F.col("last_bin"), "offset": F.col("bin_offset") + F.col("offset")}
+    moved = placed.where("goes_up").join(ends, "bin").withColumns(new_place)
     return placed.where(~F.col("goes_up")).union(moved.select(placed.columns))

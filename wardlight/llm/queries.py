@@ -141,7 +141,7 @@ def packed_sequences(
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its place in eight shards of near equal bytes that keep equal texts together."""
+    """Per document, its place in eight shards of near equal bytes that keep copies together."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
     docs = read_corpus_table(spark, data_dir, "documents")
     return assign_shards(docs, shards=SHARDS, carry=[checksum]).select(

@@ -37,7 +37,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     totals = np.concatenate([[0], np.cumsum(scores)])
     rises = np.flatnonzero(scores > 0)
     found: list[_Open] = []
-    for start, before, after in zip(*[v.tolist() for v in (rises, totals[rises], totals[rises + 1])]):
+    for start, before, after in zip(rises.tolist(), totals[rises], totals[rises + 1]):
         end, lower = start + 1, len(found) - 1
         while True:
             while lower >= 0 and found[lower].before >= before:

@@ -173,7 +173,7 @@ def _overlapping_shards(
 
 
 def _in_blocks(members: DataFrame, shard_size: int) -> DataFrame:
-    """One row for each ``block`` of each shard, with its ``members`` and the count of ``blocks``."""
+    """One row per ``block`` of each shard, with its ``members`` and the count of ``blocks``."""
     sizes = members.groupBy("tree", "shard").agg(F.ceil(F.count("*") / shard_size).alias("blocks"))
     block = F.pmod(F.xxhash64("shard", "fingerprint"), F.col("blocks")).alias("block")
     return (

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from wardlight.llm.columns import TERM_PATTERN
 
@@ -23,8 +23,7 @@ _CLOSING = {"[": "]", "(": ")"}
 _START = 0
 
 
-@dataclass(frozen=True)
-class Match:
+class Match(NamedTuple):
     """Words ``start`` up to ``end`` fit a template, ``fixed_words`` of them to its own wording."""
 
     start: int

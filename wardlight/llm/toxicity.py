@@ -40,7 +40,7 @@ STEM_LENGTHS = range(3, 11)
 WORD_END = " "
 
 _PASSAGE_TYPE = pa.struct(
-    [("start", pa.int64()), ("end", pa.int64()), ("log_odds", pa.float64()), ("p_value", pa.float64())]
+    {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 RESULT_TYPE = pa.struct([("score", pa.float64()), ("passages", pa.list_(_PASSAGE_TYPE))])
 _TRIAL_TYPE = pa.struct([("length", pa.int64()), ("scores", pa.list_(pa.float64()))])
@@ -113,7 +113,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", _verdict(docs, model).alias("found")).select("doc_id", "found.*")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows of ``docs`` whose score lies below ``reject_from``."""
     return docs.where(_verdict(docs, model)["score"] < reject_from)
 
@@ -169,8 +171,8 @@ def _fit_log_odds(words: DataFrame) -> ToxicityModel:
         return count * F.coalesce(F.log(count / (share * (toxic + clean))), F.lit(0))
 
     closed = F.concat("word", F.lit(WORD_END))
-    beginnings = F.array_distinct(F.array(closed, *[F.left(closed, F.lit(n)) for n in STEM_LENGTHS]))
-    stems = words.withColumn("stem", F.explode(beginnings)).groupBy("stem")
+    beginnings = F.array(closed, *[F.left(closed, F.lit(length)) for length in STEM_LENGTHS])
+    stems = words.withColumn("stem", F.explode(F.array_distinct(beginnings))).groupBy("stem")
     stems = stems.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     # A stem must gain more likelihood than it costs to name it among all the words.
@@ -212,7 +214,7 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
 
 def _logistic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. A weak ridge keeps them finite if classes separate."""
+    """Intercept and slope by Newton's method; a weak ridge keeps them finite if classes part."""
     inputs, ridge = np.column_stack([np.ones_like(values), values]), 0.05
     weights = np.zeros(2)
     for _ in range(30):

@@ -68,8 +68,8 @@ def choose_split(points: np.ndarray, metrics: tuple[Metric, ...]) -> Split | Non
     )
     for metric in metrics:
         width = BITS + 1 + metric.radius
-        cells = _distances(sample, vantages[:, None], metric) + width * np.arange(len(vantages))[:, None]
-        counts = np.bincount(cells.ravel(), minlength=width * len(vantages)).reshape(-1, width)
+        distances = _distances(sample, vantages[:, None], metric)
+        counts = np.array([np.bincount(row, minlength=width) for row in distances])
         within = counts.cumsum(axis=1) / len(sample)
         pair_share = within[:, metric.radius :] ** 2 + (1 - within[:, : BITS + 1]) ** 2
         best, boundary = np.unravel_index(pair_share.argmin(), pair_share.shape)
@@ -78,7 +78,9 @@ def choose_split(points: np.ndarray, metrics: tuple[Metric, ...]) -> Split | Non
     return None
 
 
-def grow_tree(sample: np.ndarray, metrics: tuple[Metric, ...], leaf_size: float) -> dict[str, Split]:
+def grow_tree(
+    sample: np.ndarray, metrics: tuple[Metric, ...], leaf_size: float
+) -> dict[str, Split]:
     """The splits that divide ``sample`` into leaves, by their paths of 0 (inner) and 1 (outer)."""
     splits, waiting = {}, [("", sample)]
     while waiting:
