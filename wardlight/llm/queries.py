@@ -22,12 +22,16 @@ from wardlight.llm.secrets import KNOWN_SHAPES, find_secrets
 from wardlight.llm.sharding import assign_shards
 from wardlight.llm.simhash import near_duplicate_groups
 from wardlight.llm.tokenization import tokenize_into_pieces
-from wardlight.sources.tables import STRICT_READ, over_all_cores
+from wardlight.sources.tables import STRICT_READ
+from wardlight.storage import Location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 8
 PROXIMITY_SLOP = 2
 
+# By default, Spark gives no task less of a file than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 # Which remainder of which divisor marks the documents that models do not learn from.
 LABEL_HOLD_OUT = (1, 3)
 LANGUAGE_HOLD_OUT = (0, 5)
@@ -35,12 +39,15 @@ LANGUAGE_HOLD_OUT = (0, 5)
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, with all its columns."""
-    return spark.read.options(**STRICT_READ).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.options(**STRICT_READ).parquet(_table_path(data_dir, name))
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder, in at least one partition per core."""
-    return over_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    """The documents of a data folder; a table too small to be split is spread over all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cores = spark.sparkContext.defaultParallelism
+    size = Location(spark, _table_path(data_dir, "documents")).size()
+    return docs.repartition(cores) if size < cores * MIN_SPLIT_BYTES else docs
 
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -179,6 +186,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "agreement")
 
 
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def _training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*LABEL_HOLD_OUT))
     return read_corpus_table(spark, data_dir, "documents"), labels
