@@ -44,7 +44,7 @@ MODELS = [
 
 TOXIC, COPY, CONTAMINATED, LEAKING, LICENSED = range(0, 200, 5), 200, 201, 202, 203
 # A credential that is made up for the tests.
-LEAK = 'token = "00112233445566778899"'
+LEAK = 'token = "00000000001111111111"'
 
 
 def write_folder(folder: Path, rows: list[tuple], items: list[tuple]) -> str:

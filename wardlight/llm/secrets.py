@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,8 @@ FALSE_DISCOVERY_RATE = 0.05
 MIN_RANDOMNESS = 0.001
 DECOYS_PER_BAND = 10_000
 
+_TOKENS_AT_ONCE = 10_000
+
 # Everyday words of program text and file names, of which the ordinary strings are composed.
 ORDINARY_WORDS = """
     account action address application archive array builder cache change channel class client
@@ -74,8 +77,17 @@ SPAN_TYPE = pa.struct(
 _TRIAL_TYPE = pa.struct([("stratum", pa.int32()), ("p_value", pa.float64())])
 
 
-@dataclass(frozen=True)
-class _Candidates:
+class Span(NamedTuple):
+    """A secret. Only a discovery of the battery has an encoding and a p-value."""
+
+    kind: str
+    start: int
+    end: int
+    encoding: str | None = None
+    p_value: float | None = None
+
+
+class _Candidates(NamedTuple):
     """Parallel arrays in the order of the texts. A stratum is an encoding and a length band."""
 
     text: np.ndarray
@@ -92,23 +104,19 @@ class SecretScanner:
     decoys: np.ndarray
     thresholds: np.ndarray
 
-    def spans(self, texts: Texts) -> list[list[dict]]:
+    def spans(self, texts: Texts) -> list[list[Span]]:
         """The secrets of each text, by start and then kind."""
         suspects = _suspects(texts)
-        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        found: list[list[Span]] = [[] for _ in range(len(texts))]
         for index, text in suspects.items():
             found[index] = _known_shapes(text)
-        known = {(i, span["start"], span["end"]) for i in suspects for span in found[i]}
-
         tried = _candidates(suspects, self.decoys)
-        for k in np.flatnonzero(tried.p_value <= self.thresholds[tried.stratum]):
-            index, start, end = int(tried.text[k]), int(tried.start[k]), int(tried.end[k])
-            if (index, start, end) not in known:
-                encoding = ENCODING_NAMES[tried.stratum[k] // len(LENGTH_BANDS)]
-                evidence = {"encoding": encoding, "p_value": tried.p_value[k]}
-                found[index].append({"kind": RANDOM_KIND, "start": start, "end": end, **evidence})
+        for index, start, end, stratum, p_value in zip(*tried):
+            if p_value <= self.thresholds[stratum]:
+                encoding = ENCODING_NAMES[stratum // len(LENGTH_BANDS)]
+                found[index].append(Span(RANDOM_KIND, start, end, encoding, p_value))
         for index in suspects:
-            found[index].sort(key=lambda span: (span["start"], KINDS.index(span["kind"])))
+            found[index].sort(key=lambda span: (span.start, KINDS.index(span.kind)))
         return found
 
 
@@ -137,9 +145,9 @@ def calibrate_scanner(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> Se
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """Each ``doc_id`` with its ``spans``: kind, start and exclusive end in code points.
 
-    Known shapes are always reported, and spans of different kinds may overlap. A discovery of the
-    battery has the kind ``random``, an encoding and a p-value; it is left out if a known shape has
-    the very same span. Without a ``scanner``, one is calibrated on ``docs``.
+    Known shapes are always reported. A discovery of the battery has the kind ``random``, an
+    encoding and a p-value. Spans of different kinds may overlap or coincide. Without a ``scanner``,
+    one is calibrated on ``docs``.
     """
     scanner = scanner or calibrate_scanner(docs)
     result_type = pa.list_(SPAN_TYPE)
@@ -213,9 +221,9 @@ def _suspects(texts: Texts) -> dict[int, str]:
     return {index: texts[index].decode() for index in matching.to_pylist()}
 
 
-def _known_shapes(text: str) -> list[dict]:
+def _known_shapes(text: str) -> list[Span]:
     return [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        Span(kind, *match.span(1))
         for kind, (pattern, least_length) in KNOWN_SHAPES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least_length
@@ -229,8 +237,11 @@ def _candidates(suspects: Mapping[int, str], decoys: np.ndarray) -> _Candidates:
             places.append((index, *match.span()))
             tokens.append(match[0].encode())
     text, start, end = np.array(places, np.int64).reshape(-1, 3).T
-    battery = run_battery(tokens)
-    randomness = battery.randomness
+    encoding, randomness = np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
+    for first in range(0, len(tokens), _TOKENS_AT_ONCE):
+        some = slice(first, first + _TOKENS_AT_ONCE)
+        battery = run_battery(tokens[some])
+        encoding[some], randomness[some] = battery.encoding, battery.randomness
 
     band = np.searchsorted(LENGTH_BANDS, end - start, side="right") - 1
     p_value = np.ones(len(tokens))
@@ -238,13 +249,13 @@ def _candidates(suspects: Mapping[int, str], decoys: np.ndarray) -> _Candidates:
         passed = (band == number) & (randomness >= MIN_RANDOMNESS)
         as_random = len(ordinary) - np.searchsorted(ordinary, randomness[passed])
         p_value[passed] = (1 + as_random) / (1 + len(ordinary))
-    return _Candidates(text, start, end, battery.encoding * len(LENGTH_BANDS) + band, p_value)
+    return _Candidates(text, start, end, encoding * len(LENGTH_BANDS) + band, p_value)
 
 
-def _mask(text: str, spans: Sequence[dict], mark: str) -> str:
+def _mask(text: str, spans: Sequence[Span], mark: str) -> str:
     kept, done = [], 0
     for span in spans:
-        if span["start"] >= done:
-            kept += [text[done : span["start"]], mark]
-        done = max(done, span["end"])
+        if span.start >= done:
+            kept += [text[done : span.start], mark]
+        done = max(done, span.end)
     return "".join([*kept, text[done:]])
