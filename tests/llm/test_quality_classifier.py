@@ -36,7 +36,7 @@ def field_and_features():
 
 def all_labellings(field: ChainCrf, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     labellings = np.array(list(product([0, 1], repeat=len(features))))
-    scores = labellings @ field.emissions(field.basis(features), OFFSETS)
+    scores = labellings @ field.emissions(features, OFFSETS)
     for i in set(range(len(features))) - set(OFFSETS):
         scores += field.transitions[labellings[:, i - 1], labellings[:, i]]
     return labellings, np.exp(scores) / np.exp(scores).sum()

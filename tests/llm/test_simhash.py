@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, frame, plain_words, prose, table
-from wardlight.llm import vantage_trees
+from wardlight.llm import simhash, vantage_trees
 from wardlight.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 
 
@@ -87,6 +87,15 @@ def test_shard_that_no_vantage_point_divides_is_tiled(spark):
     assert sorted(linked) == [(point, 0) for point in range(8)]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 4, 100_000])
+def test_fingerprints_do_not_depend_on_where_a_text_is_cut(chance, monkeypatch, part_bytes):
+    monkeypatch.setattr(simhash, "_PART_BYTES", part_bytes)
+    texts = ["".join(chance.choices("aBé  \n", k=chance.randrange(14))) for _ in range(300)]
+    for text in [*texts, "a " * part_bytes + "b"]:
+        found = simhash._fingerprint(text.encode(), 3)
+        assert int.from_bytes(found, "little") == plain_fingerprint(text)
+
+
 def test_groups_and_survivors_follow_the_definition(spark, chance):
     original = prose(chance, 3000)
     texts = [original + " end", original.upper(), original, prose(chance, 3000), "a b c d"]

@@ -17,6 +17,8 @@ KNOT_QUANTILES = (0, 0.05, 0.25, 0.5, 0.75, 0.9, 0.97, 1)
 RIDGE = 1.0
 STEPS, RATE = 150, 0.1
 
+_POSITIONS_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -38,7 +40,7 @@ class ChainCrf:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position, given its whole chain."""
-        forward, backward = self._messages(self.emissions(self.basis(features), offsets), offsets)
+        forward, backward = self._messages(self.emissions(features, offsets), offsets)
         return sigmoid(forward + backward)
 
     def basis(self, features: np.ndarray) -> np.ndarray:
@@ -50,19 +52,16 @@ class ChainCrf:
         ramps -= (np.array(KNOT_QUANTILES[1:]) <= 0.5)[:, None] * (widths > 0)
         return np.column_stack([np.ones(len(features)), ramps.reshape(len(features), widths.size)])
 
-    def emissions(self, basis: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def emissions(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """What the features of a position and its neighbours say in favour of label 1."""
-        as_previous, own, as_next = (basis @ self.weights).T.copy()
-        later = _with_predecessor(offsets)
-        own[later] += as_previous[later - 1]
-        own[later - 1] += as_next[later]
-        return own
+        parts = np.array_split(features, len(features) // _POSITIONS_AT_ONCE + 1)
+        return _from_neighbours(np.vstack([self.basis(p) @ self.weights for p in parts]), offsets)
 
     def gradients(
         self, basis: np.ndarray, labels: np.ndarray, offsets: np.ndarray
     ) -> list[np.ndarray]:
         """Of the negative log posterior: expected less observed counts, plus the prior's pull."""
-        emissions = self.emissions(basis, offsets)
+        emissions = _from_neighbours(basis @ self.weights, offsets)
         forward, backward = self._messages(emissions, offsets)
         later = _with_predecessor(offsets)
 
@@ -93,6 +92,15 @@ class ChainCrf:
         return forward, backward
 
 
+def _from_neighbours(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Add up what each position scores for itself, and its neighbours for it."""
+    as_previous, own, as_next = scores.T.copy()
+    later = _with_predecessor(offsets)
+    own[later] += as_previous[later - 1]
+    own[later - 1] += as_next[later]
+    return own
+
+
 def _pass_on(log_odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     to_zero, to_one = np.logaddexp(transitions[0, :, None], transitions[1, :, None] + log_odds)
     return to_one - to_zero

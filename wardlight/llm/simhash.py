@@ -11,7 +11,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -37,7 +38,9 @@ SHARD_SIZE = 100_000
 # A round aims at shards of this share of a block, and at no more than about so many of them.
 TARGET_FILL, MAX_FAN_OUT = 0.75, 512
 
-_SHINGLES_AT_ONCE = 60_000
+# A part of a text has fewer words than 16 bits can count.
+_PART_BYTES = 100_000
+_WORD_END = re.compile(rb"\s|\Z")
 _MEMBER_SCHEMA = "tree int, shard string, fingerprint long"
 
 
@@ -133,15 +136,26 @@ def linked_fingerprints(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*[words[step:] for step in range(width)]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.zeros(vantage_trees.BITS, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, vantage_trees.BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    margins = np.zeros(vantage_trees.BITS, np.int64)
+    for shingles in _shingles_in_parts(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, vantage_trees.BITS)
+        margins += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(hashes)
+    return np.packbits(margins > 0).tobytes()
+
+
+def _shingles_in_parts(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, part by part, so that a long text's words are never all held."""
+    words: list[bytes] = []
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _PART_BYTES).start()
+        if more := text[start:end].lower().split():
+            words = words[max(len(words) - width + 1, 0) :] + more
+            yield map(b" ".join, zip(*[words[step:] for step in range(width)]))
+        start = end
+    if 0 < len(words) < width:
+        yield [b" ".join(words)]
 
 
 def _overlapping_shards(
