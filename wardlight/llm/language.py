@@ -119,7 +119,9 @@ def _balanced_excerpts(docs: DataFrame, size: int) -> pa.Table:
     Each language is thinned to an equal quota where it is read, so a dominant one is no hot key.
     """
     docs = docs.select("doc_id", "text", F.col("lang").cast("string"))
-    counts = dict(docs.groupBy("lang").count().collect())
+    counts = dict(docs.groupBy("lang").count().take(size + 1))
+    if len(counts) > size:
+        raise ValueError(f"{size} documents are too few for the number of languages")
     shares = {lang: size / len(counts) / count for lang, count in counts.items()}
     share = F.create_map(*map(F.lit, chain(*shares.items()))).cast("map<string,double>")
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**32))
