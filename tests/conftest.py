@@ -28,8 +28,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.buffer.pageSize": "1m",
         },
     )

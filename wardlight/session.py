@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows planning markedly.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader for all sessions, generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _shipping = threading.Lock()
