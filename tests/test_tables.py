@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
@@ -219,6 +220,18 @@ def test_a_small_change_in_layers_writes_only_its_own_rows(spark, warehouse, spe
     assert values_of(table.read().groupBy("value").count()) == [(0, 199_900), (1, 100)]
 
 
+def test_a_lookup_of_few_keys_reaches_the_sorted_files(warehouse, rows, capsys):
+    keyed = warehouse.table(BY_KEY)
+    keyed.upsert(rows(*[(f"n{i}", at(1), i) for i in range(300)]))
+    found = keyed.read_matching(rows(("n7",), ("n99",), ("other",)), ["node"])
+    found.explain("formatted")
+    assert "In(node, [n7,n99,other])" in capsys.readouterr().out
+    assert values_of(found, "value") == [(7,), (99,)]
+    for file in data_files(keyed.path):
+        nodes = pq.ParquetFile(file).read()["node"].to_pylist()
+        assert nodes == sorted(nodes)
+
+
 def test_layers_are_merged_without_changing_the_rows(warehouse, rows, monkeypatch):
     monkeypatch.setattr(tables, "MIN_MERGED_WRITES", 2)
     table, chance = warehouse.layered().table(BY_DAY), random.Random(5)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.plans import feed_quality, snapshots
 from wardlight.schemas import FEED_FILES
 from wardlight.services import feeds
-from wardlight.services.history import import_history
+from wardlight.services.history import starting_from
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.feeds import GOSSIP, METADATA, VALIDATORS, screen_files
 from wardlight.sources.files import read_feed
@@ -100,6 +100,6 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(name: str, data_dir: str, warehouse: Warehouse, path: str | None) -> DataFrame:
     table = feeds.FEEDS[name].table
-    import_history(data_dir, warehouse, [table])
-    feeds.ingest_feed(name, read_feed(warehouse.spark, data_dir, name, path), warehouse)
+    with starting_from(data_dir, warehouse, table) as filling:
+        feeds.ingest_feed(name, read_feed(warehouse.spark, data_dir, name, path), filling)
     return warehouse.read(table).drop(*snapshots.FILE_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.functions.display import finding_label
 from wardlight.plans import finding_batches, findings
 from wardlight.schemas import FINDINGS, SCAN_RESULTS, VALIDATORS_STATE
-from wardlight.services.history import import_history
+from wardlight.services.history import starting_from
 from wardlight.services.vulnerabilities import save_finding_batches
 from wardlight.session import new_work_folder
 from wardlight.sinks import exports
@@ -24,9 +24,8 @@ def vuln_batch_replace_day(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, keep_old: bool = False
 ) -> DataFrame:
     """Save the sound batches of results, and return the findings table without ids."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    import_history(data_dir, warehouse, [FINDINGS])
-    save_finding_batches(read_table(spark, data_dir, SCAN_RESULTS), warehouse, keep_old)
+    with starting_from(data_dir, Warehouse.open(spark, warehouse_dir), FINDINGS) as warehouse:
+        save_finding_batches(read_table(spark, data_dir, SCAN_RESULTS), warehouse, keep_old)
     return warehouse.read(FINDINGS).drop("id")
 
 

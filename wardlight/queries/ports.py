@@ -8,7 +8,7 @@ from wardlight.plans import open_ports, port_scans
 from wardlight.queries.validators import scan_targets
 from wardlight.schemas import OPEN_PORTS, PORT_REPORTS
 from wardlight.services import ports
-from wardlight.services.history import current_targets, import_history
+from wardlight.services.history import current_targets, starting_from
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_documents, read_table
 
@@ -39,11 +39,10 @@ def port_report_ingest(
     clear_closed: bool = False,
 ) -> DataFrame:
     """Load the targets' port reports, replacing each host's day, and return the ports table."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    import_history(data_dir, warehouse, [OPEN_PORTS])
-    reports = read_documents(spark, data_dir, PORT_REPORTS)
-    targets = current_targets(data_dir, warehouse, limit)
-    ports.ingest_port_reports(reports, targets, warehouse, keep_old, clear_closed)
+    with starting_from(data_dir, Warehouse.open(spark, warehouse_dir), OPEN_PORTS) as warehouse:
+        reports = read_documents(spark, data_dir, PORT_REPORTS)
+        targets = current_targets(data_dir, warehouse, limit)
+        ports.ingest_port_reports(reports, targets, warehouse, keep_old, clear_closed)
     return warehouse.read(OPEN_PORTS)
 
 
@@ -51,9 +50,8 @@ def port_batch_replace_day(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, keep_old: bool = False
 ) -> DataFrame:
     """Save each port scan run as one batch with a shared time, and return the ports table."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    import_history(data_dir, warehouse, [OPEN_PORTS])
-    ports.save_port_batches(read_documents(spark, data_dir, PORT_REPORTS), warehouse, keep_old)
+    with starting_from(data_dir, Warehouse.open(spark, warehouse_dir), OPEN_PORTS) as warehouse:
+        ports.save_port_batches(read_documents(spark, data_dir, PORT_REPORTS), warehouse, keep_old)
     return warehouse.read(OPEN_PORTS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.plans import scores
 from wardlight.queries.validators import scan_targets
 from wardlight.schemas import FINDINGS, OPEN_PORTS, SECURITY_SCORES
-from wardlight.services.history import current_targets, import_history
+from wardlight.services.history import current_targets, starting_from
 from wardlight.services.scores import DAILY_SCORES, backfill_daily_scores, score_and_save
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_table, read_tables
@@ -26,11 +26,11 @@ def security_score_run(
     keep_old: bool = False,
 ) -> DataFrame:
     """Score every target from its latest scans, store the scores, and return the new ones."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    import_history(data_dir, warehouse, [SECURITY_SCORES])
-    targets = current_targets(data_dir, warehouse, limit)
-    scans = [warehouse.read_or(data_dir, spec) for spec in (OPEN_PORTS, FINDINGS)]
-    new_scores, _ = score_and_save(targets, *scans, warehouse, run_time, keep_old)
+    opened = Warehouse.open(spark, warehouse_dir)
+    with starting_from(data_dir, opened, SECURITY_SCORES) as warehouse:
+        targets = current_targets(data_dir, warehouse, limit)
+        scans = [warehouse.read_or(data_dir, spec) for spec in (OPEN_PORTS, FINDINGS)]
+        new_scores, _ = score_and_save(targets, *scans, warehouse, run_time, keep_old)
     return new_scores
 
 

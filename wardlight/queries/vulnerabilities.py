@@ -14,7 +14,7 @@ from wardlight.plans.sessions import with_stored_findings
 from wardlight.queries.scores import EXAMPLE_RUN_TIME
 from wardlight.schemas import FINDINGS, SCAN_SESSIONS, TRACED_FINDINGS, VULN_REPORTS
 from wardlight.services import vulnerabilities
-from wardlight.services.history import current_targets, import_history
+from wardlight.services.history import current_targets, starting_from
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_documents, read_table
 
@@ -69,11 +69,10 @@ def vuln_report_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Append the findings of the targets' reports, and return the findings table without ids."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    import_history(data_dir, warehouse, [FINDINGS])
-    reports = read_documents(spark, data_dir, VULN_REPORTS)
-    targets = current_targets(data_dir, warehouse, limit)
-    vulnerabilities.ingest_vulnerability_reports(reports, warehouse, targets)
+    with starting_from(data_dir, Warehouse.open(spark, warehouse_dir), FINDINGS) as warehouse:
+        reports = read_documents(spark, data_dir, VULN_REPORTS)
+        targets = current_targets(data_dir, warehouse, limit)
+        vulnerabilities.ingest_vulnerability_reports(reports, warehouse, targets)
     return warehouse.read(FINDINGS).drop("id")
 
 

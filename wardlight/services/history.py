@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, time
 from functools import partial, reduce
@@ -23,7 +24,7 @@ from wardlight.schemas import (
     VALIDATORS_STATE,
     TableSpec,
 )
-from wardlight.session import checkpoint, side_by_side
+from wardlight.session import checkpoint, in_background, side_by_side
 from wardlight.sinks.tables import Warehouse
 from wardlight.sources.tables import read_table
 
@@ -48,6 +49,14 @@ def import_history(
     side_by_side(warehouse.spark, [partial(load, spec) for spec in tables])
 
 
+@contextmanager
+def starting_from(data_dir: str, warehouse: Warehouse, spec: TableSpec) -> Iterator[Warehouse]:
+    """The warehouse, while ``import_history`` fills one table beside the work of the block."""
+    load = partial(import_history, data_dir, warehouse, [spec])
+    with in_background(warehouse.spark, load) as running:
+        yield replace(warehouse, imports={spec.name: running})
+
+
 def current_targets(data_dir: str, warehouse: Warehouse, limit: int | None = None) -> DataFrame:
     """The targets by the warehouse's peer and state tables, or by those of ``data_dir``."""
     peers, state = (warehouse.read_or(data_dir, spec) for spec in (GOSSIP_PEERS, VALIDATORS_STATE))

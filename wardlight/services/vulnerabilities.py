@@ -69,7 +69,6 @@ class ReportLoad:
         self._reports, self._warehouse, self._parse = reports, warehouse, parse
         self._run_time = run_time
         self._ledger = warehouse.table(LOADED_REPORTS)
-        self._findings = warehouse.table(TRACED_FINDINGS)
         wanted = reports if targets is None else lookup(reports, targets, HOST, "left_semi")
         self._planned = checkpoint(wanted.select(*REPORT_HEAD).distinct())
 
@@ -99,8 +98,9 @@ class ReportLoad:
             missing = checkpoint(missing.join(loaded, "report_id", "left_anti"))
         parsed = self._parse(self._reports_near(missing))
         scans = checkpoint(parsed.join(missing.select("report_id"), "report_id", "left_semi"))
+        findings = self._warehouse.table(TRACED_FINDINGS)
         self.figures.update(
-            findings_saved=self._findings.append_missing(vulnerability_scans.finding_rows(scans)),
+            findings_saved=findings.append_missing(vulnerability_scans.finding_rows(scans)),
             reports_loaded=self._ledger.append_missing(vulnerability_scans.report_outcomes(scans)),
             reports_failed=scans.where(~F.col("is_usable")).count(),
         )
@@ -115,10 +115,8 @@ class ReportLoad:
 
     def _record_sessions(self, failed_at: datetime | None = None) -> int:
         """A session's reports are those planned here and those that any load has entered."""
-        loaded = self._ledger.read_partitions([])
-        if self._ledger.has_partitions():
-            own = self._planned.select("session_id").distinct()
-            loaded = lookup(self._ledger.read(), own, ["session_id"], "left_semi")
+        own = self._planned.select("session_id").distinct()
+        loaded = lookup(self._ledger.read_or_empty(), own, ["session_id"], "left_semi")
         outcomes = self._planned.join(loaded, REPORT_HEAD, "full")
         return record_sessions(outcomes, self._warehouse, failed_at)
 
@@ -195,5 +193,5 @@ def _complete(load: ReportLoad) -> dict:
 
 
 def _patch_sessions(patches: DataFrame, warehouse: Warehouse, as_given: Sequence[str]) -> int:
-    table, patches = warehouse.table(SCAN_SESSIONS), checkpoint(patches)
-    return table.upsert(sessions.patch_sessions(table.read_beside(patches), patches, as_given))
+    table = warehouse.table(SCAN_SESSIONS)
+    return table.upsert(sessions.patch_sessions(table.read_or_empty(), patches, as_given))

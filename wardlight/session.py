@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
@@ -139,3 +139,12 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark job beside a block, which ends only once the job has succeeded or failed."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield running
+    running.result()

@@ -15,7 +15,8 @@ from __future__ import annotations
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from concurrent.futures import Future
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -32,9 +33,10 @@ from wardlight.versions import REMOVALS, ROWS, WRITE_COLUMN, Layer, Version, Ver
 
 log = logging.getLogger(__name__)
 
-# Buckets let a small change read less. They do not limit parallelism, because a large bucket is
-# written by many tasks and as many files.
-KEY_BUCKETS = 16
+# Buckets do not limit parallelism, because a large one is written by many tasks and as many files.
+KEY_BUCKETS = 4
+# Up to so many keys are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_KEYS = 1000
 # Layers are not merged before so many writes can be merged at once.
 MIN_MERGED_WRITES = 4
 
@@ -48,6 +50,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     in_layers: bool = False
+    imports: Mapping[str, Future] = field(default_factory=dict)
+    """By table name: a running import, which every use of that table waits for."""
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -60,15 +64,15 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The writable table ``spec``; its first write creates it."""
-        return Table(self, spec)
+        return Table(self, self._ready(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All rows of a table, which must exist."""
-        return read_table(self.spark, self.root, spec)
+        return read_table(self.spark, self.root, self._ready(spec))
 
     def read_or(self, data_dir: str, spec: TableSpec) -> DataFrame:
         """The warehouse's own table if it has one, and otherwise that of ``data_dir``."""
-        is_own = VersionLog(self.spark, spec.path(self.root)).current().number > 0
+        is_own = VersionLog(self.spark, self._ready(spec).path(self.root)).current().number > 0
         return read_table(self.spark, self.root if is_own else data_dir, spec)
 
     def unused_folders(self) -> list[str]:
@@ -77,6 +81,11 @@ class Warehouse:
         tables = [VersionLog(self.spark, root.child(name).path) for name in root.find("*.parquet")]
         return [folder for table in tables for folder in table.unused_folders()]
 
+    def _ready(self, spec: TableSpec) -> TableSpec:
+        if spec.name in self.imports:
+            self.imports[spec.name].result()
+        return spec
+
 
 class Table:
     """One table of a warehouse. Methods that merge rows return how many they wrote."""
@@ -106,6 +115,10 @@ class Table:
         """All rows. A table that was never written raises."""
         return read_table(self.spark, self._root, self.spec)
 
+    def read_or_empty(self) -> DataFrame:
+        """All rows; none if the table was never written."""
+        return self._read(self._log.current()).select(*self.spec.columns)
+
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of the given days or buckets; no other file is listed or opened."""
         return self._read(self._log.current().within(partitions)).select(*self.spec.columns)
@@ -119,9 +132,9 @@ class Table:
         return self.read_partitions(self.partition_sizes(rows) if self.has_partitions() else [])
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Of the rows beside ``rows``, those with the same ``keys``; few keys cost no shuffle."""
-        wanted = rows.select(*keys).distinct()
-        return lookup(narrowed(self.read_beside(rows), wanted, keys), wanted, keys, "left_semi")
+        """Of the stored rows beside ``rows``, those with the same ``keys``."""
+        near = self._near(self._log.current(), rows, keys).select(*self.spec.columns)
+        return lookup(near, rows.select(*keys).distinct(), keys, "left_semi")
 
     def overwrite_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions; the other partitions stay.
@@ -271,11 +284,20 @@ class Table:
     def _near(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least the stored rows that share a partition and the ``keys`` with one of ``rows``."""
         stored = self._read(base.within(self.partition_sizes(rows)))
-        return narrowed(stored, rows, keys) if self._in_layers and keys else stored
+        if not (self._in_layers and keys):
+            return stored
+        if self.spec.columns[keys[0]] == "string":
+            values = [value for (value,) in rows.select(keys[0]).distinct().take(MAX_PUSHED_KEYS)]
+            if len(values) < MAX_PUSHED_KEYS:
+                stored = stored.where(F.col(keys[0]).isin(values))
+        return narrowed(stored, rows, keys)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A small partition gets few files, and a large one is written by many tasks."""
-        return rows.hint("rebalance", *self._levels)
+        gathered = rows.hint("rebalance", *self._levels)
+        if self._in_layers and self.spec.key and self.spec.key[0] in rows.columns:
+            return gathered.sortWithinPartitions(*self._levels, self.spec.key[0])
+        return gathered
 
     def _report(self, written: int) -> int:
         log.info("%s: wrote %d rows", self.spec.name, written)
