@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.llm.decontamination import drop_contaminated
-from wardlight.llm.queries import learn_toxicity, packing_manifest, read_corpus_table
+from wardlight.llm.packing import pack_pieces
+from wardlight.llm.queries import learn_toxicity, read_corpus, read_corpus_table, token_pieces
 from wardlight.llm.secrets import redact_secrets
 from wardlight.llm.simhash import drop_near_duplicates
 from wardlight.llm.toxicity import drop_toxic
 from wardlight.session import stored
-from wardlight.sources.tables import over_all_cores
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents rejects."""
-    return drop_toxic(over_all_cores(docs), learn_toxicity(spark, sf_dir))
+    return drop_toxic(docs, learn_toxicity(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a sequence of 2048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give each piece of ids its place in a sequence of 2048 tokens."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with a Parquet table after each."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    """Apply all stages to the folder's documents, with a Parquet table between any two."""
+    *filters, (_, last_stage) = STAGES
+    docs = read_corpus(spark, sf_dir)
+    for name, stage in filters:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)

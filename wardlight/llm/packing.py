@@ -4,6 +4,7 @@ The pieces are dealt into groups of bounded size, and each group is packed by be
 Nearly full bins are final at once. The underfull ones go up a tree as indivisible items: several
 groups pool them, pack them again, and so on up to a single root. Each group passes on a bounded
 number of bins, its emptiest, so no task grows with the input and the depth is logarithmic.
+Only lengths travel through the tree; the pieces' ids wait in a stored table.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlight.llm.tokenization import SEQUENCE_TOKENS, tokenize_into_pieces
+from wardlight.operators.joins import broadcast_if_small
 from wardlight.session import ship_package, stored
 
 # A bin's id holds its group, its level of the tree, and its number in the group, in these bits.
@@ -54,22 +56,17 @@ def pack_pieces(
     ``length`` must lie from 1 to ``capacity``. Columns that have the new names are replaced.
     Unless rows repeat in bulk, the result does not depend on how the input is partitioned.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = max(1, math.ceil(pieces.count() / tree.group_size))
-    levels = [_pack_level(_deal(pieces, groups, tree), 0, groups, capacity, tree)]
-    while groups > 1:
-        groups = math.ceil(groups / tree.fan_in)
-        bins = levels[-1].where(F.col("goes_up") & (F.col("offset") == 0))
-        items = bins.select(
-            F.floor(F.col("group") / tree.fan_in).alias("group"),
-            F.col("bin").alias("item"),
-            F.col("fill").alias("size"),
-        )
-        levels.append(_pack_level(items, len(levels), groups, capacity, tree))
-
-    placed = levels.pop()
-    while levels:
-        placed = _follow(levels.pop(), placed)
+    pieces = pieces.drop("sequence_id", "offset")
+    plain = [pieces[name] for name, kind in pieces.dtypes if kind in ("int", "bigint", "string")]
+    numbered = pieces.select(
+        F.monotonically_increasing_id().alias("item"),
+        F.xxhash64("length", *plain).alias("turn"),
+        F.col("length").cast("long").alias("size"),
+        F.struct("*").alias("row"),
+    )
+    numbered = stored(numbered, "pieces")
+    places = stored(_place(numbered.drop("row"), capacity, tree), "places")
+    placed = numbered.join(broadcast_if_small(places), "item")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
@@ -106,22 +103,29 @@ def best_fit(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int],
     return bins, offsets, fills
 
 
-def _deal(pieces: DataFrame, groups: int, tree: PackingTree) -> DataFrame:
-    """Give each stored piece a group by its hash. Equal rows that crowd one are dealt by place."""
-    plain = [name for name, kind in pieces.dtypes if kind in ("int", "bigint", "string")]
-    item = F.xxhash64("length", *[pieces[name] for name in plain])
-    group = F.pmod(item, F.lit(groups))
-    if groups > 2:
-        sizes = pieces.groupBy(group.alias("group")).count()
-        crowded = [row.group for row in sizes.where(F.col("count") > 2 * tree.group_size).collect()]
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        group = F.when(group.isin(crowded), F.pmod(place, F.lit(groups))).otherwise(group)
-    return pieces.select(
-        group.alias("group"),
-        item.alias("item"),
-        F.col("length").cast("long").alias("size"),
-        F.struct("*").alias("row"),
-    )
+def _place(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame:
+    """Each ``item`` with its final ``bin`` and ``offset``. Items of one size enter by ``turn``."""
+    groups = max(1, math.ceil(items.count() / tree.group_size))
+    levels = [_pack_level(_deal(items, groups, tree), 0, groups, capacity, tree)]
+    while groups > 1:
+        groups = math.ceil(groups / tree.fan_in)
+        bins = levels[-1].where(F.col("goes_up") & (F.col("offset") == 0))
+        items = bins.select(
+            F.floor(F.col("group") / tree.fan_in).alias("group"),
+            F.col("bin").alias("item"),
+            F.col("bin").alias("turn"),
+            F.col("fill").alias("size"),
+        )
+        levels.append(_pack_level(items, len(levels), groups, capacity, tree))
+    return reduce(_follow, reversed(levels)).select("item", "bin", "offset")
+
+
+def _deal(items: DataFrame, groups: int, tree: PackingTree) -> DataFrame:
+    """Give each item a group by its hash. Equal rows that crowd one are dealt by their numbers."""
+    by_hash, by_number = (F.pmod(key, F.lit(groups)) for key in (F.col("turn"), F.xxhash64("item")))
+    sizes = items.groupBy(by_hash).count()
+    crowded = [group for group, _ in sizes.where(F.col("count") > 2 * tree.group_size).collect()]
+    return items.withColumn("group", F.when(by_hash.isin(crowded), by_number).otherwise(by_hash))
 
 
 def _pack_level(
@@ -131,22 +135,29 @@ def _pack_level(
     most_going_up = tree.group_size // tree.fan_in if groups > 1 else 0
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("size", "descending"), ("item", "ascending")])
+        group = group.sort_by([("size", "descending"), ("turn", "ascending")])
         bins, offsets, fills = map(np.array, best_fit(group["size"].to_pylist(), capacity))
         goes_up = np.zeros(len(fills), bool)
         goes_up[np.argsort(fills, kind="stable")[:most_going_up]] = True
         goes_up &= fills < tree.full_share * capacity
         first_id = (group["group"][0].as_py() << _LEVEL_BITS | level) << _BIN_BITS
-        added = [first_id + bins, offsets, fills[bins], goes_up[bins]]
-        return pa.table([*group.columns, *added], names=schema.names)
+        return pa.table(
+            {
+                "group": group["group"],
+                "item": group["item"],
+                "bin": first_id + bins,
+                "offset": offsets,
+                "fill": fills[bins],
+                "goes_up": goes_up[bins],
+            }
+        )
 
-    schema = StructType(list(items.schema))
-    schema.add("bin", "long").add("offset", "long").add("fill", "long").add("goes_up", "boolean")
     ship_package(items.sparkSession)
+    schema = "group long, item long, bin long, offset long, fill long, goes_up boolean"
     return stored(items.groupBy("group").applyInArrow(pack, schema), "packed")
 
 
-def _follow(placed: DataFrame, above: DataFrame) -> DataFrame:
+def _follow(above: DataFrame, placed: DataFrame) -> DataFrame:
     """Move the items of the bins that went up to where those bins ended."""
     ends = above.select("item", "bin", "offset").toDF("bin", "last_bin", "bin_offset")
     new_place = {"bin": F.col("last_bin"), "offset": F.col("bin_offset") + F.col("offset")}

@@ -55,14 +55,13 @@ def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(*_training_tables(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the sequences, with a checksum in place of its ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` for sequences of 2048 tokens, with their ids and their checksum.
 
     The tokenizer's folder defaults to the one in the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_into_pieces(docs, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return tokenize_into_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +143,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Per piece of a tokenized document, its place in the sequences of 2048 tokens."""
-    return packing_manifest(read_corpus(spark, data_dir), tokenizer_dir)
+    return pack_pieces(token_pieces(read_corpus(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
