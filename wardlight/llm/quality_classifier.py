@@ -40,7 +40,7 @@ def fit_quality_model(
     """Learn from the documents in ``labels`` (``doc_id``, ``quality``); None if they have no line.
 
     Null labels are ignored. At most ``max_documents`` are used, and of each a run of at most
-    ``max_lines`` lines. Executors compute their features, and only those reach the driver.
+    ``max_lines`` lines. Executors compute their features, and only those are collected.
     """
 
     def one_run(texts: Texts) -> pa.Array:
@@ -72,7 +72,7 @@ def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
     points. Without a model, every line is good with probability one half.
     """
 
-    def judge(texts: Texts) -> pa.Array:
+    def assess(texts: Texts) -> pa.Array:
         lines = describe_lines(texts)
         good = np.full(len(lines.starts), 0.5)
         if model:
@@ -88,5 +88,5 @@ def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
         columns = [np.clip(scores, 0, 1), np.diff(lines.offsets), bad_lines]
         return pa.StructArray.from_arrays(columns, RESULT_TYPE.names)
 
-    verdict = text_function(docs.sparkSession, judge, RESULT_TYPE)
+    verdict = text_function(docs.sparkSession, assess, RESULT_TYPE)
     return docs.select("doc_id", verdict("text").alias("found")).select("doc_id", "found.*")

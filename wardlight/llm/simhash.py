@@ -2,7 +2,7 @@
 
 1. One scan turns each text into a fingerprint. Texts never enter the search.
 2. Equal fingerprints are aggregated, so any number of copies is one point.
-3. The top of each tree is grown in rounds. A shard that is too large is divided into blocks by a
+3. The top of each tree is grown in passes. A shard that is too large is divided into blocks by a
    hash; a subtree is grown on one block and all blocks are routed through it, in parallel.
 4. A shard that fits a task finishes its tree in memory, and reports a forest that spans its close
    pairs instead of the pairs. Connected components then join the forests of overlapping shards.
@@ -35,7 +35,7 @@ HASH_SEED = 42
 TREES = 2
 # The number of fingerprints in a block, which is the most that a task holds of one shard.
 SHARD_SIZE = 100_000
-# A round aims at shards of this share of a block, and at no more than about so many of them.
+# A pass aims at shards of this share of a block, and at no more than about so many of them.
 TARGET_FILL, MAX_FAN_OUT = 0.75, 512
 
 # A part of a text has fewer words than 16 bits can count.

@@ -59,7 +59,7 @@ class ToxicityModel:
     intercept: float = -math.inf
     slope: float = 0.0
 
-    def judge(self, texts: Texts) -> pa.Array:
+    def assess(self, texts: Texts) -> pa.Array:
         """One value of ``RESULT_TYPE`` for each text."""
         tokens = texts.tokens(TERM_BYTES)
         lengths = np.diff(tokens.offsets)
@@ -135,7 +135,7 @@ def choose_stems(gains: Mapping[str, float]) -> list[str]:
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    return text_function(docs.sparkSession, model.judge, RESULT_TYPE)("text")
+    return text_function(docs.sparkSession, model.assess, RESULT_TYPE)("text")
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
