@@ -17,7 +17,7 @@ _ROW_BITS = 33
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name`` that counts the rows from 0 in the given order.
 
-    The rows are sorted into ranges and stored. Only the ranges' sizes reach the driver. Rows that
+    The rows are sorted into ranges and stored. Only the ranges' sizes are collected. Rows that
     tie in ``order`` share a range, so it should end with a column that tells most rows apart.
     """
     width = shuffle_width(rows.sparkSession)

@@ -65,7 +65,8 @@ class VersionLog:
 
     def is_begun(self) -> bool:
         """Whether any write has started here, even one that failed."""
-        return self.folder.child(VERSIONS).exists() or self.folder.child(ROWS).exists()
+        marks = map(self.folder.child, [VERSIONS, ROWS])
+        return not self.folder.is_file() and any(mark.exists() for mark in marks)
 
     def current(self) -> Version:
         """The newest version. Numbers have no gaps, so a few probes find it without a listing."""
