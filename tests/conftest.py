@@ -47,6 +47,12 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def untidy_dir(sample_root) -> str:
+    """The sample's own copy with nulls and repeated rows, or the smallest sample if it has none."""
+    return str(sample_root / ("odd" if (sample_root / "odd").is_dir() else "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")

@@ -12,9 +12,11 @@ from wardlight import schemas
 from wardlight.catalog import all_queries
 from wardlight.queries.operations import run_all_services
 
+CASES = [(name, kind) for name in all_queries() if hasattr(BruteForce, name) for kind in DATA_KINDS]
+CASES += [(name, "untidy") for name in ("port_report_ingest", "vuln_report_ingest")]
 
-@pytest.mark.parametrize("kind", DATA_KINDS)
-@pytest.mark.parametrize("name", [name for name in all_queries() if hasattr(BruteForce, name)])
+
+@pytest.mark.parametrize(("name", "kind"), CASES)
 def test_query_equals_brute_force(request, results, name, kind):
     expected = getattr(BruteForce(request.getfixturevalue(f"{kind}_dir")), name)()
     assert_same_rows(results[name, kind].result().to_pylist(), expected)

@@ -9,9 +9,14 @@ from tests.support import DATA_KINDS, assert_same_rows, run_sql
 from wardlight.catalog import all_queries
 from wardlight.queries.sql import has_sql
 
+CASES = [(name, kind) for name in all_queries() if has_sql(name) for kind in DATA_KINDS]
+CASES += [
+    (name, "untidy")
+    for name in ("validators_ingest", "security_score_run", "validator_performance_scorecard")
+]
 
-@pytest.mark.parametrize("kind", DATA_KINDS)
-@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+
+@pytest.mark.parametrize(("name", "kind"), CASES)
 def test_query_equals_its_sql(request, results, name, kind):
     expected = run_sql(name, request.getfixturevalue(f"{kind}_dir"))
     result = results[name, kind].result()

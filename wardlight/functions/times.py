@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def micros(span: timedelta) -> int:
@@ -19,9 +20,14 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a ``moment`` without a zone is taken as UTC."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a ``moment`` without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    """``in_utc(moment)`` as a timestamp literal."""
+    return F.lit(in_utc(moment))
 
 
 def floor_time(time: Column | str, step: timedelta) -> Column:
@@ -70,8 +76,7 @@ class TimeRange:
         """The whole UTC hours, or other steps, that begin in the range."""
 
         def ceiling(moment: datetime | None) -> datetime | None:
-            epoch = datetime(1970, 1, 1, tzinfo=moment and moment.tzinfo and timezone.utc)
-            return moment and moment + (epoch - moment) % step
+            return moment and in_utc(moment) + (EPOCH - in_utc(moment)) % step
 
         return TimeRange(ceiling(self.since), ceiling(self.until))
 
@@ -80,7 +85,7 @@ class TimeRange:
         if self.since:
             inside &= value >= scale(instant(self.since))
         if self.until:
-            inside &= value <= scale(instant(self.until - timedelta.resolution))
+            inside &= value <= scale(instant(in_utc(self.until) - timedelta.resolution))
         return inside
 
 
