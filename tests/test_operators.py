@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.support import at, values_of
 from wardlight.operators import graph, ordered, timelines
-from wardlight.operators.joins import lookup
+from wardlight.operators.joins import BROADCAST_BYTES_SETTING, lookup, narrowed
 from wardlight.operators.latest import latest_per_key, latest_snapshot
+from wardlight.operators.numbering import with_row_number
 from wardlight.operators.similarity import pairs_within_one_edit
+from wardlight.session import checkpoint
 
 
 @pytest.fixture
@@ -165,3 +167,33 @@ def test_search_follows_a_chain_to_its_end_and_prefers_the_smaller_source(table)
     reached = graph.nearest_sources(table("node link", [*chain, (500, "elsewhere")]), sources)
     nearest = [(node, *min((node, 0), (last - node, last))) for node in range(last + 1)]
     assert values_of(reached, "node", "hops", "source") == [*nearest, (777, 0, 777)]
+
+
+def test_a_hop_saves_only_what_it_reaches(table, monkeypatch):
+    sizes = []
+
+    def counting(rows):
+        saved = checkpoint(rows)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(graph, "checkpoint", counting)
+    chain = [(node, f"link{node + end}") for node in range(4) for end in (0, 1)]
+    crowd = [(node, "elsewhere") for node in range(100, 600)]
+    reached = graph.nearest_sources(table("node link", chain + crowd), table("node", [(0,)]))
+    assert reached.count() == 4 and sizes[3:] == [1, 1] * 3 + [0, 0]
+
+
+def test_rows_are_numbered_in_order_across_partitions(spark):
+    rows = spark.range(5000, numPartitions=7).selectExpr("id", "id % 3 = 0 AS hot")
+    numbered = with_row_number(rows, ["hot", F.desc("id")], "number")
+    in_order = sorted(range(5000), key=lambda n: (n % 3 == 0, -n))
+    assert values_of(numbered, "number", "id") == list(enumerate(in_order))
+    assert len(numbered.inputFiles()) > 1
+
+
+@pytest.mark.parametrize(("length", "rows_left"), [(10, 1), (5000, 2)])
+def test_only_keys_that_measure_small_are_broadcast(table, settings, length, rows_left):
+    settings({BROADCAST_BYTES_SETTING: "1000"})
+    rows = table("key", [("k" * length,), ("other",)])
+    assert narrowed(rows, rows.where("key != 'other'"), ["key"]).count() == rows_left
