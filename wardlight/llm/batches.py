@@ -59,11 +59,13 @@ class Texts:
     """Texts as one array of UTF-8 bytes. Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
 
     def __init__(self, array: pa.Array):
-        self.array = pc.fill_null(array.cast(pa.large_string()), "")
-        _, offsets, data = self.array.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(array) + 1, self.array.offset * 8)
+        array = pc.fill_null(array.cast(pa.large_string()), "")
+        _, offsets, data = array.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(array) + 1, array.offset * 8)
         self.data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.offsets = bounds - bounds[0]
+        # Some of Arrow's string functions go wrong on a cast slice, whose first offset is not 0.
+        self.array = strings(self.data, self.offsets)
 
     def __len__(self) -> int:
         return len(self.array)
