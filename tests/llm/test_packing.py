@@ -34,7 +34,7 @@ def sequence_fills(pieces: list, capacity: int) -> list[int]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_words_give_the_tokenizers_ids(tokenizer_dir, chance, monkeypatch, name):
-    monkeypatch.setattr(tokenization, "CACHED_WORDS", 300)
+    monkeypatch.setattr(tokenization, "CACHED_WORD_BYTES", 50_000)
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     encoder = tokenization.WordCachingEncoder(tokenizer)
     parts = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u00a0\u2003\u3000é😀語1.'"]

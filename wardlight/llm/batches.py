@@ -17,6 +17,7 @@ from wardlight.session import ship_package
 
 # Batches are worked through in slices of about this much text, which bounds a task's memory.
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # By byte value: what belongs to a term (letters, digits, all beyond ASCII), and to a word.
 TERM_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -107,6 +108,18 @@ def slices(array: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
     firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
     for first, end in zip(firsts, [*firsts[1:], len(array)]):
         yield Texts(array.slice(first, end - first))
+    # Workers outlive their tasks, and Arrow would keep the memory of the largest one.
+    pa.default_memory_pool().release_unused()
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package and, unless the session sets their size, keep Arrow batches to one slice.
+
+    By default a batch holds 64 MiB, of which each task keeps several copies outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def text_function(
@@ -118,7 +131,7 @@ def text_function(
         parts = [compute(part).cast(result_type) for part in slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], result_type)
 
-    ship_package(spark)
+    prepare_workers(spark)
     # The results are deterministic. The mark keeps Spark from copying the call into filters.
     function = F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -14,16 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wardlight.llm.batches import WORD_BYTES, Texts, offsets_of, owners, ranges, slices, strings
-from wardlight.session import ship_package
+from wardlight.llm.batches import (
+    WORD_BYTES,
+    Texts,
+    offsets_of,
+    owners,
+    prepare_workers,
+    ranges,
+    slices,
+    strings,
+)
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of so many words.
-CACHED_WORDS = 600_000
-_SLICE_BYTES = 4 * 1024 * 1024
+# Each Python worker remembers the ids of the first words that it meets, up to this size.
+CACHED_WORD_BYTES = 12 * 1024 * 1024
 _WORDS_AT_ONCE = 5_000
 
 
@@ -43,14 +50,14 @@ def tokenize_into_pieces(
         encoder = _encoder(definition)
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], _SLICE_BYTES):
+            for texts in slices(batch["text"]):
                 ids, offsets = encoder.encode(texts)
                 closed = np.insert(ids, offsets[1:], end_id)
                 doc_ids = batch["doc_id"].slice(done, len(texts))
                 yield _pieces(doc_ids, closed, np.diff(offsets) + 1, max_tokens)
                 done += len(texts)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -81,16 +88,24 @@ class WordCachingEncoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids begin and end."""
         cuts = self._cuts(texts)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, strings(texts.data, cuts)]))
-        known = len(self._words)
-        word_ids = pa.concat_arrays([self._ids, *self._ask(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:CACHED_WORDS], word_ids[:CACHED_WORDS]
-        if not self._can_cut or self._words.nbytes > 32 * CACHED_WORDS:
-            self._words, self._ids = self._words[:known], self._ids[:known]
-        encoded = word_ids.take(coded.indices[known:])
+        coded = pc.dictionary_encode(strings(texts.data, cuts))
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
         offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
         return encoded.values.to_numpy(), offsets
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They form the hash table, as they are fewer than the cache."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        new_words = words.take(unknown)
+        new_ids = list(self._ask(new_words))
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        if self._can_cut and self._words.nbytes + new_words.nbytes <= CACHED_WORD_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
     def _ask(self, words: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(words), _WORDS_AT_ONCE):
             some = words.slice(first, _WORDS_AT_ONCE).to_pylist()
