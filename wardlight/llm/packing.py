@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.tokenization import SEQUENCE_TOKENS, tokenize_into_pieces
-from wardlight.operators.joins import broadcast_if_small
 from wardlight.session import ship_package, stored
 
 # A bin's id holds its group, its level of the tree, and its number in the group, in these bits.
@@ -65,8 +64,9 @@ def pack_pieces(
         F.struct("*").alias("row"),
     )
     numbered = stored(numbered, "pieces")
-    places = stored(_place(numbered.drop("row"), capacity, tree), "places")
-    placed = numbered.join(broadcast_if_small(places), "item")
+    places = _place(numbered.drop("row"), capacity, tree)
+    # Hashing the narrow side spares sorting the ids.
+    placed = numbered.join(places.hint("shuffle_hash"), "item")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
