@@ -88,12 +88,10 @@ class ByteNetwork(NamedTuple):
             sums, recalled = self.inputs.take(symbols, axis=1), state @ self.recurrent
             gates, candidate = sums[:2], sums[2]
             gates += recalled[:2]
-            gates *= 0.5
-            np.tanh(gates, out=gates)
-            gates *= 0.5
-            gates += 0.5
+            _squash(gates, 1)
             candidate += gates[1] * recalled[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate, 2)
+            candidate -= 1
             previous, state = state, candidate - state
             state *= gates[0]
             state += previous
@@ -113,6 +111,18 @@ class ByteNetwork(NamedTuple):
         return odds.reshape(-1, *windows.shape)
 
 
+def _squash(values: np.ndarray, scale: int) -> None:
+    """Turn ``values`` into ``scale * sigmoid(scale * values)``, which for 2 is ``tanh + 1``.
+
+    This takes half the time of numpy's own ``tanh``. An overflow rightly gives 0.
+    """
+    values *= -scale
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(scale, values, out=values)
+
+
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """By step, direction and window: the row of ``inputs`` that is read."""
     return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1).astype(np.intp)

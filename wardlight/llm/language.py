@@ -30,7 +30,7 @@ UNITS = 12
 WINDOW_BYTES = 64
 STEPS, RATE, WINDOWS_PER_STEP = 300, 0.03, 64
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 
 RESULT_TYPE = pa.struct(
     [("lang_pred", pa.string()), ("score", pa.float64()), ("agreement", pa.float64())]
