@@ -124,7 +124,7 @@ def results(request, spark):
     cases = [
         (test.callspec.params["name"], test.callspec.params["kind"])
         for test in request.session.items
-        if test.module is request.module and "results" in test.fixturenames
+        if test.module is request.module and "kind" in test.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {

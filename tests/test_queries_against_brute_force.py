@@ -16,12 +16,8 @@ CASES = [(name, kind) for name in all_queries() if hasattr(BruteForce, name) for
 CASES += [(name, "untidy") for name in ("port_report_ingest", "vuln_report_ingest")]
 
 
-@pytest.mark.parametrize(("name", "kind"), CASES)
-def test_query_equals_brute_force(request, results, name, kind):
-    expected = getattr(BruteForce(request.getfixturevalue(f"{kind}_dir")), name)()
-    assert_same_rows(results[name, kind].result().to_pylist(), expected)
-
-
+# This slow test comes first, so that the queries of the next one run meanwhile.
+@pytest.mark.usefixtures("results")
 def test_each_service_works_on_what_the_earlier_ones_left(spark, data_dir, warehouse, tmp_path):
     for spec in (schemas.PORT_REPORTS, schemas.VULN_REPORTS, *schemas.HISTORY_TABLES):
         shutil.copyfile(spec.path(data_dir), spec.path(tmp_path))
@@ -45,3 +41,9 @@ def test_each_service_works_on_what_the_earlier_ones_left(spark, data_dir, wareh
         assert_same_rows(rows_of(run_all_services(spark, data_dir, warehouse.root)), expected)
         for spec in schemas.HISTORY_TABLES:
             assert_same_rows(rows_of(warehouse.read(spec).drop("id")), tables[spec.name])
+
+
+@pytest.mark.parametrize(("name", "kind"), CASES)
+def test_query_equals_brute_force(request, results, name, kind):
+    expected = getattr(BruteForce(request.getfixturevalue(f"{kind}_dir")), name)()
+    assert_same_rows(results[name, kind].result().to_pylist(), expected)
