@@ -38,7 +38,7 @@ def test_cached_words_give_the_tokenizers_ids(tokenizer_dir, chance, monkeypatch
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     encoder = tokenization.WordCachingEncoder(tokenizer)
     parts = [*"   \n\n\t\r\x0b\x1c\x85\u00a0\u00a0\u2003\u3000é😀語1.'"]
-    parts += ["the", "'ll", "<|endoftext|>"]
+    parts += [*"Àíßž×,!?", "the", "'ll", "<|endoftext|>"]
     for _ in range(8):
         texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(400)]
         ids, offsets = encoder.encode(Texts(pa.array(texts)))

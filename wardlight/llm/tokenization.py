@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -33,6 +34,18 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORD_BYTES = 12 * 1024 * 1024
 _WORDS_AT_ONCE = 5_000
 
+_ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_CLAUSE_ENDS = np.isin(range(256), list(b".,;:!?"))
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# No cut can fall inside an added token of this form.
+_MARKUP_TOKEN = re.compile(r"[<\[][^\s.,;:!?]*[>\]]")
+# A byte-level vocabulary spells the bytes without a visible Latin-1 character from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
+    for byte in range(256)
+]
+
 
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID
@@ -65,13 +78,13 @@ def tokenize_into_pieces(
 class WordCachingEncoder:
     """Gives the ids that a tokenizer gives, but asks it only once about each frequent word.
 
-    A plain byte-level tokenizer never joins a visible character with white space after it. Texts
-    can be cut at such places, and each distinct part encoded alone. Other tokenizers get whole
-    texts.
+    A plain byte-level tokenizer never joins a visible character with white space after it, nor a
+    letter with punctuation. Texts can be cut at such places, and each distinct part encoded alone;
+    a run of letters can go straight to the merge rules. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
@@ -80,7 +93,7 @@ class WordCachingEncoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and all(_MARKUP_TOKEN.fullmatch(token.content) and not token.rstrip for token in added)
         )
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
@@ -109,8 +122,13 @@ class WordCachingEncoder:
     def _ask(self, words: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(words), _WORDS_AT_ONCE):
             some = words.slice(first, _WORDS_AT_ONCE).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+            yield pa.array(list(map(self._encode_word, some)), self._ids.type)
+
+    def _encode_word(self, word: str) -> list[int]:
+        if self._can_cut and _PLAIN_WORD.fullmatch(word):
+            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         data = texts.data
@@ -120,6 +138,7 @@ class WordCachingEncoder:
             # White space beyond ASCII is two bytes after C2 or three after E1 to E3.
             is_cut[2:-1] &= data[:-2] != 0xC2
             is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+            is_cut[1:-1] |= _CLAUSE_ENDS.take(data[1:]) & _ASCII_LETTERS.take(data[:-1])
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
