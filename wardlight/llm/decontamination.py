@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.columns import filter_listed, row_key, same_row, terms, text_or_empty
-from wardlight.operators.joins import broadcast_if_small
+from wardlight.operators.joins import broadcast_if_small, lookup
 from wardlight.operators.nested import with_computed
 from wardlight.session import stored
 
@@ -126,7 +126,7 @@ def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     placed = phrases.select(
         "phrase_id", F.size(split).alias("length"), F.posexplode(split).alias("offset", "term")
     )
-    counted = placed.join(index.groupBy("term").count(), "term", "left")
+    counted = lookup(placed, index.groupBy("term").count(), ["term"], "left")
     rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
 
