@@ -8,13 +8,14 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, bag, prose
-from wardlight.llm import queries
+from wardlight.llm import queries, queries_sql
 from wardlight.session import stored
 
 LABELLED = "held_out boolean, score double, predicted int"
@@ -41,6 +42,12 @@ MODELS = [
     (queries.quality_scores, "predicted", "labels", "quality", (1, 3)),
     (queries.language_predictions, "lang_pred", "documents", "lang", (0, 5)),
 ]
+STATEMENTS = {
+    queries.benchmark_contamination: queries_sql.BENCHMARK_OVERLAP_SQL,
+    queries.secret_spans: queries_sql.KNOWN_SECRETS_SQL,
+    queries.license_labels: queries_sql.LICENSE_MENTIONS_SQL,
+    queries.quality_rule_verdicts: queries_sql.QUALITY_COUNTS_SQL,
+}
 
 TOXIC, COPY, CONTAMINATED, LEAKING, LICENSED = range(0, 200, 5), 200, 201, 202, 203
 # A credential that is made up for the tests.
@@ -74,13 +81,14 @@ def odd_rows() -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory, odd_rows, sample_dir) -> dict[str, str]:
+def folders(tmp_path_factory, odd_rows, sample_dir, untidy_dir) -> dict[str, str]:
     words = odd_rows[CONTAMINATED][1].split()
     items = [(9, " ".join(words[:20])), (10, " ".join(words[10:30])), (None, None)]
     return {
         "odd": write_folder(tmp_path_factory.mktemp("odd"), odd_rows, items),
         "empty": write_folder(tmp_path_factory.mktemp("empty"), [], []),
         "sample": sample_dir,
+        "untidy": untidy_dir,
     }
 
 
@@ -94,6 +102,7 @@ def outputs(spark, folders):
 
     cases = [(query, kind) for kind in ("odd", "empty") for query in LEADING_COLUMNS]
     cases += [(corpus_pipeline.run, "empty"), *[(query, "sample") for query, *_ in MODELS]]
+    cases += [(query, kind) for kind in ("sample", "untidy") for query in STATEMENTS]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
 
@@ -107,6 +116,18 @@ def test_each_odd_row_gets_a_result_and_an_empty_table_none(outputs, odd_rows, q
     assert outputs[query, "empty"].result() == (types, [])
 
 
+@pytest.mark.parametrize("folder", ["sample", "untidy", "odd"])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_exact_columns_equal_their_sql(outputs, folders, query, folder):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folders[folder]}/{name}.parquet'")
+        expected = connection.sql(STATEMENTS[query])
+        _, rows = outputs[query, folder].result()
+        found = [[row[name] for name in expected.columns] for row in rows]
+        assert bag(found) == bag(expected.fetchall())
+
+
 def test_digests_summarise_the_findings(outputs):
     def row(query, doc_id: int) -> tuple:
         return next(row[1:] for row in outputs[query, "odd"].result()[1] if row.doc_id == doc_id)
