@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,20 @@ def table(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types))).coalesce(3)
 
 
+def kept_rows(
+    spark: SparkSession, rows: Iterable[tuple], keep: Callable[[DataFrame], DataFrame]
+) -> list[tuple]:
+    """The rows that a filter keeps. It must not shuffle, lose columns or fail on an empty table."""
+    clashing = dict.fromkeys(CLASHING_NAMES, pa.string())
+    docs = frame(spark, [(*row, *CLASHING_NAMES) for row in rows], **clashing)
+    kept = keep(docs)
+    found = kept.collect()
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.dtypes == docs.dtypes and all(list(row[2:]) == CLASHING_NAMES for row in found)
+    assert keep(frame(spark, [])).collect() == []
+    return [row[:2] for row in found]
+
+
 def prose_words(chance: random.Random, count: int, syllables: Sequence[str] = SYLLABLES) -> list:
     """Invented words, a third of them function words."""
     return [

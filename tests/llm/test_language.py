@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, frame
+from tests.llm.corpus import ODD_ROWS, frame, kept_rows
+from wardlight.llm.batches import Texts
 from wardlight.llm.byte_network import PADDING, ByteNetwork
-from wardlight.llm.language import fit_language_model, identify_languages
+from wardlight.llm.language import (
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+    language_spans,
+)
 
 # Invented languages. The first two have the same letters, and differ only in their order.
 SYLLABLES = {"ka": "ka lo mi tu", "ak": "ak ol im ut", "ru": "да не по ры"}
 
 
+def text(chance: random.Random, lang: str, words: int) -> str:
+    parts = SYLLABLES[lang].split()
+    return " ".join("".join(chance.choices(parts, k=3)) for _ in range(words))
+
+
+def examples(chance: random.Random, count: int) -> list[tuple]:
+    langs = chance.choices(list(SYLLABLES), [10, 1, 1], k=count)
+    return [(i, text(chance, lang, chance.randint(2, 200)), lang) for i, lang in enumerate(langs)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    odd = [(doc_id, words, lang) for doc_id, words in ODD_ROWS[:3] for lang in ("xx", None)]
+    rows = [*examples(random.Random(3), 600), *odd, (None, "kalo", None)]
+    return fit_language_model(frame(spark, rows, lang=pa.string()), max_documents=120, steps=120)
+
+
 @pytest.fixture
 def network() -> ByteNetwork:
     untrained = ByteNetwork.random(3, 2, np.random.default_rng(0))
@@ -43,24 +68,33 @@ def test_positions_see_both_ways_but_not_the_padding(network):
     assert labelled(9, 2, 3)[1] != labelled(1, 2, 3)[1] != labelled(1, 2, 9)[1]
 
 
-def test_unseen_documents_get_their_language(spark, chance):
-    def text(lang: str, words: int) -> str:
-        parts = SYLLABLES[lang].split()
-        return " ".join("".join(chance.choices(parts, k=3)) for _ in range(words))
-
-    def examples(count: int) -> list[tuple]:
-        langs = chance.choices(list(SYLLABLES), [10, 1, 1], k=count)
-        return [(i, text(lang, chance.randint(2, 200)), lang) for i, lang in enumerate(langs)]
-
-    odd = [(doc_id, words, lang) for doc_id, words in ODD_ROWS[:3] for lang in ("xx", None)]
-    training = frame(spark, [*examples(600), *odd, (None, "kalo", None)], lang=pa.string())
-    model = fit_language_model(training, max_documents=120, steps=120)
+def test_unseen_documents_get_their_language(spark, model, chance):
     assert model.languages == ("ak", "ka", "ru")
-
-    unseen = examples(150)
+    unseen = examples(chance, 150)
     unseen += [(1, None, "und"), (2, "", "und"), (3, "12 + 3 € 😀", "und"), (None, "да", "ru")]
-    unseen += [(5, text("ka", 10_000) + " " + text("ak", 30_000), "ak")]
+    unseen += [(5, text(chance, "ka", 10_000) + " " + text(chance, "ak", 30_000), "ak")]
     found = identify_languages(frame(spark, [row[:2] for row in unseen]), model).collect()
     assert [row.lang_pred for row in found] == [lang for *_, lang in unseen]
     assert all((row.score == 0) == (row.lang_pred == "und") and row.score <= 1 for row in found)
     assert found[-1].agreement == pytest.approx(0.75, abs=0.02)
+
+
+def test_spans_follow_the_changes_of_language(spark, model, chance):
+    parts = [
+        (lang, "\n\n12 😀\n".join(text(chance, lang, 12) for _ in range(lines)))
+        for lang, lines in [("ru", 3), ("ka", 1), ("ak", 400), ("ru", 2)]
+    ]
+    mixed = "\n" + "\n---\n".join(part for _, part in parts)
+    rows = [*ODD_ROWS[:3], (1, mixed), (None, mixed)]
+    found = language_spans(frame(spark, rows).coalesce(1), model).collect()
+    cut = [[(span.lang, mixed[span.start : span.end]) for span in row.spans] for row in found]
+    assert cut == [[], [], [], parts, parts]
+    assert model.spans(Texts(pa.array([None, "", "1\n2"]))).to_pylist() == [[], [], []]
+
+
+def test_the_filter_keeps_only_the_languages_named(spark, model, chance):
+    wanted = [(1, None), (None, text(chance, "ru", 20))]
+    rows = [*wanted, (2, text(chance, "ka", 20))]
+    assert kept_rows(spark, rows, lambda docs: keep_languages(docs, model, ["ru", "und"])) == wanted
+    with pytest.raises(ValueError, match="xx"):
+        keep_languages(frame(spark, rows), model, ["xx"])

@@ -7,9 +7,9 @@ from itertools import product
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, bag, frame, plain_terms
+from tests.llm.corpus import ODD_ROWS, bag, frame, kept_rows, plain_terms
 from wardlight.llm.license_templates import NAMES
-from wardlight.llm.licenses import scan_licenses
+from wardlight.llm.licenses import drop_licensed, scan_licenses
 from wardlight.llm.token_automata import Match, TokenAutomaton
 
 BSD_TEXT = """Copyright (c) 2031 The Example Guild. All rights reserved.
@@ -86,3 +86,12 @@ def test_mandatory_wording_must_match_exactly(spark):
     found = scan_licenses(frame(spark, enumerate(text for text, _ in cases))).collect()
     assert [{match.label for match in row.matches} for row in found] == [want for _, want in cases]
     assert found[0].score > found[3].score > 0
+
+
+def test_the_filter_drops_only_the_licences_named(spark):
+    allowed = [*ODD_ROWS, (1, BSD_TEXT), (2, "The MIT License")]
+    rows = [*allowed, (3, "See the General Public License."), (None, "CC BY-NC 4.0")]
+    assert kept_rows(spark, rows, lambda docs: drop_licensed(docs, ["gpl", "cc-by-nc"])) == allowed
+    assert kept_rows(spark, rows, lambda docs: drop_licensed(docs, [])) == rows
+    with pytest.raises(ValueError, match="glp"):
+        drop_licensed(frame(spark, rows), ["glp"])

@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, frame, prose
+from tests.llm.corpus import ODD_ROWS, frame, kept_rows, prose
 from wardlight.llm.batches import Texts
 from wardlight.llm.chain_crf import KNOT_QUANTILES, RIDGE, ChainCrf
 from wardlight.llm.line_features import FEATURES, describe_lines
-from wardlight.llm.quality_classifier import fit_quality_model, score_quality
+from wardlight.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 
 OFFSETS = np.array([0, 0, 1, 6, 9, 9])
 
@@ -98,3 +98,4 @@ def test_unseen_documents_and_their_lines_are_judged(spark, chance):
     assert [mixed[line.start : line.end] for line in part.bad_lines] == junk.split("\n")
     assert part.score == pytest.approx(1 - len(junk) / len(mixed), abs=0.05)
     assert late.score < 0.1 and [(row.score, row.n_lines) for row in blank] == [(0, 0)] * 2
+    assert kept_rows(spark, rows * 2, lambda docs: drop_low_quality(docs, model)) == rows[:1] * 2

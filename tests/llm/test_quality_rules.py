@@ -6,8 +6,8 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, bag, frame, plain_words, prose
-from wardlight.llm.quality_rules import COUNTS, Rule, apply_quality_rules
+from tests.llm.corpus import ODD_ROWS, bag, frame, kept_rows, plain_words, prose
+from wardlight.llm.quality_rules import COUNTS, Rule, apply_quality_rules, drop_rule_breakers
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -55,3 +55,8 @@ def test_own_thresholds_are_inclusive(spark):
     assert [row.kept for row in found] == [False, True, True, False]
     with pytest.raises(ValueError, match="n_cats"):
         apply_quality_rules(docs, [Rule("cats", "n_cats")])
+
+
+def test_the_filter_keeps_whole_rows_that_pass(spark, chance):
+    good = [(None, prose(chance, 140)), *[(1, prose(chance, 50))] * 2]
+    assert kept_rows(spark, [*ODD_ROWS, *good], drop_rule_breakers) == good

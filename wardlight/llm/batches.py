@@ -19,9 +19,10 @@ from wardlight.session import ship_package
 SLICE_BYTES = 2 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# By byte value: what belongs to a term (letters, digits, all beyond ASCII), and to a word.
+# By byte value: what belongs to a term (letters, digits, all beyond ASCII), a word, and a line.
 TERM_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
+LINE_BYTES = np.arange(256) != ord("\n")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ single texts are. The probabilities of all positions are averaged into those of
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import chain
 
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Texts, offsets_of, owners, ranges, text_function
+from wardlight.llm.batches import LINE_BYTES, Texts, offsets_of, owners, ranges, text_function
 from wardlight.llm.byte_network import PADDING, ByteNetwork
 from wardlight.llm.fitting import descend
 
@@ -35,6 +36,7 @@ _WINDOWS_AT_ONCE = 1024
 RESULT_TYPE = pa.struct(
     [("lang_pred", pa.string()), ("score", pa.float64()), ("agreement", pa.float64())]
 )
+SPAN_TYPE = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,22 @@ class LanguageModel:
         best = np.arange(len(texts)), probabilities.argmax(axis=1)
         names = np.where(known, np.array(self.languages, object)[best[1]], UNDETERMINED)
         shares = [np.clip(values[best], 0, 1) * known for values in (probabilities, votes)]
-        return pa.StructArray.from_arrays([names, *shares], RESULT_TYPE.names)
+        return pa.StructArray.from_arrays([pa.array(names, pa.utf8()), *shares], RESULT_TYPE.names)
+
+    def spans(self, texts: Texts) -> pa.Array:
+        """For each text, its runs of lines in one language, as values of ``SPAN_TYPE``."""
+        lines = texts.tokens(LINE_BYTES)
+        lettered = pc.indices_nonzero(pc.match_substring_regex(lines.values, LETTER_PATTERN))
+        langs = self.identify(Texts(lines.values.take(lettered))).field("lang_pred")
+        text_of = owners(lines.offsets)[lettered]
+        runs = text_of << 32 | pc.dictionary_encode(langs).indices.to_numpy()
+        bounds = np.flatnonzero(np.diff(runs, prepend=-1, append=-1))
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        places = lines.starts[lettered][firsts], lines.ends[lettered][lasts]
+        ends = [texts.code_points(text_of[firsts], side) for side in places]
+        spans = pa.StructArray.from_arrays([langs.take(firsts), *ends], fields=list(SPAN_TYPE))
+        offsets = np.searchsorted(text_of[firsts], range(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, spans)
 
     def _pool(self, texts: Texts) -> np.ndarray:
         """By text and language: the mean probability, and the share of bytes with that label."""
@@ -113,6 +130,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", identify("text").alias("found")).select("doc_id", "found.*")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``doc_id`` with its ``spans``, which tell where a mixed text changes its language.
+
+    The labels of the bytes are pooled by line. A span is a run of lines with one ``lang``, with its
+    start and exclusive end in code points. Lines without a letter neither begin nor end one.
+    """
+    spans_of = text_function(docs.sparkSession, model.spans, pa.list_(SPAN_TYPE))
+    return docs.select("doc_id", spans_of("text").alias("spans"))
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, languages: Collection[str]) -> DataFrame:
+    """The rows of ``docs`` in one of ``languages``, where ``und`` keeps texts without a letter.
+
+    A language that the model has not learned is an error.
+    """
+    unknown = set(languages) - {*model.languages, UNDETERMINED}
+    if unknown:
+        raise ValueError(f"Unknown languages: {sorted(unknown)}")
+    identify = text_function(docs.sparkSession, model.identify, RESULT_TYPE)
+    return docs.where(identify("text")["lang_pred"].isin(*languages))
+
+
 def _balanced_excerpts(docs: DataFrame, size: int) -> pa.Table:
     """At most ``size`` distinct rows of ``lang`` and ``excerpt``, in a fixed order.
 

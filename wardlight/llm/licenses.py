@@ -6,7 +6,7 @@ all its mandatory words, which a few array operations decide for a whole batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,25 @@ def scan_licenses(
     return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
 
 
+def drop_licensed(
+    docs: DataFrame,
+    labels: Collection[str],
+    templates: Iterable[tuple[str, str]] = TEMPLATES,
+    names: Mapping[str, str] = NAMES,
+) -> DataFrame:
+    """The rows of ``docs`` that neither mention nor match a licence with one of ``labels``.
+
+    Null and empty texts stay. A label that no template or name has is an error.
+    """
+    templates = [(label, markup) for label, markup in templates if label in labels]
+    names = {label: name for label, name in names.items() if label in labels}
+    unknown = set(labels) - {*dict(templates), *names}
+    if unknown:
+        raise ValueError(f"Unknown licences: {sorted(unknown)}")
+    scan = text_function(docs.sparkSession, LicenseScanner(templates, names).scan, RESULT_TYPE)
+    return docs.where(scan("text")["score"] == 0)
+
+
 class LicenseScanner:
     """Compiled templates and names over one vocabulary, in which 0 stands for any other word."""
 

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 import numpy as np
 import pyarrow.compute as pc
 
-from wardlight.llm.batches import WORD_BYTES, Texts, owners
+from wardlight.llm.batches import LINE_BYTES, WORD_BYTES, Texts, owners
 
 # The classes of ASCII characters. All other ASCII is a symbol; all beyond it counts as lower case.
 CHARACTER_CLASSES = {
@@ -39,7 +39,6 @@ _NAMES = list(CHARACTER_CLASSES)
 _LISTED = {ord(member): n for n, name in enumerate(_NAMES) for member in CHARACTER_CLASSES[name]}
 _UNLISTED = [_NAMES.index("symbol")] * 128 + [_NAMES.index("lower")] * 128
 _CLASS_OF = np.array([_LISTED.get(byte, other) for byte, other in enumerate(_UNLISTED)], np.uint8)
-_LINE_BYTES = np.arange(256) != ord("\n")
 # An odd 64-bit number that spreads the bits of what it multiplies.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,7 +55,7 @@ class Lines:
 
 def describe_lines(texts: Texts) -> Lines:
     """The ``FEATURES`` of each line. Repeats are sought in the line's whole text."""
-    lines, words = texts.tokens(_LINE_BYTES), texts.tokens(WORD_BYTES)
+    lines, words = texts.tokens(LINE_BYTES), texts.tokens(WORD_BYTES)
     n_lines, n_bytes = len(lines.starts), lines.ends - lines.starts
     first_word = np.searchsorted(words.starts, np.append(lines.starts, len(texts.data)))
     line_of_word, n_words = owners(first_word), np.diff(first_word)

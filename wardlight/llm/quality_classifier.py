@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wardlight.llm.batches import Texts, offsets_of, owners, ranges, text_function
 from wardlight.llm.chain_crf import ChainCrf
@@ -71,7 +71,17 @@ def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
     not counted, and a text without any scores 0. A bad line has its start and exclusive end in code
     points. Without a model, every line is good with probability one half.
     """
+    return docs.select("doc_id", _verdict(docs, model).alias("found")).select("doc_id", "found.*")
 
+
+def drop_low_quality(
+    docs: DataFrame, model: ChainCrf | None, keep_from: float = KEEP_FROM
+) -> DataFrame:
+    """The rows of ``docs`` whose score reaches ``keep_from``."""
+    return docs.where(_verdict(docs, model)["score"] >= keep_from)
+
+
+def _verdict(docs: DataFrame, model: ChainCrf | None) -> Column:
     def assess(texts: Texts) -> pa.Array:
         lines = describe_lines(texts)
         good = np.full(len(lines.starts), 0.5)
@@ -88,5 +98,4 @@ def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
         columns = [np.clip(scores, 0, 1), np.diff(lines.offsets), bad_lines]
         return pa.StructArray.from_arrays(columns, RESULT_TYPE.names)
 
-    verdict = text_function(docs.sparkSession, assess, RESULT_TYPE)
-    return docs.select("doc_id", verdict("text").alias("found")).select("doc_id", "found.*")
+    return text_function(docs.sparkSession, assess, RESULT_TYPE)("text")

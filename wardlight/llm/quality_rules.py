@@ -83,11 +83,21 @@ def apply_quality_rules(
     the words inside any three-word window that occurs more than once. A null or empty text has
     0 for every measure. A measure equal to a bound passes.
     """
+    return docs.select("doc_id", F.inline(F.array(_verdict(rules, stop_words))))
+
+
+def drop_rule_breakers(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """The rows of ``docs`` that pass all ``rules``; by default, null and empty texts do not."""
+    return docs.where(_verdict(rules, stop_words)["kept"])
+
+
+def _verdict(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
     unknown = {rule.measure for rule in rules} - {*COUNTS, *RATIOS}
     if unknown:
         raise ValueError(f"Unknown measures: {sorted(unknown)}")
-    verdict = let(_counts(text_or_empty(), stop_words), lambda counts: _judge(counts, rules))
-    return docs.select("doc_id", F.inline(F.array(verdict)))
+    return let(_counts(text_or_empty(), stop_words), lambda counts: _judge(counts, rules))
 
 
 def _judge(counts: Column, rules: Sequence[Rule]) -> Column:
