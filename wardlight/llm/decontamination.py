@@ -86,6 +86,10 @@ def contamination_report(
     ``item_ids``, the items with such occurrences, sorted; ``near_item_ids``, the further items
     that only match within ``slop``; ``contaminated``; and ``row_key``. The windows of an item
     with a null id hit words but name no item. Repeated items count once.
+
+    A null or empty text has no words and is clean. An empty benchmark contaminates nothing.
+    Texts of any length are searched whole. Each row gets a result, repeated ones and those with a
+    null id too; further columns are ignored, and an empty table gives no rows.
     """
     windows = stored(benchmark_windows(benchmark, window_words), "windows")
     index = build_index(docs, windows.select(F.explode(F.split("phrase", " ")).alias("term")))

@@ -125,6 +125,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``agreement`` is the share of the bytes labelled with that language; it is low in mixed texts.
     Of equally likely languages the first by name wins. A text without a letter, a null one too, is
     ``und`` with both numbers 0, and so is every text if the model has learned no language.
+
+    Texts of any length are read whole. Each row gets a result, repeated ones and those with a null
+    id too; further columns are ignored, and an empty table gives no rows.
     """
     identify = text_function(docs.sparkSession, model.identify, RESULT_TYPE)
     return docs.select("doc_id", identify("text").alias("found")).select("doc_id", "found.*")

@@ -43,6 +43,10 @@ def scan_licenses(
     those accepted by one of ``templates``, pairs of a label and its markup. Both give the label,
     the first word from 0, the exclusive end and the count of fixed words, ordered by start and
     label. ``score`` is 0 without either, and nears 1 as the longest fixed wording grows.
+
+    A null or empty text has no words, and texts of any length are scanned whole. Templates that
+    match at one place are all reported. Each row gets a result, repeated ones and those with a null
+    id too; further columns are ignored, and an empty table gives no rows.
     """
     scan = text_function(docs.sparkSession, LicenseScanner(templates, names).scan, RESULT_TYPE)
     return docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")

@@ -43,7 +43,12 @@ class PackingTree:
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """The pieces of ``tokenize_into_pieces``, each with its ``sequence_id`` and ``offset``."""
+    """The pieces of ``tokenize_into_pieces``, each with its ``sequence_id`` and ``offset``.
+
+    A null or empty text is a piece of one token, and a long text is cut without losing any. Pieces
+    of equal length are placed in the order of a hash. Each row is packed, repeated ones and those
+    with a null id too; further columns are ignored, and an empty table gives no rows.
+    """
     return pack_pieces(tokenize_into_pieces(docs, tokenizer_path, capacity), capacity)
 
 

@@ -82,6 +82,9 @@ def apply_quality_rules(
     not counted. ``n_dup_lines`` counts the lines that equal an earlier one, and ``n_repeat_words``
     the words inside any three-word window that occurs more than once. A null or empty text has
     0 for every measure. A measure equal to a bound passes.
+
+    Texts of any length are measured whole. Each row gets a result, repeated ones and those with a
+    null id too; further columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(rules, stop_words))))
 

@@ -148,6 +148,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     Known shapes are always reported. A discovery of the battery has the kind ``random``, an
     encoding and a p-value. Spans of different kinds may overlap or coincide. Without a ``scanner``,
     one is calibrated on ``docs``.
+
+    Spans with one start follow in the order of ``KINDS``. A null or empty text has none, and texts
+    of any length are scanned whole. Each row gets a result, repeated ones and those with a null id
+    too; further columns are ignored, and an empty table gives no rows.
     """
     scanner = scanner or calibrate_scanner(docs)
     result_type = pa.list_(SPAN_TYPE)

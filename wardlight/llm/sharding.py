@@ -53,7 +53,11 @@ def assign_shards(
     fill few of them, or the number of ``shards``, to get the least capacity that needs no more and
     thus near equal sizes. A group above the capacity has a shard to itself, and with fewer groups
     than shards the last ones stay empty. Within a shard, groups follow in the order of a hash of
-    their text. ``carry`` names further columns or expressions to return.
+    their text. ``carry`` names further columns or expressions to return; others are ignored.
+
+    Null and empty texts form one group. Groups of equal size are placed in the order of their hash.
+    Each row gets its own slot, repeated ones and those with a null id too, and an empty table gives
+    no rows.
     """
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("Give either a positive number of shards or a positive capacity")

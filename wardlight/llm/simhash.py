@@ -71,7 +71,11 @@ def near_duplicate_groups(
 
     ``component_id`` is the group's smallest ``doc_id``, null only if all are. ``component_size``
     counts its rows. ``is_first`` marks the row with that id; of several texts under the id, the
-    one with the least ``row_key``. Texts without words are copies of each other.
+    one with the least ``row_key``.
+
+    Texts without words, null ones included, are copies of each other, and texts of any length are
+    read whole. Each row gets a result, and a repeated one the same again; further columns are
+    ignored, and an empty table gives no rows.
     """
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
