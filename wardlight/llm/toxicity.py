@@ -25,7 +25,7 @@ from wardlight.llm.columns import TERM_PATTERN, labelled_sample
 from wardlight.llm.fitting import sigmoid
 from wardlight.llm.segments import Gumbel, Segment, maximal_segments
 from wardlight.operators.nested import with_computed
-from wardlight.session import stored
+from wardlight.session import cached
 
 REJECT_FROM = 0.7
 TRAINING_DOCUMENTS = 10_000
@@ -99,9 +99,12 @@ def fit_toxicity(
     Null labels are ignored. Without both classes, or without any stem that tells them apart, the
     model finds nothing toxic.
     """
-    sample = stored(labelled_sample(docs, labels, "toxic", max_documents), "toxicity-sample")
-    model = _fit_log_odds(stored(_word_counts(sample), "word-counts"))
-    return _calibrate(model, sample) if model.log_odds else model
+    # The sample is bounded, so it needs none of the partitions that a whole corpus is given.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    with cached(labelled_sample(docs, labels, "toxic", max_documents).coalesce(cores)) as sample:
+        with cached(_word_counts(sample).coalesce(cores)) as words:
+            model = _fit_log_odds(words)
+        return _calibrate(model, sample) if model.log_odds else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
