@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, model: ChainCrf | None) -> DataFrame:
 
     The score is the expected share of the text that lies in good lines. Lines without a word are
     not counted, and a text without any scores 0. A bad line has its start and exclusive end in code
-    points. Without a model, every line is good with probability one half, and none is listed as bad.
+    points. Without a model, every line is good with probability one half, and none is bad.
 
     A null text has no lines, and texts of any length are labelled whole. Each row gets a result,
     repeated ones and those with a null id too; further columns are ignored, and an empty table

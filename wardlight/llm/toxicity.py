@@ -112,6 +112,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has its start and exclusive end in code points, its log-odds and its p-value. A text
     without a toxic token, an empty one too, gets the model's lowest score.
+
+    A null text counts as empty, and texts of any length are searched whole. A passage is not
+    extended by words that only tie its score. Each row gets a result, repeated ones and those with
+    a null id too; further columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(docs, model).alias("found")).select("doc_id", "found.*")
 
