@@ -135,7 +135,7 @@ def test_digests_summarise_the_findings(outputs):
     def sha256(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    spans = "assign:9:29,hex:9:29"
+    spans = "assign:0:29,hex:9:29"
     hit_twice = 100, 30, 2, sha256("10,9"), True, 0
     assert row(queries.benchmark_contamination, CONTAMINATED) == hit_twice
     assert row(queries.benchmark_contamination, 9001) == (0, 0, 0, sha256(""), False, 0)

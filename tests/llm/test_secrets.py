@@ -13,6 +13,7 @@ from tests.llm.corpus import ODD_ROWS, bag, frame, prose, prose_words
 from wardlight.llm.randomness import ENCODING_NAMES, ENCODINGS, chi_squared_tail, run_battery
 from wardlight.llm.secrets import (
     benjamini_hochberg,
+    calibrate_scanner,
     decoy_randomness,
     find_secrets,
     redact_secrets,
@@ -23,7 +24,8 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 def known_spans(text: str | None) -> list[tuple]:
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)]
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
+    spans = [("assign", *m.span()) for m in assignments if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 12, "access": 18, "hex": 16}
@@ -81,6 +83,24 @@ def test_known_shapes_equal_plain_matching(spark):
     assert bag(found) == bag((doc_id, known_spans(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_masked(spark):
+    texts = ['é Token = "0123456789abcdef"', "0123456789abcdefapi_key: not-a-real-one"]
+    docs = frame(spark, enumerate(texts))
+    found = {
+        doc_id: [(span.kind, span.start, span.value_start, span.end) for span in spans]
+        for doc_id, spans in find_secrets(docs, calibrate_scanner(docs, rate=0)).collect()
+    }
+    assert found == {
+        0: [("assign", 2, 11, 27), ("hex", 11, 11, 27)],
+        1: [("hex", 0, 0, 17), ("assign", 16, 25, 39)],
+    }
+    redacted = redact_secrets(docs, calibrate_scanner(docs, rate=0))
+    assert dict(redacted.select("doc_id", "text").collect()) == {
+        0: 'é Token = "[REDACTED]"',
+        1: "[REDACTED]pi_key: [REDACTED]",
+    }
+
+
 def test_random_keys_are_found_among_many_long_names(spark, chance):
     keys = ["".join(chance.choices(ascii_letters + digits + "+/", k=40)) for _ in range(100)]
     names = [

@@ -70,8 +70,8 @@ spans AS (
     FROM matches QUALIFY length(found) >= least_length)
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,
        count(*) FILTER (kind = 'access') AS n_access, count(*) FILTER (kind = 'hex') AS n_hex,
-       sha256(coalesce(string_agg(kind || ':' || (stop - length(found)) || ':' || stop, ','
-                                  ORDER BY stop - length(found), turn), '')) AS base_sha256
+       sha256(coalesce(string_agg(kind || ':' || (stop - length(matched)) || ':' || stop, ','
+                                  ORDER BY stop - length(matched), turn), '')) AS base_sha256
 FROM docs LEFT JOIN spans USING (doc) GROUP BY doc, doc_id
 """
 

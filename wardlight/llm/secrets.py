@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from wardlight.llm.batches import Texts, text_function
 from wardlight.llm.randomness import ENCODING_NAMES, run_battery
 
-# The known shapes, in the order in which they are listed at one start, with their least lengths.
+# The known shapes, in the order in which they are listed at one start. A span is a whole match.
+# Its group is the secret value, which must have the least length given.
 KNOWN_SHAPES = {
     "assign": (
         r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -72,6 +73,7 @@ SPAN_TYPE = pa.struct(
         ("end", pa.int64()),
         ("encoding", pa.string()),
         ("p_value", pa.float64()),
+        ("value_start", pa.int64()),
     ]
 )
 _TRIAL_TYPE = pa.struct([("stratum", pa.int32()), ("p_value", pa.float64())])
@@ -83,8 +85,9 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
-    encoding: str | None = None
-    p_value: float | None = None
+    encoding: str | None
+    p_value: float | None
+    value_start: int
 
 
 class _Candidates(NamedTuple):
@@ -114,7 +117,7 @@ class SecretScanner:
         for index, start, end, stratum, p_value in zip(*tried):
             if p_value <= self.thresholds[stratum]:
                 encoding = ENCODING_NAMES[stratum // len(LENGTH_BANDS)]
-                found[index].append(Span(RANDOM_KIND, start, end, encoding, p_value))
+                found[index].append(Span(RANDOM_KIND, start, end, encoding, p_value, start))
         for index in suspects:
             found[index].sort(key=lambda span: (span.start, KINDS.index(span.kind)))
         return found
@@ -149,6 +152,9 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     encoding and a p-value. Spans of different kinds may overlap or coincide. Without a ``scanner``,
     one is calibrated on ``docs``.
 
+    The span of an assignment begins at its keyword, and its ``value_start`` at the assigned value.
+    For the other kinds the two are the same.
+
     Spans with one start follow in the order of ``KINDS``. A null or empty text has none, and texts
     of any length are scanned whole. Each row gets a result, repeated ones and those with a null id
     too; further columns are ignored, and an empty table gives no rows.
@@ -166,8 +172,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with ``mark`` in place of each secret in ``text``.
 
-    Overlapping spans give one mark, and a column ``n_chars`` follows the new text. Rows without a
-    secret, those with a null text too, stay as they are.
+    An assignment keeps its keyword. Overlapping values give one mark, and a column ``n_chars``
+    follows the new text. Rows without a secret, those with a null text too, stay as they are.
     """
     scanner = scanner or calibrate_scanner(docs)
 
@@ -227,7 +233,7 @@ def _suspects(texts: Texts) -> dict[int, str]:
 
 def _known_shapes(text: str) -> list[Span]:
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), encoding=None, p_value=None, value_start=match.start(1))
         for kind, (pattern, least_length) in KNOWN_SHAPES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least_length
@@ -258,8 +264,8 @@ def _candidates(suspects: Mapping[int, str], decoys: np.ndarray) -> _Candidates:
 
 def _mask(text: str, spans: Sequence[Span], mark: str) -> str:
     kept, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            kept += [text[done : span.start], mark]
+    for span in sorted(spans, key=lambda span: span.value_start):
+        if span.value_start >= done:
+            kept += [text[done : span.value_start], mark]
         done = max(done, span.end)
     return "".join([*kept, text[done:]])
