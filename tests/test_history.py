@@ -6,7 +6,7 @@ from datetime import date, timedelta, timezone
 
 import pytest
 
-from tests.support import assert_same_rows, at, data_files, rows_of, run_sql, stored_rows
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, run_sql, stored_rows
 from wardlight import schemas
 from wardlight.queries import operations, scores, timelines, validators
 from wardlight.services import history
@@ -73,3 +73,30 @@ def test_thinning_survives_a_stop_and_keeps_what_is_current(spark, odd_dir, ware
     before = data_files(warehouse.root)
     operations.history_retention(spark, odd_dir, warehouse.root)
     assert data_files(warehouse.root) == before
+
+
+def test_one_subject_is_enough_to_thin_a_day_and_other_days_keep_their_files(spark, warehouse):
+    spec = schemas.GOSSIP_PEERS
+    nodes = [None, *map(str, range(200))]
+    kept = [{"identity_key": node, "ts": at(day, 23)} for node in nodes for day in range(1, 7)]
+    surplus = [{"identity_key": node, "ts": at(day)} for day, node in enumerate(nodes[:5], 1)] * 2
+    table = warehouse.table(spec)
+    table.load_once(frame(spark, spec, kept + surplus))
+    for other in schemas.HISTORY_TABLES:
+        warehouse.table(other).create_if_absent()
+    quiet_files = table.read_partitions([date(2025, 3, 6)]).inputFiles()
+
+    for cutoff in date(2025, 3, 3), date(2025, 3, 7):
+        history.thin_old_days(warehouse, cutoff)
+    for written, expected in (spec, kept), (history.archive_of(spec), surplus):
+        assert_same_rows(rows_of(warehouse.read(written)), rows_of(frame(spark, spec, expected)))
+    assert table.read_partitions([date(2025, 3, 6)]).inputFiles() == quiet_files
+
+
+def test_an_import_of_scattered_days_still_leaves_few_files(spark, tmp_path, warehouse, settings):
+    spec = schemas.GOSSIP_PEERS
+    rows = [{"identity_key": str(node), "ts": at(day)} for node in range(400) for day in (1, 2)]
+    frame(spark, spec, rows).repartition(40).write.parquet(spec.path(tmp_path))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    history.import_history(str(tmp_path), warehouse, [spec])
+    assert len(data_files(warehouse.root)) == 2 and warehouse.read(spec).count() == len(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -13,6 +14,7 @@ from wardlight.operators.joins import BROADCAST_BYTES_SETTING
 from wardlight.plans import feed_quality, port_scans, snapshots, vulnerability_scans
 from wardlight.queries.validators import scan_targets
 from wardlight.services.feeds import gate_files
+from wardlight.services.history import import_history, thin_old_days
 from wardlight.services.ports import load_port_report_folder
 from wardlight.services.vulnerabilities import ReportLoad, load_vulnerability_report_folder
 from wardlight.sources.feeds import screen_files
@@ -153,3 +155,16 @@ def test_a_file_on_a_shared_address_is_parsed_before_it_meets_its_targets(
 def test_sliced_runs_read_their_source_once(spark, odd_dir, tiny_slices, executed_plans, name):
     all_queries()[name](spark, odd_dir).checkpoint()
     assert len(executed_plans) > 1 and "".join(executed_plans).count("ReadSchema") == 1
+
+
+def test_history_is_imported_without_a_shuffle_and_thinned_with_one(
+    odd_dir, warehouse, executed_plans
+):
+    import_history(odd_dir, warehouse)
+    assert len(executed_plans) == 6 and "Exchange" not in "".join(executed_plans)
+    executed_plans.clear()
+    thin_old_days(warehouse, date(2025, 3, 15))
+    assert executed_plans
+    for plan in executed_plans:
+        assert "InMemoryRelation" in plan
+        assert set(re.findall(r"Arguments: (\w+)partitioning", plan)) == {"range"}

@@ -8,12 +8,11 @@ from dataclasses import replace
 from datetime import date, datetime, time
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import nan_to_null
 from wardlight.functions.times import TimeRange, utc_day
-from wardlight.operators.joins import lookup
 from wardlight.plans.targets import select_targets
 from wardlight.schemas import (
     DAY_COLUMN,
@@ -24,10 +23,15 @@ from wardlight.schemas import (
     VALIDATORS_STATE,
     TableSpec,
 )
-from wardlight.session import checkpoint, in_background, side_by_side
-from wardlight.sinks.tables import Warehouse
+from wardlight.session import cached, in_background, side_by_side
+from wardlight.sinks.tables import Table, Warehouse
 from wardlight.sources.tables import read_table
 
+# About so many rows are thinned by one task, however large the table is.
+ROWS_PER_TASK = 500_000
+# One in so many subjects is looked at first, which settles most days that need thinning.
+FIRST_LOOK = 64
+
 
 def import_history(
     data_dir: str,
@@ -44,7 +48,7 @@ def import_history(
         rows = read_table(warehouse.spark, data_dir, spec)
         if clean and "skip_rate" in spec.columns:
             rows = rows.withColumn("skip_rate", nan_to_null("skip_rate"))
-        warehouse.table(spec).load_once(rows)
+        warehouse.table(spec).load_once(rows, from_files=True)
 
     side_by_side(warehouse.spark, [partial(load, spec) for spec in tables])
 
@@ -83,22 +87,26 @@ def thin_old_days(warehouse: Warehouse, cutoff: date) -> None:
     A subject is an identity in the snapshot tables and a host in the others. Only days that lose
     rows are rewritten. The archive is written first and skips rows that it holds already, so a run
     that stops in between loses nothing, and its restart doubles nothing.
+
+    The rows of those days are shuffled once, which also lays them out for both writes.
     """
     old_days = TimeRange(until=datetime.combine(cutoff, time.min))
 
     def thin(spec: TableSpec) -> None:
+        table, archive = warehouse.table(spec), warehouse.table(archive_of(spec))
         old = read_table(warehouse.spark, warehouse.root, spec, old_days)
-        day_keys = {"_subject": F.struct(*_subject(spec)), "_day": utc_day("ts")}
-        days = old.withColumns(day_keys).groupBy(*day_keys)
-        spans = days.agg(F.min("ts").alias("_opening"), F.max("ts").alias("_closing"))
-        crowded = checkpoint(spans.where(F.col("_opening") < F.col("_closing")))
-
-        table = warehouse.table(spec)
-        affected = table.read_beside(crowded.withColumnRenamed("_closing", "ts"))
-        rows = lookup(affected.withColumns(day_keys), crowded, list(day_keys), "left")
-        is_surplus = F.coalesce(F.col("ts") < F.col("_closing"), F.lit(False))
-        warehouse.table(archive_of(spec)).append_keeping_old(rows.where(is_surplus))
-        table.overwrite_partitions(rows.where(~is_surplus))
+        days = _crowded_days(old, _subject(spec))
+        if not days:
+            archive.create_if_absent()
+            return
+        with cached(_with_closing(table, days)) as rows:
+            is_surplus = F.col("ts") < F.col("_closing")
+            if archive.read_partitions(days).isEmpty():
+                archive.append(rows.where(is_surplus), gather=False)
+            else:
+                archive.append_keeping_old(rows.where(is_surplus))
+            sort_by, gather = (), False
+            table.overwrite_partitions(rows.where(~is_surplus), sort_by, gather)
 
     side_by_side(warehouse.spark, [partial(thin, spec) for spec in TRACED_HISTORY])
 
@@ -137,6 +145,32 @@ def describe_retention(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _crowded_days(rows: DataFrame, subject: Sequence[str]) -> list[date]:
+    """The days on which a subject has several snapshots.
+
+    A few subjects prove that for most such days, and only the other days are searched in full.
+    Hashes stand in for the subjects; two equal ones can add a day, but never hide one.
+    """
+    hashed = rows.select(F.xxhash64(*subject).alias("who"), utc_day("ts").alias("day"), "ts")
+
+    def among(some: DataFrame) -> list[date]:
+        spans = some.groupBy("who", "day").agg((F.min("ts") < F.max("ts")).alias("is_crowded"))
+        return [day for (day,) in spans.where("is_crowded").select("day").distinct().collect()]
+
+    proven = among(hashed.where(F.col("who") % FIRST_LOOK == 0))
+    return proven + among(hashed.where(~F.col("day").isin(proven)))
+
+
+def _with_closing(table: Table, days: Sequence[date]) -> DataFrame:
+    """The rows of ``days`` in ranges of day and subject, with the subject's last time that day."""
+    rows, keys = table.read_partitions(days), [DAY_COLUMN, *_subject(table.spec)]
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(min(cores, len(days)), rows.count() // ROWS_PER_TASK)
+    ranged = rows.withColumn(DAY_COLUMN, utc_day("ts")).repartitionByRange(tasks, *keys)
+    closing = F.max("ts").over(Window.partitionBy(*keys))
+    return ranged.sortWithinPartitions(*keys, "ts").withColumn("_closing", closing)
+
+
 def _by_day(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], *more: str) -> GroupedData:
     """The rows of several tables by table and day, with their key columns in the list ``who``."""
     parts = [

@@ -39,6 +39,11 @@ KEY_BUCKETS = 4
 MAX_PUSHED_KEYS = 1000
 # Layers are not merged before so many writes can be merged at once.
 MIN_MERGED_WRITES = 4
+# An import needs no shuffle if that leaves so few files in a partition, or files of so many rows.
+FEW_FILES, LARGE_FILE_ROWS = 16, 50_000
+
+# Keys are random text, which Snappy cannot shorten. A codec that the session names comes first.
+CODEC_SETTING, DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 Partition = date | int | None
 
@@ -136,22 +141,33 @@ class Table:
         near = self._near(self._log.current(), rows, keys).select(*self.spec.columns)
         return lookup(near, rows.select(*keys).distinct(), keys, "left_semi")
 
-    def overwrite_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), gather: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of their partitions; the other partitions stay.
 
         With ``sort_by``, each file holds one sorted range of these columns. That takes longer to
-        write, and then lets Parquet's statistics serve lookups in place of an index.
+        write, and then lets Parquet's statistics serve lookups in place of an index. With neither
+        that nor ``gather``, the rows are not shuffled, as in ``append``.
         """
         base, rows, order = self._log.current(), self._laid_out(rows), [*self._levels, *sort_by]
-        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        added = self._write(base, {ROWS: ranged if sort_by else self._gathered(rows)})
+        if sort_by:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif gather:
+            rows = self._gathered(rows)
+        added = self._write(base, {ROWS: rows})
         written = {layer.partition for layer in added}
         self._commit(base, added, [layer for layer in base.layers if layer.partition in written])
 
-    def load_once(self, rows: DataFrame) -> None:
-        """Give a table its initial content, unless a write of it has been completed."""
+    def load_once(self, rows: DataFrame, from_files: bool = False) -> None:
+        """Give a table its initial content, unless a write of it has been completed.
+
+        Rows ``from_files`` are cheap to look at twice. They are written where they are read,
+        unless a count shows that this would leave many small files.
+        """
         if not self._log.current().number:
-            self.overwrite_partitions(rows)
+            gather = not from_files or self._in_layers or self._is_scattered(rows)
+            self.overwrite_partitions(rows, gather=gather)
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace the stored row of each key, nulls included, or add it. Keys must not repeat."""
@@ -262,11 +278,12 @@ class Table:
 
     def _write(self, base: Version, content: Mapping[str, DataFrame]) -> list[Layer]:
         """Put each kind of content into new folders, which no reader sees yet."""
-        write_id = base.new_write_id()
+        write_id, codec = base.new_write_id(), self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC)
 
         def write(kind: str) -> list[Layer]:
             folder = self._log.folder.child(f"{kind}/{WRITE_COLUMN}={write_id}")
-            content[kind].write.partitionBy(*self._levels).parquet(folder.path)
+            writer = content[kind].write.option("compression", codec)
+            writer.partitionBy(*self._levels).parquet(folder.path)
             partitions = folder.find(self._partition_pattern())
             return [Layer(kind, write_id, name, folder.child(name).size()) for name in partitions]
 
@@ -292,6 +309,14 @@ class Table:
                 stored = stored.where(F.col(keys[0]).isin(values))
         return narrowed(stored, rows, keys)
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether a file for each task and partition of ``rows`` would make many small ones."""
+        files = rows.select(F.spark_partition_id(), self._partition().alias(self._column))
+        sizes = files.groupBy(files.columns).count().groupBy(self._column)
+        counts = sizes.agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
+        allowed = sum(max(FEW_FILES, one.rows // LARGE_FILE_ROWS) for one in counts)
+        return sum(one.files for one in counts) > allowed
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """A small partition gets few files, and a large one is written by many tasks."""
         gathered = rows.hint("rebalance", *self._levels)
