@@ -7,11 +7,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import FLAW, frame, scan_xml
+from tests.support import FLAW, at, frame, scan_xml
 from wardlight import schemas
 from wardlight.catalog import all_queries
 from wardlight.operators.joins import BROADCAST_BYTES_SETTING
-from wardlight.plans import feed_quality, port_scans, snapshots, vulnerability_scans
+from wardlight.plans import feed_quality, port_scans, scores, snapshots, vulnerability_scans
 from wardlight.queries.validators import scan_targets
 from wardlight.services.feeds import gate_files
 from wardlight.services.history import import_history, thin_old_days
@@ -168,3 +168,18 @@ def test_history_is_imported_without_a_shuffle_and_thinned_with_one(
     for plan in executed_plans:
         assert "InMemoryRelation" in plan
         assert set(re.findall(r"Arguments: (\w+)partitioning", plan)) == {"range"}
+
+
+def test_a_large_upsert_shuffles_its_days_once(spark, warehouse, executed_plans):
+    spec = schemas.TRACED_PEERS
+    table, peer = warehouse.table(spec), {"identity_key": "a", "ts": at(1)}
+    table.load_once(frame(spark, spec, [peer]))
+    executed_plans.clear()
+    table.replace_if_newer(frame(spark, spec, [peer | {"file_id": 7}]), spec.key, ["file_id"])
+    assert "".join(executed_plans).count(") Exchange") == 1
+    assert [row.file_id for row in table.read().collect()] == [7]
+
+
+def test_ports_are_counted_without_shuffling_a_row_for_each(spark, odd_dir, plan_of):
+    text = plan_of(scores.port_counts(read_table(spark, odd_dir, schemas.OPEN_PORTS)))
+    assert text.count(") Exchange") == 2 and "port" not in shuffled_columns(text)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, data_files, frame, land_file, values_of
 from wardlight.functions.times import TimeRange
+from wardlight.operators.joins import BROADCAST_BYTES_SETTING
 from wardlight.schemas import TableSpec
 from wardlight.sinks import tables
 from wardlight.sinks.tables import Table
@@ -86,6 +87,18 @@ def test_clearing_can_empty_a_day_and_the_day_can_fill_again(table, rows):
     assert values_of(table.read()) == STORED[:3]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_replacing_gives_the_same_rows_for_many_keys_as_for_few(
+    table, rows, settings, broadcast_bytes
+):
+    settings({BROADCAST_BYTES_SETTING: broadcast_bytes})
+    unmatched = [(None, at(2), 5), ("a", None, 6)]
+    table.append(rows(*unmatched))
+    new = [(None, at(2), 7), ("a", None, 8), *[("a", at(2, 12), 9)] * 2, ("c", at(3), None)]
+    assert table.replace(rows(*new), ["node"], also_clear=rows(("a", at(1)), ("c", at(3)))) == 5
+    assert values_of(table.read()) == values_of(rows(*unmatched, *new, STORED[3]))
+
+
 def test_rows_with_nulls_are_stored_and_read_like_any_others(table, rows):
     odd = [(None, None, None), (None, at(1), 5)]
     assert [table.append_keeping_old(rows(*odd)) for _ in range(2)] == [2, 0]

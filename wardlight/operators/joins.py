@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, TimestampType
 
@@ -67,3 +67,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     )
     added = [name for name in joined.columns if name not in ("_route", *rows.columns)]
     return joined.select(*rows.columns, *added)
+
+
+def replaced_in_ranges(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
+) -> DataFrame:
+    """``new``, and the ``old`` rows whose ``keys`` are neither in it nor in ``cleared``.
+
+    One shuffle both matches the rows and leaves them in sorted ranges of ``keys``, ready to be
+    written; after an anti-join that would take a second one. As in a join, a null key matches
+    nothing. The rows of one key meet in one task.
+    """
+    role = F.col("_role")
+    rows = old.withColumn("_role", F.lit("old")).unionByName(new.withColumn("_role", F.lit("new")))
+    if cleared is not None:
+        marks = cleared.select(*keys, F.lit("mark").alias("_role"))
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    replaces = role != "old"
+    for key in keys:
+        replaces &= F.col(key).isNotNull()
+    is_replaced = F.bool_or(replaces).over(Window.partitionBy(*keys))
+    judged = rows.repartitionByRange(*keys).withColumn("_replaced", is_replaced)
+    stays = (role == "new") | ((role == "old") & ~F.col("_replaced"))
+    return judged.where(stays).select(new.columns)

@@ -17,8 +17,12 @@ SCORE_VALUES = tuple(name for name in SECURITY_SCORES.columns if name not in (*H
 
 
 def port_counts(ports: DataFrame) -> DataFrame:
-    """Per host: ``ports_ts`` of its newest port scan and the distinct (port, protocol) in it."""
-    scans = ports.select(*HOST, "ts", "port", "protocol").distinct().groupBy(*HOST, "ts").count()
+    """Per host: ``ports_ts`` of its newest port scan and the distinct (port, protocol) in it.
+
+    A scan is shuffled as one row with a set, which the number of possible ports bounds.
+    """
+    endpoints = F.collect_set(F.struct("port", "protocol"))
+    scans = ports.groupBy(*HOST, "ts").agg(F.size(endpoints).alias("count"))
     return scans.groupBy(*HOST).agg(
         F.max("ts").alias("ports_ts"), F.max_by("count", "ts").cast("int").alias("open_ports_count")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.times import utc_day
-from wardlight.operators.joins import lookup, narrowed
+from wardlight.operators.joins import fits_broadcast, lookup, narrowed, replaced_in_ranges
 from wardlight.schemas import TableSpec
 from wardlight.session import checkpoint, new_work_folder, side_by_side
 from wardlight.sources.tables import read_removals, read_table, read_version
@@ -196,6 +196,8 @@ class Table:
             return self._fill(base, rows)
         rows = checkpoint(self._laid_out(rows))
         stored = self._near(base, rows, keys).dropna(subset=version[0])
+        if not self._in_layers and stored.isEmpty():
+            return self._merge(base, rows, keys)
         scope = [*keys, self._column]
         held = stored.groupBy(*scope).agg(F.max(F.struct(*version)).alias("_held"))
         is_newer = F.col("_held").isNull() | (F.struct(*version) > F.col("_held"))
@@ -246,10 +248,11 @@ class Table:
     ) -> int:
         """Write ``rows`` together with the layers that they absorb, less the replaced ``keys``."""
         sizes = self.partition_sizes(rows)
-        touched, scope = set(sizes), self._scope(rows, keys)
+        touched, scope, cleared = set(sizes), self._scope(rows, keys), None
         if also_clear is not None:
             touched |= self.partition_sizes(also_clear).keys()
-            scope = scope.unionByName(self._scope(also_clear, keys))
+            cleared = self._scope(also_clear, keys)
+            scope = scope.unionByName(cleared)
         if not touched:
             return self._report(0)
 
@@ -259,11 +262,16 @@ class Table:
             absorbed = base._replace(layers=_due_for_merging(absorbed.layers))
         elif not keys:
             absorbed = base._replace(layers=())
-        if absorbed.layers:
+        if not absorbed.layers:
+            merged = self._gathered(rows)
+        elif self._in_layers or fits_broadcast(scope):
             kept = self._read(absorbed)
-            kept = lookup(kept, scope.distinct(), scope.columns, "left_anti") if keys else kept
-            rows = rows.unionByName(kept)
-        content = {ROWS: self._gathered(rows)}
+            gone = scope.distinct() if self._in_layers else F.broadcast(scope)
+            kept = lookup(kept, gone, scope.columns, "left_anti") if keys else kept
+            merged = self._gathered(rows.unionByName(kept))
+        else:
+            merged = replaced_in_ranges(self._read(absorbed), rows, [self._column, *keys], cleared)
+        content = {ROWS: merged}
 
         # Removals matter only where older layers stay.
         staying = base._replace(layers=tuple(set(base.layers) - set(absorbed.layers)))
