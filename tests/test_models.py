@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from operator import itemgetter
@@ -244,6 +245,12 @@ def test_templates_find_parameters_and_messages_that_no_phrase_covers(spark):
     ]
 
 
+def test_templates_neither_broadcast_nor_sort_the_occurrences_of_lines(spark, odd_dir, capsys):
+    models.script_output_templates(spark, odd_dir).explain("formatted")
+    held = re.findall(r"\) (?:BroadcastExchange|Sort)\nInput .*", capsys.readouterr().out)
+    assert held and not any("report_id" in step for step in held)
+
+
 def test_templates_condense_the_outputs(spark, data_dir):
     found = rows_of(models.script_output_templates(spark, data_dir))
     assert len({row["template"] for row in found}) == len(found)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlight.functions import script_rules
 from wardlight.functions.arrays import or_empty
 from wardlight.functions.text import mentions
-from wardlight.operators.joins import lookup
+from wardlight.operators.joins import broadcast_if_small, lookup
 from wardlight.operators.nested import with_computed
 from wardlight.session import checkpoint
 
@@ -52,11 +52,12 @@ def output_templates(scripts: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
         F.array_remove(lines, "").alias("lines"),
     )
     occurrences = checkpoint(judged.withColumn("line", F.explode("lines")).drop("lines"))
-    templates = line_templates(occurrences.select("line").distinct(), min_variants)
-    return (
-        lookup(occurrences, templates, ["line"])
-        .groupBy("template", *judged.drop("lines").columns)
-        .agg(F.min("line").alias("line"))
+    templates = checkpoint(line_templates(occurrences.select("line").distinct(), min_variants))
+    # Spark sizes the occurrences by their compressed reports, and unless told would broadcast them.
+    matched = lookup(occurrences.hint("merge"), broadcast_if_small(templates), ["line"])
+    counts = (
+        matched.drop("line")
+        .distinct()
         .groupBy("template")
         .agg(
             F.count("*").alias("outputs"),
@@ -64,9 +65,11 @@ def output_templates(scripts: DataFrame, min_variants: int = MIN_VARIANTS) -> Da
             F.count_if("is_error").alias("errors"),
             F.count_if("is_finding").alias("findings"),
             F.count_if("is_unlisted").alias("unlisted"),
-            F.min("line").alias("example"),
         )
     )
+    # The least of some texts takes a sort, so it is picked among the distinct lines only.
+    examples = templates.groupBy("template").agg(F.min("line").alias("example"))
+    return counts.join(examples.hint("merge"), "template")
 
 
 def line_templates(lines: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
